@@ -1,0 +1,93 @@
+"""When each board will have finished its open cards, if future days resemble recent ones."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flowgauge.functions.events import has, latest_instant
+from flowgauge.functions.shipping import ship_with_tasks
+from flowgauge.functions.times import DAY, period_of
+from flowgauge.operators.cycles import lifecycles
+from flowgauge.operators.lookups import card_boards
+
+ship_with_tasks(__name__)
+
+CONFIDENCE_PERCENTS = (50, 85, 95)
+HORIZON_DAYS = 365
+
+_LARGEST_EXACT_BACKLOG = 50_000
+_TRIALS = 40_000
+
+
+def drain_forecast(events: DataFrame, cards: DataFrame, history_days: int = 28) -> DataFrame:
+    """Per board with open cards, the days needed to finish them at each level of confidence.
+
+    Each future day is drawn from the board's last `history_days` full days, idle ones included.
+    One day more than `HORIZON_DAYS` stands for "later, or never".
+    """
+
+    @F.pandas_udf("array<int>")
+    def forecast(backlogs: pd.Series, histories: pd.Series) -> pd.Series:
+        padded = (np.pad(counts, (0, history_days - len(counts))) for counts in histories)
+        return pd.Series(list(map(days_to_drain, backlogs, padded)))
+
+    days_ago = period_of(latest_instant(events), DAY) - period_of("done_at", DAY)
+    is_open = ~has("days_ago")
+    busy_day = F.when(~is_open, F.col("count"))
+    days = (F.col("days")[i].alias(f"days_p{p}") for i, p in enumerate(CONFIDENCE_PERCENTS))
+    return (
+        lifecycles(events)
+        .withColumn("days_ago", days_ago)
+        .where(is_open | F.col("days_ago").between(1, history_days))
+        .join(card_boards(cards), "card_id")
+        .groupBy("board_id", "days_ago")
+        .count()
+        .groupBy("board_id")
+        .agg(
+            F.sum(F.when(is_open, F.col("count"))).alias("open_cards"),
+            F.coalesce(F.sum(busy_day), F.lit(0)).alias("recent_completed"),
+            F.collect_list(busy_day).alias("busy_days"),
+        )
+        .where(has("open_cards"))
+        .withColumn("days", forecast("open_cards", "busy_days"))
+        .select("board_id", "open_cards", "recent_completed", *days)
+    )
+
+
+def days_to_drain(backlog: int, history: np.ndarray) -> list[int]:
+    """The fewest daily draws from `history` that reach `backlog`, per level of confidence.
+
+    The chances are exact, unless the backlog is so large that simulating is cheaper; they then
+    have a standard error of a quarter of a percentage point.
+    """
+    needed = []
+    if history.max() * HORIZON_DAYS >= backlog:
+        method = _exact_chances if backlog <= _LARGEST_EXACT_BACKLOG else _simulated_chances
+        for day, chance in enumerate(method(backlog, np.sort(history)), start=1):
+            reached = sum(chance * 100 >= percent - 1e-9 for percent in CONFIDENCE_PERCENTS)
+            needed += [day] * (reached - len(needed))
+            if reached == len(CONFIDENCE_PERCENTS):
+                break
+    return needed + [HORIZON_DAYS + 1] * (len(CONFIDENCE_PERCENTS) - len(needed))
+
+
+def _exact_chances(backlog: int, history: np.ndarray) -> Iterator[float]:
+    counts, days = np.unique(history[history < backlog], return_counts=True)
+    unfinished = np.zeros(backlog)
+    unfinished[0] = 1.0
+    for _ in range(HORIZON_DAYS):
+        yesterday, unfinished = unfinished, np.zeros(backlog)
+        for count, share in zip(counts, days / len(history)):
+            unfinished[count:] += share * yesterday[: backlog - count]
+        yield 1.0 - unfinished.sum()
+
+
+def _simulated_chances(backlog: int, history: np.ndarray) -> Iterator[float]:
+    random = np.random.default_rng(0)
+    finished = np.zeros(_TRIALS, dtype=np.int64)
+    for _ in range(HORIZON_DAYS):
+        finished += random.choice(history, _TRIALS)
+        yield np.mean(finished >= backlog)
