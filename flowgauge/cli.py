@@ -1,0 +1,242 @@
+"""The command line. Each command starts one job on the session that `spark-submit` has set up."""
+
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+from flowgauge import model
+from flowgauge.jobs import end_to_end, history, incremental, publishing, report, snapshots
+from flowgauge.plans.catalog import QUERIES
+from flowgauge.sources.files import read_parquet, stream_parquet
+from flowgauge.sources.topic import FolderTopic, KafkaTopic, Start, Topic
+from flowgauge.streaming import archive, cards, cycles, throughput, wip
+from flowgauge.streaming.consumer import Consumer
+
+Command = Callable[[SparkSession, Namespace], None]
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
+    args = build_parser().parse_args(argv)
+    try:
+        args.run(SparkSession.builder.appName("flowgauge").getOrCreate(), args)
+    except AnalysisException as error:
+        raise SystemExit(f"flowgauge: {error}") from error
+
+
+def build_parser() -> ArgumentParser:
+    """All commands with their options."""
+    parser = ArgumentParser(prog="flowgauge", description="Flow metrics for work boards.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Command, *shared: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        return added
+
+    topic, consumer = _topic_options(), _consumer_options()
+    events = _option("--events", required=True, help="Parquet file or folder of events")
+    out = _option("--out", required=True, help="output folder")
+    drain = _option("--drain", action="store_true", help="stop once the input has been handled")
+    target = _option("--sla-minutes", type=float, help="also report the share within this target")
+
+    publish = command("publish", _publish, events, topic)
+    publish.add_argument("--resume", action="store_true", help="skip what is on the topic already")
+    replay = command("replay", _replay, events, topic, drain)
+    replay.add_argument("--checkpoint", required=True, help="folder for the job's progress")
+
+    consume = command("consume", _consume, topic, consumer, drain)
+    consume.add_argument("--out", help="folder for final windows; without it, changes are printed")
+    live = command("live", _live, topic, consumer, drain, out)
+    live.add_argument("job", choices=_LIVE_JOBS)
+    live.add_argument("--cards", help="Parquet table of cards, for board-throughput")
+    live.add_argument("--sla-minutes", type=int, default=model.DEFAULT_TARGET_MINUTES)
+
+    snapshot = command("snapshot", _snapshot, events, out)
+    snapshot.add_argument("--with-throughput", action="store_true", help="also store throughput")
+    summary = command("report", _report, target)
+    summary.add_argument("--metrics-dir", required=True, help="the output of `snapshot`")
+    summary.add_argument("--throughput", required=True, help="the output of `consume`")
+    summary.add_argument("--json", action="store_true", help="print JSON instead of text")
+    command("end-to-end", _end_to_end, topic, out, target)
+
+    command("validate", _validate, topic, out)
+    command("dedupe", _dedupe, events, out)
+    merge = command("merge", _merge, topic)
+    merge.add_argument("--history", required=True, help="Parquet folder of events to add to")
+    command("backfill", _backfill, events, topic, out)
+    command("refresh", _refresh, events, topic, out)
+
+    query = command("query", _query)
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    query.add_argument("--data", required=True, help="folder of input tables")
+    query.add_argument("--out", help="new folder for the result; without it, a preview is printed")
+    return parser
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Send a table of events to the topic as JSON records keyed by card."""
+    events, topic = spark.read.parquet(args.events), _topic(args)
+    if args.resume:
+        events = publishing.unpublished(events, topic.read(spark))
+    print(f"{publishing.publish(events, topic)} records sent to {topic.name}")
+
+
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Stream a stored history to the topic, resuming after a stop."""
+    events = stream_parquet(spark, args.events, model.EVENT_SCHEMA)
+    archive.publish_stream(events, _topic(args), args.checkpoint, args.drain).awaitTermination()
+
+
+def _consume(spark: SparkSession, args: Namespace) -> None:
+    """Count completions per window as they arrive."""
+    consumer = _consumer(spark, args)
+    if args.out:
+        throughput.store_throughput(consumer, args.out, args.window).awaitTermination()
+    else:
+        throughput.show_throughput(consumer, args.window).awaitTermination()
+
+
+# Each live job, with the settings that it takes besides its consumer and output folder.
+_LIVE_JOBS = {
+    "archive": (archive.archive_events, ()),
+    "throughput-updates": (throughput.track_throughput, ("window",)),
+    "distinct-throughput": (throughput.store_distinct_throughput, ("window",)),
+    "board-throughput": (throughput.track_board_throughput, ("cards",)),
+    "cycle-times": (cycles.store_cycle_times, ()),
+    "cycle-percentiles": (cycles.track_cycle_percentiles, ("target_minutes",)),
+    "wip": (wip.track_wip, ()),
+    "card-state": (cards.track_card_state, ()),
+    "sla-alerts": (cards.raise_sla_alerts, ("target_minutes",)),
+    "flapping-cards": (cards.store_flapping_bursts, ()),
+}
+
+
+def _live(spark: SparkSession, args: Namespace) -> None:
+    """Keep another table current from the topic."""
+    job, wanted = _LIVE_JOBS[args.job]
+    settings = {"window": args.window, "target_minutes": args.sla_minutes}
+    if args.cards:
+        settings["cards"] = read_parquet(spark, args.cards, model.CARD_SCHEMA)
+    elif "cards" in wanted:
+        raise SystemExit(f"{args.job} needs --cards")
+    chosen = {name: settings[name] for name in wanted}
+    job(_consumer(spark, args), args.out, **chosen).awaitTermination()
+
+
+def _snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Replace the stored cycle times and work-in-progress timeline."""
+    metrics = snapshots.ALL_METRICS if args.with_throughput else snapshots.BATCH_METRICS
+    snapshots.write_snapshots(_events(spark, args), args.out, metrics)
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Summarise the stored metrics."""
+    figures = report.stored_report(spark, args.metrics_dir, args.throughput, args.sla_minutes)
+    print(report.as_json(figures) if args.json else report.as_text(figures))
+
+
+def _end_to_end(spark: SparkSession, args: Namespace) -> None:
+    """Catch up with the topic, update all stored metrics and print the report as JSON."""
+    figures = end_to_end.topic_to_report(spark, _topic(args), args.out, args.sla_minutes)
+    print(report.as_json(figures))
+
+
+def _validate(spark: SparkSession, args: Namespace) -> None:
+    """Store the topic's valid events and quarantine the other records."""
+    history.write_validated(_topic(args).read(spark), args.out)
+
+
+def _dedupe(spark: SparkSession, args: Namespace) -> None:
+    """Store a copy of a history with each event once."""
+    history.write_deduplicated(_events(spark, args), args.out)
+
+
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Add the topic's new events to a stored history."""
+    history.merge_into_history(_topic(args).read(spark), args.history)
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Correct the history's hourly throughput with the topic's new and late completions."""
+    incremental.backfill_throughput(_events(spark, args), _topic(args).read(spark), args.out)
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Update the history's cycle times for the cards that the topic has news of."""
+    incremental.refresh_cycle_snapshot(_events(spark, args), _topic(args).read(spark), args.out)
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a folder of tables."""
+    result = QUERIES[args.name](spark, args.data)
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(truncate=False)
+
+
+def _events(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_parquet(spark, args.events, model.EVENT_SCHEMA)
+
+
+def _topic(args: Namespace) -> Topic:
+    if args.folder:
+        return FolderTopic(args.folder, args.topic)
+    return KafkaTopic(args.bootstrap, args.topic, dict(args.kafka_option))
+
+
+def _consumer(spark: SparkSession, args: Namespace) -> Consumer:
+    topic = _topic(args)
+    return Consumer(spark, topic, args.start, args.checkpoint, args.drain, args.lateness_minutes)
+
+
+def _option(name: str, **settings) -> ArgumentParser:
+    shared = ArgumentParser(add_help=False)
+    shared.add_argument(name, **settings)
+    return shared
+
+
+def _topic_options() -> ArgumentParser:
+    shared = _option("--topic", default=model.DEFAULT_TOPIC, help="default: %(default)s")
+    transport = shared.add_mutually_exclusive_group(required=True)
+    transport.add_argument("--bootstrap", help="Kafka brokers, as host:port[,host:port]")
+    transport.add_argument("--folder", help="Parquet records that stand in for a broker")
+    shared.add_argument(
+        "--kafka-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="an option of Spark's Kafka connector; may be repeated",
+    )
+    return shared
+
+
+def _consumer_options() -> ArgumentParser:
+    shared = _option("--checkpoint", help="default: _checkpoint under the output folder")
+    shared.add_argument(
+        "--start",
+        type=start_position,
+        default="latest",
+        help="where the first run begins: latest (the default), earliest or an ISO-8601 time",
+    )
+    shared.add_argument("--window", default=model.DEFAULT_WINDOW, help="default: %(default)s")
+    shared.add_argument(
+        "--lateness-minutes",
+        type=int,
+        default=model.DEFAULT_LATENESS_MINUTES,
+        help="how late an event may be; default: %(default)s",
+    )
+    return shared
+
+
+def start_position(text: str) -> Start:
+    """Read the value of `--start`. A time without an offset is UTC."""
+    if text in ("earliest", "latest"):
+        return text
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowgauge.functions.shipping import ship_with_tasks
 from flowgauge.functions.times import date_of_day
 from flowgauge.operators.teams import team_daily_throughput
+from flowgauge.scale.sizes import spread_by
 from flowgauge.sources.files import materialize
 
 ship_with_tasks(__name__)
@@ -43,7 +44,8 @@ def throughput_change_points(
     before, after = F.col("before"), F.col("after")
     latest = F.max("position").over(Window.partitionBy("team_id"))
     return (
-        daily.groupBy("team_id")
+        spread_by(daily, "team_id")
+        .groupBy("team_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("day", "completed"))).alias("by_day"))
         .withColumn("calendar", _observed_days(daily).scalar())
         .select("team_id", calendar, F.inline(detect(counts, calendar["weight"])))

@@ -12,6 +12,7 @@ from flowgauge.functions.shipping import ship_with_tasks
 from flowgauge.functions.times import DAY, period_of
 from flowgauge.operators.cycles import lifecycles
 from flowgauge.operators.lookups import card_boards
+from flowgauge.scale.sizes import spread_by
 
 ship_with_tasks(__name__)
 
@@ -45,6 +46,7 @@ def drain_forecast(events: DataFrame, cards: DataFrame, history_days: int = 28)
         .join(card_boards(cards), "card_id")
         .groupBy("board_id", "days_ago")
         .count()
+        .transform(spread_by, "board_id")
         .groupBy("board_id")
         .agg(
             F.sum(F.when(is_open, F.col("count"))).alias("open_cards"),

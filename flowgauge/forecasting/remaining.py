@@ -11,6 +11,7 @@ from flowgauge.functions.times import MINUTE, seconds_between
 from flowgauge.model import DONE
 from flowgauge.operators.lookups import card_boards
 from flowgauge.operators.statuses import changes_status, until_first_done
+from flowgauge.scale.sizes import spread_by
 
 ship_with_tasks(__name__)
 
@@ -41,6 +42,7 @@ def remaining_time(events: DataFrame, cards: DataFrame) -> DataFrame:
             F.count_if(changes_status()).alias("moves"),
             (F.sum(seconds_between("previous.ts", "ts")) / MINUTE).alias("minutes"),
         )
+        .transform(spread_by, "board_id")
         .groupBy("board_id")
         .agg(F.collect_list(F.struct("origin", "target", "moves", "minutes")).alias("chain"))
         .select("board_id", F.inline(solve(F.sort_array("chain"))))

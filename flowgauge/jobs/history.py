@@ -4,33 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge.functions.events import has
-from flowgauge.model import EVENT_FIELDS, EVENT_SCHEMA, RECORD_SCHEMA
+from flowgauge.model import EVENT_FIELDS, EVENT_SCHEMA, RECORD_ID, RECORD_SCHEMA
 from flowgauge.operators.quality import VALID, deduplicate, judge_records
+from flowgauge.scale.joins import absent_from
 from flowgauge.sources.codec import decode_events
-from flowgauge.sources.files import read_parquet
+from flowgauge.sources.files import materialize, read_parquet
 
-_ARRIVAL_ORDER = ("appended_at", "partition_no", "msg_offset")
-_RECORD_ID = "partition_no bigint, msg_offset bigint"
+_ARRIVAL_ORDER = ("appended_at", *RECORD_ID)
 
 
-def write_deduplicated(events: DataFrame, path: str) -> None:
-    """Replace `path` with a copy of the history that holds each event once."""
-    deduplicate(events).write.parquet(path, mode="overwrite")
+def write_deduplicated(events: DataFrame, out: str) -> None:
+    """Replace the folder `deduplicated` under `out` with a history that holds each event once."""
+    deduplicate(events).write.parquet(f"{out}/deduplicated", mode="overwrite")
 
 
-def read_deduplicated(spark: SparkSession, path: str) -> DataFrame:
+def read_deduplicated(spark: SparkSession, out: str) -> DataFrame:
     """The copy written by `write_deduplicated`."""
-    return read_parquet(spark, path, f"{EVENT_SCHEMA}, copies bigint, versions bigint")
-
-
-def start_history(events: DataFrame, path: str) -> None:
-    """Store events, repeats and all, as a new table into which topic records can be merged."""
-    events.withColumn("origin", F.lit("history")).write.parquet(path)
+    schema = f"{EVENT_SCHEMA}, copies bigint, versions bigint"
+    return read_parquet(spark, f"{out}/deduplicated", schema)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """A stored history. `origin` tells merged events from those it started with."""
-    return read_parquet(spark, path, f"{EVENT_SCHEMA}, origin string")
+    """A folder of events. `origin` is "topic" for those merged into it, and else "history"."""
+    events = read_parquet(spark, path, f"{EVENT_SCHEMA}, origin string")
+    return events.fillna({"origin": "history"})
 
 
 def merge_into_history(records: DataFrame, path: str) -> None:
@@ -39,27 +36,21 @@ def merge_into_history(records: DataFrame, path: str) -> None:
     Existing files are never touched, and what is missing is worked out from the table itself. A
     merge that was interrupted is therefore completed by running it again.
     """
-    stored = read_history(records.sparkSession, path)
     content = [field for field in EVENT_FIELDS if field != "event_id"]
-    (
+    first_arrivals = materialize(
         decode_events(records, keep=_ARRIVAL_ORDER)
         .where(has("event_id"))
         .groupBy("event_id")
         .agg(F.min(F.struct(*_ARRIVAL_ORDER, *content)).alias("first"))
-        .join(event_ids(stored), "event_id", "left_anti")
-        .select("event_id", "first.*")
-        .select(*EVENT_FIELDS, F.lit("topic").alias("origin"))
-        .write.parquet(path, mode="append")
+        .select("event_id", *(F.col("first")[field].alias(field) for field in content)),
+        "first-arrivals",
     )
+    new_events = absent_from(first_arrivals, read_history(records.sparkSession, path), "event_id")
+    new_events.withColumn("origin", F.lit("topic")).write.parquet(path, mode="append")
 
 
-def event_ids(events: DataFrame) -> DataFrame:
-    """The distinct event ids."""
-    return events.where(has("event_id")).select("event_id").distinct()
-
-
-def write_validated(records: DataFrame, path: str) -> None:
-    """Replace two folders under `path`: valid typed events, and raw records in quarantine.
+def write_validated(records: DataFrame, out: str) -> None:
+    """Replace two folders under `out`/validated: typed events, and raw records in quarantine.
 
     Both come from one pass and one commit, so every record is in exactly one of them.
     """
@@ -70,19 +61,20 @@ def write_validated(records: DataFrame, path: str) -> None:
         *(F.when(~is_valid, F.col(raw)).alias(raw) for raw in ("msg_key", "msg_value")),
         "verdict",
         F.when(is_valid, "valid").otherwise("quarantine").alias("output"),
-    ).write.parquet(path, mode="overwrite", partitionBy="output")
+    ).write.parquet(f"{out}/validated", mode="overwrite", partitionBy="output")
 
 
-def read_valid(spark: SparkSession, path: str) -> DataFrame:
+def read_valid(spark: SparkSession, out: str) -> DataFrame:
     """The typed events that passed `write_validated`."""
-    return _read_output(spark, path, "valid", f"{_RECORD_ID}, {EVENT_SCHEMA}")
+    schema = f"partition_no bigint, msg_offset bigint, {EVENT_SCHEMA}"
+    return _read_output(spark, out, "valid", schema)
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """The raw records that failed `write_validated`."""
-    return _read_output(spark, path, "quarantine", RECORD_SCHEMA)
+    return _read_output(spark, out, "quarantine", RECORD_SCHEMA)
 
 
-def _read_output(spark: SparkSession, path: str, output: str, schema: str) -> DataFrame:
-    both = read_parquet(spark, path, f"{schema}, verdict string, output string")
+def _read_output(spark: SparkSession, out: str, output: str, schema: str) -> DataFrame:
+    both = read_parquet(spark, f"{out}/validated", f"{schema}, verdict string, output string")
     return both.where(F.col("output") == output).drop("output")

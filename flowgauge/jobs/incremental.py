@@ -1,122 +1,99 @@
 """Bring stored metrics up to date with topic records, without recomputing the history.
 
-An event is new if it has an id that the history lacks. Each table keeps the new events it has
-been given in a ledger, once per topic record, and derives its rows from the history and that
-ledger. Deliveries may therefore overlap, repeat or be cut short.
+An event is new if it has an id that the history lacks. Before a table is changed, the new events
+go into its ledger, once per topic record and marked with the version that will hold them.
+Deliveries may therefore overlap or repeat, and the next run finishes one that was cut short.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge.functions.events import has, is_type
-from flowgauge.functions.times import WEEK, period_of
-from flowgauge.functions.values import total
-from flowgauge.jobs.history import event_ids
-from flowgauge.model import CARD_CREATED, CARD_DONE, CYCLE_SCHEMA, THROUGHPUT_SCHEMA
+from flowgauge.model import CARD_CREATED, CARD_DONE, CYCLE_SCHEMA, RECORD_ID, THROUGHPUT_SCHEMA
 from flowgauge.operators.cycles import cycle_times
 from flowgauge.operators.throughput import throughput
-from flowgauge.scale.joins import join_lookup
+from flowgauge.scale.joins import absent_from, join_lookup
 from flowgauge.sources.codec import decode_matching
-from flowgauge.sources.files import materialize, read_if_present, read_parquet
+from flowgauge.sources.files import exists, materialize, read_parquet
 from flowgauge.sources.upsert import UpsertTable
 
-_RECORD_ID = ["partition_no", "msg_offset"]
+_FACTS = ("event_type", "card_id", "ts")
 _LEDGER_SCHEMA = (
-    "partition_no bigint, msg_offset bigint, event_type string, card_id string, ts timestamp"
+    "partition_no bigint, msg_offset bigint, event_type string, card_id string, ts timestamp, "
+    "version bigint"
 )
-_PARTITION = "created_week"
 
 
 def throughput_table(spark: SparkSession, path: str) -> UpsertTable:
     """Hourly throughput, with the completions `added` by backfills and each hour's `outcome`."""
     schema = f"{THROUGHPUT_SCHEMA}, added bigint, outcome string"
-    return UpsertTable(spark, path, schema, ["window_start"])
-
-
-def start_throughput_table(history: DataFrame, path: str) -> None:
-    """Store the hourly throughput of the history as a new table."""
-    hours = _with_outcome(throughput(history).withColumn("added", F.lit(0).cast("bigint")))
-    throughput_table(history.sparkSession, path).upsert(hours, version=0)
+    return UpsertTable(spark, path, schema, ["window_start", "window_end"])
 
 
 def backfill_throughput(history: DataFrame, records: DataFrame, path: str) -> None:
-    """Upsert the hours that new completions change, however late they come."""
+    """Upsert the hours that new completions change, however late they come.
+
+    The first run starts `throughput_table` with the hours of the history.
+    """
     table = throughput_table(history.sparkSession, path)
-    new_events = _update_ledger(history, records, [CARD_DONE], path)
-    stored = table.read().withColumnsRenamed({"added": "added_before"})
-    added = throughput(new_events).withColumnRenamed("completed", "added")
-    gained = total("added") - total("added_before")
-    changed = (
-        stored.unionByName(added, allowMissingColumns=True)
-        .groupBy("window_start", "window_end")
-        .agg(
-            (total("completed") + gained).alias("completed"),
-            total("added").alias("added"),
-            gained.alias("gained"),
-        )
-        .where(F.col("gained") > 0)
-        .drop("gained")
+    if table.next_version() == 0:
+        table.upsert(_hours(history, added=F.lit(0).cast("bigint")), version=0)
+    version = table.next_version()
+    ledger = _update_ledger(history, records, [CARD_DONE], path, version)
+    completed, added = F.sum("completed"), F.sum("added")
+    table.merge(
+        _hours(ledger.where(F.col("version") == version), added=F.col("completed")),
+        version,
+        completed=completed,
+        added=added,
+        outcome=_outcome(completed, added),
     )
-    table.upsert(_with_outcome(changed), table.next_version())
 
 
-def start_cycle_snapshot(history: DataFrame, path: str) -> None:
-    """Store the cycles of the history as a new snapshot, partitioned by week of creation."""
-    _snapshot_rows(history, refreshed=False).write.parquet(path, partitionBy=_PARTITION)
+def cycle_snapshot(spark: SparkSession, path: str) -> UpsertTable:
+    """Every card's cycles. `refreshed` marks the cards that have had a new event."""
+    return UpsertTable(spark, path, f"{CYCLE_SCHEMA}, refreshed boolean", ["card_id"])
 
 
 def refresh_cycle_snapshot(history: DataFrame, records: DataFrame, path: str) -> None:
-    """Replace the rows of cards with a new creation or completion.
+    """Replace the rows of the cards with a new creation or completion, and write no others.
 
-    Only those cards are paired again, and only the weeks in which they were created are rewritten.
+    The first run starts `cycle_snapshot` with the cycles of the history.
     """
-    spark = history.sparkSession
-    new_events = _update_ledger(history, records, [CARD_CREATED, CARD_DONE], path)
-    affected = materialize(new_events.where(has("card_id")).select("card_id").distinct(), "cards")
-    fields = ("card_id", "event_type", "ts")
-    old_events = history.where(is_type(CARD_CREATED, CARD_DONE)).select(*fields)
-    their_events = join_lookup(old_events, affected, "card_id", "left_semi")
-    fresh = _snapshot_rows(their_events.unionByName(new_events.select(*fields)), refreshed=True)
-    fresh = materialize(fresh, "fresh-cycles")
-
-    weeks = fresh.agg(F.collect_set(_PARTITION)).first()[0]
-    neighbours = _read_partitioned(spark, path).where(F.col(_PARTITION).isin(weeks))
-    rewritten = join_lookup(neighbours, affected, "card_id", "left_anti").unionByName(fresh)
-    writer = rewritten.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=_PARTITION)
-
-
-def read_cycle_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The snapshot's cycles. `refreshed` marks the cards that have had a new event."""
-    return _read_partitioned(spark, path).drop(_PARTITION)
+    table = cycle_snapshot(history.sparkSession, path)
+    if table.next_version() == 0:
+        table.upsert(cycle_times(history).withColumn("refreshed", F.lit(False)), version=0)
+    version = table.next_version()
+    ledger = _update_ledger(history, records, [CARD_CREATED, CARD_DONE], path, version)
+    affected = ledger.where(F.col("version") == version).select("card_id").distinct()
+    ends = history.where(is_type(CARD_CREATED, CARD_DONE)).select(*_FACTS)
+    ends = join_lookup(ends.unionByName(ledger.select(*_FACTS)), affected, "card_id", "left_semi")
+    cycles = cycle_times(materialize(ends, "affected-events"))
+    table.upsert(cycles.withColumn("refreshed", F.lit(True)), version)
 
 
 def _update_ledger(
-    history: DataFrame, records: DataFrame, event_types: Sequence[str], table_path: str
+    history: DataFrame, records: DataFrame, event_types: Sequence[str], table: str, version: int
 ) -> DataFrame:
-    """Append the new events that the table's ledger lacks, and return the whole ledger."""
-    spark, path = history.sparkSession, f"{table_path}/_ledger/events"
-    recorded = read_if_present(spark, path, _LEDGER_SCHEMA)
-    delivered = decode_matching(records, "event_type", event_types, keep=_RECORD_ID)
-    delivered = delivered.where(has("event_id")).select("event_id", *recorded.columns)
-    unrecorded = materialize(delivered.join(recorded, _RECORD_ID, "left_anti"), "delivered")
-    new_events = join_lookup(unrecorded, event_ids(history), "event_id", "left_anti")
-    new_events.drop("event_id").write.parquet(path, mode="append")
+    """Append the new events that a table's ledger lacks, and return the whole ledger."""
+    spark, path = history.sparkSession, f"{table}/ledger"
+    delivered = decode_matching(records, "event_type", event_types, keep=RECORD_ID)
+    delivered = delivered.where(has("event_id")).select("event_id", *RECORD_ID, *_FACTS)
+    new_events = absent_from(materialize(delivered, "delivered"), history, "event_id")
+    if exists(spark, path):
+        recorded = read_parquet(spark, path, _LEDGER_SCHEMA)
+        new_events = absent_from(materialize(new_events, "new-events"), recorded, list(RECORD_ID))
+    entries = new_events.select(*RECORD_ID, *_FACTS, F.lit(version).cast("bigint").alias("version"))
+    entries.write.parquet(path, mode="append")
     return read_parquet(spark, path, _LEDGER_SCHEMA)
 
 
-def _with_outcome(hours: DataFrame) -> DataFrame:
-    added = F.col("added")
-    outcome = F.when(added == 0, "kept").when(added == F.col("completed"), "inserted")
-    return hours.withColumn("outcome", outcome.otherwise("updated"))
-
-
-def _snapshot_rows(events: DataFrame, refreshed: bool) -> DataFrame:
-    week = F.coalesce(period_of("created_at", WEEK), F.lit(0))
-    return cycle_times(events).withColumns({"refreshed": F.lit(refreshed), _PARTITION: week})
+def _hours(events: DataFrame, added: Column) -> DataFrame:
+    outcome = _outcome(F.col("completed"), added)
+    return throughput(events).withColumns({"added": added, "outcome": outcome})
 
 
-def _read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet(spark, path, f"{CYCLE_SCHEMA}, refreshed boolean, {_PARTITION} bigint")
+def _outcome(completed: Column, added: Column) -> Column:
+    return F.when(added == 0, "kept").when(added == completed, "inserted").otherwise("updated")

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from flowgauge.functions.events import has
 from flowgauge.model import EVENT_FIELDS
-from flowgauge.scale.hot_keys import find_hot_keys
-from flowgauge.scale.joins import salted_join
+from flowgauge.scale.joins import absent_from
 from flowgauge.sources.codec import encode_events, parse_records
 from flowgauge.sources.topic import Topic
 
@@ -23,7 +21,4 @@ def unpublished(outbox: DataFrame, records: DataFrame) -> DataFrame:
 
     A row without an id can never be recognised on the topic, so it is always returned.
     """
-    published = parse_records(records).where(has("event_id")).select("event_id").distinct()
-    hot_ids = find_hot_keys(outbox, F.col("event_id"))
-    pending = outbox.select(*EVENT_FIELDS).distinct()
-    return salted_join(pending, published, "event_id", "left_anti", split_left=hot_ids)
+    return absent_from(outbox.select(*EVENT_FIELDS), parse_records(records), "event_id").distinct()

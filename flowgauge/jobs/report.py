@@ -51,19 +51,24 @@ def as_json(report: DataFrame) -> str:
 
 
 def as_text(report: DataFrame) -> str:
-    """The report for people to read."""
+    """The same figures for people to read."""
     document = as_document(report)
-    statistics = document["cycle_time_minutes"]
-    flow = [("total completed", document["total_completed"]), ("current WIP", document["current_wip"])]
+    flow = {"total completed": document["total_completed"], "current WIP": document["current_wip"]}
     if sla := document.get("sla"):
-        flow.append((f"within {sla['target_minutes']:g} min", f"{sla['attainment_pct']}%"))
+        flow[f"within {sla['target_minutes']:g} min"] = f"{sla['attainment_pct']}%"
+    statistics = document["cycle_time_minutes"].items()
     sections = {
-        "Flow": flow,
-        "Cycle time in minutes": [(_STATISTIC_LABELS[k], v) for k, v in statistics.items()],
+        "Flow": flow.items(),
+        "Cycle time in minutes": [(_STATISTIC_LABELS[name], value) for name, value in statistics],
         "Slowest cards in minutes": [tuple(card.values()) for card in document["slowest_cards"]],
     }
     lines = []
     for heading, entries in sections.items():
-        lines.append(heading)
-        lines += [f"  {name:<18} {'-' if value is None else value}" for name, value in entries]
+        lines += [heading, *(f"  {name:<18} {_readable(value)}" for name, value in entries)]
     return "\n".join(lines)
+
+
+def _readable(value: float | str | None) -> str:
+    if value is None:
+        return "-"
+    return str(round(value, 2) if isinstance(value, float) else value)

@@ -1,5 +1,7 @@
 """The stored metrics: snapshots of cycle times and work in progress, and hourly throughput."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge.model import CYCLE_SCHEMA, THROUGHPUT_SCHEMA, WIP_SCHEMA
@@ -11,24 +13,29 @@ from flowgauge.sources.files import read_parquet
 
 CYCLE_FOLDER = "cycle_times"
 WIP_FOLDER = "wip"
+THROUGHPUT_FOLDER = "throughput"
 
+_METRICS = {
+    CYCLE_FOLDER: cycle_times,
+    WIP_FOLDER: lambda events: with_wip_level(wip_moves(events)),
+    THROUGHPUT_FOLDER: throughput,
+}
+BATCH_METRICS = (CYCLE_FOLDER, WIP_FOLDER)
+ALL_METRICS = tuple(_METRICS)
 
-def write_snapshots(events: DataFrame, metrics_dir: str) -> None:
-    """Replace the cycle-time and hourly work-in-progress snapshots under `metrics_dir`."""
-    snapshots = {
-        CYCLE_FOLDER: lambda: cycle_times(events),
-        WIP_FOLDER: lambda: with_wip_level(wip_moves(events)),
-    }
 
-    def replace(folder: str) -> None:
-        snapshots[folder]().write.parquet(f"{metrics_dir}/{folder}", mode="overwrite")
+def write_snapshots(
+    events: DataFrame, metrics_dir: str, metrics: Sequence[str] = BATCH_METRICS
+) -> None:
+    """Replace the cycle-time and hourly work-in-progress folders under `metrics_dir`.
 
-    side_by_side(events.sparkSession, replace, snapshots)
+    `ALL_METRICS` adds hourly throughput, for a history that no live job has counted.
+    """
 
+    def replace(folder: str) -> None:
+        _METRICS[folder](events).write.parquet(f"{metrics_dir}/{folder}", mode="overwrite")
 
-def write_throughput(events: DataFrame, path: str) -> None:
-    """Replace a table of hourly throughput, for a history that no live job has counted."""
-    throughput(events).write.parquet(path, mode="overwrite")
+    side_by_side(events.sparkSession, replace, metrics)
 
 
 def read_cycle_times(spark: SparkSession, metrics_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ EVENT_SCHEMA = (
     "ts timestamp"
 )
 
+RECORD_ID = ("partition_no", "msg_offset")
 RECORD_SCHEMA = (
     "partition_no bigint, msg_offset bigint, appended_at timestamp, msg_key string, "
     "msg_value string"

@@ -4,17 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowgauge.functions.events import enters, has, is_type
-from flowgauge.functions.times import MINUTE
 from flowgauge.functions.values import percentage
 from flowgauge.model import CARD_DONE, DOING, DONE
-from flowgauge.operators.cycles import counted_cycles, timed_cycles
-from flowgauge.operators.lookups import card_boards, with_board, with_settings
-from flowgauge.operators.summaries import (
-    REPORTED_SLOWEST,
-    cycle_statistics,
-    one_row_per_cycle,
-    slowest_first,
-)
+from flowgauge.operators.cycles import counted_cycles, longest_cycles
+from flowgauge.operators.lookups import card_boards, with_settings
+from flowgauge.operators.summaries import REPORTED_SLOWEST, cycle_statistics, slowest_first
 from flowgauge.scale.percentiles import occurrences, rank_durations, within
 
 
@@ -31,14 +25,16 @@ def board_flow_reports(events: DataFrame, cards: DataFrame, boards: DataFrame) -
             within(F.col("sla_minutes")).alias("within_target"),
         )
     )
-    counted = events.where(has("ts") & (is_type(CARD_DONE) | enters(DOING, DONE)))
     event_figures = (
-        with_board(counted.select("card_id", "event_type", "to_status", "ts"), cards)
-        .groupBy("board_id")
+        events.where(has("ts") & (is_type(CARD_DONE) | enters(DOING, DONE)))
+        .groupBy("card_id")
         .agg(
-            F.count_if(is_type(CARD_DONE)).alias("total_completed"),
-            (F.count_if(enters(DOING)) - F.count_if(enters(DONE))).alias("current_wip"),
+            F.count_if(is_type(CARD_DONE)).alias("completed"),
+            (F.count_if(enters(DOING)) - F.count_if(enters(DONE))).alias("net"),
         )
+        .join(card_boards(cards), "card_id")
+        .groupBy("board_id")
+        .agg(F.sum("completed").alias("total_completed"), F.sum("net").alias("current_wip"))
     )
     attainment = percentage(F.col("within_target"), F.col("cards"))
     return (
@@ -65,14 +61,11 @@ def board_slowest_cards(
     than a small one. Titles can be long and are fetched for the winners only.
     """
     place = F.row_number().over(Window.partitionBy("board_id").orderBy(*slowest_first()))
-
-    def leaders(cycles: DataFrame) -> DataFrame:
-        return cycles.withColumn("place", place).where(F.col("place") <= n)
-
-    candidates = leaders(timed_cycles(events, card_boards(cards)))
     return (
-        leaders(one_row_per_cycle(candidates, n))
+        longest_cycles(events.where(has("ts")), n)
+        .join(card_boards(cards), "card_id")
+        .withColumn("place", place)
+        .where(F.col("place") <= n)
         .join(cards.select("card_id", "title"), "card_id")
-        .withColumn("cycle_minutes", F.col("seconds") / MINUTE)
         .select("board_id", "place", "card_id", "title", "cycle_minutes")
     )

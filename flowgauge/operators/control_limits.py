@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from flowgauge.functions.times import MINUTE
 from flowgauge.operators.cycles import timed_cycles
 from flowgauge.operators.lookups import card_boards
+from flowgauge.scale.joins import join_lookup
 from flowgauge.scale.percentiles import duration_band
 from flowgauge.scale.running import accumulate
 from flowgauge.sources.files import materialize
@@ -56,9 +57,7 @@ def _prefixes(cycles: DataFrame) -> DataFrame:
         (weight * value * value).alias("second"),
     )
     running = {"position": "one", "cycles": "weight", "sum": "first", "squares": "second"}
-    sums = accumulate(
-        moments, running, keys=["board_id"], order=["seconds"], block=duration_band()
-    )
+    sums = accumulate(moments, running, keys=["board_id"], order=["seconds"], block=duration_band())
 
     # Sums are moved next to the mean while they are exact, so that no precision is lost.
     count = F.col("cycles")
@@ -77,8 +76,9 @@ def _walk_one_chunk(boards: DataFrame, prefixes: DataFrame, chunk_size: int) ->
     """Advance each board's `walk` through the highest chunk of outliers it has not yet passed."""
     seconds = F.col("seconds")
     chunk = F.floor((F.col("positions") - F.col("position")) / chunk_size)
+    progress = boards.select("board_id", "largest_kept", "positions", "walk")
     ahead = (
-        prefixes.join(boards.select("board_id", "largest_kept", "positions", "walk"), "board_id")
+        join_lookup(prefixes, progress, "board_id")
         .where((seconds > F.col("largest_kept")) & (seconds <= F.col("walk.limit")))
         .groupBy("board_id", chunk.alias("chunk"))
         .agg(F.collect_list(F.struct("seconds", "limit")).alias("values"))

@@ -4,9 +4,7 @@ A log can hold several creations and completions of one card. Each creation form
 each completion, in whichever order they happened, so a cycle can be negative.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowgauge.functions.events import earliest, has, is_type
@@ -17,36 +15,57 @@ from flowgauge.operators.lookups import card_boards, with_settings
 from flowgauge.scale.hot_keys import find_hot_keys, is_among
 from flowgauge.scale.joins import salted_join
 
-_Sides = tuple[DataFrame, DataFrame]
-
 
 def cycle_times(events: DataFrame, cards: DataFrame | None = None) -> DataFrame:
     """One row per cycle: `card_id`, `created_at`, `done_at` and `cycle_minutes`.
 
     The minutes are null if either time is. `cards` adds its columns and leaves out unlisted cards.
     """
-    pairs = _pair(events, _each_event, cards)
+    pairs = _pair(*_ends(events), cards, _hot_cards(events))
     return pairs.withColumn("cycle_minutes", minutes_between("created_at", "done_at"))
 
 
-def counted_cycles(events: DataFrame, cards: DataFrame | None = None) -> DataFrame:
-    """The same cycles for statistics: `seconds`, and in `weight` how many cycles the row is.
+def longest_cycles(events: DataFrame, n: int) -> DataFrame:
+    """The rows of `cycle_times` that can be among their card's `n` longest.
 
-    A card's events within one second are counted before they are paired, so redeliveries multiply
-    the weight instead of the rows. `created_at` and `done_at` are cut to the second.
+    These run from one of its `n` earliest creations to one of its `n` latest completions. Each task
+    picks them before the shuffle, so a busy card costs a ranking no more than any other.
     """
+
+    def foremost(ends: DataFrame, order: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("card_id").orderBy(order))
+        return ends.withColumn("place", place).where(F.col("place") <= n).drop("place")
+
+    created, done = _ends(events)
     return (
-        _pair(events, _each_second, cards)
-        .withColumns(
-            {
-                "seconds": seconds_between("created_at", "done_at"),
-                "weight": F.col("creations") * F.col("completions"),
-            }
-        )
-        .drop("creations", "completions")
+        foremost(created, F.asc_nulls_last("created_at"))
+        .join(foremost(done, F.desc_nulls_last("done_at")).hint("merge"), "card_id")
+        .withColumn("cycle_minutes", minutes_between("created_at", "done_at"))
     )
 
 
+def counted_cycles(events: DataFrame, cards: DataFrame | None = None) -> DataFrame:
+    """All cycles, for statistics: `seconds`, and in `weight` how many cycles the row stands for.
+
+    A card's events within one second are counted before they are paired, so redeliveries multiply
+    the weight instead of the rows. Ordinary cards are shuffled once for all of this; hot cards are
+    counted before their shuffle. `created_at` and `done_at` are cut to the second.
+    """
+    hot_cards = _hot_cards(events)
+    is_hot = is_among(F.col("card_id"), hot_cards)
+    ordinary = (ends.repartition("card_id") for ends in _ends(events.where(~is_hot)))
+    pairs = _pair(*_per_second(*ordinary), cards, hot_cards={})
+    if hot_cards:
+        their_cards = None if cards is None else F.broadcast(cards.where(is_hot))
+        hot_ends = _per_second(*_ends(events.where(is_hot)))
+        pairs = pairs.unionByName(_pair(*hot_ends, their_cards, hot_cards))
+    weighed = {
+        "seconds": seconds_between("created_at", "done_at"),
+        "weight": F.col("creations") * F.col("completions"),
+    }
+    return pairs.withColumns(weighed).drop("creations", "completions")
+
+
 def timed_cycles(events: DataFrame, cards: DataFrame | None = None) -> DataFrame:
     """`counted_cycles` without those that lack a time at either end."""
     return counted_cycles(events.where(has("ts")), cards)
@@ -83,53 +102,40 @@ def working_hours_cycle_times(
     )
 
 
-def _pair(
-    events: DataFrame, sides: Callable[[DataFrame], _Sides], cards: DataFrame | None
-) -> DataFrame:
-    """Join the creations and completions that `sides` prepares, and then `cards`.
-
-    Ordinary cards are shuffled once for all of this. A hot card's more frequent kind of event is
-    dealt out over many tasks, each of which gets a copy of the other kind.
-    """
-    ends = events.where(is_type(CARD_CREATED, CARD_DONE) & has("card_id"))
-    ends = ends.select("card_id", "event_type", "ts")
-    heavier_type = {}
-    for card_id, event_type in find_hot_keys(ends, F.struct("card_id", "event_type")):
-        heavier_type.setdefault(card_id, event_type)
-    is_hot = is_among(F.col("card_id"), heavier_type)
-
-    created, done = sides(ends.where(~is_hot).repartition("card_id"))
-    pairs = created.join(done.hint("merge"), "card_id")
-    if cards is not None:
-        pairs = pairs.join(cards, "card_id")
-    if not heavier_type:
-        return pairs
-
-    hot_pairs = salted_join(
-        *sides(ends.where(is_hot)),
-        "card_id",
-        split_left=[card for card, heavier in heavier_type.items() if heavier == CARD_CREATED],
-        split_right=[card for card, heavier in heavier_type.items() if heavier == CARD_DONE],
-    )
-    if cards is not None:
-        hot_pairs = hot_pairs.join(F.broadcast(cards.where(is_hot)), "card_id")
-    return pairs.unionByName(hot_pairs)
-
+def _ends(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cards' creations as `created_at`, and their completions as `done_at`."""
 
-def _each_event(ends: DataFrame) -> _Sides:
     def times(event_type: str, name: str) -> DataFrame:
-        return ends.where(is_type(event_type)).drop("event_type").withColumnRenamed("ts", name)
+        matching = events.where(is_type(event_type) & has("card_id"))
+        return matching.select("card_id", F.col("ts").alias(name))
 
     return times(CARD_CREATED, "created_at"), times(CARD_DONE, "done_at")
 
 
-def _each_second(ends: DataFrame) -> _Sides:
-    counts = ends.groupBy("card_id", whole_seconds("ts").alias("ts")).agg(
-        F.count_if(is_type(CARD_CREATED)).alias("creations"),
-        F.count_if(is_type(CARD_DONE)).alias("completions"),
-    )
+def _per_second(created: DataFrame, done: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def counted(ends: DataFrame, time: str, count: str) -> DataFrame:
+        seconds = ends.groupBy("card_id", whole_seconds(time).alias(time))
+        return seconds.agg(F.count("*").alias(count))
+
+    return counted(created, "created_at", "creations"), counted(done, "done_at", "completions")
 
-    def counted(count: str, name: str) -> DataFrame:
-        return counts.where(F.col(count) > 0).select("card_id", F.col("ts").alias(name), count)
 
-    return counted("creations", "created_at"), counted("completions", "done_at")
+def _hot_cards(events: DataFrame) -> dict[str, str]:
+    """The cards with too many creations or completions for one task, and which they have more of."""
+    ends = events.where(is_type(CARD_CREATED, CARD_DONE) & has("card_id"))
+    hot_ends = find_hot_keys(ends, F.struct("card_id", "event_type"))
+    return {end.card_id: end.event_type for end in reversed(hot_ends)}
+
+
+def _pair(
+    created: DataFrame, done: DataFrame, cards: DataFrame | None, hot_cards: dict[str, str]
+) -> DataFrame:
+    """Join both ends and `cards`, dealing a hot card's more frequent end out over many tasks."""
+    return salted_join(
+        created,
+        done,
+        "card_id",
+        split_left=[card for card, frequent in hot_cards.items() if frequent == CARD_CREATED],
+        split_right=[card for card, frequent in hot_cards.items() if frequent == CARD_DONE],
+        lookup=cards,
+    )

@@ -17,6 +17,7 @@ from flowgauge.model import (
     EVENT_TYPES,
     STATUSES,
 )
+from flowgauge.scale.hot_keys import reduce_by_key
 from flowgauge.scale.running import accumulate
 from flowgauge.scale.sequences import Sequences
 from flowgauge.sources.codec import decode_matching, parse_records
@@ -50,22 +51,7 @@ def deduplicate(events: DataFrame) -> DataFrame:
 
     The earliest version is kept. Rows without an id are one event only if they are equal.
     """
-    content = F.struct(*_VERSION_ORDER)
-    nulls_last = F.struct(
-        *(part for name in _VERSION_ORDER for part in (~has(name), F.col(name)))
-    )
-    return (
-        events.groupBy(*EVENT_FIELDS)
-        .count()
-        .groupBy("event_id", F.when(~has("event_id"), content))
-        .agg(
-            F.min(nulls_last).alias("kept"),
-            F.sum("count").alias("copies"),
-            F.count("*").alias("versions"),
-        )
-        .select("event_id", "kept.*", "copies", "versions")
-        .select(*EVENT_FIELDS, "copies", "versions")
-    )
+    return reduce_by_key(events.select(*EVENT_FIELDS), "event_id", _first_versions)
 
 
 def lifecycle_audit(events: DataFrame) -> DataFrame:
@@ -157,6 +143,23 @@ def lateness_profile(records: DataFrame, allowances: Sequence[int]) -> DataFrame
     )
 
 
+def _first_versions(events: DataFrame) -> DataFrame:
+    content = F.struct(*_VERSION_ORDER)
+    nulls_last = F.struct(*(part for name in _VERSION_ORDER for part in (~has(name), F.col(name))))
+    return (
+        events.groupBy(*EVENT_FIELDS)
+        .count()
+        .groupBy("event_id", F.when(~has("event_id"), content))
+        .agg(
+            F.min(nulls_last).alias("kept"),
+            F.sum("count").alias("copies"),
+            F.count("*").alias("versions"),
+        )
+        .select("event_id", "kept.*", "copies", "versions")
+        .select(*EVENT_FIELDS, "copies", "versions")
+    )
+
+
 def _is_blank(text: str) -> Column:
     return _fails(F.col(text) != "")
 

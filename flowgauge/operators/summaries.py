@@ -1,7 +1,7 @@
 """Summaries of the stored metrics, and the report that bundles them.
 
-`cycles` is either the output of `cycle_times`, of which only `card_id` and `cycle_minutes` are
-needed, or that of `counted_cycles`. Cycle times are whole seconds.
+`cycles` is the output of `cycle_times`, of which only `card_id` and `cycle_minutes` are needed.
+The statistics also accept that of `counted_cycles`, and work in whole seconds.
 """
 
 from collections.abc import Sequence
@@ -29,8 +29,7 @@ def cycle_time_summary(cycles: DataFrame) -> DataFrame:
 
     Cycles without minutes are counted in `cards` and ignored otherwise.
     """
-    rounded = (F.round(value, 1).alias(name) for name, value in cycle_statistics().items())
-    return rank_durations(_durations(cycles)).agg(occurrences().alias("cards"), *rounded)
+    return rank_durations(_durations(cycles)).agg(*_summary())
 
 
 def cycle_statistics() -> dict[str, Column]:
@@ -66,24 +65,12 @@ def sla_attainment(cycles: DataFrame, targets: Sequence[float]) -> DataFrame:
 
 def top_slowest(cycles: DataFrame, n: int = REPORTED_SLOWEST) -> DataFrame:
     """The `n` longest cycles, slowest first. A card can appear once for each of its cycles."""
-    candidates = _durations(cycles).orderBy(*slowest_first()).limit(n)
-    return (
-        one_row_per_cycle(candidates, n)
-        .orderBy(*slowest_first())
-        .limit(n)
-        .select("card_id", (F.col("seconds") / MINUTE).alias("cycle_minutes"))
-    )
+    return cycles.select("card_id", "cycle_minutes").orderBy(*slowest_first()).limit(n)
 
 
 def slowest_first() -> list[Column]:
     """The order of every list of slowest cycles: unknown durations last, ties by card."""
-    return [F.desc_nulls_last("seconds"), F.asc("card_id")]
-
-
-def one_row_per_cycle(counted: DataFrame, places: int) -> DataFrame:
-    """Repeat counted cycles by their weight, as far as a ranking has `places` for them."""
-    repeats = F.sequence(F.lit(1), F.least(F.col("weight"), F.lit(places)))
-    return counted.withColumn("repeat", F.explode(repeats)).drop("repeat", "weight")
+    return [F.desc_nulls_last("cycle_minutes"), F.asc("card_id")]
 
 
 def throughput_total(throughput: DataFrame) -> DataFrame:
@@ -106,16 +93,22 @@ def flow_report(
     minutes = F.col("cycle_minutes")
     sortable = F.struct(minutes.isNull(), -minutes, F.struct("card_id", minutes).alias("cycle"))
     slowest = top_slowest(cycles).agg(F.sort_array(F.collect_list(sortable))["cycle"])
-    figures = {
-        "total_completed": throughput_total(throughput).scalar(),
-        "current_wip": latest_wip(wip).scalar(),
-        "slowest_cards": slowest.scalar(),
-    }
+    figures = [
+        *_summary(),
+        throughput_total(throughput).scalar().alias("total_completed"),
+        latest_wip(wip).scalar().alias("current_wip"),
+        slowest.scalar().alias("slowest_cards"),
+    ]
     if target_minutes is not None:
-        attainment = sla_attainment(cycles, [target_minutes])
-        figures["target_minutes"] = F.lit(float(target_minutes))
-        figures["attainment_pct"] = attainment.select("attainment_pct").scalar()
-    return cycle_time_summary(cycles).withColumns(figures)
+        share = percentage(within(target_minutes), occurrences())
+        figures.append(F.lit(float(target_minutes)).alias("target_minutes"))
+        figures.append(F.round(share, 1).alias("attainment_pct"))
+    return rank_durations(_durations(cycles)).agg(*figures)
+
+
+def _summary() -> list[Column]:
+    rounded = (F.round(value, 1).alias(name) for name, value in cycle_statistics().items())
+    return [occurrences().alias("cards"), *rounded]
 
 
 def _durations(cycles: DataFrame) -> DataFrame:

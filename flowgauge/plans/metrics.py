@@ -79,9 +79,9 @@ FROM counts
 """
 
 
-def top_slowest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five longest cycles, slowest first."""
-    return summaries.top_slowest(cycles.counted_cycles(tables.events(spark, data_dir)), 5)
+def top_slowest(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The longest cycles, slowest first."""
+    return summaries.top_slowest(cycles.longest_cycles(tables.events(spark, data_dir), n), n)
 
 
 TOP_SLOWEST_SQL = f"""{OVER_HISTORY}
@@ -100,7 +100,7 @@ SELECT card_id, ts AS created_at, (SELECT ts FROM newest) AS as_of,
        ((SELECT s FROM newest) - s) / 60 AS age_minutes
 FROM events ANTI JOIN (FROM events WHERE event_type = 'card_done') USING (card_id)
 WHERE event_type = 'card_created'
-ORDER BY age_minutes DESC NULLS LAST, card_id NULLS FIRST
+ORDER BY age_minutes DESC NULLS LAST, card_id NULLS LAST
 """
 
 

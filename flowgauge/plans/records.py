@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge.jobs import history, publishing
+from flowgauge.model import RECORD_ID
 from flowgauge.plans.definitions import EVENT_COLUMNS, OVER_BOTH, OVER_HISTORY, OVER_TOPIC
 from flowgauge.sources import codec, tables
 from flowgauge.sources.files import scratch_folder
@@ -18,7 +19,7 @@ _AS_RECORD = """card_id AS msg_key,
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's records as typed events, one for one, whatever their payload."""
-    return codec.decode_events(tables.topic(data_dir).read(spark), ["partition_no", "msg_offset"])
+    return codec.decode_events(tables.topic(data_dir).read(spark), RECORD_ID)
 
 
 DECODE_EVENTS_SQL = f"{OVER_TOPIC} SELECT partition_no, msg_offset, {EVENT_COLUMNS} FROM decoded"
@@ -78,7 +79,7 @@ SELECT partition_no, msg_offset, {EVENT_COLUMNS}, day AS event_date FROM events
 def merge_topic_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history, then add each event of the topic that it lacks, once."""
     out = scratch_folder(spark, "history")
-    history.start_history(tables.events(spark, data_dir), out)
+    tables.events(spark, data_dir).write.parquet(out)
     history.merge_into_history(tables.topic(data_dir).read(spark), out)
     return history.read_history(spark, out)
 

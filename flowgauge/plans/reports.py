@@ -39,10 +39,10 @@ SELECT 'wip' AS metric, * FROM hourly_wip
 
 def flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's metrics and report on them, with the share of cycles within target."""
-    out, events = scratch_folder(spark, "metrics"), tables.events(spark, data_dir)
-    snapshots.write_snapshots(events, out)
-    snapshots.write_throughput(events, f"{out}/throughput")
-    return report.stored_report(spark, out, f"{out}/throughput", DEFAULT_TARGET_MINUTES)
+    out = scratch_folder(spark, "metrics")
+    snapshots.write_snapshots(tables.events(spark, data_dir), out, snapshots.ALL_METRICS)
+    throughput_dir = f"{out}/{snapshots.THROUGHPUT_FOLDER}"
+    return report.stored_report(spark, out, throughput_dir, DEFAULT_TARGET_MINUTES)
 
 
 FLOW_REPORT_SQL = f"""{OVER_HISTORY},
@@ -70,9 +70,8 @@ FROM ({ROUNDED_SUMMARY})
 def refresh_cycle_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's cycles, then replace the rows of the cards that the topic changes."""
     out, history = scratch_folder(spark, "cycle-snapshot"), tables.events(spark, data_dir)
-    incremental.start_cycle_snapshot(history, out)
     incremental.refresh_cycle_snapshot(history, tables.topic(data_dir).read(spark), out)
-    return incremental.read_cycle_snapshot(spark, out)
+    return incremental.cycle_snapshot(spark, out).read()
 
 
 REFRESH_CYCLE_SNAPSHOT_SQL = f"""{OVER_BOTH}
@@ -86,7 +85,6 @@ FROM cycles
 def backfill_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's hourly throughput, then upsert the topic's new and late completions."""
     out, history = scratch_folder(spark, "throughput"), tables.events(spark, data_dir)
-    incremental.start_throughput_table(history, out)
     incremental.backfill_throughput(history, tables.topic(data_dir).read(spark), out)
     return incremental.throughput_table(spark, out).read()
 

@@ -4,11 +4,13 @@ The answer only chooses a route: rows of hot keys are split over many tasks and
 the plain plan. Both routes are exact, so a key that is misjudged costs time, never a row.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowgauge.scale.sizes import fits_one_task, shuffle_partitions
+
 SAMPLE_SEED = 7
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
@@ -17,19 +19,21 @@ _LANES_PER_PARTITION = 8
 
 def lane_count(spark: SparkSession) -> int:
     """Into how many pieces hot rows are split: several per shuffle partition, to even out."""
-    return _LANES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _LANES_PER_PARTITION * shuffle_partitions(spark)
 
 
 def find_hot_keys(rows: DataFrame, key: Column) -> dict:
     """Estimated row counts of the keys that outweigh one lane, heaviest first.
 
     Every such key holds more than 1 / `lane_count` of the rows, so there are at most
-    `lane_count` of them, however large the table is.
+    `lane_count` of them, however large the table is. A table that fits one task has none.
     """
+    keys = rows.select(key.alias("key"))
+    if fits_one_task(keys):
+        return {}
     lanes = lane_count(rows.sparkSession)
     counts = (
-        rows.sample(_SAMPLE_FRACTION, SAMPLE_SEED)
-        .select(key.alias("key"))
+        keys.sample(_SAMPLE_FRACTION, SAMPLE_SEED)
         .rollup("key")
         .agg(F.count("*").alias("sampled"), F.grouping("key").alias("is_total"))
         .orderBy(F.desc("is_total"), F.desc("sampled"))
@@ -43,6 +47,18 @@ def find_hot_keys(rows: DataFrame, key: Column) -> dict:
 
 
 def is_among(key: Column, values: Collection) -> Column:
-    """Whether a key is one of the values, which may include null."""
+    """Whether a key is one of the values, which may include null. The answer is never null."""
     listed = key.isin([value for value in values if value is not None])
-    return listed | key.isNull() if None in values else listed
+    return key.isNull() | listed if None in values else key.isNotNull() & listed
+
+
+def reduce_by_key(rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a chain of aggregations that all group by `key`, among other columns.
+
+    Ordinary keys are shuffled once for the whole chain. Hot keys are shuffled anew for each step,
+    so that they shrink before their rows meet.
+    """
+    hot_keys = find_hot_keys(rows, F.col(key))
+    is_hot = is_among(F.col(key), hot_keys)
+    ordinary = steps(rows.where(~is_hot).repartition(key))
+    return ordinary.unionByName(steps(rows.where(is_hot))) if hot_keys else ordinary

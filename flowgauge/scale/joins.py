@@ -6,19 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.scale.hot_keys import find_hot_keys, is_among, lane_count
+from flowgauge.scale.sizes import fits_broadcast
 
-_LANE = "_lane"
-
+Key = str | list[str]
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+_LANE = "_lane"
 
 
-def join_lookup(
-    facts: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "inner"
-) -> DataFrame:
+def join_lookup(facts: DataFrame, lookup: DataFrame, key: Key, how: str = "inner") -> DataFrame:
     """Join facts to a table with one row per key; `how` is inner, left, left_semi or left_anti.
 
     A lookup that is known to be small is broadcast. Otherwise the facts are scanned once more
@@ -29,48 +24,65 @@ def join_lookup(
     return salted_join(facts, lookup, key, how, split_left=find_hot_keys(facts, _as_one(key)))
 
 
+def absent_from(rows: DataFrame, known: DataFrame, key: Key) -> DataFrame:
+    """The rows whose key is null or on no row of `known`, which may be far larger and repeat keys.
+
+    If the keys of `rows` can be broadcast, then so can their matches, and `known` is only scanned.
+    """
+    wanted, present = rows.select(key).distinct(), known.select(key)
+    if not fits_broadcast(wanted):
+        return join_lookup(rows, present.distinct(), key, "left_anti").select(rows.columns)
+    matches = present.join(F.broadcast(wanted), key, "left_semi").distinct()
+    return rows.join(F.broadcast(matches), key, "left_anti").select(rows.columns)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
-    key: str | list[str],
+    key: Key,
     how: str = "inner",
     *,
     split_left: Collection = (),
     split_right: Collection = (),
+    lookup: DataFrame | None = None,
     lanes: int | None = None,
 ) -> DataFrame:
     """Join on `key`, dealing the listed keys' rows on one side out to `lanes` lanes.
 
     The other side's rows of such a key are copied to every lane, so each pair meets exactly once.
+    A `lookup` with one row per key is joined to the pairs in their lanes, without another shuffle.
     """
     if split_right and how != "inner":
         raise ValueError("only an inner join can split keys of its right side")
     if set(split_left) & set(split_right):
         raise ValueError("a key can be split on one side only")
-    if not split_left and not split_right:
-        return left.join(right, key, how)
-    lanes = lanes or lane_count(left.sparkSession)
-    left = _in_lanes(left, _as_one(key), lanes, split=split_left, copied=split_right)
-    right = _in_lanes(right, _as_one(key), lanes, split=split_right, copied=split_left)
-    columns = [key] if isinstance(key, str) else key
-    return left.join(right, [*columns, _LANE], how).drop(_LANE)
-
-
-def _as_one(key: str | list[str]) -> Column:
+    on = [key] if isinstance(key, str) else key
+    if split_left or split_right:
+        lanes = lanes or lane_count(left.sparkSession)
+        left = _in_lanes(left, key, lanes, split=split_left, copied=split_right)
+        right = _in_lanes(right, key, lanes, split=split_right, copied=split_left)
+        if lookup is not None:
+            lookup = _in_lanes(lookup, key, lanes, split=(), copied=[*split_left, *split_right])
+        on = [*on, _LANE]
+    pairs = left.join(right, on, how)
+    return (pairs if lookup is None else pairs.join(lookup, on)).drop(_LANE)
+
+
+def _as_one(key: Key) -> Column:
     """A key as a single value. Keys that happen to read alike are merely split together."""
     return F.col(key) if isinstance(key, str) else F.concat_ws("/", *key)
 
 
 def _in_lanes(
-    rows: DataFrame, key: Column, lanes: int, split: Collection, copied: Collection
+    rows: DataFrame, key: Key, lanes: int, split: Collection, copied: Collection
 ) -> DataFrame:
     # The partition id separates exact copies. Unlike a random number it does not depend on row
     # order, so a task that is run again sends every row to the same lane.
     dealt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(lanes))
-    own_lane = F.when(is_among(key, split), dealt).otherwise(0) if split else F.lit(0)
+    own_lane = F.when(is_among(_as_one(key), split), dealt).otherwise(0) if split else F.lit(0)
     rows = rows.withColumn(_LANE, own_lane)
     if not copied:
         return rows
     every_lane = F.sequence(F.lit(0), F.lit(lanes - 1))
-    targets = F.when(is_among(key, copied), every_lane).otherwise(F.array(_LANE))
+    targets = F.when(is_among(_as_one(key), copied), every_lane).otherwise(F.array(_LANE))
     return rows.withColumn(_LANE, F.explode(targets))

@@ -16,11 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowgauge.functions.times import MINUTE
+from flowgauge.functions.times import HOUR, MINUTE
 from flowgauge.functions.values import total
 from flowgauge.scale.running import accumulate
 
 _BANDS_PER_DOUBLING = 4
+_WIDEST_BAND = 6 * HOUR
 
 
 def rank_durations(durations: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -110,10 +111,13 @@ def percentile_name(percent: int) -> str:
 
 
 def duration_band() -> Column:
-    """Bands that widen with the duration, because durations crowd at the short end."""
-    seconds = F.col("seconds")
-    band = F.floor(F.signum(seconds) * F.log2(F.abs(seconds) + 1) * _BANDS_PER_DOUBLING)
-    return F.coalesce(band, F.lit(0))
+    """Bands that widen with the duration, because durations crowd at the short end.
+
+    None is wider than six hours, so none holds more than 21,600 distinct whole seconds.
+    """
+    length = F.abs("seconds")
+    band = F.floor(F.log2(length + 1) * _BANDS_PER_DOUBLING + length / _WIDEST_BAND)
+    return F.coalesce(F.when(F.col("seconds") < 0, -band).otherwise(band), F.lit(0))
 
 
 def _bands_holding(

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flowgauge.functions.times import ISO_MICROSECONDS
+from flowgauge.functions.values import indicator
 from flowgauge.scale.hot_keys import SAMPLE_SEED, find_hot_keys, is_among, lane_count
 
 _SLICE = "_slice"
 _CARRIED = "_carried"
-_SLICES_PER_LANE = 2
+_SAMPLES_PER_SLICE = 8
+_CUT_FORMAT = {"timestampFormat": ISO_MICROSECONDS, "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -43,8 +45,9 @@ class Sequences:
         if not hot_keys:
             return cls(key, order, is_hot, rows, None)
         hot_rows = rows.where(is_hot)
-        number = _slice_number(hot_rows, F.struct(key, *order), sum(hot_keys.values()))
-        sliced = hot_rows.distinct().withColumn(_SLICE, number)
+        position = F.struct(key, *order)
+        cuts = _cut_points(hot_rows, position, sum(hot_keys.values()))
+        sliced = _with_slice_number(hot_rows.distinct(), position, cuts)
         return cls(key, order, is_hot, rows.where(~is_hot), sliced)
 
     def rows(self) -> DataFrame:
@@ -159,26 +162,30 @@ def _running(aggregate: Column) -> Callable[[WindowSpec], Column]:
     return lambda ordered: aggregate.over(ordered.rowsBetween(Window.unboundedPreceding, 0))
 
 
-def _slice_number(rows: DataFrame, position: Column, row_count: float) -> Column:
-    """A number that never falls as `position` grows and cuts `rows` into similar slices.
-
-    This is range partitioning with the cut points fixed in the plan, so that every use of the
-    rows, and every task that is run again, sees the same slices.
-    """
-    wanted = _SLICES_PER_LANE * lane_count(rows.sparkSession)
+def _cut_points(rows: DataFrame, position: Column, row_count: float) -> list[str]:
+    """Ascending positions, as JSON, that cut the rows into about `lane_count` similar slices."""
+    wanted = _SAMPLES_PER_SLICE * lane_count(rows.sparkSession)
     drawn = (
         rows.sample(min(1.0, wanted / row_count), SAMPLE_SEED)
-        .select(position.alias("cut"))
-        .limit(2 * wanted)
-        .agg(F.sort_array(F.collect_set("cut")).alias("cuts"))
+        .orderBy(position)
+        .select(F.to_json(position, _CUT_FORMAT).alias("cut"))
+        .take(2 * wanted)
     )
-    options = {"timestampFormat": ISO_MICROSECONDS}
-    text, count = drawn.select(F.to_json("cuts", options), F.size("cuts")).first()
-    cuts = F.from_json(F.lit(text), drawn.schema["cuts"].dataType, options)
+    return list(dict.fromkeys(row.cut for row in drawn[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]))
 
-    def bisect(passed: Column, stride: Column) -> Column:
-        reached = F.get(cuts, passed + stride - 1) <= position
-        return F.when(reached, passed + stride).otherwise(passed)
 
-    strides = [2**power for power in reversed(range(max(count, 1).bit_length()))]
-    return F.coalesce(F.aggregate(F.lit(strides), F.lit(0), bisect), F.lit(0))
+def _with_slice_number(rows: DataFrame, position: Column, cuts: Sequence[str]) -> DataFrame:
+    """Number each row by the cuts at or before its position.
+
+    This is range partitioning with the cut points fixed in the plan, so that every use of the
+    rows, and every task that is run again, sees the same slices. The binary search is unrolled into
+    one projection per bit of the number, which keeps it in generated code.
+    """
+    cuts_type = rows.select(F.array(position)).schema[0].dataType
+    number = F.col(_SLICE)
+    rows = rows.withColumn(_SLICE, F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        deciding = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        cut = F.get(F.from_json(F.lit(f"[{deciding}]"), cuts_type, _CUT_FORMAT), number)
+        rows = rows.withColumn(_SLICE, number * 2 + indicator(cut <= position))
+    return rows

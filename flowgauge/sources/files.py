@@ -33,12 +33,6 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Like `read_parquet`, but a folder that has not been written yet is an empty table."""
-    paths = [path] if exists(spark, path) else []
-    return spark.read.schema(schema).parquet(*paths)
-
-
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or the rows of a single file."""
     file_system, location = _locate(spark, path)

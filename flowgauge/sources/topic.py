@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flowgauge.model import DEFAULT_TOPIC, RECORD_SCHEMA
+from flowgauge.scale.sizes import shuffle_partitions
 from flowgauge.sources.files import read_parquet, remembered, stream_parquet
 
 Start = Literal["earliest", "latest"] | datetime
@@ -24,8 +25,9 @@ Start = Literal["earliest", "latest"] | datetime
 class KafkaTopic:
     """A topic on a broker. It needs Spark's Kafka connector on the class path.
 
-    `options` go to the connector unchanged, for example `kafka.security.protocol`,
-    `maxOffsetsPerTrigger`, or `minPartitions` to read one busy partition with several tasks.
+    All records of a card share a partition, so a busy partition is read by several tasks.
+    `options` go to the connector unchanged, for example `kafka.security.protocol` or
+    `maxOffsetsPerTrigger`.
     """
 
     bootstrap: str
@@ -34,13 +36,15 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records that the topic retains now."""
-        return from_kafka(spark.read.load(format="kafka", **self.source_options("earliest")))
+        options = self.source_options("earliest", tasks=shuffle_partitions(spark))
+        return from_kafka(spark.read.load(format="kafka", **options))
 
     def read_stream(
         self, spark: SparkSession, start: Start = "earliest", checkpoint: str | None = None
     ) -> DataFrame:
         """The records from `start` on. The connector keeps that position in the checkpoint."""
-        return from_kafka(spark.readStream.load(format="kafka", **self.source_options(start)))
+        options = self.source_options(start, tasks=shuffle_partitions(spark))
+        return from_kafka(spark.readStream.load(format="kafka", **options))
 
     def write(self, records: DataFrame) -> None:
         """Send records, at least once, and wait until the broker has them all."""
@@ -50,15 +54,15 @@ class KafkaTopic:
         """A writer that sends a stream of records, at least once."""
         return to_kafka(records).writeStream.format("kafka").options(**self.sink_options())
 
-    def source_options(self, start: Start) -> dict[str, str]:
-        """The connector's options for reading from `start`."""
+    def source_options(self, start: Start, tasks: int) -> dict[str, str]:
+        """The connector's options for reading from `start` with at least `tasks` tasks."""
         options = {"kafka.bootstrap.servers": self.bootstrap, "subscribe": self.name}
         if isinstance(start, datetime):
             options["startingTimestamp"] = str(round(start.timestamp() * 1000))
             options["startingOffsetsByTimestampStrategy"] = "latest"
         else:
             options["startingOffsets"] = start
-        return {**options, **self.options}
+        return {**options, "minPartitions": str(tasks), **self.options}
 
     def sink_options(self) -> dict[str, str]:
         """The connector's options for writing. Records wait 50 ms to be sent in batches."""

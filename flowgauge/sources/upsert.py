@@ -1,54 +1,62 @@
 """A Parquet sink for rows that replace earlier rows with the same key."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowgauge.sources.files import matching, materialize
+from flowgauge.scale.joins import join_lookup
+from flowgauge.sources.files import exists, matching, materialize, read_parquet
 
 _VERSION = "version"
 _VERSIONS_PER_REWRITE = 16
+_MARKER = "_SUCCESS"
+_WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A keyed table in which each upsert is a numbered folder and the newest row of a key wins.
+    """A table in which each upsert is a numbered folder, and a key's newest rows replace the rest.
 
     An upsert writes only the changed rows, and counts only once Spark has marked its folder as
     complete. Writing a version again replaces it, so a micro-batch that is replayed after a failure
     takes effect once. Every sixteenth version holds the whole table, which bounds the work of
     reading; the folders before it are no longer read and can be left to a retention policy.
+
+    Keys must not be null, and a table must have one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    keys: Sequence[str]
+    keys: list[str]
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given version."""
         end = self.next_version() if before is None else before
-        start = max(end - 1, 0) // _VERSIONS_PER_REWRITE * _VERSIONS_PER_REWRITE
-        folders = [self._folder(version) for version in range(start, end)]
-        reader = self.spark.read.schema(self.schema)
-        if len(folders) <= 1:
-            return reader.parquet(*folders)
-        return self._newest(reader.option("basePath", self.path).parquet(*folders))
+        if end == 0:
+            return self.spark.read.schema(self.schema).parquet()
+        start = (end - 1) // _VERSIONS_PER_REWRITE * _VERSIONS_PER_REWRITE
+        whole = read_parquet(self.spark, self._folder(start), self.schema)
+        if end == start + 1:
+            return whole
+        reader = self.spark.read.schema(f"{self.schema}, {_VERSION} bigint")
+        changes = reader.option("basePath", self.path).parquet(
+            *(self._folder(version) for version in range(start + 1, end))
+        )
+        return self._apply(whole, changes)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Store rows, one per key, as the next version, or as the latest version once more."""
-        expected = self.next_version()
-        if version not in (expected, expected - 1):
+        """Store rows as the next version, or as the latest version once more."""
+        if self._is_complete(version + 1) or (version and not self._is_complete(version - 1)):
             raise ValueError(
-                f"{self.path} expects version {expected}, not {version}; "
+                f"{self.path} expects version {self.next_version()}, not {version}; "
                 "a table belongs to the checkpoint that it was started with"
             )
         if version and version % _VERSIONS_PER_REWRITE == 0:
-            stored = self.read(before=version).withColumn(_VERSION, F.lit(version - 1))
-            rows = self._newest(stored.unionByName(rows.withColumn(_VERSION, F.lit(version))))
-        rows.write.mode("overwrite").parquet(self._folder(version))
+            changes = materialize(rows, "changes").withColumn(_VERSION, F.lit(version))
+            rows = self._apply(self.read(before=version), changes)
+        rows.write.option(_WRITE_MARKER, True).parquet(self._folder(version), mode="overwrite")
 
     def merge(self, rows: DataFrame, version: int, **combined: Column) -> None:
         """Upsert rows, one per key, after aggregating each with the key's stored row, if any.
@@ -57,21 +65,29 @@ class UpsertTable:
         """
         if version:
             rows = materialize(rows, "changes")
-            stored = self.read(before=version).join(rows, list(self.keys), "left_semi")
+            stored = self.read(before=version).join(rows, self.keys, "left_semi")
             aggregates = (value.alias(name) for name, value in combined.items())
             rows = stored.unionByName(rows).groupBy(*self.keys).agg(*aggregates)
         self.upsert(rows, version)
 
     def next_version(self) -> int:
         """The number after that of the latest complete version; 0 for a new table."""
-        markers = matching(self.spark, f"{self.path}/{_VERSION}=*/_SUCCESS")
+        markers = matching(self.spark, f"{self.path}/{_VERSION}=*/{_MARKER}")
         versions = (int(marker.split("/")[-2].partition("=")[2]) for marker in markers)
         return max(versions, default=-1) + 1
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION))
-        numbered = rows.withColumn("_place", F.row_number().over(newest_first))
-        return numbered.where(F.col("_place") == 1).drop("_place", _VERSION)
+    def _apply(self, whole: DataFrame, changes: DataFrame) -> DataFrame:
+        """Lay versioned changes over a table. While they are small, the table is not shuffled."""
+        newest = changes.groupBy(*self.keys).agg(F.max(_VERSION).alias("newest"))
+        stacked = whole.unionByName(changes, allowMissingColumns=True)
+        return (
+            join_lookup(stacked, newest, self.keys, "left")
+            .where(F.col(_VERSION).eqNullSafe(F.col("newest")))
+            .select(whole.columns)
+        )
+
+    def _is_complete(self, version: int) -> bool:
+        return exists(self.spark, f"{self._folder(version)}/{_MARKER}")
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{_VERSION}={version}"

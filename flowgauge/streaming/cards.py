@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +11,9 @@ from flowgauge.functions.events import earliest, has
 from flowgauge.functions.times import MINUTE, add_seconds, whole_seconds
 from flowgauge.model import CARD_CREATED, CARD_DONE, CARD_MOVED
 from flowgauge.operators.statuses import EVENT_ORDER
+from flowgauge.scale.joins import absent_from
 from flowgauge.sources.codec import decode_events
+from flowgauge.sources.files import materialize
 from flowgauge.sources.upsert import UpsertTable
 from flowgauge.streaming.consumer import Consumer
 
@@ -21,7 +23,9 @@ _STATE_SCHEMA = (
     "card_id string, last_event struct<ts timestamp, event_id string, to_status string>, "
     "created_at timestamp, done_at timestamp, event_count bigint"
 )
-_CLOCK_SCHEMA = "card_id string, created_at timestamp, done_at timestamp, last_seen timestamp"
+_CLOCK_SCHEMA = (
+    "card_id string, created_at timestamp, done_at timestamp, last_seen timestamp, batch_id bigint"
+)
 _ALERT_SCHEMA = "card_id string, created_at timestamp, due_at timestamp"
 _MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
@@ -69,35 +73,29 @@ def raise_sla_alerts(consumer: Consumer, out: str, target_minutes: int) -> Strea
     """Store one alert for each card that is not completed within the target of its creation.
 
     An alert is raised as soon as the watermark has passed the deadline, whether or not the card is
-    heard of again, and is never withdrawn.
+    heard of again, and is never withdrawn. A micro-batch judges only the cards that it names and
+    those whose deadline it passes.
     """
     consumer = consumer.writing_to(out)
     clocks = UpsertTable(consumer.spark, f"{out}/clocks", _CLOCK_SCHEMA, ["card_id"])
     alerts = _alert_table(consumer.spark, out)
-    due_at = F.col("due_at")
+    due_at = add_seconds("created_at", target_minutes * MINUTE)
+
+    def watermark(cards: DataFrame) -> Column:
+        allowance = consumer.lateness_minutes * MINUTE
+        return cards.agg(add_seconds(F.max("last_seen"), -allowance)).scalar()
 
     def check_deadlines(events: DataFrame, batch_id: int) -> None:
-        arrived = events.groupBy("card_id").agg(
-            earliest(CARD_CREATED).alias("created_at"),
-            earliest(CARD_DONE).alias("done_at"),
-            F.max("ts").alias("last_seen"),
-        )
-        clocks.merge(
-            arrived,
-            batch_id,
-            created_at=F.min("created_at"),
-            done_at=F.min("done_at"),
-            last_seen=F.max("last_seen"),
-        )
-        cards = clocks.read()
-        watermark = add_seconds(F.max("last_seen"), -consumer.lateness_minutes * MINUTE)
-        overdue = (
-            cards.withColumn("due_at", add_seconds("created_at", target_minutes * MINUTE))
-            .where(due_at < cards.agg(watermark).scalar())
-            .where(~has("done_at") | (F.col("done_at") > due_at))
-            .join(alerts.read(before=batch_id), "card_id", "left_anti")
-        )
-        alerts.upsert(overdue.select("card_id", "created_at", due_at), batch_id)
+        _wind_clocks(clocks, events, batch_id)
+        cards = clocks.read(before=batch_id + 1)
+        overdue = cards.where(due_at < watermark(cards))
+        overdue = overdue.where(~has("done_at") | (F.col("done_at") > due_at))
+        if batch_id:
+            just_due = due_at >= watermark(clocks.read(before=batch_id))
+            unjudged = overdue.where(just_due | (F.col("batch_id") == batch_id))
+            raised = alerts.read(before=batch_id)
+            overdue = absent_from(materialize(unjudged, "overdue"), raised, "card_id")
+        alerts.upsert(overdue.select("card_id", "created_at", due_at.alias("due_at")), batch_id)
 
     ends = consumer.events(CARD_CREATED, CARD_DONE).where(has("card_id"))
     ends = ends.select("card_id", "event_type", whole_seconds("ts").alias("ts"))
@@ -131,6 +129,23 @@ def store_flapping_bursts(
         return consumer.append(bursts, out)
 
 
+def _wind_clocks(clocks: UpsertTable, events: DataFrame, batch_id: int) -> None:
+    arrived = events.groupBy("card_id").agg(
+        earliest(CARD_CREATED).alias("created_at"),
+        earliest(CARD_DONE).alias("done_at"),
+        F.max("ts").alias("last_seen"),
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+    )
+    clocks.merge(
+        arrived,
+        batch_id,
+        created_at=F.min("created_at"),
+        done_at=F.min("done_at"),
+        last_seen=F.max("last_seen"),
+        batch_id=F.max("batch_id"),
+    )
+
+
 def _state_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, _STATE_SCHEMA, ["card_id"])
 

@@ -8,7 +8,8 @@ from flowgauge.functions.events import has
 from flowgauge.model import CARD_DONE, DEFAULT_WINDOW, THROUGHPUT_SCHEMA
 from flowgauge.operators.lookups import card_boards
 from flowgauge.operators.throughput import count_per_window, flatten_window, throughput
-from flowgauge.scale.joins import fits_broadcast, salted_join
+from flowgauge.scale.joins import salted_join
+from flowgauge.scale.sizes import fits_broadcast
 from flowgauge.sources.upsert import UpsertTable
 from flowgauge.streaming.consumer import Consumer
 

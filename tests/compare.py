@@ -1,24 +1,34 @@
-"""Run DuckDB SQL over a data folder and compare its rows with Spark's."""
+"""Turn results into plain rows, and compare them with those of DuckDB SQL."""
 
 import math
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("board_events", "topic_records", "outbox_events", "cards", "boards")
+from tests.build import SCHEMAS
+
+
+def in_order(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as delivered, with all columns or the given ones."""
+    return _rows(result.select(*columns or "*").toArrow())
+
+
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows in ascending order, nulls first."""
+    return sorted(in_order(result, *columns), key=lambda row: [(v is not None, v) for v in row])
 
 
 def run_sql(sql: str, data_dir: str | Path, **results: pa.Table) -> pa.Table:
     """The result of a statement over the folder's tables and any further named tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
+        for table in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        for name, rows in results.items():
-            connection.register(name, rows)
+        for name, result in results.items():
+            connection.register(name, result)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -43,8 +53,8 @@ def _plain(value):
         value = list(value.values())
     if isinstance(value, list):
         return tuple(_plain(item) for item in value)
-    if isinstance(value, datetime) and value.tzinfo:
-        return (value - value.utcoffset()).replace(tzinfo=None)
+    if isinstance(value, datetime):
+        return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
     return value
 
 
