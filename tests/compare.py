@@ -18,7 +18,12 @@ def in_order(result: DataFrame, *columns: str) -> list[tuple]:
 
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows in ascending order, nulls first."""
-    return sorted(in_order(result, *columns), key=lambda row: [(v is not None, v) for v in row])
+    return sorted(in_order(result, *columns), key=_nulls_first)
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement in ascending order, nulls first."""
+    return sorted(_rows(run_sql(sql, data_dir)), key=_nulls_first)
 
 
 def run_sql(sql: str, data_dir: str | Path, **results: pa.Table) -> pa.Table:
@@ -58,6 +63,10 @@ def _plain(value):
     return value
 
 
+def _nulls_first(row: tuple) -> list[tuple]:
+    return [(value is not None, value) for value in row]
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]

@@ -48,6 +48,12 @@ def unruly_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("unruly"), **unruly.tables())
 
 
+@pytest.fixture(params=["sample_dir", "unruly_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the two in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without rows."""
