@@ -3,6 +3,7 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from flowgauge.plans.catalog import QUERIES
 from flowgauge.sources.files import read_parquet, stream_parquet
 from flowgauge.sources.topic import FolderTopic, KafkaTopic, Start, Topic
 from flowgauge.streaming import archive, cards, cycles, throughput, wip
+from flowgauge.streaming.catch_up import catch_up_weekly
 from flowgauge.streaming.consumer import Consumer
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -54,6 +56,7 @@ def build_parser() -> ArgumentParser:
     live.add_argument("job", choices=_LIVE_JOBS)
     live.add_argument("--cards", help="Parquet table of cards, for board-throughput")
     live.add_argument("--sla-minutes", type=int, default=model.DEFAULT_TARGET_MINUTES)
+    live.add_argument("--by-week", action="store_true", help="work off a backlog week by week")
 
     snapshot = command("snapshot", _snapshot, events, out)
     snapshot.add_argument("--with-throughput", action="store_true", help="also store throughput")
@@ -123,8 +126,13 @@ def _live(spark: SparkSession, args: Namespace) -> None:
         settings["cards"] = read_parquet(spark, args.cards, model.CARD_SCHEMA)
     elif "cards" in wanted:
         raise SystemExit(f"{args.job} needs --cards")
-    chosen = {name: settings[name] for name in wanted}
-    job(_consumer(spark, args), args.out, **chosen).awaitTermination()
+    job = partial(job, **{name: settings[name] for name in wanted})
+    if not args.by_week:
+        job(_consumer(spark, args), args.out).awaitTermination()
+    elif args.start == "latest":
+        raise SystemExit("--by-week needs --start")
+    else:
+        catch_up_weekly(_consumer(spark, args), job, args.out)
 
 
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
@@ -190,8 +198,15 @@ def _topic(args: Namespace) -> Topic:
 
 
 def _consumer(spark: SparkSession, args: Namespace) -> Consumer:
-    topic = _topic(args)
-    return Consumer(spark, topic, args.start, args.checkpoint, args.drain, args.lateness_minutes)
+    return Consumer(
+        spark,
+        _topic(args),
+        start=args.start,
+        checkpoint=args.checkpoint,
+        drain=args.drain,
+        lateness_minutes=args.lateness_minutes,
+        interval_seconds=args.interval_seconds,
+    )
 
 
 def _option(name: str, **settings) -> ArgumentParser:
@@ -224,6 +239,7 @@ def _consumer_options() -> ArgumentParser:
         default="latest",
         help="where the first run begins: latest (the default), earliest or an ISO-8601 time",
     )
+    shared.add_argument("--interval-seconds", type=int, default=0, help="time between batches")
     shared.add_argument("--window", default=model.DEFAULT_WINDOW, help="default: %(default)s")
     shared.add_argument(
         "--lateness-minutes",

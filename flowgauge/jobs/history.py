@@ -8,7 +8,7 @@ from flowgauge.model import EVENT_FIELDS, EVENT_SCHEMA, RECORD_ID, RECORD_SCHEMA
 from flowgauge.operators.quality import VALID, deduplicate, judge_records
 from flowgauge.scale.joins import absent_from
 from flowgauge.sources.codec import decode_events
-from flowgauge.sources.files import materialize, read_parquet
+from flowgauge.sources.files import read_parquet, staged
 
 _ARRIVAL_ORDER = ("appended_at", *RECORD_ID)
 
@@ -37,16 +37,16 @@ def merge_into_history(records: DataFrame, path: str) -> None:
     merge that was interrupted is therefore completed by running it again.
     """
     content = [field for field in EVENT_FIELDS if field != "event_id"]
-    first_arrivals = materialize(
+    first_arrivals = (
         decode_events(records, keep=_ARRIVAL_ORDER)
         .where(has("event_id"))
         .groupBy("event_id")
         .agg(F.min(F.struct(*_ARRIVAL_ORDER, *content)).alias("first"))
-        .select("event_id", *(F.col("first")[field].alias(field) for field in content)),
-        "first-arrivals",
+        .select("event_id", *(F.col("first")[field].alias(field) for field in content))
     )
-    new_events = absent_from(first_arrivals, read_history(records.sparkSession, path), "event_id")
-    new_events.withColumn("origin", F.lit("topic")).write.parquet(path, mode="append")
+    with staged(first_arrivals, "first-arrivals") as arrivals:
+        new_events = absent_from(arrivals, read_history(records.sparkSession, path), "event_id")
+        new_events.withColumn("origin", F.lit("topic")).write.parquet(path, mode="append")
 
 
 def write_validated(records: DataFrame, out: str) -> None:

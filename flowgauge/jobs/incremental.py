@@ -16,7 +16,7 @@ from flowgauge.operators.cycles import cycle_times
 from flowgauge.operators.throughput import throughput
 from flowgauge.scale.joins import absent_from, join_lookup
 from flowgauge.sources.codec import decode_matching
-from flowgauge.sources.files import exists, materialize, read_parquet
+from flowgauge.sources.files import exists, read_parquet, staged
 from flowgauge.sources.upsert import UpsertTable
 
 _FACTS = ("event_type", "card_id", "ts")
@@ -70,8 +70,8 @@ def refresh_cycle_snapshot(history: DataFrame, records: DataFrame, path: str) ->
     affected = ledger.where(F.col("version") == version).select("card_id").distinct()
     ends = history.where(is_type(CARD_CREATED, CARD_DONE)).select(*_FACTS)
     ends = join_lookup(ends.unionByName(ledger.select(*_FACTS)), affected, "card_id", "left_semi")
-    cycles = cycle_times(materialize(ends, "affected-events"))
-    table.upsert(cycles.withColumn("refreshed", F.lit(True)), version)
+    with staged(ends, "affected-events") as their_events:
+        table.upsert(cycle_times(their_events).withColumn("refreshed", F.lit(True)), version)
 
 
 def _update_ledger(
@@ -81,12 +81,13 @@ def _update_ledger(
     spark, path = history.sparkSession, f"{table}/ledger"
     delivered = decode_matching(records, "event_type", event_types, keep=RECORD_ID)
     delivered = delivered.where(has("event_id")).select("event_id", *RECORD_ID, *_FACTS)
-    new_events = absent_from(materialize(delivered, "delivered"), history, "event_id")
     if exists(spark, path):
         recorded = read_parquet(spark, path, _LEDGER_SCHEMA)
-        new_events = absent_from(materialize(new_events, "new-events"), recorded, list(RECORD_ID))
-    entries = new_events.select(*RECORD_ID, *_FACTS, F.lit(version).cast("bigint").alias("version"))
-    entries.write.parquet(path, mode="append")
+        delivered = delivered.join(recorded, list(RECORD_ID), "left_anti")
+    with staged(delivered, "delivered") as unrecorded:
+        new_events = absent_from(unrecorded, history, "event_id").drop("event_id")
+        entries = new_events.withColumn("version", F.lit(version).cast("bigint"))
+        entries.write.parquet(path, mode="append")
     return read_parquet(spark, path, _LEDGER_SCHEMA)
 
 

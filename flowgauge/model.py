@@ -27,6 +27,9 @@ EVENT_SCHEMA = (
     "ts timestamp"
 )
 
+# The order of a card's events: those at the same instant go by their id, then by their status.
+EVENT_ORDER = ("ts", "event_id", "to_status")
+
 RECORD_ID = ("partition_no", "msg_offset")
 RECORD_SCHEMA = (
     "partition_no bigint, msg_offset bigint, appended_at timestamp, msg_key string, "

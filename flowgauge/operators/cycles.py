@@ -4,6 +4,8 @@ A log can hold several creations and completions of one card. Each creation form
 each completion, in whichever order they happened, so a cycle can be negative.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def cycle_times(events: DataFrame, cards: DataFrame | None = None) -> DataFrame:
 
     The minutes are null if either time is. `cards` adds its columns and leaves out unlisted cards.
     """
-    pairs = _pair(*_ends(events), cards, _hot_cards(events))
+    pairs = pair_ends(*_ends(events), _hot_cards(events), cards)
     return pairs.withColumn("cycle_minutes", minutes_between("created_at", "done_at"))
 
 
@@ -54,11 +56,11 @@ def counted_cycles(events: DataFrame, cards: DataFrame | None = None) -> DataFra
     hot_cards = _hot_cards(events)
     is_hot = is_among(F.col("card_id"), hot_cards)
     ordinary = (ends.repartition("card_id") for ends in _ends(events.where(~is_hot)))
-    pairs = _pair(*_per_second(*ordinary), cards, hot_cards={})
+    pairs = pair_ends(*_per_second(*ordinary), hot_cards={}, cards=cards)
     if hot_cards:
-        their_cards = None if cards is None else F.broadcast(cards.where(is_hot))
+        their_cards = None if cards is None else cards.where(is_hot)
         hot_ends = _per_second(*_ends(events.where(is_hot)))
-        pairs = pairs.unionByName(_pair(*hot_ends, their_cards, hot_cards))
+        pairs = pairs.unionByName(pair_ends(*hot_ends, hot_cards, their_cards))
     weighed = {
         "seconds": seconds_between("created_at", "done_at"),
         "weight": F.col("creations") * F.col("completions"),
@@ -86,6 +88,11 @@ def lifecycles(events: DataFrame) -> DataFrame:
     )
 
 
+def orderly_lifecycles(events: DataFrame) -> DataFrame:
+    """The `lifecycles` that have a creation and were not completed before it."""
+    return lifecycles(events).where(F.coalesce("done_at", "created_at") >= F.col("created_at"))
+
+
 def working_hours_cycle_times(
     events: DataFrame, cards: DataFrame, boards: DataFrame, opens: int = 9, closes: int = 17
 ) -> DataFrame:
@@ -102,6 +109,28 @@ def working_hours_cycle_times(
     )
 
 
+def pair_ends(
+    created: DataFrame,
+    done: DataFrame,
+    hot_cards: Mapping[str, str],
+    cards: DataFrame | None = None,
+    lanes: int | None = None,
+) -> DataFrame:
+    """Join creations, completions and `cards`, as tables or as streams.
+
+    `hot_cards` gives the more frequent event type of each hot card, which is spread over lanes.
+    """
+    return salted_join(
+        created,
+        done,
+        "card_id",
+        split_left=[card for card, frequent in hot_cards.items() if frequent == CARD_CREATED],
+        split_right=[card for card, frequent in hot_cards.items() if frequent == CARD_DONE],
+        lookup=cards,
+        lanes=lanes,
+    )
+
+
 def _ends(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The cards' creations as `created_at`, and their completions as `done_at`."""
 
@@ -121,21 +150,7 @@ def _per_second(created: DataFrame, done: DataFrame) -> tuple[DataFrame, DataFra
 
 
 def _hot_cards(events: DataFrame) -> dict[str, str]:
-    """The cards with too many creations or completions for one task, and which they have more of."""
+    """The cards with too many creations or completions for one task, and which prevail."""
     ends = events.where(is_type(CARD_CREATED, CARD_DONE) & has("card_id"))
     hot_ends = find_hot_keys(ends, F.struct("card_id", "event_type"))
     return {end.card_id: end.event_type for end in reversed(hot_ends)}
-
-
-def _pair(
-    created: DataFrame, done: DataFrame, cards: DataFrame | None, hot_cards: dict[str, str]
-) -> DataFrame:
-    """Join both ends and `cards`, dealing a hot card's more frequent end out over many tasks."""
-    return salted_join(
-        created,
-        done,
-        "card_id",
-        split_left=[card for card, frequent in hot_cards.items() if frequent == CARD_CREATED],
-        split_right=[card for card, frequent in hot_cards.items() if frequent == CARD_DONE],
-        lookup=cards,
-    )

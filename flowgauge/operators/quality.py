@@ -1,13 +1,10 @@
 """Checks that show how far the event log can be trusted."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.functions.events import earliest, enters, has, is_type
-from flowgauge.functions.times import HOUR, MINUTE, parse_instant, period_of
-from flowgauge.functions.values import percentage, total
+from flowgauge.functions.times import parse_instant
 from flowgauge.model import (
     CARD_CREATED,
     CARD_DONE,
@@ -18,16 +15,14 @@ from flowgauge.model import (
     STATUSES,
 )
 from flowgauge.scale.hot_keys import reduce_by_key
-from flowgauge.scale.running import accumulate
 from flowgauge.scale.sequences import Sequences
-from flowgauge.sources.codec import decode_matching, parse_records
-from flowgauge.sources.files import materialize
+from flowgauge.sources.codec import parse_records
 
 VALID = "ok"
 
 # Among the versions of one event, the first in this order is kept.
 _VERSION_ORDER = ("ts", "event_type", "card_id", "from_status", "to_status")
-_NUMBERED_ID = r"(?s)\A.+-[0-9]{1,9}\z"
+_STEP_NUMBER = r"\A[0-9]{1,9}\z"
 
 
 def judge_records(records: DataFrame) -> DataFrame:
@@ -83,9 +78,9 @@ def lifecycle_audit(events: DataFrame) -> DataFrame:
 def missing_steps(events: DataFrame) -> DataFrame:
     """The runs of step numbers that are absent from each card's `<card>-<step>` event ids."""
     digits = F.substring_index("event_id", "-", -1)
-    steps = events.where(F.col("event_id").rlike(_NUMBERED_ID)).select(
-        F.left("event_id", F.length("event_id") - F.length(digits) - 1).alias("card_id"),
-        digits.try_cast("bigint").alias("step"),
+    card_length = F.length("event_id") - F.length(digits) - 1
+    steps = events.where((card_length > 0) & digits.rlike(_STEP_NUMBER)).select(
+        F.left("event_id", card_length).alias("card_id"), digits.try_cast("bigint").alias("step")
     )
     step, step_before = F.col("step"), F.coalesce(F.col("previous.step"), F.lit(0))
     return (
@@ -102,47 +97,6 @@ def missing_steps(events: DataFrame) -> DataFrame:
     )
 
 
-def lateness_profile(records: DataFrame, allowances: Sequence[int]) -> DataFrame:
-    """Per allowance in minutes, the completions that an hourly live count would drop as late.
-
-    A completion is lost if its hour had ended an allowance before the newest completion that
-    the topic had received earlier.
-    """
-    arrivals = (
-        decode_matching(records, "event_type", [CARD_DONE], keep=["appended_at"])
-        .where(has("ts"))
-        .groupBy("appended_at", period_of("ts", HOUR).alias("hour"))
-        .agg(F.count("*").alias("completions"), F.max(F.unix_seconds("ts")).alias("newest"))
-    )
-    # In this order, what arrived at the same instant can only raise the front to a time before
-    # the row's own hour ends, so it never makes the row late.
-    fronts = accumulate(
-        materialize(arrivals, "arrivals"),
-        {"front": "newest"},
-        order=["appended_at", "hour"],
-        block=period_of("appended_at", HOUR),
-        aggregate=F.max,
-    )
-    overdue = F.col("front") - (F.col("hour") + 1) * HOUR
-    losses = (total(F.when(overdue >= a * MINUTE, F.col("completions"))) for a in allowances)
-    results = (
-        F.struct(
-            F.lit(allowance).alias("allowance_minutes"),
-            total("completions").alias("completions"),
-            total(F.col("lost")[index]).alias("lost"),
-            F.count_if(F.col("lost")[index] > 0).alias("hours_affected"),
-        )
-        for index, allowance in enumerate(allowances)
-    )
-    return (
-        fronts.groupBy("hour")
-        .agg(F.sum("completions").alias("completions"), F.array(*losses).alias("lost"))
-        .agg(F.array(*results).alias("results"))
-        .select(F.inline("results"))
-        .withColumn("lost_pct", percentage(F.col("lost"), F.col("completions")))
-    )
-
-
 def _first_versions(events: DataFrame) -> DataFrame:
     content = F.struct(*_VERSION_ORDER)
     nulls_last = F.struct(*(part for name in _VERSION_ORDER for part in (~has(name), F.col(name))))

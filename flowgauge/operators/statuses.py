@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 from flowgauge.functions.events import earliest, enters, has
 from flowgauge.functions.times import MINUTE, seconds_between
 from flowgauge.functions.values import percentage, total
-from flowgauge.model import CARD_CREATED, CARD_DONE, DOING, DONE, TODO
+from flowgauge.model import CARD_CREATED, CARD_DONE, DOING, DONE, EVENT_ORDER, TODO
 from flowgauge.operators.lookups import card_boards
 from flowgauge.scale.percentiles import percentiles, rank_durations, total_minutes
 from flowgauge.scale.sequences import Sequences
 from flowgauge.sources.files import materialize
 
-# Events at the same instant are put in order by their id, then by their status.
-EVENT_ORDER = ("ts", "event_id", "to_status")
 ROUTE_SEPARATOR = " > "
 
 

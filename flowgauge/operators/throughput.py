@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from flowgauge.functions.events import has, is_type
 from flowgauge.functions.times import HOUR, period_of, period_start
+from flowgauge.functions.values import indicator
 from flowgauge.model import CARD_DONE, DEFAULT_WINDOW
 from flowgauge.scale.running import so_far
 
-_HOURS_AVERAGED = 24
+_HOURS_PER_DAY = 24
 
 
 def completions(events: DataFrame) -> DataFrame:
@@ -41,18 +42,22 @@ def flatten_window(rows: DataFrame) -> DataFrame:
 def run_chart(events: DataFrame) -> DataFrame:
     """Hourly throughput without gaps, with its 24-hour moving average and running total."""
     in_time = Window.orderBy("hour")
-    last_quiet_hour = F.coalesce(F.lead("hour").over(in_time) - 1, F.col("hour"))
+    until, day = F.col("until"), F.col("day")
+    hours_of_day = F.sequence(day, F.least(day + _HOURS_PER_DAY - 1, until))
+    # Gaps are filled a day at a time, because one stray timestamp can open a gap of centuries.
     every_hour = (
         completions(events)
-        .groupBy(period_of("ts", HOUR).alias("hour"))
+        .groupBy(period_of("ts", HOUR).alias("busy_hour"))
         .count()
-        .withColumn("until", last_quiet_hour)
-        .select("count", F.posexplode(F.sequence("hour", "until")).alias("hours_after", "hour"))
-        .withColumn("completed", F.when(F.col("hours_after") == 0, F.col("count")).otherwise(0))
+        .withColumn("next", F.lead("busy_hour").over(Window.orderBy("busy_hour")))
+        .withColumn("until", F.coalesce(F.col("next") - 1, "busy_hour"))
+        .withColumn("day", F.explode(F.sequence("busy_hour", until, F.lit(_HOURS_PER_DAY))))
+        .withColumn("hour", F.explode(hours_of_day))
+        .withColumn("completed", F.col("count") * indicator(F.col("hour") == F.col("busy_hour")))
     )
     return every_hour.select(
         period_start("hour", HOUR).alias("window_start"),
         "completed",
-        F.avg("completed").over(in_time.rowsBetween(1 - _HOURS_AVERAGED, 0)).alias("avg_24h"),
+        F.avg("completed").over(in_time.rowsBetween(1 - _HOURS_PER_DAY, 0)).alias("avg_24h"),
         F.sum("completed").over(so_far("hour")).alias("total_completed"),
     )

@@ -14,6 +14,7 @@ from flowgauge.plans import (
     metrics,
     records,
     reports,
+    topic_checks,
     workflow,
 )
 
@@ -28,6 +29,7 @@ _MODULES = (
     cycle_analysis,
     workflow,
     data_quality,
+    topic_checks,
     forecasts,
 )
 

@@ -9,8 +9,6 @@ from flowgauge.plans.definitions import EVENT_COLUMNS, OVER_HISTORY, OVER_TOPIC
 from flowgauge.sources import tables
 from flowgauge.sources.files import scratch_folder
 
-LATENESS_ALLOWANCES = (0, 10, 60, 360, 1440, 10080)
-
 
 def validate_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid records, quarantine the others, and return every record's verdict."""
@@ -90,24 +88,3 @@ SELECT card_id, lag(step, 1, 0) OVER (PARTITION BY card_id ORDER BY step) + 1 AS
        step - 1 AS last_missing, step - first_missing AS missing
 FROM steps QUALIFY missing > 0
 """
-
-
-def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many completions each lateness allowance would lose, to choose one for the live job."""
-    return quality.lateness_profile(tables.topic(data_dir).read(spark), LATENESS_ALLOWANCES)
-
-
-LATENESS_PROFILE_SQL = f"""{OVER_TOPIC},
-fronts AS (
-    SELECT hour, max(ts) OVER (ORDER BY appended_at
-                               GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS front
-    FROM completions
-),
-counts AS (
-    SELECT allowance_minutes, (SELECT count(*) FROM fronts) AS completions, count(hour) AS lost,
-           count(DISTINCT hour) AS hours_affected
-    FROM unnest({list(LATENESS_ALLOWANCES)}) AS allowances(allowance_minutes)
-    LEFT JOIN fronts ON hour + to_minutes(60 + allowance_minutes) <= front GROUP BY 1
-)
-SELECT *, if(completions = 0, 0, 100 * lost / completions) AS lost_pct FROM counts
-"""

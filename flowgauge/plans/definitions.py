@@ -81,7 +81,8 @@ OVER_HISTORY = f"WITH RECURSIVE {_HISTORY}, log AS (FROM history), {_TERMS}"
 OVER_TOPIC = f"WITH {_DECODED}, log AS (FROM decoded), {_TERMS}"
 OVER_BOTH = f"""WITH {_HISTORY}, {_DECODED}, {_NEW_EVENTS},
 log AS (
-    SELECT *, false AS is_new FROM history UNION ALL BY NAME SELECT *, true AS is_new FROM new_events
+    SELECT *, false AS is_new FROM history
+    UNION ALL BY NAME SELECT *, true AS is_new FROM new_events
 ), {_TERMS}"""
 
 EVENT_COLUMNS = "event_id, event_type, card_id, from_status, to_status, ts"

@@ -5,9 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge.forecasting import (
+    backlog,
     card_models,
     change_points,
-    drain,
     peers,
     remaining,
     team_throughput,
@@ -19,7 +19,12 @@ TRAINING_CUTOFF = datetime(2026, 3, 5, tzinfo=UTC)
 
 def backlog_drain_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many days each board finishes its open cards, with 50, 85 and 95% confidence."""
-    return drain.drain_forecast(*tables.events_and_cards(spark, data_dir))
+    return backlog.drain_forecast(*tables.events_and_cards(spark, data_dir))
+
+
+def delivery_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cards each board can promise for the next two weeks, at three confidence levels."""
+    return backlog.delivery_forecast(*tables.events_and_cards(spark, data_dir))
 
 
 def remaining_time_by_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -179,5 +179,5 @@ def _run_once(spark: SparkSession, data_dir: str, job: LiveJob) -> str:
 def _run_weekly(spark: SparkSession, data_dir: str, job: LiveJob, start: Start = "earliest") -> str:
     """Give a job the topic week by week, and return its output folder."""
     out = scratch_folder(spark, "live")
-    catch_up_weekly(tables.topic(data_dir).read(spark), job, out, start)
+    catch_up_weekly(Consumer(spark, tables.topic(data_dir), start), job, out)
     return out

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowgauge.operators import aging, cycles, summaries, throughput, wip
+from flowgauge.operators import aging, cycles, summaries, survival, throughput, wip
 from flowgauge.plans.definitions import HOUR_BOUNDS, OVER_HISTORY, ROUNDED_SUMMARY
 from flowgauge.sources import tables
 
@@ -100,7 +100,7 @@ SELECT card_id, ts AS created_at, (SELECT ts FROM newest) AS as_of,
        ((SELECT s FROM newest) - s) / 60 AS age_minutes
 FROM events ANTI JOIN (FROM events WHERE event_type = 'card_done') USING (card_id)
 WHERE event_type = 'card_created'
-ORDER BY age_minutes DESC NULLS LAST, card_id NULLS LAST
+ORDER BY age_minutes DESC NULLS LAST, card_id NULLS LAST, created_at
 """
 
 
@@ -164,7 +164,7 @@ GROUP BY day
 
 def completion_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a card is still open at each age, with unfinished cards counted too."""
-    return aging.completion_survival(tables.events(spark, data_dir))
+    return survival.completion_survival(tables.events(spark, data_dir))
 
 
 COMPLETION_SURVIVAL_SQL = f"""{OVER_HISTORY},

@@ -10,6 +10,7 @@ from flowgauge.sources.files import scratch_folder
 from flowgauge.sources.topic import FolderTopic
 from flowgauge.streaming import archive
 from flowgauge.streaming.catch_up import catch_up_weekly
+from flowgauge.streaming.consumer import Consumer
 
 _MESSAGE = ["msg_key", "msg_value"]
 _AS_RECORD = """card_id AS msg_key,
@@ -67,7 +68,8 @@ SELECT {_AS_RECORD.format(ts="strftime(ts, '%Y-%m-%dT%H:%M:%S.%fZ')")}, {EVENT_C
 def archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic by event date, restarting after each week's delivery."""
     out = scratch_folder(spark, "archive")
-    catch_up_weekly(tables.topic(data_dir).read(spark), archive.archive_events, out)
+    consumer = Consumer(spark, tables.topic(data_dir), "earliest")
+    catch_up_weekly(consumer, archive.archive_events, out)
     return archive.read_archive(spark, out)
 
 

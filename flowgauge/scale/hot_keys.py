@@ -28,12 +28,12 @@ def find_hot_keys(rows: DataFrame, key: Column) -> dict:
     Every such key holds more than 1 / `lane_count` of the rows, so there are at most
     `lane_count` of them, however large the table is. A table that fits one task has none.
     """
-    keys = rows.select(key.alias("key"))
-    if fits_one_task(keys):
+    if fits_one_task(rows):
         return {}
     lanes = lane_count(rows.sparkSession)
     counts = (
-        keys.sample(_SAMPLE_FRACTION, SAMPLE_SEED)
+        rows.sample(_SAMPLE_FRACTION, SAMPLE_SEED)
+        .select(key.alias("key"))
         .rollup("key")
         .agg(F.count("*").alias("sampled"), F.grouping("key").alias("is_total"))
         .orderBy(F.desc("is_total"), F.desc("sampled"))

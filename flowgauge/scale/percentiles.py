@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowgauge.functions.events import has
 from flowgauge.functions.times import HOUR, MINUTE
 from flowgauge.functions.values import total
 from flowgauge.scale.running import accumulate
@@ -54,7 +55,7 @@ def trailing_percentiles(
     band totals tell which bands hold the percentiles, and only those bands are ranked.
     """
     nearest, farthest = lags
-    histogram = _histogram(durations.dropna(subset=[key, period, "seconds"]), [key, period])
+    histogram = _histogram(durations.where(has(key, period, "seconds")), [key, period])
     histogram = histogram.withColumn("band", duration_band())
     bands = _bands_holding(percents, histogram, key, period, lags)
 

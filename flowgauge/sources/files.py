@@ -3,7 +3,8 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="flowgauge-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return unique_folder(root, purpose)
+
+
+def unique_folder(parent: str, purpose: str) -> str:
+    """A path under `parent` that nothing else uses."""
+    return f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into a scratch table, which outlives any executor and has a known size."""
+    return _stored(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `materialize`, but the new scratch table is removed again at the end of the block."""
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = _stored(rows, path)
+    try:
+        yield table
+    finally:
+        file_system, location = _locate(rows.sparkSession, path)
+        file_system.delete(location, True)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -86,6 +102,11 @@ def remembered(spark: SparkSession, path: str, decide: Callable[[], Any]) -> Any
         source.close()
 
 
+def _stored(rows: DataFrame, new_path: str) -> DataFrame:
+    rows.write.parquet(new_path, mode="errorifexists")
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_path)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

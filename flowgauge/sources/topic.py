@@ -90,17 +90,14 @@ class FolderTopic:
             return records.where(F.col("appended_at") >= start)
         if start == "earliest":
             return records
+        if not checkpoint:
+            return appended_after(records, self.end(spark))
+        backlog_end = remembered(spark, f"{checkpoint}/backlog_end.json", lambda: self.end(spark))
+        return appended_after(records, backlog_end)
 
-        def backlog_end() -> int | None:
-            return self.read(spark).agg(F.unix_micros(F.max("appended_at"))).first()[0]
-
-        if checkpoint:
-            skipped = remembered(spark, f"{checkpoint}/backlog_end.json", backlog_end)
-        else:
-            skipped = backlog_end()
-        if skipped is None:
-            return records
-        return records.where(F.col("appended_at") > F.timestamp_micros(F.lit(skipped)))
+    def end(self, spark: SparkSession) -> int | None:
+        """When the newest record was appended, in epoch microseconds; None without records."""
+        return self.read(spark).agg(F.unix_micros(F.max("appended_at"))).first()[0]
 
     def write(self, records: DataFrame) -> None:
         """Append records as new files."""
@@ -125,6 +122,13 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
+def appended_after(records: DataFrame, end: int | None) -> DataFrame:
+    """The records that came after a `FolderTopic.end`."""
+    if end is None:
+        return records
+    return records.where(F.col("appended_at") > F.timestamp_micros(F.lit(end)))
+
+
 def from_kafka(messages: DataFrame) -> DataFrame:
     """The Kafka connector's rows as topic records."""
     return messages.select(

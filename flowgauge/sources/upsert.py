@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge.scale.joins import join_lookup
-from flowgauge.sources.files import exists, matching, materialize, read_parquet
+from flowgauge.sources.files import exists, matching, read_parquet, staged
 
 _VERSION = "version"
 _VERSIONS_PER_REWRITE = 16
@@ -53,22 +53,24 @@ class UpsertTable:
                 f"{self.path} expects version {self.next_version()}, not {version}; "
                 "a table belongs to the checkpoint that it was started with"
             )
-        if version and version % _VERSIONS_PER_REWRITE == 0:
-            changes = materialize(rows, "changes").withColumn(_VERSION, F.lit(version))
-            rows = self._apply(self.read(before=version), changes)
-        rows.write.option(_WRITE_MARKER, True).parquet(self._folder(version), mode="overwrite")
+        if version == 0 or version % _VERSIONS_PER_REWRITE:
+            self._write(rows, version)
+            return
+        with staged(rows.withColumn(_VERSION, F.lit(version)), "changes") as changes:
+            self._write(self._apply(self.read(before=version), changes), version)
 
     def merge(self, rows: DataFrame, version: int, **combined: Column) -> None:
         """Upsert rows, one per key, after aggregating each with the key's stored row, if any.
 
         `combined` gives the aggregate for every column that is not a key.
         """
-        if version:
-            rows = materialize(rows, "changes")
-            stored = self.read(before=version).join(rows, self.keys, "left_semi")
-            aggregates = (value.alias(name) for name, value in combined.items())
-            rows = stored.unionByName(rows).groupBy(*self.keys).agg(*aggregates)
-        self.upsert(rows, version)
+        if version == 0:
+            self.upsert(rows, version)
+            return
+        aggregates = [value.alias(name) for name, value in combined.items()]
+        with staged(rows, "changes") as changes:
+            stored = self.read(before=version).join(changes, self.keys, "left_semi")
+            self.upsert(stored.unionByName(changes).groupBy(*self.keys).agg(*aggregates), version)
 
     def next_version(self) -> int:
         """The number after that of the latest complete version; 0 for a new table."""
@@ -86,6 +88,9 @@ class UpsertTable:
             .select(whole.columns)
         )
 
+    def _write(self, rows: DataFrame, version: int) -> None:
+        rows.write.option(_WRITE_MARKER, True).parquet(self._folder(version), mode="overwrite")
+
     def _is_complete(self, version: int) -> bool:
         return exists(self.spark, f"{self._folder(version)}/{_MARKER}")
 

@@ -9,11 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowgauge.functions.events import earliest, has
 from flowgauge.functions.times import MINUTE, add_seconds, whole_seconds
-from flowgauge.model import CARD_CREATED, CARD_DONE, CARD_MOVED
-from flowgauge.operators.statuses import EVENT_ORDER
+from flowgauge.model import CARD_CREATED, CARD_DONE, CARD_MOVED, EVENT_ORDER
 from flowgauge.scale.joins import absent_from
 from flowgauge.sources.codec import decode_events
-from flowgauge.sources.files import materialize
+from flowgauge.sources.files import staged
 from flowgauge.sources.upsert import UpsertTable
 from flowgauge.streaming.consumer import Consumer
 
@@ -88,14 +87,15 @@ def raise_sla_alerts(consumer: Consumer, out: str, target_minutes: int) -> Strea
     def check_deadlines(events: DataFrame, batch_id: int) -> None:
         _wind_clocks(clocks, events, batch_id)
         cards = clocks.read(before=batch_id + 1)
-        overdue = cards.where(due_at < watermark(cards))
-        overdue = overdue.where(~has("done_at") | (F.col("done_at") > due_at))
+        unjudged = F.col("batch_id") == batch_id
         if batch_id:
-            just_due = due_at >= watermark(clocks.read(before=batch_id))
-            unjudged = overdue.where(just_due | (F.col("batch_id") == batch_id))
+            unjudged |= due_at >= watermark(clocks.read(before=batch_id))
+        missed = (due_at < watermark(cards)) & (~has("done_at") | (F.col("done_at") > due_at))
+        overdue = cards.where(unjudged & missed)
+        overdue = overdue.select("card_id", "created_at", due_at.alias("due_at"))
+        with staged(overdue, "overdue") as candidates:
             raised = alerts.read(before=batch_id)
-            overdue = absent_from(materialize(unjudged, "overdue"), raised, "card_id")
-        alerts.upsert(overdue.select("card_id", "created_at", due_at.alias("due_at")), batch_id)
+            alerts.upsert(absent_from(candidates, raised, "card_id"), batch_id)
 
     ends = consumer.events(CARD_CREATED, CARD_DONE).where(has("card_id"))
     ends = ends.select("card_id", "event_type", whole_seconds("ts").alias("ts"))

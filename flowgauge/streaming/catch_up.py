@@ -1,35 +1,47 @@
-"""Run a live job over a captured topic one week at a time, as a weekly schedule would have."""
+"""Work off a topic's backlog one week at a time, instead of in one huge micro-batch."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from flowgauge.functions.times import WEEK, period_of
-from flowgauge.sources.files import make_folder, matching, move, scratch_folder
-from flowgauge.sources.topic import FolderTopic, Start
+from flowgauge.sources.files import make_folder, matching, move, unique_folder
+from flowgauge.sources.topic import FolderTopic, appended_after
 from flowgauge.streaming.consumer import Consumer
 
 LiveJob = Callable[[Consumer, str], StreamingQuery]
 
 
-def catch_up_weekly(records: DataFrame, job: LiveJob, out: str, start: Start = "earliest") -> None:
-    """Deliver `records` to `job` by week of `appended_at`, oldest first, restarting it each time.
+def catch_up_weekly(consumer: Consumer, job: LiveJob, out: str) -> None:
+    """Deliver the topic to `job` by week of `appended_at`, oldest first, restarting it each time.
 
-    This bounds the size of a micro-batch, and the watermark moves between deliveries as it would
-    have between runs.
+    The watermark moves between deliveries, so the job's state stays as small as it would have been
+    on a weekly schedule. Deliveries are kept with the checkpoint, and a later call continues with
+    the records that were appended after them.
     """
-    spark = records.sparkSession
-    scratch = scratch_folder(spark, "deliveries")
-    waiting, inbox = f"{scratch}/waiting", f"{scratch}/inbox"
-    weekly = records.withColumn("week", period_of("appended_at", WEEK))
-    weekly.write.parquet(waiting, partitionBy="week")
-    weeks = sorted(int(path.rpartition("=")[2]) for path in matching(spark, f"{waiting}/week=*"))
-
+    consumer, spark = consumer.writing_to(out), consumer.spark
+    inbox = f"{consumer.checkpoint}/deliveries"
+    delivered = FolderTopic(f"{inbox}/*")
     make_folder(spark, inbox)
-    consumer = Consumer(spark, FolderTopic(f"{inbox}/*"), start, drain=True)
-    for week in weeks:
-        move(spark, f"{waiting}/week={week}", f"{inbox}/{week}")
-        job(consumer, out).awaitTermination()
+    earlier_deliveries = len(matching(spark, delivered.path))
+
+    records = consumer.topic.read(spark)
+    if earlier_deliveries:
+        records = appended_after(records, delivered.end(spark))
+    waiting = unique_folder(consumer.checkpoint, "waiting")
+    records.withColumn("week", period_of("appended_at", WEEK)).write.parquet(
+        waiting, partitionBy="week"
+    )
+    weeks = sorted(matching(spark, f"{waiting}/week=*"), key=_week_number)
+
+    recipient = replace(consumer, topic=delivered, drain=True)
+    for number, week in enumerate(weeks, start=earlier_deliveries):
+        move(spark, week, f"{inbox}/{number}")
+        job(recipient, out).awaitTermination()
     if not weeks:
-        job(consumer, out).awaitTermination()
+        job(recipient, out).awaitTermination()
+
+
+def _week_number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

@@ -22,7 +22,8 @@ class Consumer:
     """One job's subscription to a topic.
 
     `checkpoint` defaults to `_checkpoint` under the job's output folder. With `drain`, a job
-    handles what the topic holds at its start and then stops, which suits a scheduler.
+    handles what the topic holds at its start and then stops, which suits a scheduler. Otherwise it
+    runs on, with a micro-batch at most every `interval_seconds`.
     """
 
     spark: SparkSession
@@ -31,6 +32,7 @@ class Consumer:
     checkpoint: str | None = None
     drain: bool = False
     lateness_minutes: int = DEFAULT_LATENESS_MINUTES
+    interval_seconds: int = 0
 
     def writing_to(self, out: str) -> Self:
         """This consumer with its checkpoint settled for an output folder."""
@@ -48,10 +50,15 @@ class Consumer:
         """Events with the allowed lateness. Only these events move the watermark."""
         return events.withWatermark("ts", f"{self.lateness_minutes} minutes")
 
-    def hot_cards(self) -> list[str]:
-        """The cards that dominate the records the topic retains, going by their keys."""
-        keyed = self.topic.read(self.spark).where(has("msg_key"))
-        return list(find_hot_keys(keyed, F.col("msg_key")))
+    def hot_cards(self, *event_types: str) -> dict[str, str]:
+        """The cards that flood the retained records with one of the types, and with which."""
+        peek = F.from_json("msg_value", "card_id string, event_type string")
+        floods = filter(None, find_hot_keys(self.topic.read(self.spark), peek))
+        return {
+            flood.card_id: flood.event_type
+            for flood in reversed(list(floods))
+            if flood.card_id is not None and flood.event_type in event_types
+        }
 
     def append(self, rows: DataFrame, out: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Start appending a stream to a Parquet folder, exactly once."""
@@ -66,11 +73,15 @@ class Consumer:
 
     def launch(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a writer with this consumer's checkpoint and trigger."""
-        return launch(writer, self.checkpoint, self.drain)
+        return launch(writer, self.checkpoint, self.drain, self.interval_seconds)
 
 
-def launch(writer: DataStreamWriter, checkpoint: str | None, drain: bool) -> StreamingQuery:
+def launch(
+    writer: DataStreamWriter, checkpoint: str | None, drain: bool, interval_seconds: int = 0
+) -> StreamingQuery:
     """Start a writer. Without a checkpoint it cannot resume after a stop."""
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if drain else writer).start()
+    if drain:
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=f"{interval_seconds} seconds").start()

@@ -8,9 +8,9 @@ from flowgauge.functions.events import has
 from flowgauge.functions.times import MINUTE, minutes_between, seconds_between, utc_date
 from flowgauge.functions.values import percentage
 from flowgauge.model import CARD_CREATED, CARD_DONE
+from flowgauge.operators.cycles import pair_ends
 from flowgauge.operators.summaries import REPORTED_PERCENTILES
 from flowgauge.scale.hot_keys import lane_count
-from flowgauge.scale.joins import salted_join
 from flowgauge.scale.percentiles import percentile_name
 from flowgauge.sources.files import remembered
 from flowgauge.sources.upsert import UpsertTable
@@ -26,24 +26,24 @@ _DAY_SCHEMA = "flow_date date, cycles bigint, within_target bigint, sketch binar
 def cycle_stream(consumer: Consumer, longest_days: int = LONGEST_CYCLE_DAYS) -> DataFrame:
     """Each pair of a creation and a completion up to `longest_days` later, once both are there.
 
-    Events are forgotten when they are too old to pair. The completions of hot cards are spread
-    over lanes. Lanes are part of the join's state, so they are fixed at the job's first start.
+    Events are forgotten when they are too old to pair. Hot cards are spread over lanes. Lanes are
+    part of the join's state, so they are fixed at the job's first start.
     """
-    spread = remembered(
-        consumer.spark,
-        f"{consumer.checkpoint}/lanes.json",
-        lambda: {"split_left": consumer.hot_cards(), "lanes": lane_count(consumer.spark)},
-    )
+
+    def choose_lanes() -> dict:
+        hot_cards = consumer.hot_cards(CARD_CREATED, CARD_DONE)
+        return {"hot_cards": hot_cards, "lanes": lane_count(consumer.spark)}
 
     def times(event_type: str, name: str) -> DataFrame:
         events = consumer.watermarked(consumer.events(event_type).where(has("card_id")))
         return events.select("card_id", F.col("ts").alias(name))
 
-    done, created = times(CARD_DONE, "done_at"), times(CARD_CREATED, "created_at")
+    spread = remembered(consumer.spark, f"{consumer.checkpoint}/lanes.json", choose_lanes)
+    created, done = times(CARD_CREATED, "created_at"), times(CARD_DONE, "done_at")
     latest = F.col("created_at") + F.expr(f"INTERVAL {24 * longest_days} HOURS")
     minutes = minutes_between("created_at", "done_at").alias("cycle_minutes")
     return (
-        salted_join(done, created, "card_id", **spread)
+        pair_ends(created, done, **spread)
         .where(F.col("done_at").between(F.col("created_at"), latest))
         .select("card_id", "created_at", "done_at", minutes)
     )

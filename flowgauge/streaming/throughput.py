@@ -13,6 +13,8 @@ from flowgauge.scale.sizes import fits_broadcast
 from flowgauge.sources.upsert import UpsertTable
 from flowgauge.streaming.consumer import Consumer
 
+_EVERY_ROW = 2**31 - 2
+
 
 def store_throughput(consumer: Consumer, out: str, window: str = DEFAULT_WINDOW) -> StreamingQuery:
     """Append each window's count to `out` once, when the watermark has reached its end.
@@ -45,7 +47,7 @@ def store_distinct_throughput(
 def show_throughput(consumer: Consumer, window: str = DEFAULT_WINDOW) -> StreamingQuery:
     """Print every window whose count has changed, in full, without waiting for it to close."""
     writer = throughput(_completions(consumer), window).writeStream.outputMode("update")
-    return consumer.launch(writer.format("console").options(truncate=False, numRows=2**31 - 2))
+    return consumer.launch(writer.format("console").options(truncate=False, numRows=_EVERY_ROW))
 
 
 def track_throughput(consumer: Consumer, out: str, window: str = DEFAULT_WINDOW) -> StreamingQuery:
@@ -69,7 +71,7 @@ def track_board_throughput(
     if fits_broadcast(boards):
         placed = finished.join(F.broadcast(boards), "card_id")
     else:
-        placed = salted_join(finished, boards, "card_id", split_left=consumer.hot_cards())
+        placed = salted_join(finished, boards, "card_id", split_left=consumer.hot_cards(CARD_DONE))
     counts = count_per_window(placed, window, slide, keys=("board_id",))
     table = board_throughput_table(consumer.spark, out)
     return consumer.for_each_batch(counts, table.upsert, "update")

@@ -106,7 +106,8 @@ def arrow_table(values: Iterable[tuple], schema: str) -> pa.Table:
     fields = [field.split() for field in schema.split(",")]
     names = [name for name, _ in fields]
     arrow_schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
-    return pa.Table.from_pylist([dict(zip(names, row, strict=True)) for row in values], arrow_schema)
+    named_rows = [dict(zip(names, row, strict=True)) for row in values]
+    return pa.Table.from_pylist(named_rows, arrow_schema)
 
 
 def frame(values: Iterable[tuple], schema: str) -> DataFrame:

@@ -60,7 +60,8 @@ def test_validation_names_the_first_fault_and_keeps_the_raw_record(spark, out):
 
 
 def test_a_merge_that_got_halfway_is_completed_by_the_next(spark, out):
-    old, new, newer = created("A", "09:00", "A-1"), moved("A", None, event_id="A-2"), done("A", "11:00", "A-3")
+    old = created("A", "09:00", "A-1")
+    new, newer = moved("A", None, event_id="A-2"), done("A", "11:00", "A-3")
     history(old, old).write.parquet(out)
     stored.merge_into_history(record_table(new), out)
     records = record_table(new, old, newer, newer._replace(ts=at("08:00")), done("B", "09:00"))
@@ -122,7 +123,8 @@ def test_thirty_finished_cards_add_up_from_topic_to_report(spark, tmp_path, out)
             card = f"C{day}"
             yield from (*cycle(card, 10 + day, at(day=day)), moved(card, at("00:05", day)))
 
-    topic, figures = FolderTopic(str(tmp_path / "topic")), ("cards", "total_completed", "current_wip")
+    topic = FolderTopic(str(tmp_path / "topic"))
+    figures = ("cards", "total_completed", "current_wip")
     publish(history(*lifecycles(range(20))), topic)
     assert rows(topic_to_report(spark, topic, out), *figures) == [(20, 19, 0)]
     publish(history(*lifecycles(range(20, 30))), topic)

@@ -1,6 +1,8 @@
 """The command line, from publishing to the report."""
 
 import json
+import subprocess
+import sys
 
 import pytest
 
@@ -52,11 +54,27 @@ def test_a_replayed_history_gives_a_report_in_one_run(run):
     assert "sla" not in document
 
 
+def test_without_an_output_folder_every_changed_window_is_printed(tmp_path, pytestconfig):
+    write_tables(tmp_path, topic_records=as_records(done("A", at(day=day)) for day in range(25)))
+    topic = ["--folder", tmp_path / "topic_records.parquet", "--start", "earliest", "--drain"]
+    command = [sys.executable, "-m", "flowgauge", "consume", *topic]
+    printed = subprocess.check_output(command, cwd=pytestconfig.rootpath, text=True, timeout=300)
+    assert printed.count(":00|1        |") == 25
+
+
+def test_a_backlog_is_worked_off_by_week(spark, run, tmp_path):
+    line = "live archive --folder ~/topic_records.parquet --out ~/archive --by-week"
+    with pytest.raises(SystemExit, match="needs --start"):
+        run(line)
+    run(f"{line} --start 2026-01-01T00:00:05")
+    assert rows(spark.read.parquet(str(tmp_path / "archive")), "msg_offset") == [(5,), (6,)]
+
+
 def test_a_live_job_gets_its_settings(spark, run, tmp_path):
-    line = "live board-throughput --folder ~/topic_records.parquet --start earliest --drain --out ~/o"
+    line = "live board-throughput --folder ~/topic_records.parquet --start earliest --out ~/o"
     with pytest.raises(SystemExit, match="needs --cards"):
         run(line)
-    run(f"{line} --cards ~/cards.parquet --checkpoint ~/progress")
+    run(f"{line} --drain --cards ~/cards.parquet --checkpoint ~/progress")
     counts = board_throughput_table(spark, str(tmp_path / "o")).read()
     assert rows(counts, "completed") == [(2,)] * 4
     assert (tmp_path / "progress" / "commits").is_dir()
@@ -84,4 +102,5 @@ def test_a_query_is_shown_or_stored_but_never_overwrites(spark, run, tmp_path):
 
 
 def test_a_start_time_without_an_offset_is_utc():
-    assert start_position("2026-01-01T09:00") == start_position("2026-01-01T10:00+01:00") == at("09:00")
+    assert start_position("2026-01-01T09:00") == at("09:00")
+    assert start_position("2026-01-01T10:00+01:00") == at("09:00")

@@ -51,7 +51,7 @@ def test_times_honour_offsets_and_default_to_utc():
 
 
 def test_an_unreadable_time_leaves_the_other_fields_intact():
-    junk = ["junk", "2026-02-30T09:00:00", "2026-01-01T25:00:00", 1767258000, "2026", "10:15", "now"]
+    junk = ["junk", "2026-02-30T09:00:00", "2026-01-01T25:00", 1767258000, "2026", "10:15", "now"]
     events = decoded(*(json.dumps({"card_id": "A", "ts": value}) for value in junk))
     assert events == [NOTHING._replace(card_id="A")] * len(junk)
 
@@ -65,7 +65,8 @@ def test_binary_payloads_are_read_as_utf8():
 def test_the_shortcut_for_one_event_type_sees_through_escapes_and_decoys():
     escaped = '{"card_id": "A", "event_type": "card\\u005fdone"}'
     records = record_table(escaped, done("B", "09:00"), created("card_done", "09:00"))
-    assert rows(decode_matching(records, "event_type", ["card_done"]), "card_id") == [("A",), ("B",)]
+    completions = decode_matching(records, "event_type", ["card_done"])
+    assert rows(completions, "card_id") == [("A",), ("B",)]
 
 
 def test_records_are_keyed_by_card_and_spell_out_nulls_and_microseconds():

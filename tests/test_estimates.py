@@ -45,4 +45,5 @@ def test_live_percentiles_are_observed_values_within_one_percent_of_the_ranks(sp
         for percent, value in zip((50, 85, 95), found[3:]):
             rank, slack = math.ceil(len(minutes) * percent / 100), len(minutes) / 100
             assert value in minutes
-            assert bisect_left(minutes, value) - slack < rank <= bisect_right(minutes, value) + slack
+            below, through = bisect_left(minutes, value), bisect_right(minutes, value)
+            assert below - slack < rank <= through + slack

@@ -30,7 +30,7 @@ class TestThroughput:
         ]
 
     def test_counts_repeats_and_unknown_cards_but_not_unknown_times(self):
-        events = history(done("A", "10:00"), done("A", "10:00"), done(None, "10:59"), done("B", None))
+        events = history(*[done("A", "10:00")] * 2, done(None, "10:59"), done("B", None))
         assert rows(throughput(events)) == [(at("10:00"), at("11:00"), 3)]
 
     def test_weeks_start_on_thursday(self):

@@ -1,5 +1,6 @@
 """Forecasts against brute force, and models against the part of the history they never saw."""
 
+import functools
 import itertools
 from collections import defaultdict
 from datetime import timedelta
@@ -10,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowgauge.forecasting import card_models, team_throughput
+from flowgauge.forecasting.backlog import cards_within, days_to_drain
 from flowgauge.forecasting.change_points import throughput_change_points
-from flowgauge.forecasting.drain import days_to_drain
 from flowgauge.forecasting.peers import peer_groups
 from flowgauge.operators.control_limits import control_limits
 from flowgauge.plans import forecasts
@@ -90,29 +91,53 @@ def test_team_throughput_beats_the_recent_mean(spark, sample_dir):
     assert squared_error <= 0.8 * ((days.recent_mean - days.actual) ** 2).sum()
 
 
-class TestBacklogDrain:
-    @staticmethod
-    def by_convolution(backlog, days):
-        one_day, totals, chances = np.bincount(days) / len(days), np.ones(1), []
-        for _ in range(365):
-            totals = np.convolve(totals, one_day)[:backlog]
-            chances.append(1 - totals.sum())
-        return [1 + sum(chance < level - 1e-11 for chance in chances) for level in (0.5, 0.85, 0.95)]
+class TestBacklog:
+    LEVELS = [level - 1e-11 for level in (0.5, 0.85, 0.95)]
 
-    def test_matches_the_convolution_of_each_boards_days(self, spark, data_dir):
+    @staticmethod
+    def boards(data_dir):
+        """Each board with its backlog and the counts of its last 28 full days."""
         sql = f"""{OVER_HISTORY},
             finished AS (
                 SELECT card_id, (SELECT ts::DATE FROM newest) - min(day) AS days_ago
                 FROM completions GROUP BY card_id
             )
-            SELECT board_id, count(*) FILTER (days_ago IS NULL) AS backlog, list(days_ago)
+            SELECT board_id, count(*) FILTER (days_ago IS NULL), list(days_ago)
             FROM lifecycles FULL JOIN finished USING (card_id) JOIN cards USING (card_id)
-            GROUP BY board_id HAVING backlog > 0"""
-        expected = []
+            GROUP BY board_id"""
         for board, backlog, days_ago in sql_rows(sql, data_dir):
-            days = [days_ago.count(day) for day in range(1, 29)]
-            expected.append((board, backlog, sum(days), *self.by_convolution(backlog, days)))
-        assert rows(forecasts.backlog_drain_forecast(spark, data_dir)) == expected
+            yield board, backlog, [days_ago.count(day) for day in range(1, 29)]
+
+    def by_convolution(self, backlog, days):
+        one_day, totals, chances = np.bincount(days) / len(days), np.ones(1), []
+        for _ in range(365):
+            totals = np.convolve(totals, one_day)[:backlog]
+            chances.append(1 - totals.sum())
+        return [1 + sum(chance < level for chance in chances) for level in self.LEVELS]
+
+    def in_two_weeks(self, days):
+        totals = functools.reduce(np.convolve, [np.bincount(days) / len(days)] * 14)
+        reachable = range(len(totals))
+        return [max(n for n in reachable if totals[n:].sum() >= level) for level in self.LEVELS]
+
+    def test_days_to_drain_match_the_convolution_of_each_boards_days(self, spark, data_dir):
+        assert rows(forecasts.backlog_drain_forecast(spark, data_dir)) == [
+            (board, backlog, sum(days), *self.by_convolution(backlog, days))
+            for board, backlog, days in self.boards(data_dir)
+            if backlog
+        ]
+
+    def test_deliveries_match_the_convolution_of_each_boards_days(self, spark, data_dir):
+        assert rows(forecasts.delivery_forecast(spark, data_dir)) == [
+            (board, sum(days), *self.in_two_weeks(days))
+            for board, backlog, days in self.boards(data_dir)
+            if backlog or any(days)
+        ]
+
+    def test_a_huge_board_delivers_like_the_same_board_in_miniature(self):
+        days = np.array([0, 0, 1, 2, 3, 5, 9])
+        expected = [cards * 10**6 for cards in self.in_two_weeks(days)]
+        assert cards_within(14, days * 10**6) == pytest.approx(expected, rel=1e-3)
 
     def test_an_idle_board_never_finishes(self):
         assert days_to_drain(1, np.zeros(28, dtype=int)) == [366, 366, 366]
@@ -140,7 +165,8 @@ def test_remaining_times_solve_each_boards_equations(spark, data_dir):
     for (board, origin), exits in moves.items():
         onward = np.array([solved.get((board, target), (0, 0, 0)) for target, _ in exits])
         minutes = np.mean([minutes for _, minutes in exits]) + onward[:, 1].mean()
-        assert solved[board, origin] == pytest.approx((len(exits), minutes, 1 + onward[:, 2].mean()))
+        steps = 1 + onward[:, 2].mean()
+        assert solved[board, origin] == pytest.approx((len(exits), minutes, steps))
 
 
 class TestPeerGroups:

@@ -10,10 +10,12 @@ import pytest
 
 from flowgauge.jobs.snapshots import read_throughput
 from flowgauge.model import CYCLE_SCHEMA, EVENT_SCHEMA, RECORD_SCHEMA
+from flowgauge.scale.hot_keys import lane_count
 from flowgauge.sources.codec import decode_events
 from flowgauge.sources.files import read_parquet, stream_parquet
 from flowgauge.sources.topic import FolderTopic
 from flowgauge.streaming import archive, cards, cycles, throughput, wip
+from flowgauge.streaming.catch_up import catch_up_weekly
 from flowgauge.streaming.consumer import Consumer
 from tests.build import Card, arrow_table, as_records, at, card_table, created, done, history, moved
 from tests.compare import rows
@@ -31,7 +33,9 @@ class Rig:
 
     def deliver(self, *messages):
         records = arrow_table(as_records(messages, self.offset), RECORD_SCHEMA)
-        pq.write_table(records, self.inbox / f"{self.offset}.parquet")
+        draft = self.inbox / "_draft"
+        pq.write_table(records, draft)
+        draft.rename(self.inbox / f"{self.offset}.parquet")
         self.offset += len(messages)
 
     def run(self, job, *messages):
@@ -84,6 +88,12 @@ class TestThroughput:
         rig.run(throughput.store_throughput, done("B", "09:20"), done("C", "11:00"))
         assert stored_hours(spark, rig) == [(at("09:00"), 1)]
 
+    def test_a_second_catch_up_continues_where_the_first_ended(self, spark, rig):
+        for delivery in ([done("A", "09:10")], [done("B", "09:20"), done("C", "11:00")]):
+            rig.deliver(*delivery)
+            catch_up_weekly(rig.consumer, throughput.store_throughput, rig.out)
+        assert stored_hours(spark, rig) == [(at("09:00"), 2)]
+
     def test_updates_hold_only_the_changed_windows(self, spark, rig):
         rig.run(throughput.track_throughput, done("A", "09:55"), done("B", "10:01"))
         table = throughput.throughput_table(spark, rig.out)
@@ -91,16 +101,12 @@ class TestThroughput:
         rig.run(throughput.track_throughput, done("C", "10:00"))
         changes = spark.read.parquet(f"{rig.out}/version={version}")
         assert rows(changes) == [(at("10:00"), at("11:00"), 2)]
-        assert rows(table.read(), "window_start", "completed") == [(at("09:00"), 1), (at("10:00"), 2)]
+        assert rows(table.read().drop("window_end")) == [(at("09:00"), 1), (at("10:00"), 2)]
 
     def test_a_running_job_picks_up_new_records(self, spark, rig):
         query = throughput.store_throughput(replace(rig.consumer, drain=False), rig.out)
         try:
-            staged = rig.inbox / "_staged"
-            pq.write_table(
-                arrow_table(as_records([done("A", "09:00"), done("B", "11:00")]), RECORD_SCHEMA), staged
-            )
-            staged.rename(rig.inbox / "0.parquet")
+            rig.deliver(done("A", "09:00"), done("B", "11:00"))
             deadline = time.monotonic() + 60
             while not stored_hours(spark, rig) and time.monotonic() < deadline:
                 query.processAllAvailable()
@@ -134,6 +140,13 @@ class TestCycles:
         assert rows(stored, "card_id", "cycle_minutes") == [("A", 60.0), ("B", 4.0)]
         assert state_rows(query) == 2
 
+    @pytest.mark.usefixtures("nothing_is_small")
+    def test_a_flood_of_creations_is_spread_and_not_copied(self, spark, rig):
+        rig.run(cycles.store_cycle_times, *[created("A", "09:00")] * 4000)
+        query = rig.run(cycles.store_cycle_times, done("A", "09:05"))
+        assert read_parquet(spark, rig.out, CYCLE_SCHEMA).count() == 4000
+        assert state_rows(query) == 4000 + lane_count(spark)
+
     def test_a_days_figures_grow_with_its_cycles(self, spark, rig):
         job = partial(cycles.track_cycle_percentiles, target_minutes=60)
         rig.run(job, *(created(card, "09:00") for card in "ABCD"), done("A", "09:10"))
@@ -176,7 +189,8 @@ class TestTables:
         for event in events:
             history(event).write.parquet(source, mode="append")
             stream = stream_parquet(spark, source, EVENT_SCHEMA)
-            archive.publish_stream(stream, topic, str(tmp_path / "progress"), True).awaitTermination()
+            query = archive.publish_stream(stream, topic, str(tmp_path / "progress"), drain=True)
+            query.awaitTermination()
         assert rows(decode_events(topic.read(spark))) == events
 
 
@@ -194,7 +208,10 @@ class TestAlerts:
         rig.run(job, created("silent", "08:00"), done("silent", "11:00"), created("late", "07:00"))
         rig.lose_last_commit()
         rig.run(job)
-        assert alerts() == [("late", at("07:00"), at("08:00")), ("silent", at("09:00"), at("10:00"))]
+        assert alerts() == [
+            ("late", at("07:00"), at("08:00")),
+            ("silent", at("09:00"), at("10:00")),
+        ]
 
     def test_a_burst_spans_restarts_and_is_stored_when_it_is_over(self, spark, rig):
         job = partial(cards.store_flapping_bursts, min_moves=3)

@@ -51,7 +51,8 @@ class TestHugeTables:
 
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
     def test_a_lookup_join_equals_the_plain_one(self, skewed, lookup, how):
-        assert rows(join_lookup(skewed, lookup, "key", how)) == rows(skewed.join(lookup, "key", how))
+        plain = skewed.join(lookup, "key", how)
+        assert rows(join_lookup(skewed, lookup, "key", how)) == rows(plain)
 
     def test_no_task_joins_most_of_a_hot_key(self, spark, skewed, lookup):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -94,7 +95,8 @@ class TestHugeTables:
         assert rows(stepped.rows()) == rows(plain)
 
     def test_a_hot_text_is_joined_whole_and_in_order(self, skewed):
-        joined = Sequences.of(skewed, "key", ["n"]).concatenate("text", F.col("n").cast("string"), ",")
+        digits = F.col("n").cast("string")
+        joined = Sequences.of(skewed, "key", ["n"]).concatenate("text", digits, ",")
         expected = ",".join(str(n) for key, n in rows(skewed) if key == "hot")
         assert dict(rows(joined))["hot"] == expected
 
@@ -156,7 +158,8 @@ def as_table(durations):
 
 
 def spelled_out(durations, board, days):
-    return [s for b, day, s, weight in durations if b == board and day in days for _ in range(weight)]
+    chosen = (row[2:] for row in durations if row[0] == board and row[1] in days)
+    return [seconds for seconds, weight in chosen for _ in range(weight)]
 
 
 def test_weighted_percentiles_are_exact(durations):
@@ -170,7 +173,8 @@ def test_weighted_percentiles_are_exact(durations):
 
 @pytest.mark.parametrize(("nearest", "farthest"), [(0, 2), (1, 4)])
 def test_trailing_percentiles_are_exact(durations, nearest, farthest):
-    result = trailing_percentiles(as_table(durations), "board", "day", (nearest, farthest), [50, 95])
+    lags = nearest, farthest
+    result = trailing_percentiles(as_table(durations), "board", "day", lags, [50, 95])
     assert rows(result) == [
         (board, day, len(seconds), nearest_rank(seconds, 50), nearest_rank(seconds, 95))
         for board, day in sorted({row[:2] for row in durations})

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from flowgauge.sources.files import materialize, remembered
+from flowgauge.sources.files import exists, materialize, remembered, staged
 from flowgauge.sources.upsert import UpsertTable
 from tests.build import frame
 from tests.compare import rows
@@ -29,6 +29,13 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     assert rows(stored) == [("a", 1)]
 
 
+def test_a_staged_table_is_gone_after_its_block(spark):
+    with staged(amounts(("a", 1)), "test") as stored:
+        path = stored.inputFiles()[0]
+        assert rows(stored) == [("a", 1)]
+    assert not exists(spark, path)
+
+
 def test_a_remembered_value_is_decided_once(spark, tmp_path):
     path = str(tmp_path / "new" / "value.json")
     assert remembered(spark, path, lambda: {"lanes": ["é"]}) == {"lanes": ["é"]}
@@ -71,4 +78,5 @@ def test_old_versions_stop_being_read(table):
     for version in range(1, 18):
         table.upsert(amounts((f"n{version % 2}", version)), version)
     assert rows(table.read()) == [("a", 1), ("b", 1), ("b", 2), ("n0", 16), ("n1", 17)]
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"version=16", "version=17"}
+    folders = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert folders == {"version=16", "version=17"}

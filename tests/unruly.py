@@ -18,7 +18,8 @@ BOARDS = [
     Board(6, 40, "UTC", 60.0, 1),
 ]
 _UNLISTED_BOARD = 99
-_STATUSES = ["todo", "doing", "doing", "review", " Doing", "DONE", "done", 'say "hé"\n> 漢', "😀", "～"]
+_STRANGE_STATUSES = ['say "hé"\n> 漢', "😀", "～"]
+_STATUSES = ["todo", "doing", "doing", "review", " Doing", "DONE", "done", *_STRANGE_STATUSES]
 _BROKEN_PAYLOADS = [None, "", "plain text", "[]", "null", '{"event_id": "cut-1", "card_id": "c']
 
 
