@@ -1,5 +1,7 @@
 """The expected way to `done` from each status, with a board's moves as a Markov chain."""
 
+from collections import Counter, defaultdict
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,16 +17,15 @@ from flowgauge.scale.sizes import spread_by
 
 ship_with_tasks(__name__)
 
-_EXPECTATIONS = (
-    "array<struct<status string, moves bigint, expected_minutes double, expected_moves double>>"
-)
+_FIELDS = ("status", "moves", "expected_minutes", "expected_moves")
+_EXPECTATIONS = "array<struct<{} string, {} bigint, {} double, {} double>>".format(*_FIELDS)
 
 
 def remaining_time(events: DataFrame, cards: DataFrame) -> DataFrame:
     """Per board and status, the expected minutes and moves until `done`, loops included.
 
     Only cards that got there are learned from. Spark reduces their events to one row per board
-    and pair of statuses; what is left for each board is a small system of linear equations.
+    and pair of statuses; what is left for each board is a sparse system of linear equations.
     """
 
     @F.pandas_udf(_EXPECTATIONS)
@@ -50,21 +51,39 @@ def remaining_time(events: DataFrame, cards: DataFrame) -> DataFrame:
 
 
 def expectations(chain: list[dict]) -> list[dict]:
-    """Solve moves(s) * E(s) = cost of all moves out of s + sum of E(target) over those moves.
+    """Solve moves(s) * E(s) = cost of all moves out of s + sum of E(target) over those moves."""
+    exits, costs = defaultdict(Counter), defaultdict(lambda: np.zeros(2))
+    for edge in chain:
+        costs[edge["origin"]] += (edge["minutes"], edge["moves"])
+        exits[edge["origin"]][edge["target"]] += edge["moves"]
+    moves = {status: targets.total() for status, targets in exits.items()}
+    rarest_first = sorted(moves, key=moves.get)
+    _bypass(rarest_first, exits, costs)
+
+    expected = {DONE: np.zeros(2)}
+    for status in reversed(rarest_first):
+        onward = sum(count * expected[target] for target, count in exits[status].items())
+        expected[status] = (costs[status] + onward) / exits[status].total()
+    return [dict(zip(_FIELDS, (status, moves[status], *expected[status]))) for status in moves]
 
-    A target that is never an origin is the end of the way, where E is 0.
+
+def _bypass(statuses: list[str], exits: dict[str, Counter], costs: dict[str, np.ndarray]) -> None:
+    """Reroute the moves into each status in turn, until its exits lead to later statuses only.
+
+    This is Gaussian elimination on the graph itself. Taking rare statuses first keeps it sparse,
+    so that thousands of misspelt ones cost little.
     """
-    index = {status: i for i, status in enumerate(dict.fromkeys(e["origin"] for e in chain))}
-    equations = np.zeros((len(index), len(index)))
-    costs = np.zeros((len(index), 2))
-    for edge in chain:
-        origin = index[edge["origin"]]
-        costs[origin] += (edge["minutes"], edge["moves"])
-        equations[origin, origin] += edge["moves"]
-        if edge["target"] in index:
-            equations[origin, index[edge["target"]]] -= edge["moves"]
-    solved = np.linalg.solve(equations, costs)
-    return [
-        {"status": status, "moves": int(out), "expected_minutes": minutes, "expected_moves": moves}
-        for status, (_, out), (minutes, moves) in zip(index, costs, solved)
-    ]
+    origins = defaultdict(set)
+    for origin, targets in exits.items():
+        for target in targets:
+            origins[target].add(origin)
+    remaining = set(statuses)
+    for status in statuses:
+        remaining.remove(status)
+        exits[status].pop(status, None)
+        for origin in origins[status] & remaining:
+            share = exits[origin].pop(status) / exits[status].total()
+            costs[origin] += share * costs[status]
+            for target, count in exits[status].items():
+                exits[origin][target] += share * count
+                origins[target].add(origin)

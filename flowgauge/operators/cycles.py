@@ -4,8 +4,6 @@ A log can hold several creations and completions of one card. Each creation form
 each completion, in whichever order they happened, so a cycle can be negative.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from flowgauge.functions.times import MINUTE, minutes_between, seconds_between,
 from flowgauge.functions.zones import working_seconds
 from flowgauge.model import CARD_CREATED, CARD_DONE
 from flowgauge.operators.lookups import card_boards, with_settings
-from flowgauge.scale.hot_keys import find_hot_keys, is_among
+from flowgauge.scale.hot_keys import find_hot_pairings, is_among
 from flowgauge.scale.joins import salted_join
 
 
@@ -23,7 +21,8 @@ def cycle_times(events: DataFrame, cards: DataFrame | None = None) -> DataFrame:
 
     The minutes are null if either time is. `cards` adds its columns and leaves out unlisted cards.
     """
-    pairs = pair_ends(*_ends(events), _hot_cards(events), cards)
+    left, right = _hot_cards(events)
+    pairs = salted_join(*_ends(events), "card_id", split_left=left, split_right=right, lookup=cards)
     return pairs.withColumn("cycle_minutes", minutes_between("created_at", "done_at"))
 
 
@@ -53,14 +52,19 @@ def counted_cycles(events: DataFrame, cards: DataFrame | None = None) -> DataFra
     the weight instead of the rows. Ordinary cards are shuffled once for all of this; hot cards are
     counted before their shuffle. `created_at` and `done_at` are cut to the second.
     """
-    hot_cards = _hot_cards(events)
-    is_hot = is_among(F.col("card_id"), hot_cards)
+    left, right = _hot_cards(events)
+    is_hot = is_among(F.col("card_id"), left + right)
     ordinary = (ends.repartition("card_id") for ends in _ends(events.where(~is_hot)))
-    pairs = pair_ends(*_per_second(*ordinary), hot_cards={}, cards=cards)
-    if hot_cards:
-        their_cards = None if cards is None else cards.where(is_hot)
-        hot_ends = _per_second(*_ends(events.where(is_hot)))
-        pairs = pairs.unionByName(pair_ends(*hot_ends, hot_cards, their_cards))
+    pairs = salted_join(*_per_second(*ordinary), "card_id", lookup=cards)
+    if left or right:
+        hot_pairs = salted_join(
+            *_per_second(*_ends(events.where(is_hot))),
+            "card_id",
+            split_left=left,
+            split_right=right,
+            lookup=None if cards is None else cards.where(is_hot),
+        )
+        pairs = pairs.unionByName(hot_pairs)
     weighed = {
         "seconds": seconds_between("created_at", "done_at"),
         "weight": F.col("creations") * F.col("completions"),
@@ -109,28 +113,6 @@ def working_hours_cycle_times(
     )
 
 
-def pair_ends(
-    created: DataFrame,
-    done: DataFrame,
-    hot_cards: Mapping[str, str],
-    cards: DataFrame | None = None,
-    lanes: int | None = None,
-) -> DataFrame:
-    """Join creations, completions and `cards`, as tables or as streams.
-
-    `hot_cards` gives the more frequent event type of each hot card, which is spread over lanes.
-    """
-    return salted_join(
-        created,
-        done,
-        "card_id",
-        split_left=[card for card, frequent in hot_cards.items() if frequent == CARD_CREATED],
-        split_right=[card for card, frequent in hot_cards.items() if frequent == CARD_DONE],
-        lookup=cards,
-        lanes=lanes,
-    )
-
-
 def _ends(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The cards' creations as `created_at`, and their completions as `done_at`."""
 
@@ -149,8 +131,7 @@ def _per_second(created: DataFrame, done: DataFrame) -> tuple[DataFrame, DataFra
     return counted(created, "created_at", "creations"), counted(done, "done_at", "completions")
 
 
-def _hot_cards(events: DataFrame) -> dict[str, str]:
-    """The cards with too many creations or completions for one task, and which prevail."""
-    ends = events.where(is_type(CARD_CREATED, CARD_DONE) & has("card_id"))
-    hot_ends = find_hot_keys(ends, F.struct("card_id", "event_type"))
-    return {end.card_id: end.event_type for end in reversed(hot_ends)}
+def _hot_cards(events: DataFrame) -> tuple[list[str], list[str]]:
+    """The cards with too many cycles for one task: those mostly created, and mostly completed."""
+    ends = events.where(is_type(CARD_CREATED, CARD_DONE))
+    return find_hot_pairings(ends, F.col("card_id"), is_left=is_type(CARD_CREATED))

@@ -6,7 +6,7 @@ the plain plan. Both routes are exact, so a key that is misjudged costs time, ne
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge.scale.sizes import fits_one_task, shuffle_partitions
@@ -23,27 +23,27 @@ def lane_count(spark: SparkSession) -> int:
 
 
 def find_hot_keys(rows: DataFrame, key: Column) -> dict:
-    """Estimated row counts of the keys that outweigh one lane, heaviest first.
+    """Estimated row counts of the keys that outweigh one lane.
 
     Every such key holds more than 1 / `lane_count` of the rows, so there are at most
     `lane_count` of them, however large the table is. A table that fits one task has none.
     """
-    if fits_one_task(rows):
-        return {}
-    lanes = lane_count(rows.sparkSession)
-    counts = (
-        rows.sample(_SAMPLE_FRACTION, SAMPLE_SEED)
-        .select(key.alias("key"))
-        .rollup("key")
-        .agg(F.count("*").alias("sampled"), F.grouping("key").alias("is_total"))
-        .orderBy(F.desc("is_total"), F.desc("sampled"))
-        .take(lanes + 1)
-    )
-    if not counts:
-        return {}
-    overall, *heaviest = counts
-    threshold = max(_MIN_SAMPLED_ROWS, overall.sampled / lanes)
-    return {row.key: row.sampled / _SAMPLE_FRACTION for row in heaviest if row.sampled > threshold}
+    sampled = _heavy_in_sample(rows, key, work=F.count("*"))
+    return {row.key: row.sampled / _SAMPLE_FRACTION for row in sampled}
+
+
+def find_hot_pairings(rows: DataFrame, key: Column, is_left: Column) -> tuple[list, list]:
+    """The keys that are too heavy for a join of their left rows with their right rows.
+
+    A key weighs its rows or its pairs, whichever are more. The first list holds the keys that have
+    more left rows, and the second the others. Rows where `is_left` is null are on neither side.
+    """
+    left, right = F.count_if(is_left), F.count_if(~is_left)
+    work = F.greatest(left + right, left / _SAMPLE_FRACTION * right)
+    sampled = _heavy_in_sample(rows, key, work, (left > right).alias("mostly_left"))
+    joinable = [row for row in sampled if row.key is not None]
+    mostly_left = [row.key for row in joinable if row.mostly_left]
+    return mostly_left, [row.key for row in joinable if not row.mostly_left]
 
 
 def is_among(key: Column, values: Collection) -> Column:
@@ -62,3 +62,25 @@ def reduce_by_key(rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFr
     is_hot = is_among(F.col(key), hot_keys)
     ordinary = steps(rows.where(~is_hot).repartition(key))
     return ordinary.unionByName(steps(rows.where(is_hot))) if hot_keys else ordinary
+
+
+def _heavy_in_sample(rows: DataFrame, key: Column, work: Column, *details: Column) -> list[Row]:
+    """Up to `lane_count` keys whose `work` in a sample exceeds one lane's share of its rows."""
+    if fits_one_task(rows):
+        return []
+    lanes = lane_count(rows.sparkSession)
+    counts = (
+        rows.sample(_SAMPLE_FRACTION, SAMPLE_SEED)
+        .withColumn("key", key)
+        .rollup("key")
+        .agg(
+            F.grouping("key").alias("is_total"),
+            F.count("*").alias("sampled"),
+            work.alias("work"),
+            *details,
+        )
+        .where(F.col("sampled") > _MIN_SAMPLED_ROWS)
+        .orderBy(F.desc("is_total"), F.desc("work"))
+        .take(lanes + 1)
+    )
+    return [row for row in counts[1:] if row.work > counts[0].sampled / lanes]

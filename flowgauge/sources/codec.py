@@ -63,6 +63,11 @@ def decode_matching(
     return events.where(F.col(field).isin(*values))
 
 
+def peek(field: str) -> Column:
+    """One field of a raw record, without the checks of decoding. It is good enough for samples."""
+    return F.get_json_object(F.col("msg_value").cast("string"), f"$.{field}")
+
+
 def _json_object(text: Column) -> Column:
     # On its own, from_json ignores text after the object and returns the fields it had read before
     # an error. Inside an envelope, either fault keeps the closing field from being reached.

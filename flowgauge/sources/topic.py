@@ -17,7 +17,8 @@ from flowgauge.model import DEFAULT_TOPIC, RECORD_SCHEMA
 from flowgauge.scale.sizes import shuffle_partitions
 from flowgauge.sources.files import read_parquet, remembered, stream_parquet
 
-Start = Literal["earliest", "latest"] | datetime
+Since = Literal["earliest"] | datetime
+Start = Since | Literal["latest"]
 """Where a consumer begins on its first start. A restart always resumes from its checkpoint."""
 
 
@@ -34,9 +35,9 @@ class KafkaTopic:
     name: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, since: Since = "earliest") -> DataFrame:
         """The records that the topic retains now."""
-        options = self.source_options("earliest", tasks=shuffle_partitions(spark))
+        options = self.source_options(since, tasks=shuffle_partitions(spark))
         return from_kafka(spark.read.load(format="kafka", **options))
 
     def read_stream(
@@ -77,19 +78,17 @@ class FolderTopic:
     path: str
     name: str = DEFAULT_TOPIC
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, since: Since = "earliest") -> DataFrame:
         """The records in the folder now. Those written by this class also name their `topic`."""
-        return read_parquet(spark, self.path, f"topic string, {RECORD_SCHEMA}")
+        return _since(read_parquet(spark, self.path, f"topic string, {RECORD_SCHEMA}"), since)
 
     def read_stream(
         self, spark: SparkSession, start: Start = "earliest", checkpoint: str | None = None
     ) -> DataFrame:
         """The records from `start` on. What "latest" meant at first is kept in `checkpoint`."""
         records = stream_parquet(spark, self.path, RECORD_SCHEMA)
-        if isinstance(start, datetime):
-            return records.where(F.col("appended_at") >= start)
-        if start == "earliest":
-            return records
+        if start != "latest":
+            return _since(records, start)
         if not checkpoint:
             return appended_after(records, self.end(spark))
         backlog_end = remembered(spark, f"{checkpoint}/backlog_end.json", lambda: self.end(spark))
@@ -146,3 +145,7 @@ def to_kafka(records: DataFrame) -> DataFrame:
         F.col("msg_key").cast("binary").alias("key"),
         F.col("msg_value").cast("binary").alias("value"),
     )
+
+
+def _since(records: DataFrame, since: Since) -> DataFrame:
+    return records if since == "earliest" else records.where(F.col("appended_at") >= since)

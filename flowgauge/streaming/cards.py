@@ -1,8 +1,5 @@
 """Live jobs that follow single cards."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +11,7 @@ from flowgauge.scale.joins import absent_from
 from flowgauge.sources.codec import decode_events
 from flowgauge.sources.files import staged
 from flowgauge.sources.upsert import UpsertTable
-from flowgauge.streaming.consumer import Consumer
+from flowgauge.streaming.consumer import Consumer, query_setting
 
 BURST_SCHEMA = "card_id string, first_at timestamp, last_at timestamp, moves bigint"
 
@@ -125,7 +122,7 @@ def store_flapping_bursts(
         .where(F.col("moves") >= min_moves)
         .drop("session_window")
     )
-    with _switched_on(consumer.spark, _MERGE_SESSIONS_EARLY):
+    with query_setting(consumer.spark, _MERGE_SESSIONS_EARLY, "true"):
         return consumer.append(bursts, out)
 
 
@@ -152,14 +149,3 @@ def _state_table(spark: SparkSession, path: str) -> UpsertTable:
 
 def _alert_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, f"{path}/alerts", _ALERT_SCHEMA, ["card_id"])
-
-
-@contextmanager
-def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be restored at once."""
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)

@@ -1,16 +1,16 @@
 """What every live job shares: where it reads, where it keeps its progress and how long it runs."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from datetime import UTC, datetime, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowgauge.functions.events import has
 from flowgauge.model import DEFAULT_LATENESS_MINUTES
-from flowgauge.scale.hot_keys import find_hot_keys
 from flowgauge.sources.codec import decode_matching
 from flowgauge.sources.topic import Start, Topic
 
@@ -50,15 +50,10 @@ class Consumer:
         """Events with the allowed lateness. Only these events move the watermark."""
         return events.withWatermark("ts", f"{self.lateness_minutes} minutes")
 
-    def hot_cards(self, *event_types: str) -> dict[str, str]:
-        """The cards that flood the retained records with one of the types, and with which."""
-        peek = F.from_json("msg_value", "card_id string, event_type string")
-        floods = filter(None, find_hot_keys(self.topic.read(self.spark), peek))
-        return {
-            flood.card_id: flood.event_type
-            for flood in reversed(list(floods))
-            if flood.card_id is not None and flood.event_type in event_types
-        }
+    def expected_records(self) -> DataFrame:
+        """A table of records like those the job will get: its backlog, or else the last day."""
+        yesterday = datetime.now(UTC) - timedelta(days=1)
+        return self.topic.read(self.spark, yesterday if self.start == "latest" else self.start)
 
     def append(self, rows: DataFrame, out: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Start appending a stream to a Parquet folder, exactly once."""
@@ -85,3 +80,14 @@ def launch(
     if drain:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{interval_seconds} seconds").start()
+
+
+@contextmanager
+def query_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Apply a setting to the queries that start in the block, each of which keeps its own copy."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -8,10 +8,11 @@ from flowgauge.functions.events import has
 from flowgauge.functions.times import MINUTE, minutes_between, seconds_between, utc_date
 from flowgauge.functions.values import percentage
 from flowgauge.model import CARD_CREATED, CARD_DONE
-from flowgauge.operators.cycles import pair_ends
 from flowgauge.operators.summaries import REPORTED_PERCENTILES
-from flowgauge.scale.hot_keys import lane_count
+from flowgauge.scale.hot_keys import find_hot_pairings, lane_count
+from flowgauge.scale.joins import salted_join
 from flowgauge.scale.percentiles import percentile_name
+from flowgauge.sources.codec import peek
 from flowgauge.sources.files import remembered
 from flowgauge.sources.upsert import UpsertTable
 from flowgauge.streaming.consumer import Consumer
@@ -30,20 +31,17 @@ def cycle_stream(consumer: Consumer, longest_days: int = LONGEST_CYCLE_DAYS) ->
     part of the join's state, so they are fixed at the job's first start.
     """
 
-    def choose_lanes() -> dict:
-        hot_cards = consumer.hot_cards(CARD_CREATED, CARD_DONE)
-        return {"hot_cards": hot_cards, "lanes": lane_count(consumer.spark)}
-
     def times(event_type: str, name: str) -> DataFrame:
         events = consumer.watermarked(consumer.events(event_type).where(has("card_id")))
         return events.select("card_id", F.col("ts").alias(name))
 
-    spread = remembered(consumer.spark, f"{consumer.checkpoint}/lanes.json", choose_lanes)
+    lanes_file = f"{consumer.checkpoint}/lanes.json"
+    lanes = remembered(consumer.spark, lanes_file, lambda: _choose_lanes(consumer))
     created, done = times(CARD_CREATED, "created_at"), times(CARD_DONE, "done_at")
     latest = F.col("created_at") + F.expr(f"INTERVAL {24 * longest_days} HOURS")
     minutes = minutes_between("created_at", "done_at").alias("cycle_minutes")
     return (
-        pair_ends(created, done, **spread)
+        salted_join(created, done, "card_id", **lanes)
         .where(F.col("done_at").between(F.col("created_at"), latest))
         .select("card_id", "created_at", "done_at", minutes)
     )
@@ -90,5 +88,12 @@ def read_cycle_percentiles(spark: SparkSession, path: str) -> DataFrame:
     return figures.drop("within_target", "sketch")
 
 
+def _choose_lanes(consumer: Consumer) -> dict:
+    event_type = peek("event_type")
+    is_creation = F.when(event_type.isin(CARD_CREATED, CARD_DONE), event_type == CARD_CREATED)
+    left, right = find_hot_pairings(consumer.expected_records(), peek("card_id"), is_creation)
+    return {"split_left": left, "split_right": right, "lanes": lane_count(consumer.spark)}
+
+
 def _daily_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, _DAY_SCHEMA, ["flow_date"])

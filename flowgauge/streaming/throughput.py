@@ -1,5 +1,7 @@
 """Live throughput. Only completions move the watermark, so other traffic never closes a window."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,12 +10,15 @@ from flowgauge.functions.events import has
 from flowgauge.model import CARD_DONE, DEFAULT_WINDOW, THROUGHPUT_SCHEMA
 from flowgauge.operators.lookups import card_boards
 from flowgauge.operators.throughput import count_per_window, flatten_window, throughput
+from flowgauge.scale.hot_keys import find_hot_keys
 from flowgauge.scale.joins import salted_join
-from flowgauge.scale.sizes import fits_broadcast
+from flowgauge.scale.sizes import fits_broadcast, shuffle_partitions
+from flowgauge.sources.codec import peek
 from flowgauge.sources.upsert import UpsertTable
-from flowgauge.streaming.consumer import Consumer
+from flowgauge.streaming.consumer import Consumer, query_setting
 
 _EVERY_ROW = 2**31 - 2
+_TASKS_PER_STATE_PARTITION = 100
 
 
 def store_throughput(consumer: Consumer, out: str, window: str = DEFAULT_WINDOW) -> StreamingQuery:
@@ -22,7 +27,8 @@ def store_throughput(consumer: Consumer, out: str, window: str = DEFAULT_WINDOW)
     Completions that arrive after that are dropped.
     """
     consumer = consumer.writing_to(out)
-    return consumer.append(throughput(_completions(consumer), window), out)
+    with _few_partitions(consumer.spark):
+        return consumer.append(throughput(_completions(consumer), window), out)
 
 
 def store_distinct_throughput(
@@ -47,14 +53,17 @@ def store_distinct_throughput(
 def show_throughput(consumer: Consumer, window: str = DEFAULT_WINDOW) -> StreamingQuery:
     """Print every window whose count has changed, in full, without waiting for it to close."""
     writer = throughput(_completions(consumer), window).writeStream.outputMode("update")
-    return consumer.launch(writer.format("console").options(truncate=False, numRows=_EVERY_ROW))
+    with _few_partitions(consumer.spark):
+        return consumer.launch(writer.format("console").options(truncate=False, numRows=_EVERY_ROW))
 
 
 def track_throughput(consumer: Consumer, out: str, window: str = DEFAULT_WINDOW) -> StreamingQuery:
     """Keep the changes that `show_throughput` prints in `throughput_table` instead."""
     consumer = consumer.writing_to(out)
     counts = throughput(_completions(consumer), window)
-    return consumer.for_each_batch(counts, throughput_table(consumer.spark, out).upsert, "update")
+    table = throughput_table(consumer.spark, out)
+    with _few_partitions(consumer.spark):
+        return consumer.for_each_batch(counts, table.upsert, "update")
 
 
 def throughput_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -71,7 +80,8 @@ def track_board_throughput(
     if fits_broadcast(boards):
         placed = finished.join(F.broadcast(boards), "card_id")
     else:
-        placed = salted_join(finished, boards, "card_id", split_left=consumer.hot_cards(CARD_DONE))
+        hot_cards = find_hot_keys(consumer.expected_records(), peek("card_id"))
+        placed = salted_join(finished, boards, "card_id", split_left=hot_cards)
     counts = count_per_window(placed, window, slide, keys=("board_id",))
     table = board_throughput_table(consumer.spark, out)
     return consumer.for_each_batch(counts, table.upsert, "update")
@@ -85,3 +95,12 @@ def board_throughput_table(spark: SparkSession, path: str) -> UpsertTable:
 
 def _completions(consumer: Consumer) -> DataFrame:
     return consumer.watermarked(consumer.events(CARD_DONE))
+
+
+def _few_partitions(spark: SparkSession) -> AbstractContextManager:
+    """Size the state for one count per open window, which every task has already added up.
+
+    Each state partition costs a task and a checkpoint file per micro-batch, even if it is empty.
+    """
+    partitions = 1 + shuffle_partitions(spark) // _TASKS_PER_STATE_PARTITION
+    return query_setting(spark, "spark.sql.shuffle.partitions", str(partitions))

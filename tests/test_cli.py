@@ -6,7 +6,8 @@ import sys
 
 import pytest
 
-from flowgauge.cli import main, start_position
+from flowgauge.cli import main
+from flowgauge.cli.options import start_position
 from flowgauge.jobs import history as stored
 from flowgauge.jobs import incremental
 from flowgauge.streaming.throughput import board_throughput_table

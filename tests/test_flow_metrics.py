@@ -4,13 +4,14 @@ from datetime import UTC, datetime
 
 import pytest
 
-from flowgauge.operators.aging import aging_wip, completion_survival
+from flowgauge.operators.aging import aging_history, aging_risk, aging_wip, stale_cards
 from flowgauge.operators.cycles import (
     counted_cycles,
     cycle_times,
     longest_cycles,
     working_hours_cycle_times,
 )
+from flowgauge.operators.survival import completion_survival, open_card_outlook
 from flowgauge.operators.throughput import run_chart, throughput
 from flowgauge.operators.wip import wip_timeline, workflow_wip
 from tests.build import Board, at, board_table, card_table, created, cycle, done, history, moved
@@ -45,6 +46,11 @@ class TestThroughput:
             (at("11:00"), 1, 1.0, 3),
         ]
 
+    def test_run_chart_survives_a_stray_timestamp(self):
+        stray = datetime(1969, 12, 31, 23, 59, 59, 500, tzinfo=UTC)
+        chart = run_chart(history(done("A", stray), done("B", at())))
+        assert chart.count() == at().timestamp() / 3600 + 2
+
 
 class TestCycleTimes:
     def test_runs_from_creation_not_from_the_start_of_work(self):
@@ -102,6 +108,36 @@ class TestAging:
             ("A", None),
         ]
 
+    def test_stale_cards_go_by_their_latest_status(self):
+        events = history(
+            *cycle("reopened", 10),
+            moved("reopened", "01:00", "done", "review"),
+            moved("closed", "01:00", "todo", "done"),
+            created("fresh", at("01:00", day=7)),
+        )
+        stale = stale_cards(events, card_table("reopened", "closed", "fresh"))
+        assert rows(stale) == [("reopened", 1, "review", at("01:00"), 7 * 1440.0)]
+
+    def test_a_card_as_old_as_its_boards_promise_is_not_yet_at_risk(self):
+        events = history(*cycle("A", 10), *cycle("B", 60), created("open", "00:00"))
+        risk = aging_risk(events, card_table("A", "B", "open"))
+        assert rows(risk) == [("open", 1, 60.0, 60.0, 50.0, False)]
+
+    def test_history_looks_at_the_midnight_after_each_day_with_an_event(self):
+        events = history(created("A", at()), moved("A", at(day=6)), *cycle("B", 1440, at(day=7)))
+        assert rows(aging_history(events).drop("avg_age_minutes")) == [
+            (at(day=0).date(), 1, 0, 1 * 1440.0),
+            (at(day=6).date(), 1, 0, 7 * 1440.0),
+            (at(day=7).date(), 2, 1, 8 * 1440.0),
+            (at(day=8).date(), 1, 1, 9 * 1440.0),
+        ]
+
+    def test_the_outlook_comes_from_cards_that_reached_the_same_age(self):
+        finished = [*cycle("young", 60), *cycle("soon", 4 * 1440), *cycle("late", 20 * 1440)]
+        events = history(*finished, created("open", at(day=18)))
+        outlook = open_card_outlook(events, card_table("young", "soon", "late", "open"))
+        assert rows(outlook) == [("open", 1, 2, 3, 0.5)]
+
     def test_survival_counts_unfinished_cards_as_long_as_they_were_seen(self):
         events = history(*cycle("A", 30), *cycle("B", 180), created("C", "01:30"))
         assert rows(completion_survival(events)) == [

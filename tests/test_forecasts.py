@@ -14,6 +14,7 @@ from flowgauge.forecasting import card_models, team_throughput
 from flowgauge.forecasting.backlog import cards_within, days_to_drain
 from flowgauge.forecasting.change_points import throughput_change_points
 from flowgauge.forecasting.peers import peer_groups
+from flowgauge.forecasting.remaining import expectations
 from flowgauge.operators.control_limits import control_limits
 from flowgauge.plans import forecasts
 from flowgauge.plans.definitions import OVER_HISTORY
@@ -169,6 +170,17 @@ def test_remaining_times_solve_each_boards_equations(spark, data_dir):
         assert solved[board, origin] == pytest.approx((len(exits), minutes, steps))
 
 
+def test_remaining_times_cope_with_a_board_of_countless_statuses():
+    detours = [("todo", f"typo {n}", "done") for n in range(50_000)]
+    chain = [
+        {"origin": origin, "target": target, "moves": 1, "minutes": 5.0}
+        for detour in detours
+        for origin, target in itertools.pairwise(detour)
+    ]
+    todo = expectations(chain)[0]
+    assert todo == {"status": "todo", "moves": 50_000, "expected_minutes": 10, "expected_moves": 2}
+
+
 class TestPeerGroups:
     @staticmethod
     def boards(*profiles):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from flowgauge.scale.hot_keys import find_hot_keys, reduce_by_key
+from flowgauge.scale.hot_keys import find_hot_keys, find_hot_pairings, reduce_by_key
 from flowgauge.scale.joins import absent_from, join_lookup, salted_join
 from flowgauge.scale.percentiles import (
     duration_band,
@@ -49,6 +49,13 @@ class TestHugeTables:
     def test_hot_keys_are_found(self, skewed):
         assert set(find_hot_keys(skewed, F.col("key"))) == {"hot", None}
 
+    def test_a_key_with_few_rows_but_many_pairs_is_hot(self, spark):
+        number = F.col("id")
+        key = F.when(number < 3000, -1).when(number < 6000, -2).otherwise(number)
+        is_left = (number < 3000) & (number % 4 > 0)
+        assert find_hot_keys(spark.range(500_000), key) == {}
+        assert find_hot_pairings(spark.range(500_000), key, is_left) == ([-1], [])
+
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
     def test_a_lookup_join_equals_the_plain_one(self, skewed, lookup, how):
         plain = skewed.join(lookup, "key", how)
