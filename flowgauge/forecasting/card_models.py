@@ -6,13 +6,10 @@ the local hour of the week, and on its board. Nothing that happened from the cut
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowgauge.forecasting.regression import learn_chance, learn_value
 from flowgauge.functions.events import has
 from flowgauge.functions.times import minutes_between
 from flowgauge.functions.values import indicator, label, total
@@ -23,12 +20,9 @@ from flowgauge.scale.joins import join_lookup
 from flowgauge.scale.running import so_far
 from flowgauge.sources.files import materialize
 
-_MAX_TRAITS = 256
-_MIN_CARDS_PER_TRAIT = 5
-_RIDGE = 0.01
+_TRAITS = ("kind", "priority", "size_points", "working_day_hour", "part_of_week")
 # A board's own speed is trusted as if it also had this many perfectly ordinary cards.
 _PRIOR_CARDS = 4
-_MIN_CARDS_PER_OUTCOME = 5
 _ENDLESS_MINUTES = 1e12
 
 
@@ -72,58 +66,29 @@ def predict_sla_breaches(
     target = F.col("sla_minutes")
     log_target = F.log1p(F.least(target, F.lit(_ENDLESS_MINUTES)))
     promised = _estimated_cards(events, cards, boards, cutoff).where(target > 0)
-    chance = _learn_chance(
+    chance = learn_chance(
         promised.where(minutes_between("created_at", F.lit(cutoff)) > target),
-        outcome=1.0 - indicator(minutes_between("created_at", "done_at") <= target),
+        outcome=~has("done_at") | (minutes_between("created_at", "done_at") > target),
         features=[F.col("estimate") - log_target, log_target],
     )
     new_cards = promised.where(F.col("created_at") >= cutoff)
     return new_cards.select("card_id", "created_at", target, chance.alias("breach_probability"))
 
 
-def _learn_chance(examples: DataFrame, outcome: Column, features: list[Column]) -> Column:
-    """A logistic regression as an expression; with too few examples, the smoothed base rate."""
-    examples = examples.select(
-        outcome.alias("label"), array_to_vector(F.array(*features)).alias("features")
-    )
-    cases, positives = examples.agg(F.count("*"), total("label")).first()
-    if min(positives, cases - positives) < _MIN_CARDS_PER_OUTCOME:
-        return F.lit((positives + 1) / (cases + 2))
-    model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=25).fit(examples)
-    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-
-
 def _estimated_cards(
     events: DataFrame, cards: DataFrame, boards: DataFrame, cutoff: datetime
 ) -> DataFrame:
     """Every created card with an `estimate` of `log_minutes`, which only finished cards have."""
     described = materialize(_describe_cards(events, cards, boards, cutoff), "card-traits")
-    finished = described.where(has("log_minutes"))
-    vocabulary = CountVectorizer(
-        inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS, minDF=_MIN_CARDS_PER_TRAIT
-    ).fit(finished)
-    if vocabulary.vocabulary:
-        regression = LinearRegression(labelCol="log_minutes", regParam=_RIDGE, solver="normal")
-        model = regression.fit(vocabulary.transform(finished))
-        scored = model.transform(vocabulary.transform(described)).drop("features")
-    else:
-        mean = finished.agg(F.coalesce(F.avg("log_minutes"), F.lit(0.0)))
-        scored = described.withColumn("prediction", mean.scalar())
-    return materialize(_with_board_speed(scored.drop("traits")), "card-estimates")
+    prediction = learn_value(described.where(has("log_minutes")), "log_minutes", _TRAITS)
+    return _with_board_speed(described.withColumn("prediction", prediction).drop(*_TRAITS))
 
 
 def _describe_cards(
     events: DataFrame, cards: DataFrame, boards: DataFrame, cutoff: datetime
 ) -> DataFrame:
+    """Every created card with its traits, and with its outcome if that came before `cutoff`."""
     hour = F.col("hour")
-    traits = {
-        "kind": label("kind"),
-        "priority": label("priority"),
-        "size": F.col("size_points"),
-        "hour": F.when(hour < 5 * 24, F.pmod(hour, F.lit(24))),
-        "part_of_week": F.floor(hour / 6),
-    }
     known_done = F.when(F.col("done_at") < cutoff, F.col("done_at"))
     minutes = minutes_between("created_at", known_done)
     attributes = cards.select("card_id", "board_id", "kind", "priority", "size_points")
@@ -139,7 +104,11 @@ def _describe_cards(
             "created_at",
             known_done.alias("done_at"),
             F.when(minutes > 0, F.log1p(minutes)).alias("log_minutes"),
-            F.array(*(F.concat_ws("=", F.lit(k), v) for k, v in traits.items())).alias("traits"),
+            label("kind").alias("kind"),
+            label("priority").alias("priority"),
+            "size_points",
+            F.when(hour < 5 * 24, hour % 24).alias("working_day_hour"),
+            F.floor(hour / 6).alias("part_of_week"),
         )
     )
 

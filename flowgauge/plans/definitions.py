@@ -66,9 +66,12 @@ ordered AS (
     FROM events WHERE card_id IS NOT NULL AND ts IS NOT NULL AND to_status IS NOT NULL
     WINDOW w AS (PARTITION BY card_id ORDER BY ts, event_id NULLS FIRST, to_status)
 ),
+iana_zones AS (
+    SELECT name FROM pg_timezone_names()
+    WHERE name NOT SIMILAR TO '..T|SystemV/.*' OR name SIMILAR TO '[CEMW]ET|[EHM]ST'
+),
 zoned_cards AS (
-    SELECT card_id, board_id,
-           if(time_zone IN (SELECT name FROM pg_timezone_names()), time_zone, 'UTC') AS zone
+    SELECT card_id, board_id, if(time_zone IN (FROM iana_zones), time_zone, 'UTC') AS zone
     FROM cards LEFT JOIN boards USING (board_id)
 )"""
 

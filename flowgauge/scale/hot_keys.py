@@ -15,11 +15,13 @@ SAMPLE_SEED = 7
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
 _LANES_PER_PARTITION = 8
+# Enough to cut a third of a trillion rows into pieces of ten million.
+_MOST_LANES = 2**15
 
 
 def lane_count(spark: SparkSession) -> int:
     """Into how many pieces hot rows are split: several per shuffle partition, to even out."""
-    return _LANES_PER_PARTITION * shuffle_partitions(spark)
+    return min(_LANES_PER_PARTITION * shuffle_partitions(spark), _MOST_LANES)
 
 
 def find_hot_keys(rows: DataFrame, key: Column) -> dict:

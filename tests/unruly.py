@@ -12,7 +12,7 @@ from tests.build import Board, Card, Event, at, created, done, moved
 BOARDS = [
     Board(1, 10, "America/New_York", 120.0, 2),
     Board(2, 10, "Asia/Kathmandu", 0.0, 0),
-    Board(3, None, "local", None, None),
+    Board(3, None, "PST", None, None),
     Board(4, 20, None, 45.5, -1),
     Board(5, 30, "Europe/Berlin", 60.0, 1),
     Board(6, 40, "UTC", 60.0, 1),
