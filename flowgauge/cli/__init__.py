@@ -13,5 +13,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     try:
         args.run(SparkSession.builder.appName("flowgauge").getOrCreate(), args)
-    except AnalysisException as error:
+    except (AnalysisException, ValueError) as error:
         raise SystemExit(f"flowgauge: {error}") from error

@@ -61,14 +61,12 @@ def live(spark: SparkSession, args: Namespace) -> None:
     if args.cards:
         settings["cards"] = read_parquet(spark, args.cards, model.CARD_SCHEMA)
     elif "cards" in wanted:
-        raise SystemExit(f"{args.job} needs --cards")
+        raise ValueError(f"{args.job} needs --cards")
     job = partial(job, **{name: settings[name] for name in wanted})
-    if not args.by_week:
-        job(_consumer(spark, args), args.out).awaitTermination()
-    elif args.start == "latest":
-        raise SystemExit("--by-week needs --start")
-    else:
+    if args.by_week:
         catch_up_weekly(_consumer(spark, args), job, args.out)
+    else:
+        job(_consumer(spark, args), args.out).awaitTermination()
 
 
 def snapshot(spark: SparkSession, args: Namespace) -> None:

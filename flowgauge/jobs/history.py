@@ -8,7 +8,7 @@ from flowgauge.model import EVENT_FIELDS, EVENT_SCHEMA, RECORD_ID, RECORD_SCHEMA
 from flowgauge.operators.quality import VALID, deduplicate, judge_records
 from flowgauge.scale.joins import absent_from
 from flowgauge.sources.codec import decode_events
-from flowgauge.sources.files import read_parquet, staged
+from flowgauge.sources.files import append_parquet, read_parquet, staged
 
 _ARRIVAL_ORDER = ("appended_at", *RECORD_ID)
 
@@ -31,7 +31,7 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_into_history(records: DataFrame, path: str) -> None:
-    """Append the first record of every event id that the stored history does not have yet.
+    """Append the first record of every event id that an unpartitioned history does not have yet.
 
     Existing files are never touched, and what is missing is worked out from the table itself. A
     merge that was interrupted is therefore completed by running it again.
@@ -46,7 +46,7 @@ def merge_into_history(records: DataFrame, path: str) -> None:
     )
     with staged(first_arrivals, "first-arrivals") as arrivals:
         new_events = absent_from(arrivals, read_history(records.sparkSession, path), "event_id")
-        new_events.withColumn("origin", F.lit("topic")).write.parquet(path, mode="append")
+        append_parquet(new_events.withColumn("origin", F.lit("topic")), path)
 
 
 def write_validated(records: DataFrame, out: str) -> None:

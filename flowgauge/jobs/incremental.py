@@ -3,6 +3,8 @@
 An event is new if it has an id that the history lacks. Before a table is changed, the new events
 go into its ledger, once per topic record and marked with the version that will hold them.
 Deliveries may therefore overlap or repeat, and the next run finishes one that was cut short.
+
+Every run on a table must be given the same history. Once that has grown, start a new table.
 """
 
 from collections.abc import Sequence

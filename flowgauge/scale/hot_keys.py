@@ -4,6 +4,7 @@ The answer only chooses a route: rows of hot keys are split over many tasks and
 the plain plan. Both routes are exact, so a key that is misjudged costs time, never a row.
 """
 
+import logging
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from flowgauge.scale.sizes import fits_one_task, shuffle_partitions
 
+logger = logging.getLogger(__name__)
+
 SAMPLE_SEED = 7
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
@@ -85,4 +88,7 @@ def _heavy_in_sample(rows: DataFrame, key: Column, work: Column, *details: Colum
         .orderBy(F.desc("is_total"), F.desc("work"))
         .take(lanes + 1)
     )
-    return [row for row in counts[1:] if row.work > counts[0].sampled / lanes]
+    heavy = [row for row in counts[1:] if row.work > counts[0].sampled / lanes]
+    if heavy:
+        logger.info("splitting %d hot keys, the heaviest being %r", len(heavy), heavy[0].key)
+    return heavy

@@ -12,19 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the cluster's shared checkpoint folder, which every executor can reach."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="flowgauge-"))
-        root = context.getCheckpointDir()
-    return unique_folder(root, purpose)
+    return _new_path(_shared_folder(spark), purpose)
 
 
-def unique_folder(parent: str, purpose: str) -> str:
-    """A path under `parent` that nothing else uses."""
-    return f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[str]:
+    """A new path, by default a scratch folder, that is removed again at the end of the block."""
+    path = _new_path(parent or _shared_folder(spark), purpose)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -34,14 +33,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """Like `materialize`, but the new scratch table is removed again at the end of the block."""
-    path = scratch_folder(rows.sparkSession, purpose)
-    table = _stored(rows, path)
-    try:
-        yield table
-    finally:
-        file_system, location = _locate(rows.sparkSession, path)
-        file_system.delete(location, True)
+    """Like `materialize`, for a table that is needed only until the end of the block."""
+    with temporary_folder(rows.sparkSession, purpose) as path:
+        yield _stored(rows, path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -49,6 +43,21 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def append_parquet(rows: DataFrame, path: str) -> None:
+    """Add files to a folder, unless a stream's commit log would hide them from every reader."""
+    if exists(rows.sparkSession, f"{path}/_spark_metadata"):
+        raise ValueError(f"{path} belongs to a stream and cannot be appended to")
+    rows.write.parquet(path, mode="append")
+
+
+def list_again(table: DataFrame) -> None:
+    """Let a DataFrame see the files that were added to its folder after it was defined."""
+    catalog, view = table.sparkSession.catalog, f"listed_{uuid.uuid4().hex}"
+    table.createTempView(view)
+    catalog.refreshTable(view)
+    catalog.dropTempView(view)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or the rows of a single file."""
     file_system, location = _locate(spark, path)
@@ -102,6 +111,20 @@ def remembered(spark: SparkSession, path: str, decide: Callable[[], Any]) -> Any
         source.close()
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="flowgauge-"))
+    return context.getCheckpointDir()
+
+
+def _new_path(parent: str, purpose: str) -> str:
+    return f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
 def _stored(rows: DataFrame, new_path: str) -> DataFrame:
     rows.write.parquet(new_path, mode="errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(new_path)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from flowgauge.model import DEFAULT_TOPIC, RECORD_SCHEMA
 from flowgauge.scale.sizes import shuffle_partitions
-from flowgauge.sources.files import read_parquet, remembered, stream_parquet
+from flowgauge.sources.files import append_parquet, read_parquet, remembered, stream_parquet
 
 Since = Literal["earliest"] | datetime
 Start = Since | Literal["latest"]
@@ -80,19 +80,23 @@ class FolderTopic:
 
     def read(self, spark: SparkSession, since: Since = "earliest") -> DataFrame:
         """The records in the folder now. Those written by this class also name their `topic`."""
-        return _since(read_parquet(spark, self.path, f"topic string, {RECORD_SCHEMA}"), since)
+        records = read_parquet(spark, self.path, f"topic string, {RECORD_SCHEMA}")
+        return records if since == "earliest" else records.where(F.col("appended_at") >= since)
 
     def read_stream(
         self, spark: SparkSession, start: Start = "earliest", checkpoint: str | None = None
     ) -> DataFrame:
-        """The records from `start` on. What "latest" meant at first is kept in `checkpoint`."""
+        """The records from `start` on. That position is kept in the checkpoint."""
+
+        def backlog_end() -> int | None:
+            if isinstance(start, datetime):
+                return round(start.timestamp() * 1_000_000) - 1
+            return self.end(spark) if start == "latest" else None
+
         records = stream_parquet(spark, self.path, RECORD_SCHEMA)
-        if start != "latest":
-            return _since(records, start)
         if not checkpoint:
-            return appended_after(records, self.end(spark))
-        backlog_end = remembered(spark, f"{checkpoint}/backlog_end.json", lambda: self.end(spark))
-        return appended_after(records, backlog_end)
+            return appended_after(records, backlog_end())
+        return appended_after(records, remembered(spark, f"{checkpoint}/start.json", backlog_end))
 
     def end(self, spark: SparkSession) -> int | None:
         """When the newest record was appended, in epoch microseconds; None without records."""
@@ -100,7 +104,7 @@ class FolderTopic:
 
     def write(self, records: DataFrame) -> None:
         """Append records as new files."""
-        self._stamped(records).write.mode("append").parquet(self.path)
+        append_parquet(self._stamped(records), self.path)
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of records exactly once. It must be the only writer."""
@@ -145,7 +149,3 @@ def to_kafka(records: DataFrame) -> DataFrame:
         F.col("msg_key").cast("binary").alias("key"),
         F.col("msg_value").cast("binary").alias("value"),
     )
-
-
-def _since(records: DataFrame, since: Since) -> DataFrame:
-    return records if since == "earliest" else records.where(F.col("appended_at") >= since)

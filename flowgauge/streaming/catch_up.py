@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql.streaming import StreamingQuery
 
 from flowgauge.functions.times import WEEK, period_of
-from flowgauge.sources.files import make_folder, matching, move, unique_folder
+from flowgauge.sources.files import make_folder, matching, move, temporary_folder
 from flowgauge.sources.topic import FolderTopic, appended_after
 from flowgauge.streaming.consumer import Consumer
 
@@ -20,6 +20,8 @@ def catch_up_weekly(consumer: Consumer, job: LiveJob, out: str) -> None:
     on a weekly schedule. Deliveries are kept with the checkpoint, and a later call continues with
     the records that were appended after them.
     """
+    if consumer.start == "latest":
+        raise ValueError("catching up needs a start in the past")
     consumer, spark = consumer.writing_to(out), consumer.spark
     inbox = f"{consumer.checkpoint}/deliveries"
     delivered = FolderTopic(f"{inbox}/*")
@@ -29,16 +31,14 @@ def catch_up_weekly(consumer: Consumer, job: LiveJob, out: str) -> None:
     records = consumer.topic.read(spark)
     if earlier_deliveries:
         records = appended_after(records, delivered.end(spark))
-    waiting = unique_folder(consumer.checkpoint, "waiting")
-    records.withColumn("week", period_of("appended_at", WEEK)).write.parquet(
-        waiting, partitionBy="week"
-    )
-    weeks = sorted(matching(spark, f"{waiting}/week=*"), key=_week_number)
-
+    weekly = records.withColumn("week", period_of("appended_at", WEEK))
     recipient = replace(consumer, topic=delivered, drain=True)
-    for number, week in enumerate(weeks, start=earlier_deliveries):
-        move(spark, week, f"{inbox}/{number}")
-        job(recipient, out).awaitTermination()
+    with temporary_folder(spark, "waiting", parent=consumer.checkpoint) as waiting:
+        weekly.write.parquet(waiting, partitionBy="week")
+        weeks = sorted(matching(spark, f"{waiting}/week=*"), key=_week_number)
+        for number, week in enumerate(weeks, start=earlier_deliveries):
+            move(spark, week, f"{inbox}/{number}")
+            job(recipient, out).awaitTermination()
     if not weeks:
         job(recipient, out).awaitTermination()
 

@@ -1,5 +1,6 @@
 """What every live job shares: where it reads, where it keeps its progress and how long it runs."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -16,6 +17,8 @@ from flowgauge.sources.topic import Start, Topic
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_CHANGING_SETTINGS = threading.RLock()
+
 
 @dataclass(frozen=True)
 class Consumer:
@@ -85,9 +88,10 @@ def launch(
 @contextmanager
 def query_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Apply a setting to the queries that start in the block, each of which keeps its own copy."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    with _CHANGING_SETTINGS:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)

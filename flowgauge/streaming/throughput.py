@@ -12,8 +12,9 @@ from flowgauge.operators.lookups import card_boards
 from flowgauge.operators.throughput import count_per_window, flatten_window, throughput
 from flowgauge.scale.hot_keys import find_hot_keys
 from flowgauge.scale.joins import salted_join
-from flowgauge.scale.sizes import fits_broadcast, shuffle_partitions
+from flowgauge.scale.sizes import shuffle_partitions
 from flowgauge.sources.codec import peek
+from flowgauge.sources.files import list_again
 from flowgauge.sources.upsert import UpsertTable
 from flowgauge.streaming.consumer import Consumer, query_setting
 
@@ -74,17 +75,22 @@ def throughput_table(spark: SparkSession, path: str) -> UpsertTable:
 def track_board_throughput(
     consumer: Consumer, out: str, cards: DataFrame, window: str = "24 hours", slide: str = "6 hours"
 ) -> StreamingQuery:
-    """Keep each board's completions per sliding window current in `board_throughput_table`."""
+    """Keep each board's completions per sliding window current in `board_throughput_table`.
+
+    The files of `cards` are listed anew after each micro-batch, so that new cards find their board.
+    """
     consumer = consumer.writing_to(out)
-    finished, boards = _completions(consumer).select("card_id", "ts"), card_boards(cards)
-    if fits_broadcast(boards):
-        placed = finished.join(F.broadcast(boards), "card_id")
-    else:
-        hot_cards = find_hot_keys(consumer.expected_records(), peek("card_id"))
-        placed = salted_join(finished, boards, "card_id", split_left=hot_cards)
-    counts = count_per_window(placed, window, slide, keys=("board_id",))
     table = board_throughput_table(consumer.spark, out)
-    return consumer.for_each_batch(counts, table.upsert, "update")
+
+    def store_changes(counts: DataFrame, batch_id: int) -> None:
+        table.upsert(counts, batch_id)
+        list_again(cards)
+
+    hot_cards = find_hot_keys(consumer.expected_records(), peek("card_id"))
+    finished = _completions(consumer).select("card_id", "ts")
+    placed = salted_join(finished, card_boards(cards), "card_id", split_left=hot_cards)
+    counts = count_per_window(placed, window, slide, keys=("board_id",))
+    return consumer.for_each_batch(counts, store_changes, "update")
 
 
 def board_throughput_table(spark: SparkSession, path: str) -> UpsertTable:

@@ -65,7 +65,7 @@ def test_without_an_output_folder_every_changed_window_is_printed(tmp_path, pyte
 
 def test_a_backlog_is_worked_off_by_week(spark, run, tmp_path):
     line = "live archive --folder ~/topic_records.parquet --out ~/archive --by-week"
-    with pytest.raises(SystemExit, match="needs --start"):
+    with pytest.raises(SystemExit, match="needs a start in the past"):
         run(line)
     run(f"{line} --start 2026-01-01T00:00:05")
     assert rows(spark.read.parquet(str(tmp_path / "archive")), "msg_offset") == [(5,), (6,)]

@@ -1,6 +1,5 @@
 """The live jobs across several deliveries: late events, restarts and replays after a failure."""
 
-import time
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
@@ -8,6 +7,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
+from flowgauge.jobs.publishing import publish
 from flowgauge.jobs.snapshots import read_throughput
 from flowgauge.model import CYCLE_SCHEMA, EVENT_SCHEMA, RECORD_SCHEMA
 from flowgauge.scale.hot_keys import lane_count
@@ -46,6 +46,11 @@ class Rig:
         query.awaitTermination()
         return query
 
+    def wait_for(self, query):
+        """Let a running job catch up. One call may return on a poll from before the delivery."""
+        for _ in range(2):
+            query.processAllAvailable()
+
     def lose_last_commit(self):
         """Leave the checkpoint as if the job had died after writing its last micro-batch."""
         last = max(self.commits.glob("[0-9]*"), key=lambda path: int(path.stem)).stem
@@ -88,6 +93,12 @@ class TestThroughput:
         rig.run(throughput.store_throughput, done("B", "09:20"), done("C", "11:00"))
         assert stored_hours(spark, rig) == [(at("09:00"), 1)]
 
+    def test_a_restart_ignores_where_it_is_told_to_start(self, spark, rig):
+        rig.run(throughput.store_throughput, done("A", "09:10"))
+        rig.consumer = replace(rig.consumer, start="latest")
+        rig.run(throughput.store_throughput, done("B", "09:20"), done("C", "11:00"))
+        assert stored_hours(spark, rig) == [(at("09:00"), 2)]
+
     def test_a_second_catch_up_continues_where_the_first_ended(self, spark, rig):
         for delivery in ([done("A", "09:10")], [done("B", "09:20"), done("C", "11:00")]):
             rig.deliver(*delivery)
@@ -107,9 +118,7 @@ class TestThroughput:
         query = throughput.store_throughput(replace(rig.consumer, drain=False), rig.out)
         try:
             rig.deliver(done("A", "09:00"), done("B", "11:00"))
-            deadline = time.monotonic() + 60
-            while not stored_hours(spark, rig) and time.monotonic() < deadline:
-                query.processAllAvailable()
+            rig.wait_for(query)
         finally:
             query.stop()
         assert stored_hours(spark, rig) == [(at("09:00"), 1)]
@@ -128,6 +137,21 @@ class TestThroughput:
         starts = ["00:00", "06:00", "12:00", "18:00"]
         assert rows(counts) == [(7, at(start), at(start, day=1), 1) for start in starts]
 
+    def test_a_running_job_learns_of_new_cards(self, spark, rig, tmp_path):
+        folder = str(tmp_path / "cards")
+        card_table(Card("old", board_id=1)).write.parquet(folder)
+        consumer, known = replace(rig.consumer, drain=False), spark.read.parquet(folder)
+        query = throughput.track_board_throughput(consumer, rig.out, known)
+        try:
+            card_table(Card("new", board_id=2)).write.parquet(folder, mode="append")
+            for card in ("old", "new"):
+                rig.deliver(done(card, "09:00"))
+                rig.wait_for(query)
+        finally:
+            query.stop()
+        counts = throughput.board_throughput_table(spark, rig.out).read()
+        assert set(rows(counts, "board_id")) == {(1,), (2,)}
+
 
 class TestCycles:
     def test_ends_pair_in_either_order_and_are_forgotten_when_too_old(self, spark, rig):
@@ -192,6 +216,8 @@ class TestTables:
             query = archive.publish_stream(stream, topic, str(tmp_path / "progress"), drain=True)
             query.awaitTermination()
         assert rows(decode_events(topic.read(spark))) == events
+        with pytest.raises(ValueError, match="belongs to a stream"):
+            publish(history(*events), topic)
 
 
 class TestAlerts:

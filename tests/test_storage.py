@@ -1,9 +1,11 @@
 """Scratch folders, remembered values and the upsert table."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
-from flowgauge.sources.files import exists, materialize, remembered, staged
+from flowgauge.sources.files import exists, materialize, remembered, scratch_folder, staged
 from flowgauge.sources.upsert import UpsertTable
 from tests.build import frame
 from tests.compare import rows
@@ -29,6 +31,12 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     assert rows(stored) == [("a", 1)]
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=cluster), "test")
+
+
 def test_a_staged_table_is_gone_after_its_block(spark):
     with staged(amounts(("a", 1)), "test") as stored:
         path = stored.inputFiles()[0]
