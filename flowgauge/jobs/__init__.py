@@ -1 +1 @@
-"""Batch jobs that store their results. Each can be run again without harm."""
+"""Batch jobs that store their results."""

@@ -50,9 +50,10 @@ def merge_into_history(records: DataFrame, path: str) -> None:
 
 
 def write_validated(records: DataFrame, out: str) -> None:
-    """Replace two folders under `out`/validated: typed events, and raw records in quarantine.
+    """Write two folders under a new path: valid typed events, and raw records in quarantine.
 
-    Both come from one pass and one commit, so every record is in exactly one of them.
+    Both come from one pass and one commit, so every record is in exactly one of them. An earlier
+    run is never overwritten, because its records may have left the topic by now.
     """
     is_valid = F.col("verdict") == VALID
     judge_records(records).select(
@@ -61,7 +62,7 @@ def write_validated(records: DataFrame, out: str) -> None:
         *(F.when(~is_valid, F.col(raw)).alias(raw) for raw in ("msg_key", "msg_value")),
         "verdict",
         F.when(is_valid, "valid").otherwise("quarantine").alias("output"),
-    ).write.parquet(f"{out}/validated", mode="overwrite", partitionBy="output")
+    ).write.parquet(out, partitionBy="output")
 
 
 def read_valid(spark: SparkSession, out: str) -> DataFrame:
@@ -76,5 +77,5 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _read_output(spark: SparkSession, out: str, output: str, schema: str) -> DataFrame:
-    both = read_parquet(spark, f"{out}/validated", f"{schema}, verdict string, output string")
+    both = read_parquet(spark, out, f"{schema}, verdict string, output string")
     return both.where(F.col("output") == output).drop("output")

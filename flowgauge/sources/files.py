@@ -85,6 +85,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def partition_number(path: str, name: str) -> int:
+    """The number in a path's innermost `name=number` folder."""
+    return int(path.rpartition(f"/{name}=")[2].partition("/")[0])
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder."""
     file_system, location = _locate(spark, source)

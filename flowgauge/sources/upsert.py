@@ -1,14 +1,16 @@
 """A Parquet sink for rows that replace earlier rows with the same key."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge.scale.joins import join_lookup
-from flowgauge.sources.files import exists, matching, read_parquet, staged
+from flowgauge.sources.files import matching, partition_number, read_parquet, staged
 
 _VERSION = "version"
+_ATTEMPT = "attempt"
 _VERSIONS_PER_REWRITE = 16
 _MARKER = "_SUCCESS"
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -19,9 +21,9 @@ class UpsertTable:
     """A table in which each upsert is a numbered folder, and a key's newest rows replace the rest.
 
     An upsert writes only the changed rows, and counts only once Spark has marked its folder as
-    complete. Writing a version again replaces it, so a micro-batch that is replayed after a failure
-    takes effect once. Every sixteenth version holds the whole table, which bounds the work of
-    reading; the folders before it are no longer read and can be left to a retention policy.
+    complete. A version that is written again gets a new attempt, which supersedes the old one, so a
+    micro-batch that is replayed after a failure takes effect once and no file is ever removed.
+    Every sixteenth version holds the whole table, which bounds the work of reading.
 
     Keys must not be null, and a table must have one writer at a time.
     """
@@ -37,18 +39,20 @@ class UpsertTable:
         if end == 0:
             return self.spark.read.schema(self.schema).parquet()
         start = (end - 1) // _VERSIONS_PER_REWRITE * _VERSIONS_PER_REWRITE
-        whole = read_parquet(self.spark, self._folder(start), self.schema)
+        folders = self._complete(range(start, end))
+        whole = read_parquet(self.spark, folders[start], self.schema)
         if end == start + 1:
             return whole
         reader = self.spark.read.schema(f"{self.schema}, {_VERSION} bigint")
         changes = reader.option("basePath", self.path).parquet(
-            *(self._folder(version) for version in range(start + 1, end))
+            *(folders[version] for version in range(start + 1, end))
         )
         return self._apply(whole, changes)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store rows as the next version, or as the latest version once more."""
-        if self._is_complete(version + 1) or (version and not self._is_complete(version - 1)):
+        neighbours = self._complete([version - 1, version + 1])
+        if version + 1 in neighbours or (version > 0 and version - 1 not in neighbours):
             raise ValueError(
                 f"{self.path} expects version {self.next_version()}, not {version}; "
                 "a table belongs to the checkpoint that it was started with"
@@ -74,9 +78,7 @@ class UpsertTable:
 
     def next_version(self) -> int:
         """The number after that of the latest complete version; 0 for a new table."""
-        markers = matching(self.spark, f"{self.path}/{_VERSION}=*/{_MARKER}")
-        versions = (int(marker.split("/")[-2].partition("=")[2]) for marker in markers)
-        return max(versions, default=-1) + 1
+        return max(self._complete(), default=-1) + 1
 
     def _apply(self, whole: DataFrame, changes: DataFrame) -> DataFrame:
         """Lay versioned changes over a table. While they are small, the table is not shuffled."""
@@ -89,10 +91,17 @@ class UpsertTable:
         )
 
     def _write(self, rows: DataFrame, version: int) -> None:
-        rows.write.option(_WRITE_MARKER, True).parquet(self._folder(version), mode="overwrite")
-
-    def _is_complete(self, version: int) -> bool:
-        return exists(self.spark, f"{self._folder(version)}/{_MARKER}")
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/{_VERSION}={version}"
+        attempt = len(matching(self.spark, self._folder(version, "*")))
+        rows.write.option(_WRITE_MARKER, True).parquet(self._folder(version, attempt))
+
+    def _complete(self, versions: Iterable[int | str] = ("*",)) -> dict[int, str]:
+        """The folder of the latest complete attempt, for those of the versions that have one."""
+        # Versions are looked up one by one, so that a micro-batch never lists all earlier ones.
+        patterns = (f"{self._folder(version, '*')}/{_MARKER}" for version in versions)
+        markers = (marker for pattern in patterns for marker in matching(self.spark, pattern))
+        folders = (marker.removesuffix(f"/{_MARKER}") for marker in markers)
+        latest_last = sorted(folders, key=lambda folder: partition_number(folder, _ATTEMPT))
+        return {partition_number(folder, _VERSION): folder for folder in latest_last}
+
+    def _folder(self, version: int | str, attempt: int | str) -> str:
+        return f"{self.path}/{_VERSION}={version}/{_ATTEMPT}={attempt}"

@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql.streaming import StreamingQuery
 
 from flowgauge.functions.times import WEEK, period_of
-from flowgauge.sources.files import make_folder, matching, move, temporary_folder
+from flowgauge.sources.files import make_folder, matching, move, partition_number, temporary_folder
 from flowgauge.sources.topic import FolderTopic, appended_after
 from flowgauge.streaming.consumer import Consumer
 
@@ -35,13 +35,10 @@ def catch_up_weekly(consumer: Consumer, job: LiveJob, out: str) -> None:
     recipient = replace(consumer, topic=delivered, drain=True)
     with temporary_folder(spark, "waiting", parent=consumer.checkpoint) as waiting:
         weekly.write.parquet(waiting, partitionBy="week")
-        weeks = sorted(matching(spark, f"{waiting}/week=*"), key=_week_number)
+        weeks = matching(spark, f"{waiting}/week=*")
+        weeks.sort(key=lambda folder: partition_number(folder, "week"))
         for number, week in enumerate(weeks, start=earlier_deliveries):
             move(spark, week, f"{inbox}/{number}")
             job(recipient, out).awaitTermination()
     if not weeks:
         job(recipient, out).awaitTermination()
-
-
-def _week_number(folder: str) -> int:
-    return int(folder.rpartition("=")[2])

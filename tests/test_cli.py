@@ -83,8 +83,9 @@ def test_a_live_job_gets_its_settings(spark, run, tmp_path):
 
 def test_commands_that_maintain_stored_tables(spark, run, tmp_path):
     events, topic = "--events ~/board_events.parquet", "--folder ~/topic_records.parquet"
-    run(f"validate {topic} --out ~")
-    assert rows(stored.read_quarantine(spark, str(tmp_path)), "verdict") == [("malformed",)]
+    run(f"validate {topic} --out ~/judged")
+    quarantine = stored.read_quarantine(spark, str(tmp_path / "judged"))
+    assert rows(quarantine, "verdict") == [("malformed",)]
     run(f"dedupe {events} --out ~")
     run(f"merge {topic} --history ~/deduplicated")
     assert stored.read_history(spark, str(tmp_path / "deduplicated")).count() == 6

@@ -110,7 +110,7 @@ class TestThroughput:
         table = throughput.throughput_table(spark, rig.out)
         version = table.next_version()
         rig.run(throughput.track_throughput, done("C", "10:00"))
-        changes = spark.read.parquet(f"{rig.out}/version={version}")
+        changes = spark.read.parquet(f"{rig.out}/version={version}/attempt=0")
         assert rows(changes) == [(at("10:00"), at("11:00"), 2)]
         assert rows(table.read().drop("window_end")) == [(at("09:00"), 1), (at("10:00"), 2)]
 

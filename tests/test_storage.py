@@ -67,9 +67,16 @@ def test_a_replayed_merge_counts_once(table):
     assert rows(table.read())[0] == ("a", 11)
 
 
+def test_a_replay_does_not_disturb_a_reader(table):
+    table.upsert(amounts(("a", 2)), version=1)
+    reading = table.read()
+    table.upsert(amounts(("a", 3)), version=1)
+    assert (rows(reading)[0], rows(table.read())[0]) == (("a", 2), ("a", 3))
+
+
 def test_an_unfinished_version_is_invisible_and_gets_replaced(table, tmp_path):
     table.upsert(amounts(("a", 99)), version=1)
-    (tmp_path / "version=1" / "_SUCCESS").unlink()
+    (tmp_path / "version=1" / "attempt=0" / "_SUCCESS").unlink()
     assert (table.next_version(), rows(table.read())[0]) == (1, ("a", 1))
     table.upsert(amounts(("a", 2)), version=1)
     assert rows(table.read()) == [("a", 2), ("b", 1), ("b", 2)]
@@ -86,5 +93,5 @@ def test_old_versions_stop_being_read(table):
     for version in range(1, 18):
         table.upsert(amounts((f"n{version % 2}", version)), version)
     assert rows(table.read()) == [("a", 1), ("b", 1), ("b", 2), ("n0", 16), ("n1", 17)]
-    folders = {path.split("/")[-2] for path in table.read().inputFiles()}
+    folders = {path.split("/")[-3] for path in table.read().inputFiles()}
     assert folders == {"version=16", "version=17"}
