@@ -31,7 +31,7 @@ def throughput_change_points(
 
     A level must hold for `min_days` days and differ from the last by a factor of `min_ratio`.
     `is_latest` marks the shift from which a team's history is comparable with today. The weekly
-    rhythm and single unusual days are not shifts.
+    rhythm and single unusual days are neither shifts nor part of the levels.
     """
 
     @F.pandas_udf(_SHIFTS)
@@ -79,7 +79,7 @@ def level_shifts(counts: np.ndarray, weights: np.ndarray, min_days: int) -> list
     penalty = _PENALTY * dispersion * np.log(len(counts))
 
     starts = _best_starts(calmed, weights, min_days, penalty)
-    levels = np.add.reduceat(counts, starts) / np.add.reduceat(weights, starts)
+    levels = np.add.reduceat(calmed, starts) / np.add.reduceat(weights, starts)
     lengths = np.diff([*starts, len(counts)])
     return [
         {"position": start, "before": before, "after": after, "days": int(days)}

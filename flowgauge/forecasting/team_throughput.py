@@ -22,7 +22,7 @@ def forecast_throughput(
     cutoff: datetime,
     days: int = 14,
     history_days: int = 56,
-    half_life_days: float = 10.0,
+    half_life_days: float = 7.0,
 ) -> DataFrame:
     """Expected completions per team on `days` days, learned from the UTC days before `cutoff`'s.
 
@@ -31,7 +31,8 @@ def forecast_throughput(
     today = int(cutoff.timestamp()) // DAY
     earlier = events.where(F.col("ts") < F.timestamp_seconds(F.lit(today * DAY)))
     daily = team_daily_throughput(earlier, cards, boards)
-    calendar = materialize(_team_calendars(daily, today, history_days, days), "team-calendars")
+    calendar = _without_spikes(_team_calendars(daily, today, history_days, days))
+    calendar = materialize(calendar, "team-calendars")
 
     completed, team = F.col("completed"), Window.partitionBy("team_id")
     overall_mean = calendar.agg(F.avg(completed)).scalar()
@@ -77,3 +78,16 @@ def _team_calendars(daily: DataFrame, today: int, history_days: int, days: int)
             F.when(day < today, F.coalesce(F.col("by_day")[day], F.lit(0))).alias("completed"),
         )
     )
+
+
+def _without_spikes(calendar: DataFrame) -> DataFrame:
+    """Level the days far above their weekday's median, because a bulk close will not recur.
+
+    They are lowered to the weekday's second-best day at most, which keeps most of a lasting rise.
+    """
+    completed, same_weekday = F.col("completed"), Window.partitionBy("team_id", "weekday")
+    usual = F.median(completed).over(same_weekday)
+    plausible = 2 * usual + 4 * F.sqrt(usual + 1)
+    second_best = F.get(F.sort_array(F.collect_list(completed).over(same_weekday), asc=False), 1)
+    levelled = F.when(completed > plausible, F.least(plausible, second_best)).otherwise(completed)
+    return calendar.withColumn("completed", levelled)

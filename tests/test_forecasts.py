@@ -92,6 +92,14 @@ def test_team_throughput_beats_the_recent_mean(spark, sample_dir):
     assert squared_error <= 0.8 * ((days.recent_mean - days.actual) ** 2).sum()
 
 
+def test_a_bulk_close_hardly_moves_a_teams_forecast(spark):
+    steady = [done("A", at(day=day)) for day in range(56) for _ in range(10)]
+    events = history(*steady, *[done("A", at(day=50))] * 5000)
+    lookups = card_table("A"), board_table(Board())
+    forecast = team_throughput.forecast_throughput(events, *lookups, cutoff=at(day=56))
+    assert rows(forecast, "past_completed", "predicted") == [(5560, pytest.approx(10, abs=3))] * 14
+
+
 class TestBacklog:
     LEVELS = [level - 1e-11 for level in (0.5, 0.85, 0.95)]
 
@@ -216,7 +224,7 @@ def test_a_lasting_shift_is_a_change_point_but_weekends_and_spikes_are_not(spark
     daily_rates = {
         1: lambda day: 10 if day < 42 else 25,
         2: lambda day: 150 if day == 28 else 15,
-        3: lambda day: 30 if day < 21 else 12,
+        3: lambda day: 30 if day < 21 else 12 + 3000 * (day == 60),
     }
     events = [
         done(f"T{team}", at("12:00", day))
