@@ -8,11 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowgauge.functions.events import earliest, has, is_type
-from flowgauge.functions.times import MINUTE, minutes_between, seconds_between, whole_seconds
+from flowgauge.functions.times import (
+    MINUTE,
+    minutes_between,
+    period_of,
+    seconds_between,
+    whole_seconds,
+)
 from flowgauge.functions.zones import working_seconds
 from flowgauge.model import CARD_CREATED, CARD_DONE
 from flowgauge.operators.lookups import card_boards, with_settings
-from flowgauge.scale.hot_keys import find_hot_pairings, is_among
+from flowgauge.scale.differences import LONGEST_BLOCK, count_differences
+from flowgauge.scale.hot_keys import HotPairings, find_hot_pairings, is_among
 from flowgauge.scale.joins import salted_join
 
 
@@ -21,8 +28,7 @@ def cycle_times(events: DataFrame, cards: DataFrame | None = None) -> DataFrame:
 
     The minutes are null if either time is. `cards` adds its columns and leaves out unlisted cards.
     """
-    left, right = _hot_cards(events)
-    pairs = salted_join(*_ends(events), "card_id", split_left=left, split_right=right, lookup=cards)
+    pairs = _pairs(events, _hot_cards(events), cards)
     return pairs.withColumn("cycle_minutes", minutes_between("created_at", "done_at"))
 
 
@@ -45,36 +51,40 @@ def longest_cycles(events: DataFrame, n: int) -> DataFrame:
     )
 
 
-def counted_cycles(events: DataFrame, cards: DataFrame | None = None) -> DataFrame:
+def counted_cycles(
+    events: DataFrame,
+    cards: DataFrame | None = None,
+    created_by: int = LONGEST_BLOCK,
+    done_by: int = LONGEST_BLOCK,
+) -> DataFrame:
     """All cycles, for statistics: `seconds`, and in `weight` how many cycles the row stands for.
 
-    A card's events within one second are counted before they are paired, so redeliveries multiply
-    the weight instead of the rows. Ordinary cards are shuffled once for all of this; hot cards are
-    counted before their shuffle. `created_at` and `done_at` are cut to the second.
+    `created_in` and `done_in` number the periods, of `created_by` and `done_by` seconds, that hold
+    the two ends. The cycles of a card with many creations and many completions are counted without
+    being listed, because there can be trillions of them.
     """
-    left, right = _hot_cards(events)
-    is_hot = is_among(F.col("card_id"), left + right)
-    ordinary = (ends.repartition("card_id") for ends in _ends(events.where(~is_hot)))
-    pairs = salted_join(*_per_second(*ordinary), "card_id", lookup=cards)
-    if left or right:
-        hot_pairs = salted_join(
-            *_per_second(*_ends(events.where(is_hot))),
-            "card_id",
-            split_left=left,
-            split_right=right,
-            lookup=None if cards is None else cards.where(is_hot),
-        )
-        pairs = pairs.unionByName(hot_pairs)
-    weighed = {
+    hot = _hot_cards(events)
+    is_countless = is_among(F.col("card_id"), hot.two_sided)
+    figures = {
+        "created_in": period_of("created_at", created_by),
+        "done_in": period_of("done_at", done_by),
         "seconds": seconds_between("created_at", "done_at"),
-        "weight": F.col("creations") * F.col("completions"),
+        "weight": F.lit(1).cast("bigint"),
     }
-    return pairs.withColumns(weighed).drop("creations", "completions")
-
-
-def timed_cycles(events: DataFrame, cards: DataFrame | None = None) -> DataFrame:
+    pairs = _pairs(events.where(~is_countless), hot, cards)
+    listed = pairs.withColumns(figures).drop("created_at", "done_at")
+    if not hot.two_sided:
+        return listed
+    created, done = (ends.toDF("key", "ts") for ends in _ends(events.where(is_countless)))
+    counted = count_differences(created, done, created_by, done_by).toDF("card_id", *figures)
+    if cards is not None:
+        counted = counted.join(F.broadcast(cards.where(is_countless)), "card_id")
+    return listed.unionByName(counted)
+
+
+def timed_cycles(events: DataFrame, cards: DataFrame | None = None, **periods: int) -> DataFrame:
     """`counted_cycles` without those that lack a time at either end."""
-    return counted_cycles(events.where(has("ts")), cards)
+    return counted_cycles(events.where(has("ts")), cards, **periods)
 
 
 def lifecycles(events: DataFrame) -> DataFrame:
@@ -123,15 +133,12 @@ def _ends(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return times(CARD_CREATED, "created_at"), times(CARD_DONE, "done_at")
 
 
-def _per_second(created: DataFrame, done: DataFrame) -> tuple[DataFrame, DataFrame]:
-    def counted(ends: DataFrame, time: str, count: str) -> DataFrame:
-        seconds = ends.groupBy("card_id", whole_seconds(time).alias(time))
-        return seconds.agg(F.count("*").alias(count))
-
-    return counted(created, "created_at", "creations"), counted(done, "done_at", "completions")
-
-
-def _hot_cards(events: DataFrame) -> tuple[list[str], list[str]]:
-    """The cards with too many cycles for one task: those mostly created, and mostly completed."""
+def _hot_cards(events: DataFrame) -> HotPairings:
+    """The cards with too many cycles for one task. Creations are the left side."""
     ends = events.where(is_type(CARD_CREATED, CARD_DONE))
     return find_hot_pairings(ends, F.col("card_id"), is_left=is_type(CARD_CREATED))
+
+
+def _pairs(events: DataFrame, hot: HotPairings, cards: DataFrame | None) -> DataFrame:
+    left, right = hot.mostly_left, hot.mostly_right
+    return salted_join(*_ends(events), "card_id", split_left=left, split_right=right, lookup=cards)

@@ -40,7 +40,7 @@ def histogram(events: DataFrame, bucket_minutes: int = 60) -> DataFrame:
 
 def weekly_trend(events: DataFrame, target_minutes: float) -> DataFrame:
     """Statistics and target attainment of the cycles completed in each week."""
-    cycles = timed_cycles(events).withColumn("week", period_of("done_at", WEEK))
+    cycles = timed_cycles(events, done_by=WEEK).withColumnRenamed("done_in", "week")
     attainment = percentage(within(target_minutes), occurrences())
     return (
         rank_durations(cycles, ["week"])
@@ -73,8 +73,8 @@ def by_class(events: DataFrame, cards: DataFrame) -> DataFrame:
 
 def by_load(events: DataFrame, cards: DataFrame) -> DataFrame:
     """Statistics per board and the work in progress at the start of the hour a card was created."""
-    cycles = timed_cycles(events, card_boards(cards)).select(
-        "board_id", period_of("created_at", HOUR).alias("hour"), "seconds", "weight"
+    cycles = timed_cycles(events, card_boards(cards), created_by=HOUR).select(
+        "board_id", F.col("created_in").alias("hour"), "seconds", "weight"
     )
     slot = ["board_id", "hour"]
     loaded = join_lookup(materialize(cycles, "cycles"), _opening_wip(events, cards), slot)
@@ -85,11 +85,11 @@ def by_load(events: DataFrame, cards: DataFrame) -> DataFrame:
 
 def rolling_percentiles(events: DataFrame, cards: DataFrame, days: int = 28) -> DataFrame:
     """For each day on which a board completed a cycle, the percentiles of its last `days` days."""
-    cycles = timed_cycles(events, card_boards(cards)).withColumn("day", period_of("done_at", DAY))
+    cycles = timed_cycles(events, card_boards(cards), done_by=DAY)
     return (
-        trailing_percentiles(cycles, "board_id", "day", (0, days - 1), REPORTED_PERCENTILES)
-        .withColumn("day", date_of_day("day"))
-        .withColumnsRenamed({"day": "flow_date", "known": "cycles"})
+        trailing_percentiles(cycles, "board_id", "done_in", (0, days - 1), REPORTED_PERCENTILES)
+        .withColumn("done_in", date_of_day("done_in"))
+        .withColumnsRenamed({"done_in": "flow_date", "known": "cycles"})
     )
 
 
@@ -100,8 +100,8 @@ def promise_backtest(
 
     Weeks with fewer than `min_history` earlier cycles make no promise and are left out.
     """
-    cycles = timed_cycles(events, card_boards(cards)).select(
-        "board_id", period_of("done_at", WEEK).alias("week"), "seconds", "weight"
+    cycles = timed_cycles(events, card_boards(cards), done_by=WEEK).select(
+        "board_id", F.col("done_in").alias("week"), "seconds", "weight"
     )
     cycles = materialize(cycles, "cycles")
     promises = (

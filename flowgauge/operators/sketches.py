@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.functions.events import has
-from flowgauge.functions.times import DAY, date_of_day, period_of, utc_date
+from flowgauge.functions.times import DAY, date_of_day, period_of
 from flowgauge.operators.cycles import timed_cycles
 from flowgauge.operators.lookups import card_boards, with_settings
 from flowgauge.operators.summaries import REPORTED_PERCENTILES
@@ -27,8 +27,8 @@ def daily_cycle_sketches(events: DataFrame, cards: DataFrame, boards: DataFrame)
     """
     teams = with_settings(card_boards(cards), boards, "team_id").where(has("team_id"))
     return (
-        timed_cycles(events, teams)
-        .groupBy("team_id", utc_date("done_at").alias("flow_date"), _bucket().alias("bucket"))
+        timed_cycles(events, teams, done_by=DAY)
+        .groupBy("team_id", date_of_day("done_in").alias("flow_date"), _bucket().alias("bucket"))
         .agg(occurrences().alias("cycles"))
         .groupBy("team_id", "flow_date")
         .agg(

@@ -1,11 +1,12 @@
 """Find the keys that are too heavy for one task.
 
 The answer only chooses a route: rows of hot keys are split over many tasks and all others take
-the plain plan. Both routes are exact, so a key that is misjudged costs time, never a row.
+the plain plan. All routes are exact, so a key that is misjudged costs time, never a row.
 """
 
 import logging
 from collections.abc import Callable, Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,14 @@ _LANES_PER_PARTITION = 8
 _MOST_LANES = 2**15
 
 
+class HotPairings(NamedTuple):
+    """Hot keys by their larger side. The `two_sided` ones among them have many rows on both."""
+
+    mostly_left: list
+    mostly_right: list
+    two_sided: list
+
+
 def lane_count(spark: SparkSession) -> int:
     """Into how many pieces hot rows are split: several per shuffle partition, to even out."""
     return min(_LANES_PER_PARTITION * shuffle_partitions(spark), _MOST_LANES)
@@ -33,22 +42,27 @@ def find_hot_keys(rows: DataFrame, key: Column) -> dict:
     Every such key holds more than 1 / `lane_count` of the rows, so there are at most
     `lane_count` of them, however large the table is. A table that fits one task has none.
     """
+    if fits_one_task(rows):
+        return {}
     sampled = _heavy_in_sample(rows, key, work=F.count("*"))
     return {row.key: row.sampled / _SAMPLE_FRACTION for row in sampled}
 
 
-def find_hot_pairings(rows: DataFrame, key: Column, is_left: Column) -> tuple[list, list]:
+def find_hot_pairings(rows: DataFrame, key: Column, is_left: Column) -> HotPairings:
     """The keys that are too heavy for a join of their left rows with their right rows.
 
-    A key weighs its rows or its pairs, whichever are more. The first list holds the keys that have
-    more left rows, and the second the others. Rows where `is_left` is null are on neither side.
+    A key weighs its rows or its pairs, whichever are more, so even a small table can have such
+    keys. Rows where `is_left` is null are on neither side.
     """
     left, right = F.count_if(is_left), F.count_if(~is_left)
     work = F.greatest(left + right, left / _SAMPLE_FRACTION * right)
-    sampled = _heavy_in_sample(rows, key, work, (left > right).alias("mostly_left"))
+    sampled = _heavy_in_sample(rows, key, work, left.alias("left"), right.alias("right"))
     joinable = [row for row in sampled if row.key is not None]
-    mostly_left = [row.key for row in joinable if row.mostly_left]
-    return mostly_left, [row.key for row in joinable if not row.mostly_left]
+    return HotPairings(
+        mostly_left=[row.key for row in joinable if row.left > row.right],
+        mostly_right=[row.key for row in joinable if row.left <= row.right],
+        two_sided=[row.key for row in joinable if min(row.left, row.right) > 1],
+    )
 
 
 def is_among(key: Column, values: Collection) -> Column:
@@ -71,8 +85,6 @@ def reduce_by_key(rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFr
 
 def _heavy_in_sample(rows: DataFrame, key: Column, work: Column, *details: Column) -> list[Row]:
     """Up to `lane_count` keys whose `work` in a sample exceeds one lane's share of its rows."""
-    if fits_one_task(rows):
-        return []
     lanes = lane_count(rows.sparkSession)
     counts = (
         rows.sample(_SAMPLE_FRACTION, SAMPLE_SEED)

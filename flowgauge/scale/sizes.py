@@ -22,9 +22,9 @@ def fits_one_task(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= limit
 
 
-def spread_by(rows: DataFrame, key: str) -> DataFrame:
-    """Shuffle by `key` into tasks that are not merged, for rows that are small but costly."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), key)
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by `keys` into tasks that are not merged, for rows that are small but costly."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

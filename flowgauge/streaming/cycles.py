@@ -91,7 +91,7 @@ def read_cycle_percentiles(spark: SparkSession, path: str) -> DataFrame:
 def _choose_lanes(consumer: Consumer) -> dict:
     event_type = peek("event_type")
     is_creation = F.when(event_type.isin(CARD_CREATED, CARD_DONE), event_type == CARD_CREATED)
-    left, right = find_hot_pairings(consumer.expected_records(), peek("card_id"), is_creation)
+    left, right, _ = find_hot_pairings(consumer.expected_records(), peek("card_id"), is_creation)
     return {"split_left": left, "split_right": right, "lanes": lane_count(consumer.spark)}
 
 

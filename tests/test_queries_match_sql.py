@@ -5,6 +5,8 @@ import inspect
 import pytest
 
 from flowgauge.plans.catalog import QUERIES
+from tests import unruly
+from tests.build import write_tables
 from tests.compare import assert_same_rows, run_sql
 
 STATEMENTS = {
@@ -31,6 +33,26 @@ def test_on_unruly_rows_with_the_plans_for_huge_tables(spark, unruly_dir, name):
     check(spark, name, unruly_dir)
 
 
+@pytest.fixture(scope="module")
+def placeholder_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("placeholder"), **unruly.with_placeholder_card())
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "board_flow_reports",
+        "cycle_time_by_load",
+        "cycle_time_control_limits",
+        "cycle_time_summary",
+        "cycle_time_trend",
+        "rolling_cycle_forecast",
+    ],
+)
+def test_statistics_of_a_card_with_a_million_cycles(spark, placeholder_dir, name):
+    check(spark, name, placeholder_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty_dir, name):
     if name in STATEMENTS:

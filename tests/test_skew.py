@@ -4,11 +4,13 @@ import math
 import random
 from collections import Counter
 from itertools import accumulate as running_totals
+from itertools import product
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from flowgauge.scale.differences import count_differences
 from flowgauge.scale.hot_keys import find_hot_keys, find_hot_pairings, reduce_by_key
 from flowgauge.scale.joins import absent_from, join_lookup, salted_join
 from flowgauge.scale.percentiles import (
@@ -40,6 +42,13 @@ def lookup(spark):
     return frame([("hot", 1), ("k5", 2), ("unused", 3)], "key string, label int")
 
 
+@pytest.fixture
+def unmerged_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def nearest_rank(seconds, percent):
     return sorted(seconds)[math.ceil(len(seconds) * percent / 100) - 1] / 60
 
@@ -54,21 +63,28 @@ class TestHugeTables:
         key = F.when(number < 3000, -1).when(number < 6000, -2).otherwise(number)
         is_left = (number < 3000) & (number % 4 > 0)
         assert find_hot_keys(spark.range(500_000), key) == {}
-        assert find_hot_pairings(spark.range(500_000), key, is_left) == ([-1], [])
+        assert find_hot_pairings(spark.range(500_000), key, is_left) == ([-1], [], [-1])
 
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
     def test_a_lookup_join_equals_the_plain_one(self, skewed, lookup, how):
         plain = skewed.join(lookup, "key", how)
         assert rows(join_lookup(skewed, lookup, "key", how)) == rows(plain)
 
-    def test_no_task_joins_most_of_a_hot_key(self, spark, skewed, lookup):
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-        try:
-            tasks = Counter(rows(join_lookup(skewed, lookup, "key").select(F.spark_partition_id())))
-        finally:
-            spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    @pytest.mark.usefixtures("unmerged_tasks")
+    def test_no_task_joins_most_of_a_hot_key(self, skewed, lookup):
+        tasks = Counter(rows(join_lookup(skewed, lookup, "key").select(F.spark_partition_id())))
         assert max(tasks.values()) < HOT_ROWS / 2
 
+    @pytest.mark.usefixtures("unmerged_tasks")
+    def test_lanes_do_not_depend_on_the_order_in_which_a_retry_sees_the_rows(self, skewed, lookup):
+        def tasks(order):
+            # Passing through Python keeps the optimizer from dropping the sort.
+            reordered = skewed.sortWithinPartitions(order).mapInArrow(lambda x: x, skewed.schema)
+            joined = salted_join(reordered, lookup, "key", split_left=["hot"])
+            return rows(joined.select("n", F.spark_partition_id()))
+
+        assert tasks(F.asc("n")) == tasks(F.desc("n"))
+
     def test_chained_aggregates_lose_no_key(self, skewed):
         def residues(values):
             return values.groupBy("key", F.col("n") % 7).count().groupBy("key").count()
@@ -131,6 +147,30 @@ def test_null_keys_are_always_absent(skewed):
     assert rows(absent_from(wanted, skewed, "key")) == [(2, None), (3, "new"), (3, "new")]
 
 
+def test_counted_differences_equal_those_of_all_pairs():
+    chance = random.Random(4)
+
+    def instants():
+        """A key, a second and its events: a dense stretch around the epoch, strays and nulls."""
+        seconds = [*chance.sample(range(-150, 150), 200), 10**6, 10**6 + 90, None]
+        return [(key, second, chance.choice([1, 2, 300])) for key in "ab" for second in seconds]
+
+    def as_events(counts):
+        copies = F.explode(F.array_repeat(F.timestamp_seconds("second"), "events"))
+        table = frame(counts, "key string, second bigint, events int")
+        return table.select("key", copies.alias("ts"))
+
+    starts, ends, expected = instants(), instants(), Counter()
+    for (key, start, m), (other_key, end, n) in product(starts, ends):
+        if key == other_key:
+            gap = None if None in (start, end) else end - start
+            expected[key, start and start // 100, end and end // 1000, gap] += m * n
+    found = Counter()
+    for *cell, weight in rows(count_differences(as_events(starts), as_events(ends), 100, 1000)):
+        found[tuple(cell)] += weight
+    assert found == expected
+
+
 def test_running_sums_continue_across_blocks():
     values = random.Random(2).choices(range(-9, 10), k=200)
     series = frame(enumerate(values), "position int, value int")

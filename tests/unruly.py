@@ -41,6 +41,15 @@ def tables() -> dict[str, list[tuple]]:
     }
 
 
+def with_placeholder_card() -> dict[str, list[tuple]]:
+    """The same tables, after a producer gave a thousand cards the same id one midnight."""
+    chance, made = random.Random(12), tables()
+    night = [at("23:00", day=62) + timedelta(seconds=n * 7.3) for n in range(1000)]
+    for event in (created, done):
+        made["board_events"] += [event("C-9", ts) for ts in [None, *chance.choices(night, k=999)]]
+    return made
+
+
 def _life(card: str, chance: random.Random) -> list[Event]:
     now = at(day=chance.randrange(30, 95)) + timedelta(minutes=30 * chance.randrange(48))
     life, status = [created(card, now, f"{card}-1")], "todo"
