@@ -58,13 +58,13 @@ def list_again(table: DataFrame) -> None:
     catalog.dropTempView(view)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or the rows of a single file."""
     file_system, location = _locate(spark, path)
     if file_system.isFile(location):
         # A file stream takes a folder or a pattern, so a file is named by a pattern of its own.
         path = f"{location.getParent().toString()}/{{{location.getName()}}}"
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return spark.readStream.schema(schema).parquet(path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
