@@ -4,11 +4,13 @@ import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the cluster's shared checkpoint folder, which every executor can reach."""
@@ -38,6 +40,14 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield _stored(rows, path)
 
 
+class Scratch(ExitStack):
+    """Any number of `staged` tables, which are removed together at the end of a block."""
+
+    def table(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Compute rows once into a scratch table."""
+        return self.enter_context(staged(rows, purpose))
+
+
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read Parquet with a declared schema, which also works for a folder without rows."""
     return spark.read.schema(schema).parquet(path)
@@ -131,10 +141,24 @@ def _new_path(parent: str, purpose: str) -> str:
 
 
 def _stored(rows: DataFrame, new_path: str) -> DataFrame:
-    rows.write.parquet(new_path, mode="errorifexists")
+    with _dropping_shuffle_files(rows.sparkSession):
+        rows.write.parquet(new_path, mode="errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(new_path)
 
 
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffles behind a table once it is written, rather than at some later collection."""
+    if spark.conf.get(_DROP_SHUFFLE_FILES) == "true":
+        yield
+        return
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, "false")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
