@@ -4,8 +4,8 @@ Spark reduces the events to one row per board, with its backlog and its recent d
 is left for each board is the distribution of a sum of draws from those few numbers.
 """
 
-import math
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -25,9 +25,8 @@ ship_with_tasks(__name__)
 CONFIDENCE_PERCENTS = (50, 85, 95)
 HORIZON_DAYS = 365
 
-_LARGEST_EXACT_BACKLOG = 50_000
-_TRIALS = 40_000
-_RESOLUTION = 10_000
+# A year of merging into this many totals understates a chance by 1.1 percentage points at most.
+_TOTALS = 2**15
 
 
 def drain_forecast(events: DataFrame, cards: DataFrame, history_days: int = 28) -> DataFrame:
@@ -65,34 +64,23 @@ def delivery_forecast(
 
 
 def days_to_drain(backlog: int, history: np.ndarray) -> list[int]:
-    """The fewest daily draws from `history` that reach `backlog`, per level of confidence.
-
-    The chances are exact, unless the backlog is so large that simulating is cheaper; they then
-    have a standard error of a quarter of a percentage point.
-    """
+    """The fewest daily draws from `history` that reach `backlog`, per level of confidence."""
     needed = []
     if history.max() * HORIZON_DAYS >= backlog:
-        method = _exact_chances if backlog <= _LARGEST_EXACT_BACKLOG else _simulated_chances
-        for day, chance in enumerate(method(backlog, history), start=1):
+        for day, (_, unfinished) in enumerate(islice(_totals(history, backlog), HORIZON_DAYS), 1):
+            chance = 1 - unfinished.sum()
             reached = sum(_reaches(chance, percent) for percent in CONFIDENCE_PERCENTS)
             needed += [day] * (reached - len(needed))
-            if reached == len(CONFIDENCE_PERCENTS):
+            if len(needed) == len(CONFIDENCE_PERCENTS):
                 break
     return needed + [HORIZON_DAYS + 1] * (len(CONFIDENCE_PERCENTS) - len(needed))
 
 
 def cards_within(days: int, history: np.ndarray) -> list[int]:
-    """The largest total that `days` draws from `history` reach, per level of confidence.
-
-    The totals are exact up to `_RESOLUTION` cards a day. Beyond that, cards are counted in whole
-    lots, which errs on the safe side by less than a lot a day.
-    """
-    lot = max(1, math.ceil(history.max() / _RESOLUTION))
-    one_day = np.bincount(history // lot) / len(history)
-    size = days * len(one_day)
-    chances = np.fft.irfft(np.fft.rfft(one_day, size) ** days, size)
+    """The largest total that `days` draws from `history` reach, per level of confidence."""
+    totals, chances = next(islice(_totals(history), days - 1, None))
     at_least = np.cumsum(chances[::-1])[::-1]
-    return [lot * int(_reaches(at_least[1:], percent).sum()) for percent in CONFIDENCE_PERCENTS]
+    return [int(totals[_reaches(at_least, percent)].max()) for percent in CONFIDENCE_PERCENTS]
 
 
 def _board_histories(events: DataFrame, cards: DataFrame, history_days: int) -> DataFrame:
@@ -130,20 +118,21 @@ def _reaches(chance: np.ndarray | float, percent: int) -> np.ndarray | bool:
     return chance * 100 >= percent - 1e-9
 
 
-def _exact_chances(backlog: int, history: np.ndarray) -> Iterator[float]:
-    counts, days = np.unique(history[history < backlog], return_counts=True)
-    unfinished = np.zeros(backlog)
-    unfinished[0] = 1.0
-    for _ in range(HORIZON_DAYS):
-        yesterday, unfinished = unfinished, np.zeros(backlog)
-        for count, share in zip(counts, days / len(history)):
-            unfinished[count:] += share * yesterday[: backlog - count]
-        yield 1.0 - unfinished.sum()
-
+def _totals(history: np.ndarray, below: float = np.inf) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Day after day, the possible totals of the draws that lie `below` a limit, and their chances.
 
-def _simulated_chances(backlog: int, history: np.ndarray) -> Iterator[float]:
-    random = np.random.default_rng(0)
-    finished = np.zeros(_TRIALS, dtype=np.int64)
-    for _ in range(HORIZON_DAYS):
-        finished += random.choice(history, _TRIALS)
-        yield np.mean(finished >= backlog)
+    Only totals that can occur are held, so the size of the counts does not matter. If they are too
+    many, neighbours with less than 1 / `_TOTALS` of the chance join the total beneath them.
+    """
+    counts, days = np.unique(history, return_counts=True)
+    totals, chances = np.zeros(1, np.int64), np.ones(1)
+    while True:
+        sums = np.add.outer(counts, totals).ravel()
+        order = np.argsort(sums, kind="stable")[: np.count_nonzero(sums < below)]
+        totals, chances = sums[order], np.outer(days / len(history), chances).ravel()[order]
+        firsts = np.flatnonzero(np.diff(totals, prepend=-1))
+        if len(firsts) > _TOTALS:
+            shares = np.floor(np.cumsum(chances) * _TOTALS)
+            firsts = np.flatnonzero(np.diff(shares, prepend=-1))
+        totals, chances = totals[firsts], np.add.reduceat(chances, firsts)
+        yield totals, chances

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.forecasting.regression import learn_chance, learn_value
+from flowgauge.forecasting.regression import learn_chance, with_prediction
 from flowgauge.functions.events import has
 from flowgauge.functions.times import minutes_between
 from flowgauge.functions.values import indicator, label, total
@@ -18,7 +18,7 @@ from flowgauge.operators.cycles import lifecycles
 from flowgauge.operators.lookups import with_settings
 from flowgauge.scale.joins import join_lookup
 from flowgauge.scale.running import so_far
-from flowgauge.sources.files import materialize
+from flowgauge.sources.files import materialize, staged
 
 _TRAITS = ("kind", "priority", "size_points", "working_day_hour", "part_of_week")
 # A board's own speed is trusted as if it also had this many perfectly ordinary cards.
@@ -79,9 +79,9 @@ def _estimated_cards(
     events: DataFrame, cards: DataFrame, boards: DataFrame, cutoff: datetime
 ) -> DataFrame:
     """Every created card with an `estimate` of `log_minutes`, which only finished cards have."""
-    described = materialize(_describe_cards(events, cards, boards, cutoff), "card-traits")
-    prediction = learn_value(described.where(has("log_minutes")), "log_minutes", _TRAITS)
-    return _with_board_speed(described.withColumn("prediction", prediction).drop(*_TRAITS))
+    with staged(_describe_cards(events, cards, boards, cutoff), "card-traits") as described:
+        scored = with_prediction(described, "log_minutes", _TRAITS).drop(*_TRAITS)
+        return _with_board_speed(materialize(scored, "scored-cards"))
 
 
 def _describe_cards(

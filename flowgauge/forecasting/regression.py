@@ -1,12 +1,12 @@
-"""Regressions that are fitted with MLlib and applied as plain column expressions.
+"""Regressions that are fitted with MLlib and applied with plain DataFrame functions.
 
 Examples with equal features are merged into one weighted row first. The examples are therefore
 read once, however many passes a solver makes.
 """
 
 from collections.abc import Iterable, Sequence
-from itertools import chain
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector
@@ -17,34 +17,42 @@ from pyspark.sql import functions as F
 from flowgauge.functions.values import indicator, total
 from flowgauge.sources.files import staged
 
-_RIDGE = 0.01
-_LEARNED_TRAITS = 256
-_MIN_COHORTS_PER_TRAIT = 3
+# The effect of a trait's value is shrunk as if it had this many more cases without any effect.
+_PRIOR_CASES = 10
+_TRAIT_SLOTS = 2**22
 _MIN_CASES_PER_OUTCOME = 5
 _FEATURE_STEP = 0.05
 
 
-def learn_value(examples: DataFrame, value: str, traits: Sequence[str]) -> Column:
-    """A ridge regression of `value` on categorical traits. Rare and unseen ones have no effect."""
-    tagged = [F.concat_ws("=", F.lit(trait), trait) for trait in traits]
-    merged = examples.groupBy(*traits).agg(
-        F.array(*tagged).alias("tags"), F.avg(value).alias("label"), F.count("*").alias("weight")
-    )
-    with staged(merged.select("tags", "label", "weight"), "cohorts") as cohorts:
-        encoder = CountVectorizer(
-            inputCol="tags",
-            outputCol="features",
-            vocabSize=_LEARNED_TRAITS,
-            minDF=_MIN_COHORTS_PER_TRAIT,
-        ).fit(cohorts)
-        if not encoder.vocabulary:
-            cases, summed = _totals(cohorts)
-            return F.lit(summed / max(cases, 1))
-        regression = LinearRegression(weightCol="weight", regParam=_RIDGE, solver="normal")
-        model = regression.fit(encoder.transform(cohorts))
-    pairs = zip(encoder.vocabulary, model.coefficients.toArray().tolist())
-    effects = F.create_map(*map(F.lit, chain.from_iterable(pairs)))
-    return _linear(model.intercept, (F.coalesce(effects[tag], F.lit(0.0)) for tag in tagged))
+def with_prediction(rows: DataFrame, value: str, traits: Sequence[str]) -> DataFrame:
+    """Add a `prediction` of `value`, by a ridge regression of the known ones on categorical traits.
+
+    Every value of a trait is learned, and the ridge term shrinks the rare ones. Values are hashed
+    into a fixed number of slots, which bounds the model. An unseen one has no effect.
+    """
+    hashes = (F.hash(F.lit(trait), trait) for trait in traits)
+    slots = [F.pmod(number, F.lit(_TRAIT_SLOTS)).cast("string") for number in hashes]
+    merged = rows.where(F.col(value).isNotNull()).groupBy(F.array(*slots).alias("slots"))
+    merged = merged.agg(F.avg(value).alias("label"), F.count("*").alias("weight"))
+    with staged(merged, "cohorts") as cohorts:
+        cases, _ = _totals(cohorts)
+        if not cases:
+            return rows.withColumn("prediction", F.lit(0.0))
+        encoder = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=_TRAIT_SLOTS)
+        encoder = encoder.fit(cohorts)
+        ridge = {"regParam": _PRIOR_CASES / cases, "standardization": False}
+        model = LinearRegression(weightCol="weight", **ridge).fit(encoder.transform(cohorts))
+    learned = pa.table({"_slot": encoder.vocabulary, "_effect": model.coefficients.toArray()})
+    effects = F.broadcast(rows.sparkSession.createDataFrame(learned))
+    rows = rows.withColumn("prediction", F.lit(model.intercept))
+    for slot in slots:
+        rows = (
+            rows.withColumn("_slot", slot)
+            .join(effects, "_slot", "left")
+            .withColumn("prediction", F.col("prediction") + F.coalesce("_effect", F.lit(0.0)))
+            .drop("_slot", "_effect")
+        )
+    return rows
 
 
 def learn_chance(examples: DataFrame, outcome: Column, features: Sequence[Column]) -> Column:

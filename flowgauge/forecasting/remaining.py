@@ -1,7 +1,5 @@
 """The expected way to `done` from each status, with a board's moves as a Markov chain."""
 
-from collections import Counter, defaultdict
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -13,77 +11,91 @@ from flowgauge.functions.times import MINUTE, seconds_between
 from flowgauge.model import DONE
 from flowgauge.operators.lookups import card_boards
 from flowgauge.operators.statuses import changes_status, until_first_done
-from flowgauge.scale.sizes import spread_by
+from flowgauge.scale.sizes import shuffle_partitions
 
 ship_with_tasks(__name__)
 
-_FIELDS = ("status", "moves", "expected_minutes", "expected_moves")
-_EXPECTATIONS = "array<struct<{} string, {} bigint, {} double, {} double>>".format(*_FIELDS)
+_EXPECTATIONS = (
+    "board_id bigint, status string, moves bigint, expected_minutes double, expected_moves double"
+)
 
 
 def remaining_time(events: DataFrame, cards: DataFrame) -> DataFrame:
     """Per board and status, the expected minutes and moves until `done`, loops included.
 
     Only cards that got there are learned from. Spark reduces their events to one row per board
-    and pair of statuses; what is left for each board is a sparse system of linear equations.
+    and pair of statuses; what is left for each task is a sparse system of linear equations.
     """
-
-    @F.pandas_udf(_EXPECTATIONS)
-    def solve(chains: pd.Series) -> pd.Series:
-        return chains.map(expectations)
-
-    origin = F.col("previous.to_status")
+    origin, tasks = F.col("previous.to_status"), shuffle_partitions(events.sparkSession)
     return (
         until_first_done(events)
         .where(has("first_done") & (origin != DONE))
         .join(card_boards(cards))
         .rows()
-        .groupBy("board_id", origin.alias("origin"), F.col("to_status").alias("target"))
+        .groupBy("board_id", origin.alias("status"), "to_status")
         .agg(
             F.count_if(changes_status()).alias("moves"),
             (F.sum(seconds_between("previous.ts", "ts")) / MINUTE).alias("minutes"),
         )
-        .transform(spread_by, "board_id")
-        .groupBy("board_id")
-        .agg(F.collect_list(F.struct("origin", "target", "moves", "minutes")).alias("chain"))
-        .select("board_id", F.inline(solve(F.sort_array("chain"))))
+        .withColumn("task", F.pmod(F.hash("board_id"), F.lit(tasks)))
+        .repartitionById(tasks, "task")
+        .groupBy("task")
+        .applyInPandas(expectations, _EXPECTATIONS)
     )
 
 
-def expectations(chain: list[dict]) -> list[dict]:
-    """Solve moves(s) * E(s) = cost of all moves out of s + sum of E(target) over those moves."""
-    exits, costs = defaultdict(Counter), defaultdict(lambda: np.zeros(2))
-    for edge in chain:
-        costs[edge["origin"]] += (edge["minutes"], edge["moves"])
-        exits[edge["origin"]][edge["target"]] += edge["moves"]
-    moves = {status: targets.total() for status, targets in exits.items()}
-    rarest_first = sorted(moves, key=moves.get)
-    _bypass(rarest_first, exits, costs)
-
-    expected = {DONE: np.zeros(2)}
-    for status in reversed(rarest_first):
-        onward = sum(count * expected[target] for target, count in exits[status].items())
-        expected[status] = (costs[status] + onward) / exits[status].total()
-    return [dict(zip(_FIELDS, (status, moves[status], *expected[status]))) for status in moves]
-
-
-def _bypass(statuses: list[str], exits: dict[str, Counter], costs: dict[str, np.ndarray]) -> None:
-    """Reroute the moves into each status in turn, until its exits lead to later statuses only.
+def expectations(chains: pd.DataFrame) -> pd.DataFrame:
+    """Solve moves(s) * E(s) = cost of all moves out of s + sum of E(target) over those moves.
 
-    This is Gaussian elimination on the graph itself. Taking rare statuses first keeps it sparse,
-    so that thousands of misspelt ones cost little.
+    This is Gaussian elimination on the graph itself, for all boards at once. Each pass bypasses a
+    set of statuses that have no move between them, so countless misspelt ones go in a single pass.
     """
-    origins = defaultdict(set)
-    for origin, targets in exits.items():
-        for target in targets:
-            origins[target].add(origin)
-    remaining = set(statuses)
-    for status in statuses:
-        remaining.remove(status)
-        exits[status].pop(status, None)
-        for origin in origins[status] & remaining:
-            share = exits[origin].pop(status) / exits[status].total()
-            costs[origin] += share * costs[status]
-            for target, count in exits[status].items():
-                exits[origin][target] += share * count
-                origins[target].add(origin)
+    by_status = chains.groupby(["board_id", "status"], sort=False)
+    statuses = by_status[["minutes", "moves"]].sum()
+    arrivals = pd.MultiIndex.from_frame(chains[["board_id", "to_status"]])
+    targets = statuses.index.get_indexer(arrivals)
+    moves = pd.DataFrame({"origin": by_status.ngroup(), "target": targets, "weight": chains.moves})
+    # The last row, which the target -1 points to, stands for `done`.
+    costs = np.vstack([statuses.to_numpy(float), [0, 0]])
+
+    passes = []
+    while len(moves := _merged(moves)):
+        exits, moves = _bypass(_least_connected(moves, len(costs)), moves, costs)
+        passes.append(exits)
+    for exits in reversed(passes):
+        _add_onward_costs(exits, costs)
+    solved = statuses.assign(expected_minutes=costs[:-1, 0], expected_moves=costs[:-1, 1])
+    return solved.drop(columns="minutes").reset_index()
+
+
+def _merged(moves: pd.DataFrame) -> pd.DataFrame:
+    return moves[moves.origin != moves.target].groupby(["origin", "target"], as_index=False).sum()
+
+
+def _least_connected(moves: pd.DataFrame, count: int) -> np.ndarray:
+    """Whether bypassing each status makes fewer new moves than bypassing any neighbour would."""
+    origin, target = moves.origin.to_numpy(), moves.target.to_numpy()
+    new_moves = np.bincount(origin, minlength=count) * np.bincount(target % count, minlength=count)
+    rank = np.argsort(np.lexsort([np.random.default_rng(0).random(count), new_moves]))
+    is_chosen = np.arange(count) < count - 1
+    is_chosen[np.where(rank[origin] > rank[target], origin, target)[target >= 0]] = False
+    return is_chosen
+
+
+def _bypass(
+    is_chosen: np.ndarray, moves: pd.DataFrame, costs: np.ndarray
+) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The exits of the chosen statuses as shares, and all other moves rerouted through those."""
+    leaves, enters = is_chosen[moves.origin], is_chosen[moves.target]
+    exits, entries = moves[leaves], moves[enters]
+    totals = np.bincount(exits.origin, exits.weight, len(costs))
+    costs[totals > 0] /= totals[totals > 0, None]
+    exits = exits.assign(weight=exits.weight / totals[exits.origin])
+    _add_onward_costs(entries, costs)
+    through = entries.merge(exits, left_on="target", right_on="origin", suffixes=("", "_on"))
+    rerouted = through.assign(target=through.target_on, weight=through.weight * through.weight_on)
+    return exits, pd.concat([moves[~leaves & ~enters], rerouted[moves.columns]])
+
+
+def _add_onward_costs(moves: pd.DataFrame, costs: np.ndarray) -> None:
+    np.add.at(costs, moves.origin.to_numpy(), moves[["weight"]].to_numpy() * costs[moves.target])

@@ -2,17 +2,19 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowgauge.functions.events import has
 from flowgauge.functions.times import DAY, date_of_day
+from flowgauge.functions.values import total
 from flowgauge.operators.teams import team_daily_throughput
 from flowgauge.sources.files import materialize
 
 # A team's own rhythm is trusted as if it had also finished this many cards, on each weekday, in
 # the rhythm of all teams.
 _PRIOR_COMPLETIONS = 60.0
+# A day is a spike or not in comparison with its weekday this many weeks before and after.
+_NEARBY_WEEKS = 8
 
 
 def forecast_throughput(
@@ -21,73 +23,88 @@ def forecast_throughput(
     boards: DataFrame,
     cutoff: datetime,
     days: int = 14,
-    history_days: int = 56,
     half_life_days: float = 7.0,
+    rhythm_half_life_days: float = 56.0,
 ) -> DataFrame:
-    """Expected completions per team on `days` days, learned from the UTC days before `cutoff`'s.
+    """Expected completions per team on `days` days, learned from all UTC days before `cutoff`'s.
 
-    The level weighs recent days most, so that it follows a team that has grown or shrunk.
+    Recent days weigh most, above all for the level, so that it follows a team that has grown or
+    shrunk. Idle days count too, but are never listed, since one stray date can add centuries.
     """
     today = int(cutoff.timestamp()) // DAY
     earlier = events.where(F.col("ts") < F.timestamp_seconds(F.lit(today * DAY)))
-    daily = team_daily_throughput(earlier, cards, boards)
-    calendar = _without_spikes(_team_calendars(daily, today, history_days, days))
-    calendar = materialize(calendar, "team-calendars")
-
-    completed, team = F.col("completed"), Window.partitionBy("team_id")
-    overall_mean = calendar.agg(F.avg(completed)).scalar()
-    shared_rhythm = calendar.groupBy("weekday").agg(F.avg(completed).alias("weekday_mean"))
-    shared = F.coalesce(F.try_divide("weekday_mean", overall_mean), F.lit(1.0))
-
-    same_weekday = Window.partitionBy("team_id", "weekday")
-    seen = F.coalesce(F.sum(completed).over(same_weekday), F.lit(0))
-    if_flat = F.avg(completed).over(team) * F.count(completed).over(same_weekday)
-    rhythm = (seen + _PRIOR_COMPLETIONS * shared) / (if_flat + _PRIOR_COMPLETIONS)
+    daily = _without_spikes(team_daily_throughput(earlier, cards, boards), today)
+    half_lives = {"level": half_life_days, "rhythm": rhythm_half_life_days}
+    weekdays = materialize(_weekday_totals(daily, today, half_lives), "team-weekdays")
 
-    recency = F.when(has("completed"), F.pow(0.5, (today - F.col("day")) / half_life_days))
+    team = Window.partitionBy("team_id")
+    mean = F.try_divide(F.sum("rhythm_completed"), F.sum("rhythm_days"))
+    shared_rhythm = weekdays.groupBy("days_ahead").agg(mean.alias("weekday_mean"))
+    shared = F.coalesce(F.try_divide("weekday_mean", weekdays.agg(mean).scalar()), F.lit(1.0))
+    own_mean = F.sum("rhythm_completed").over(team) / F.sum("rhythm_days").over(team)
+    seen, if_flat = F.col("rhythm_completed"), own_mean * F.col("rhythm_days")
+    rhythm = (seen + _PRIOR_COMPLETIONS * shared) / (if_flat + _PRIOR_COMPLETIONS)
     level = F.try_divide(
-        F.sum(recency * completed).over(team), F.sum(recency * F.col("rhythm")).over(team)
+        F.sum("level_completed").over(team), F.sum(F.col("level_days") * F.col("rhythm")).over(team)
     )
+    coming = F.sequence(today + F.col("days_ahead"), F.lit(today + days - 1), F.lit(7))
     return (
-        calendar.join(F.broadcast(shared_rhythm), "weekday")
-        .repartition("team_id")
+        weekdays.join(F.broadcast(shared_rhythm), "days_ahead")
         .withColumn("rhythm", rhythm)
         .withColumn("predicted", F.coalesce(level * F.col("rhythm"), F.lit(0.0)))
-        .where(F.col("day") >= today)
+        .withColumn("day", F.explode(F.when(F.col("days_ahead") < days, coming)))
         .select("team_id", date_of_day("day").alias("flow_date"), "past_completed", "predicted")
     )
 
 
-def _team_calendars(daily: DataFrame, today: int, history_days: int, days: int) -> DataFrame:
-    """Every day of each team's recent past, idle ones as 0, and its coming days as null."""
-    day = F.col("day")
-    first_day = F.greatest(F.min(day), F.lit(today - history_days))
+def _weekday_totals(daily: DataFrame, today: int, half_lives: dict[str, float]) -> DataFrame:
+    """Per team and weekday, its past completions and days, both faded by each half-life.
+
+    A weekday is named by the `days_ahead` of its next occurrence.
+    """
+    age, ahead = today - F.col("day"), F.col("days_ahead")
+    past_weeks = F.floor((today + ahead - F.col("first_day")) / 7)
+
+    def completions(half_life: float) -> Column:
+        faded = F.col("levelled") * F.pow(0.5, age / half_life)
+        return F.array(*(total(F.when((age + n) % 7 == 0, faded)) for n in range(7)))
+
+    def days(half_life: float) -> Column:
+        weekly = 0.5 ** (7 / half_life)
+        return F.pow(0.5, (7 - ahead) / half_life) * (1 - F.pow(weekly, past_weeks)) / (1 - weekly)
+
     return (
-        daily.groupBy("team_id")
+        daily.groupBy("team_id", "first_day")
         .agg(
             F.sum("completed").alias("past_completed"),
-            F.map_from_entries(F.collect_list(F.struct(day, "completed"))).alias("by_day"),
-            F.sequence(first_day, F.lit(today + days - 1)).alias("days"),
-        )
-        .withColumn("day", F.explode("days"))
-        .select(
-            "team_id",
-            "past_completed",
-            day,
-            F.pmod(day, F.lit(7)).alias("weekday"),
-            F.when(day < today, F.coalesce(F.col("by_day")[day], F.lit(0))).alias("completed"),
+            *(completions(half_life).alias(name) for name, half_life in half_lives.items()),
         )
+        .withColumn("days_ahead", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .withColumns({f"{name}_completed": F.col(name)[ahead] for name in half_lives})
+        .withColumns({f"{name}_days": days(half_life) for name, half_life in half_lives.items()})
+        .drop(*half_lives)
     )
 
 
-def _without_spikes(calendar: DataFrame) -> DataFrame:
+def _without_spikes(daily: DataFrame, today: int) -> DataFrame:
     """Level the days far above their weekday's median, because a bulk close will not recur.
 
     They are lowered to the weekday's second-best day at most, which keeps most of a lasting rise.
     """
-    completed, same_weekday = F.col("completed"), Window.partitionBy("team_id", "weekday")
-    usual = F.median(completed).over(same_weekday)
+    completed, day, reach = F.col("completed"), F.col("day"), 7 * _NEARBY_WEEKS
+    same_weekday = Window.partitionBy("team_id", F.pmod(day, F.lit(7))).orderBy(day)
+    nearby = F.collect_list(completed).over(same_weekday.rangeBetween(-reach, reach))
+    sides = day - F.col("first_day"), today - 1 - day
+    others = sum(F.floor(F.least(side, F.lit(reach)) / 7) for side in sides)
+
+    def ranked(place: Column) -> Column:
+        return F.coalesce(F.get("best_first", place.cast("int")), F.lit(0))
+
+    usual = (ranked(F.floor(others / 2)) + ranked(F.ceil(others / 2))) / 2
     plausible = 2 * usual + 4 * F.sqrt(usual + 1)
-    second_best = F.get(F.sort_array(F.collect_list(completed).over(same_weekday), asc=False), 1)
-    levelled = F.when(completed > plausible, F.least(plausible, second_best)).otherwise(completed)
-    return calendar.withColumn("completed", levelled)
+    lowered = F.least(plausible, ranked(F.lit(1)))
+    return (
+        daily.withColumn("first_day", F.min(day).over(Window.partitionBy("team_id")))
+        .withColumn("best_first", F.sort_array(nearby, asc=False))
+        .withColumn("levelled", F.when(completed > plausible, lowered).otherwise(completed))
+    )

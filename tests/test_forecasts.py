@@ -14,6 +14,7 @@ from flowgauge.forecasting import card_models, team_throughput
 from flowgauge.forecasting.backlog import cards_within, days_to_drain
 from flowgauge.forecasting.change_points import throughput_change_points
 from flowgauge.forecasting.peers import peer_groups
+from flowgauge.forecasting.regression import with_prediction
 from flowgauge.forecasting.remaining import expectations
 from flowgauge.operators.control_limits import control_limits
 from flowgauge.plans import forecasts
@@ -100,6 +101,24 @@ def test_a_bulk_close_hardly_moves_a_teams_forecast(spark):
     assert rows(forecast, "past_completed", "predicted") == [(5560, pytest.approx(10, abs=3))] * 14
 
 
+def test_a_teams_rhythm_is_learned_from_its_whole_past(spark):
+    mondays = [done("A", at(day=day)) for day in range(4, 100, 7) for _ in range(200)]
+    lately = [done("A", at(day=day)) for day in range(100, 160)]
+    lookups = card_table("A"), board_table(Board())
+    events = history(*mondays, *lately)
+    forecast = team_throughput.forecast_throughput(events, *lookups, cutoff=at(day=160))
+    by_weekday = {day.weekday(): count for day, count in rows(forecast, "flow_date", "predicted")}
+    assert by_weekday[0] > 2 * by_weekday[1]
+
+
+def test_every_value_of_a_trait_is_learned_and_a_rare_one_is_shrunk(spark):
+    kind = F.when(F.col("id") > 0, F.col("id") % 400).otherwise(-1)
+    cards = spark.range(200_000).select(kind.alias("kind"), F.pmod(kind, F.lit(2.0)).alias("value"))
+    learned = dict(rows(with_prediction(cards, "value", ["kind"]).distinct(), "kind", "prediction"))
+    assert 0.5 < learned.pop(-1) < 0.6
+    assert learned == pytest.approx({kind: kind % 2 for kind in range(400)}, abs=0.05)
+
+
 class TestBacklog:
     LEVELS = [level - 1e-11 for level in (0.5, 0.85, 0.95)]
 
@@ -148,13 +167,28 @@ class TestBacklog:
         expected = [cards * 10**6 for cards in self.in_two_weeks(days)]
         assert cards_within(14, days * 10**6) == pytest.approx(expected, rel=1e-3)
 
+    def test_raising_one_day_never_lowers_a_promise(self):
+        peaks = 99, 10_000, 10_001, 10**6, 10**12
+        promises = np.array([cards_within(14, np.array([99] * 27 + [peak])) for peak in peaks])
+        assert promises.min() == 14 * 99 and (np.diff(promises, axis=0) >= 0).all()
+
+    def test_merging_totals_costs_a_promise_next_to_nothing(self):
+        days = np.random.default_rng(1).integers(0, 20_000, 28)
+        chances = np.fft.irfft(np.fft.rfft(np.bincount(days) / 28, 2**19) ** 14)
+        exact = [(np.cumsum(chances[::-1]) >= level).sum() - 1 for level in self.LEVELS]
+        assert all(0 <= best - found < 200 for best, found in zip(exact, cards_within(14, days)))
+
+    def test_days_to_drain_do_not_jump_at_any_backlog(self):
+        days = np.array([0] * 14 + [10_001] * 14)
+        for backlog in 50_000, 50_001, 50_005:
+            assert days_to_drain(backlog, days) == self.by_convolution(5, days // 10_001)
+
     def test_an_idle_board_never_finishes(self):
         assert days_to_drain(1, np.zeros(28, dtype=int)) == [366, 366, 366]
 
     def test_a_huge_backlog_gets_the_days_of_the_same_board_in_miniature(self):
         days = np.array([0, 0, 1, 2, 3, 5, 9])
-        simulated = days_to_drain(60 * 10**6, days * 10**6)
-        assert simulated == pytest.approx(self.by_convolution(60, days), abs=1)
+        assert days_to_drain(60 * 10**6, days * 10**6) == self.by_convolution(60, days)
 
 
 def test_remaining_times_solve_each_boards_equations(spark, data_dir):
@@ -181,12 +215,13 @@ def test_remaining_times_solve_each_boards_equations(spark, data_dir):
 def test_remaining_times_cope_with_a_board_of_countless_statuses():
     detours = [("todo", f"typo {n}", "done") for n in range(50_000)]
     chain = [
-        {"origin": origin, "target": target, "moves": 1, "minutes": 5.0}
+        {"board_id": 1, "status": origin, "to_status": target, "moves": 1, "minutes": 5.0}
         for detour in detours
         for origin, target in itertools.pairwise(detour)
     ]
-    todo = expectations(chain)[0]
-    assert todo == {"status": "todo", "moves": 50_000, "expected_minutes": 10, "expected_moves": 2}
+    todo = expectations(pd.DataFrame(chain)).drop(columns="board_id").iloc[0].to_dict()
+    expected = {"status": "todo", "moves": 50_000, "expected_minutes": 10, "expected_moves": 2}
+    assert todo == pytest.approx(expected)
 
 
 class TestPeerGroups:
