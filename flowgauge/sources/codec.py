@@ -1,5 +1,6 @@
 """Events to keyed JSON records and back. Every function serves tables and streams alike."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,13 @@ _WRITE_OPTIONS = {
     "timestampFormat": ISO_MICROSECONDS,
     "timeZone": "UTC",
 }
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ENVELOPE = f"events array<struct<{WIRE_EVENT_SCHEMA}>>, complete boolean"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
+_SEAL = f"seal_{secrets.token_hex(8)}"
+_ENVELOPE = f"{_SEAL} array<struct<{WIRE_EVENT_SCHEMA}, {_SEAL} boolean>>, fault string"
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -36,8 +42,9 @@ def parse_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     # Filters are not pushed through a generator. Without it, each later filter on a field would
     # parse the JSON once more.
     event = F.explode(F.array(_json_object(F.col("msg_value").cast("string"))))
+    fields = (f"event.{field}" for field in EVENT_FIELDS)
     return records.select(*keep, event.alias("event")).select(
-        *keep, "event.*", F.col("event").isNotNull().alias("well_formed")
+        *keep, *fields, F.col("event").isNotNull().alias("well_formed")
     )
 
 
@@ -69,9 +76,12 @@ def peek(field: str) -> Column:
 
 
 def _json_object(text: Column) -> Column:
-    # On its own, from_json ignores text after the object and returns the fields it had read before
-    # an error. Inside an envelope, either fault keeps the closing field from being reached.
-    enveloped = F.concat(F.lit('{"events":['), text, F.lit('],"complete":true}'))
-    parsed = F.array(F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
-    intact = F.filter(parsed, lambda found: found["complete"] & (F.size(found["events"]) == 1))
-    return F.get(F.get(intact, 0)["events"], 0)
+    # On its own, from_json ignores text after the object. So the payload goes into an array whose
+    # name and last element it cannot know: that comes second only if the payload is just one value.
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+
+    def is_intact(found: Column) -> Column:
+        return found["fault"].isNull() & F.get(found[_SEAL], 1)[_SEAL]
+
+    intact = F.filter(F.array(F.from_json(enveloped, _ENVELOPE, _STRICT_JSON)), is_intact)
+    return F.get(F.get(intact, 0)[_SEAL], 0)

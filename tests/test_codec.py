@@ -29,6 +29,11 @@ def test_anything_but_one_json_object_gives_six_nulls():
         '{"card_id": "A"} and more',
         '{"card_id": "A"}, {"card_id": "B"}',
         "{'card_id': 'A'}",
+        '{"card_id": "A"}],"x":[',
+        '{"card_id": "A"}],"x":[{}',
+        '{"card_id": "A"}],"complete":true}',
+        '{"card_id": "A"},{"seal": ""}]}',
+        '{}],"events":[{"card_id": "A"}',
     ]
     assert decoded(*payloads) == [NOTHING] * len(payloads)
 
