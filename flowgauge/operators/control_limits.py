@@ -16,7 +16,7 @@ from flowgauge.operators.lookups import card_boards
 from flowgauge.scale.joins import join_lookup
 from flowgauge.scale.percentiles import duration_band
 from flowgauge.scale.running import accumulate
-from flowgauge.sources.files import materialize
+from flowgauge.sources.files import Scratch, materialize
 
 _DEVIATIONS = 3
 _EXACT = "decimal(19, 0)"
@@ -28,10 +28,21 @@ def control_limits(events: DataFrame, cards: DataFrame, chunk_size: int = 50_000
     A task walks at most `chunk_size` distinct values of one board at a time. A board whose
     outliers fill several chunks takes further passes.
     """
-    prefixes = materialize(_prefixes(timed_cycles(events, card_boards(cards))), "prefixes")
+    with Scratch() as scratch:
+        prefixes = scratch.table(_prefixes(timed_cycles(events, card_boards(cards))), "prefixes")
+        walked = scratch.table(_walk_one_chunk(_stable(prefixes), prefixes, chunk_size), "walk")
+        while not walked.where(F.col("chunk").isNotNull()).isEmpty():
+            walked = scratch.table(_walk_one_chunk(walked, prefixes, chunk_size), "walk")
+        steps = F.col("walk.steps").alias("rounds")
+        columns = "board_id", "cycles", "outliers", steps, "avg_minutes", "limit_minutes"
+        return materialize(walked.select(*columns), "limits")
+
+
+def _stable(prefixes: DataFrame) -> DataFrame:
+    """Per board, the figures at which trimming ends, and a `walk` that is about to start."""
     seconds = F.col("seconds")
     stable_value = F.when(seconds <= F.col("limit"), seconds)
-    final = prefixes.groupBy("board_id").agg(
+    return prefixes.groupBy("board_id").agg(
         F.max("cycles").alias("cycles"),
         (F.max("cycles") - F.max_by("cycles", stable_value)).alias("outliers"),
         (F.max_by("mean", stable_value) / MINUTE).alias("avg_minutes"),
@@ -39,12 +50,8 @@ def control_limits(events: DataFrame, cards: DataFrame, chunk_size: int = 50_000
         F.max(stable_value).alias("largest_kept"),
         F.max("position").alias("positions"),
         F.struct(F.lit(float("inf")).alias("limit"), F.lit(0).alias("steps")).alias("walk"),
+        F.lit(0).alias("chunk"),
     )
-    walked = _walk_one_chunk(final, prefixes, chunk_size)
-    while not walked.where("chunks_left").isEmpty():
-        walked = _walk_one_chunk(walked.drop("chunks_left"), prefixes, chunk_size)
-    steps = F.col("walk.steps").alias("rounds")
-    return walked.select("board_id", "cycles", "outliers", steps, "avg_minutes", "limit_minutes")
 
 
 def _prefixes(cycles: DataFrame) -> DataFrame:
@@ -73,21 +80,22 @@ def _prefixes(cycles: DataFrame) -> DataFrame:
 
 
 def _walk_one_chunk(boards: DataFrame, prefixes: DataFrame, chunk_size: int) -> DataFrame:
-    """Advance each board's `walk` through the highest chunk of outliers it has not yet passed."""
-    seconds = F.col("seconds")
-    chunk = F.floor((F.col("positions") - F.col("position")) / chunk_size)
-    progress = boards.select("board_id", "largest_kept", "positions", "walk")
+    """Advance each board's `walk` through its `chunk` of outliers, and name the next, if any."""
+    seconds, current = F.col("seconds"), F.col("chunk")
+    own = F.floor((F.col("positions") - F.col("position")) / chunk_size)
+    progress = boards.select("board_id", "largest_kept", "positions", "walk", "chunk")
     ahead = (
-        join_lookup(prefixes, progress, "board_id")
+        join_lookup(prefixes, progress.where(current.isNotNull()), "board_id")
         .where((seconds > F.col("largest_kept")) & (seconds <= F.col("walk.limit")))
-        .groupBy("board_id", chunk.alias("chunk"))
-        .agg(F.collect_list(F.struct("seconds", "limit")).alias("values"))
         .groupBy("board_id")
-        .agg(F.min_by("values", "chunk").alias("values"), (F.count("*") > 1).alias("chunks_left"))
+        .agg(
+            F.collect_list(F.when(own == current, F.struct("seconds", "limit"))).alias("values"),
+            F.min(F.when(own > current, own)).alias("chunk"),
+        )
     )
     advanced = F.aggregate(F.sort_array("values", asc=False), F.col("walk"), _trim)
-    walked = boards.join(ahead, "board_id", "left").withColumn("walk", F.coalesce(advanced, "walk"))
-    return materialize(walked.drop("values"), "limits")
+    walked = boards.drop("chunk").join(ahead, "board_id", "left")
+    return walked.withColumn("walk", F.coalesce(advanced, "walk")).drop("values")
 
 
 def _trim(walk: Column, outlier: Column) -> Column:

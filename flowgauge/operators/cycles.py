@@ -20,7 +20,7 @@ from flowgauge.model import CARD_CREATED, CARD_DONE
 from flowgauge.operators.lookups import card_boards, with_settings
 from flowgauge.scale.differences import LONGEST_BLOCK, count_differences
 from flowgauge.scale.hot_keys import HotPairings, find_hot_pairings, is_among
-from flowgauge.scale.joins import salted_join
+from flowgauge.scale.joins import join_many_to_many
 
 
 def cycle_times(events: DataFrame, cards: DataFrame | None = None) -> DataFrame:
@@ -28,7 +28,7 @@ def cycle_times(events: DataFrame, cards: DataFrame | None = None) -> DataFrame:
 
     The minutes are null if either time is. `cards` adds its columns and leaves out unlisted cards.
     """
-    pairs = _pairs(events, _hot_cards(events), cards)
+    pairs = join_many_to_many(*_ends(events), "card_id", _hot_cards(events), cards)
     return pairs.withColumn("cycle_minutes", minutes_between("created_at", "done_at"))
 
 
@@ -52,39 +52,55 @@ def longest_cycles(events: DataFrame, n: int) -> DataFrame:
 
 
 def counted_cycles(
+    events: DataFrame, cards: DataFrame | None = None, done_by: int = LONGEST_BLOCK
+) -> DataFrame:
+    """All cycles, for statistics: `seconds`, and in `weight` how many cycles the row stands for.
+
+    `done_in` numbers the period of `done_by` seconds that holds the completion. The cycles of a
+    card with many creations and many completions are counted without being listed, because there
+    can be trillions of them.
+    """
+    created = _ends(events)[0].withColumn("cohort", F.lit(0).cast("bigint"))
+    return cycles_by_cohort(events, created, cards, done_by).drop("cohort")
+
+
+def cycles_by_cohort(
     events: DataFrame,
+    created: DataFrame,
     cards: DataFrame | None = None,
-    created_by: int = LONGEST_BLOCK,
     done_by: int = LONGEST_BLOCK,
 ) -> DataFrame:
-    """All cycles, for statistics: `seconds`, and in `weight` how many cycles the row stands for.
+    """`counted_cycles` that keep the number which `created` gives to each of the log's creations.
 
-    `created_in` and `done_in` number the periods, of `created_by` and `done_by` seconds, that hold
-    the two ends. The cycles of a card with many creations and many completions are counted without
-    being listed, because there can be trillions of them.
+    `created` has the columns `card_id`, `created_at` and `cohort`.
     """
-    hot = _hot_cards(events)
+    hot, done = _hot_cards(events), _ends(events)[1]
     is_countless = is_among(F.col("card_id"), hot.two_sided)
+    one_sided = HotPairings(*([card for card in side if card not in hot.two_sided] for side in hot))
+    ends = created.where(~is_countless), done.where(~is_countless)
     figures = {
-        "created_in": period_of("created_at", created_by),
         "done_in": period_of("done_at", done_by),
         "seconds": seconds_between("created_at", "done_at"),
         "weight": F.lit(1).cast("bigint"),
     }
-    pairs = _pairs(events.where(~is_countless), hot, cards)
+    pairs = join_many_to_many(*ends, "card_id", one_sided, cards)
     listed = pairs.withColumns(figures).drop("created_at", "done_at")
     if not hot.two_sided:
         return listed
-    created, done = (ends.toDF("key", "ts") for ends in _ends(events.where(is_countless)))
-    counted = count_differences(created, done, created_by, done_by).toDF("card_id", *figures)
+    names = {"card_id": "key", "created_at": "ts", "done_at": "ts"}
+    ends = (side.where(is_countless).withColumnsRenamed(names) for side in (created, done))
+    counted = count_differences(*ends, LONGEST_BLOCK, done_by).drop("start_block")
+    counted = counted.toDF("card_id", "cohort", *figures)
     if cards is not None:
         counted = counted.join(F.broadcast(cards.where(is_countless)), "card_id")
     return listed.unionByName(counted)
 
 
-def timed_cycles(events: DataFrame, cards: DataFrame | None = None, **periods: int) -> DataFrame:
+def timed_cycles(
+    events: DataFrame, cards: DataFrame | None = None, done_by: int = LONGEST_BLOCK
+) -> DataFrame:
     """`counted_cycles` without those that lack a time at either end."""
-    return counted_cycles(events.where(has("ts")), cards, **periods)
+    return counted_cycles(events.where(has("ts")), cards, done_by)
 
 
 def lifecycles(events: DataFrame) -> DataFrame:
@@ -137,8 +153,3 @@ def _hot_cards(events: DataFrame) -> HotPairings:
     """The cards with too many cycles for one task. Creations are the left side."""
     ends = events.where(is_type(CARD_CREATED, CARD_DONE))
     return find_hot_pairings(ends, F.col("card_id"), is_left=is_type(CARD_CREATED))
-
-
-def _pairs(events: DataFrame, hot: HotPairings, cards: DataFrame | None) -> DataFrame:
-    left, right = hot.mostly_left, hot.mostly_right
-    return salted_join(*_ends(events), "card_id", split_left=left, split_right=right, lookup=cards)

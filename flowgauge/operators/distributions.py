@@ -7,7 +7,7 @@ from flowgauge.functions.events import enters, has, is_type
 from flowgauge.functions.times import DAY, HOUR, MINUTE, WEEK, date_of_day, period_of, period_start
 from flowgauge.functions.values import label, percentage
 from flowgauge.model import CARD_CREATED, DOING, DONE
-from flowgauge.operators.cycles import timed_cycles
+from flowgauge.operators.cycles import cycles_by_cohort, timed_cycles
 from flowgauge.operators.lookups import card_boards, with_board
 from flowgauge.operators.summaries import REPORTED_PERCENTILES
 from flowgauge.scale.joins import join_lookup
@@ -21,7 +21,7 @@ from flowgauge.scale.percentiles import (
     within,
 )
 from flowgauge.scale.running import so_far
-from flowgauge.sources.files import materialize
+from flowgauge.sources.files import materialize, staged
 
 
 def histogram(events: DataFrame, bucket_minutes: int = 60) -> DataFrame:
@@ -73,11 +73,14 @@ def by_class(events: DataFrame, cards: DataFrame) -> DataFrame:
 
 def by_load(events: DataFrame, cards: DataFrame) -> DataFrame:
     """Statistics per board and the work in progress at the start of the hour a card was created."""
-    cycles = timed_cycles(events, card_boards(cards), created_by=HOUR).select(
-        "board_id", F.col("created_in").alias("hour"), "seconds", "weight"
-    )
-    slot = ["board_id", "hour"]
-    loaded = join_lookup(materialize(cycles, "cycles"), _opening_wip(events, cards), slot)
+    timed = events.where(has("ts"))
+    creations = timed.where(is_type(CARD_CREATED)).selectExpr("card_id", "ts AS created_at")
+    placed = with_board(creations, cards).withColumn("hour", period_of("created_at", HOUR))
+    with staged(placed, "creations") as table:
+        created = join_lookup(table, _opening_wip(events, cards), ["board_id", "hour"])
+        created = created.select("card_id", "created_at", F.col("wip").alias("cohort"))
+        created = materialize(created, "loaded-creations")
+    loaded = cycles_by_cohort(timed, created, card_boards(cards)).withColumnRenamed("cohort", "wip")
     return (
         rank_durations(loaded, ["board_id", "wip"]).groupBy("board_id", "wip").agg(*_figures(85))
     )
@@ -103,21 +106,18 @@ def promise_backtest(
     cycles = timed_cycles(events, card_boards(cards), done_by=WEEK).select(
         "board_id", F.col("done_in").alias("week"), "seconds", "weight"
     )
-    cycles = materialize(cycles, "cycles")
-    promises = (
-        trailing_percentiles(cycles, "board_id", "week", (1, weeks), [percent])
-        .where(F.col("known") >= min_history)
-        .withColumnsRenamed(
-            {"known": "history_cycles", percentile_name(percent): "promised_minutes"}
-        )
-    )
+    names = {"known": "history_cycles", percentile_name(percent): "promised_minutes"}
     week_start = period_start("week", WEEK).alias("week_start")
-    return (
-        join_lookup(cycles, promises, ["board_id", "week"])
-        .groupBy("board_id", week_start, "history_cycles", "promised_minutes")
-        .agg(occurrences().alias("cycles"), within(F.col("promised_minutes")).alias("kept"))
-        .withColumn("kept_pct", percentage(F.col("kept"), F.col("cycles")))
-    )
+    with staged(cycles, "cycles") as table:
+        promises = trailing_percentiles(table, "board_id", "week", (1, weeks), [percent])
+        promises = promises.where(F.col("known") >= min_history).withColumnsRenamed(names)
+        return materialize(
+            join_lookup(table, promises, ["board_id", "week"])
+            .groupBy("board_id", week_start, "history_cycles", "promised_minutes")
+            .agg(occurrences().alias("cycles"), within(F.col("promised_minutes")).alias("kept"))
+            .withColumn("kept_pct", percentage(F.col("kept"), F.col("cycles"))),
+            "backtest",
+        )
 
 
 def _opening_wip(events: DataFrame, cards: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Throughput: completion events over time. A completion that is delivered twice counts twice."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowgauge.functions.events import has, is_type
@@ -8,8 +8,10 @@ from flowgauge.functions.times import HOUR, period_of, period_start
 from flowgauge.functions.values import indicator
 from flowgauge.model import CARD_DONE, DEFAULT_WINDOW
 from flowgauge.scale.running import so_far
+from flowgauge.scale.sizes import spread_by
 
 _HOURS_PER_DAY = 24
+_HOURS_PER_STRETCH = 4096
 
 
 def completions(events: DataFrame) -> DataFrame:
@@ -22,14 +24,7 @@ def throughput(events: DataFrame, window: str = DEFAULT_WINDOW) -> DataFrame:
 
     Windows without a completion are absent.
     """
-    return count_per_window(completions(events), window)
-
-
-def count_per_window(
-    finished: DataFrame, window: str, slide: str | None = None, keys: tuple[str, ...] = ()
-) -> DataFrame:
-    """Count rows as `completed` per `keys` and window of `ts`; with `slide`, windows overlap."""
-    counts = finished.groupBy(*keys, F.window("ts", window, slide))
+    counts = completions(events).groupBy(F.window("ts", window))
     return flatten_window(counts.agg(F.count("*").alias("completed")))
 
 
@@ -40,24 +35,39 @@ def flatten_window(rows: DataFrame) -> DataFrame:
 
 
 def run_chart(events: DataFrame) -> DataFrame:
-    """Hourly throughput without gaps, with its 24-hour moving average and running total."""
-    in_time = Window.orderBy("hour")
-    until, day = F.col("until"), F.col("day")
-    hours_of_day = F.sequence(day, F.least(day + _HOURS_PER_DAY - 1, until))
-    # Gaps are filled a day at a time, because one stray timestamp can open a gap of centuries.
-    every_hour = (
+    """Hourly throughput without gaps, with its 24-hour moving average and running total.
+
+    Totals are computed on the busy hours alone. The gap after each is then filled in stretches, by
+    all tasks, because one stray timestamp can open a gap of centuries.
+    """
+    in_time = Window.orderBy("busy_hour")
+    hour, until, stretch = F.col("hour"), F.col("until"), F.col("stretch")
+    last_day = in_time.rangeBetween(1 - _HOURS_PER_DAY, 0)
+    stretches = (
         completions(events)
         .groupBy(period_of("ts", HOUR).alias("busy_hour"))
         .count()
-        .withColumn("next", F.lead("busy_hour").over(Window.orderBy("busy_hour")))
-        .withColumn("until", F.coalesce(F.col("next") - 1, "busy_hour"))
-        .withColumn("day", F.explode(F.sequence("busy_hour", until, F.lit(_HOURS_PER_DAY))))
-        .withColumn("hour", F.explode(hours_of_day))
-        .withColumn("completed", F.col("count") * indicator(F.col("hour") == F.col("busy_hour")))
+        .withColumns(
+            {
+                "until": F.coalesce(F.lead("busy_hour").over(in_time) - 1, "busy_hour"),
+                "first_hour": F.first("busy_hour").over(in_time),
+                "total_completed": F.sum("count").over(so_far("busy_hour")),
+                "recent": F.collect_list(F.struct("busy_hour", "count")).over(last_day),
+            }
+        )
+        .withColumn("stretch", F.explode(F.sequence("busy_hour", until, F.lit(_HOURS_PER_STRETCH))))
     )
+
+    def add_if_recent(total: Column, busy: Column) -> Column:
+        return total + busy["count"] * indicator(busy["busy_hour"] > hour - _HOURS_PER_DAY)
+
+    hours = F.sequence(stretch, F.least(stretch + _HOURS_PER_STRETCH - 1, until))
+    in_last_day = F.aggregate("recent", F.lit(0).cast("bigint"), add_if_recent)
+    hours_seen = F.least(hour - F.col("first_hour") + 1, F.lit(_HOURS_PER_DAY))
+    every_hour = spread_by(stretches, "stretch").withColumn("hour", F.explode(hours))
     return every_hour.select(
         period_start("hour", HOUR).alias("window_start"),
-        "completed",
-        F.avg("completed").over(in_time.rowsBetween(1 - _HOURS_PER_DAY, 0)).alias("avg_24h"),
-        F.sum("completed").over(so_far("hour")).alias("total_completed"),
+        (F.col("count") * indicator(hour == F.col("busy_hour"))).alias("completed"),
+        (in_last_day / hours_seen).alias("avg_24h"),
+        "total_completed",
     )

@@ -14,7 +14,7 @@ from flowgauge.scale.joins import join_lookup
 from flowgauge.scale.percentiles import occurrences, percentiles, rank_durations
 from flowgauge.scale.running import so_far
 from flowgauge.sources.codec import decode_events, decode_matching
-from flowgauge.sources.files import materialize
+from flowgauge.sources.files import materialize, staged
 
 
 def lateness_profile(records: DataFrame, allowances: Sequence[int]) -> DataFrame:
@@ -24,34 +24,13 @@ def lateness_profile(records: DataFrame, allowances: Sequence[int]) -> DataFrame
     end, and those of its completions that arrive later are lost. With the closing times in a small
     table, the records never have to be put in order of arrival.
     """
-    arrivals = materialize(
+    arrivals = (
         decode_matching(records, "event_type", [CARD_DONE], keep=["appended_at"])
         .where(has("ts"))
-        .select("appended_at", period_of("ts", MINUTE).alias("minute")),
-        "arrivals",
-    )
-    closings = _closing_times(arrivals, allowances)
-    losses = (
-        F.count_if(F.col("appended_at") > F.col("closed_at")[index])
-        for index in range(len(allowances))
-    )
-    results = (
-        F.struct(
-            F.lit(allowance).alias("allowance_minutes"),
-            total("completions").alias("completions"),
-            total(F.col("lost")[index]).alias("lost"),
-            F.count_if(F.col("lost")[index] > 0).alias("hours_affected"),
-        )
-        for index, allowance in enumerate(allowances)
-    )
-    return (
-        join_lookup(arrivals.withColumn("hour", _hour_of(F.col("minute"))), closings, "hour")
-        .groupBy("hour")
-        .agg(F.count("*").alias("completions"), F.array(*losses).alias("lost"))
-        .agg(F.array(*results).alias("results"))
-        .select(F.inline("results"))
-        .withColumn("lost_pct", percentage(F.col("lost"), F.col("completions")))
+        .select("appended_at", period_of("ts", MINUTE).alias("minute"))
     )
+    with staged(arrivals, "arrivals") as table:
+        return materialize(_losses(table, allowances), "lateness")
 
 
 def delivery_delays(
@@ -65,18 +44,17 @@ def delivery_delays(
     """
     timed = decode_events(records, keep=["appended_at"]).where(has("card_id", "ts"))
     delays = timed.select("card_id", seconds_between("ts", "appended_at").alias("seconds"))
-    delays = with_board(materialize(delays, "delays"), cards).withColumn("weight", F.lit(1))
     minutes, weight = F.col("seconds") / MINUTE, F.col("weight")
-    return (
-        rank_durations(delays, ["board_id"])
-        .groupBy("board_id")
-        .agg(
+    with staged(delays, "delays") as table:
+        placed = with_board(table, cards).withColumn("weight", F.lit(1))
+        by_board = rank_durations(placed, ["board_id"]).groupBy("board_id")
+        figures = by_board.agg(
             occurrences().alias("event_count"),
             total(F.when(minutes > allowance_minutes, weight)).alias("late"),
             total(F.when(minutes < -allowance_minutes, weight)).alias("ahead"),
             *percentiles(50, 95),
         )
-    )
+        return materialize(figures, "board-delays")
 
 
 def partition_load(records: DataFrame) -> DataFrame:
@@ -97,6 +75,31 @@ def partition_load(records: DataFrame) -> DataFrame:
     )
 
 
+def _losses(arrivals: DataFrame, allowances: Sequence[int]) -> DataFrame:
+    closings = _closing_times(arrivals, allowances)
+    losses = (
+        F.count_if(F.col("appended_at") > F.col("closed_at")[index])
+        for index in range(len(allowances))
+    )
+    results = (
+        F.struct(
+            F.lit(allowance).alias("allowance_minutes"),
+            total("completions").alias("completions"),
+            total(F.col("lost")[index]).alias("lost"),
+            F.count_if(F.col("lost")[index] > 0).alias("hours_affected"),
+        )
+        for index, allowance in enumerate(allowances)
+    )
+    return (
+        join_lookup(arrivals.withColumn("hour", _hour_of(F.col("minute"))), closings, "hour")
+        .groupBy("hour")
+        .agg(F.count("*").alias("completions"), F.array(*losses).alias("lost"))
+        .agg(F.array(*results).alias("results"))
+        .select(F.inline("results"))
+        .withColumn("lost_pct", percentage(F.col("lost"), F.col("completions")))
+    )
+
+
 def _closing_times(arrivals: DataFrame, allowances: Sequence[int]) -> DataFrame:
     """Per `hour`, `closed_at` under each allowance; null for an hour that is still open."""
     minute = F.col("minute")

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from flowgauge.scale.sizes import fits_one_task, shuffle_partitions
+from flowgauge.scale.sizes import shuffle_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +30,10 @@ class HotPairings(NamedTuple):
     mostly_right: list
     two_sided: list
 
+    def keys(self) -> list:
+        """All hot keys."""
+        return self.mostly_left + self.mostly_right
+
 
 def lane_count(spark: SparkSession) -> int:
     """Into how many pieces hot rows are split: several per shuffle partition, to even out."""
@@ -40,10 +44,8 @@ def find_hot_keys(rows: DataFrame, key: Column) -> dict:
     """Estimated row counts of the keys that outweigh one lane.
 
     Every such key holds more than 1 / `lane_count` of the rows, so there are at most
-    `lane_count` of them, however large the table is. A table that fits one task has none.
+    `lane_count` of them, however large the table is.
     """
-    if fits_one_task(rows):
-        return {}
     sampled = _heavy_in_sample(rows, key, work=F.count("*"))
     return {row.key: row.sampled / _SAMPLE_FRACTION for row in sampled}
 

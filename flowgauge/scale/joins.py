@@ -5,12 +5,13 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.scale.hot_keys import find_hot_keys, is_among, lane_count
-from flowgauge.scale.sizes import fits_broadcast
+from flowgauge.scale.hot_keys import HotPairings, find_hot_keys, is_among, lane_count
+from flowgauge.scale.sizes import fits_broadcast, shuffle_partitions
 
 Key = str | list[str]
 
 _LANE = "_lane"
+_COPIES_AT_ONCE = 4096
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: Key, how: str = "inner") -> DataFrame:
@@ -21,7 +22,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: Key, how: str = "inner
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
-    return salted_join(facts, lookup, key, how, split_left=find_hot_keys(facts, _as_one(key)))
+    return salted_join(facts, lookup, key, find_hot_keys(facts, _as_one(key)), how)
 
 
 def absent_from(rows: DataFrame, known: DataFrame, key: Key) -> DataFrame:
@@ -37,52 +38,72 @@ def absent_from(rows: DataFrame, known: DataFrame, key: Key) -> DataFrame:
 
 
 def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: Key,
-    how: str = "inner",
-    *,
-    split_left: Collection = (),
-    split_right: Collection = (),
-    lookup: DataFrame | None = None,
-    lanes: int | None = None,
+    facts: DataFrame, lookup: DataFrame, key: Key, hot_keys: Collection, how: str = "inner"
 ) -> DataFrame:
-    """Join on `key`, dealing the listed keys' rows on one side out to `lanes` lanes.
+    """Join on `key`, dealing the facts of `hot_keys` out to lanes that each get the lookup row."""
+    if not hot_keys:
+        return facts.join(lookup, key, how)
+    lanes = F.when(is_among(_as_one(key), hot_keys), lane_count(facts.sparkSession)).otherwise(1)
+    # The partition id separates exact copies. Unlike a random number it does not depend on row
+    # order, so a task that is run again sends every row to the same lane.
+    dealt = facts.withColumn(_LANE, F.pmod(F.hash(*facts.columns, F.spark_partition_id()), lanes))
+    copied = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copied, [*([key] if isinstance(key, str) else key), _LANE], how).drop(_LANE)
+
 
-    The other side's rows of such a key are copied to every lane, so each pair meets exactly once.
-    A `lookup` with one row per key is joined to the pairs in their lanes, without another shuffle.
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, key: str, hot: HotPairings, lookup: DataFrame | None = None
+) -> DataFrame:
+    """An inner join whose hot keys take a branch of their own, through `spread_join`.
+
+    A `lookup` with one row per key adds its columns and leaves out the keys that it lacks.
+    """
+    pairs = left.where(~is_among(F.col(key), hot.keys()))
+    pairs = pairs.join(right.where(~is_among(F.col(key), hot.keys())), key)
+    if lookup is not None:
+        pairs = pairs.join(lookup, key)
+    for keys, larger, smaller in (hot.mostly_left, left, right), (hot.mostly_right, right, left):
+        if keys:
+            is_listed = is_among(F.col(key), keys)
+            spread = spread_join(larger.where(is_listed), smaller.where(is_listed), key)
+            if lookup is not None:
+                spread = spread.join(F.broadcast(lookup.where(is_listed)), key)
+            pairs = pairs.unionByName(spread)
+    return pairs
+
+
+def spread_join(larger: DataFrame, smaller: DataFrame, key: str) -> DataFrame:
+    """An inner join of a few keys in which every task makes an equal share of each key's pairs.
+
+    The larger side is dealt out to a fixed number of tasks, which Spark does not merge however
+    small their input is, and the smaller side is copied to each. Exact copies travel as a count,
+    are dealt out by copy number, and become rows again only after the join.
     """
-    if split_right and how != "inner":
-        raise ValueError("only an inner join can split keys of its right side")
-    if set(split_left) & set(split_right):
-        raise ValueError("a key can be split on one side only")
-    on = [key] if isinstance(key, str) else key
-    if split_left or split_right:
-        lanes = lanes or lane_count(left.sparkSession)
-        left = _in_lanes(left, key, lanes, split=split_left, copied=split_right)
-        right = _in_lanes(right, key, lanes, split=split_right, copied=split_left)
-        if lookup is not None:
-            lookup = _in_lanes(lookup, key, lanes, split=(), copied=[*split_left, *split_right])
-        on = [*on, _LANE]
-    pairs = left.join(right, on, how)
-    return (pairs if lookup is None else pairs.join(lookup, on)).drop(_LANE)
+    tasks, count, turn = shuffle_partitions(larger.sparkSession), F.col("_count"), F.col("_turn")
+    dealt = (
+        larger.groupBy(*larger.columns)
+        .agg(F.count("*").alias("_count"))
+        .withColumn("_turn", F.explode(F.sequence(F.lit(0), F.least(count, F.lit(tasks)) - 1)))
+        .withColumn(_LANE, F.pmod(F.hash(*larger.columns) + turn, F.lit(tasks)).cast("int"))
+        .withColumn("_count", F.ceil((count - turn) / tasks))
+        .repartitionById(tasks, _LANE)
+    )
+    copied = (
+        smaller.groupBy(*smaller.columns)
+        .agg(F.count("*").alias("_times"))
+        .withColumn(_LANE, F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+        .repartitionById(tasks, _LANE)
+    )
+    last, first = count * F.col("_times"), F.col("_first")
+    some_copies = F.sequence(first, F.least(first + _COPIES_AT_ONCE - 1, last))
+    return (
+        dealt.join(copied.hint("merge"), [key, _LANE])
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(_COPIES_AT_ONCE))))
+        .withColumn("_copy", F.explode(some_copies))
+        .drop(_LANE, "_count", "_turn", "_times", "_first", "_copy")
+    )
 
 
 def _as_one(key: Key) -> Column:
     """A key as a single value. Keys that happen to read alike are merely split together."""
     return F.col(key) if isinstance(key, str) else F.concat_ws("/", *key)
-
-
-def _in_lanes(
-    rows: DataFrame, key: Key, lanes: int, split: Collection, copied: Collection
-) -> DataFrame:
-    # The partition id separates exact copies. Unlike a random number it does not depend on row
-    # order, so a task that is run again sends every row to the same lane.
-    dealt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(lanes))
-    own_lane = F.when(is_among(_as_one(key), split), dealt).otherwise(0) if split else F.lit(0)
-    rows = rows.withColumn(_LANE, own_lane)
-    if not copied:
-        return rows
-    every_lane = F.sequence(F.lit(0), F.lit(lanes - 1))
-    targets = F.when(is_among(_as_one(key), copied), every_lane).otherwise(F.array(_LANE))
-    return rows.withColumn(_LANE, F.explode(targets))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flowgauge.functions.times import ISO_MICROSECONDS
 from flowgauge.functions.values import indicator
 from flowgauge.scale.hot_keys import SAMPLE_SEED, find_hot_keys, is_among, lane_count
+from flowgauge.sources.files import materialize
 
 _SLICE = "_slice"
 _CARRIED = "_carried"
@@ -26,8 +27,9 @@ class Sequences:
     within each slice and is then completed with one value carried over from the earlier slices.
     Everything broadcast has a row per hot key or per slice, and both are bounded by `lane_count`.
 
-    No cut can separate exact copies, so those of a hot key are merged. Use this class for
-    computations that repeated rows do not change.
+    The rows of hot keys are set aside once, so the steps do not scan the input for them again. No
+    cut can separate exact copies, so those are merged. Use this class for computations that
+    repeated rows do not change.
     """
 
     key: str
@@ -44,10 +46,9 @@ class Sequences:
         is_hot = is_among(F.col(key), hot_keys)
         if not hot_keys:
             return cls(key, order, is_hot, rows, None)
-        hot_rows = rows.where(is_hot)
+        hot_rows = materialize(rows.where(is_hot).distinct(), "hot-rows")
         position = F.struct(key, *order)
-        cuts = _cut_points(hot_rows, position, sum(hot_keys.values()))
-        sliced = _with_slice_number(hot_rows.distinct(), position, cuts)
+        sliced = _with_slice_number(hot_rows, position, _cut_points(hot_rows, position))
         return cls(key, order, is_hot, rows.where(~is_hot), sliced)
 
     def rows(self) -> DataFrame:
@@ -112,6 +113,11 @@ class Sequences:
         position = F.struct(*self.order)
         return self._carry(name, F.lag(position).over, position, F.max, F.coalesce)
 
+    def with_next(self, name: str = "next") -> Self:
+        """Add the order columns of the key's next row as a struct, null on its last row."""
+        position = F.struct(*self.order)
+        return self._carry(name, F.lead(position).over, position, F.min, F.coalesce, F.desc)
+
     def with_running_sum(self, name: str, value: Column) -> Self:
         """Add the sum of a non-null value over the key's rows up to and including this one."""
 
@@ -131,11 +137,12 @@ class Sequences:
         value: Column,
         aggregate: Callable[[Column | str], Column],
         combine: Callable[[Column, Column], Column],
+        direction: Callable[[str], Column] = F.asc,
     ) -> Self:
         """Add `windowed`; in a slice, `combine` it with the earlier slices' aggregated `value`."""
         in_key = Window.partitionBy(self.key).orderBy(*self.order)
         in_slice = Window.partitionBy(self.key, _SLICE).orderBy(*self.order)
-        slices = Window.partitionBy(self.key).orderBy(_SLICE)
+        slices = Window.partitionBy(self.key).orderBy(direction(_SLICE))
         earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
 
         def in_slices(rows: DataFrame) -> DataFrame:
@@ -162,16 +169,13 @@ def _running(aggregate: Column) -> Callable[[WindowSpec], Column]:
     return lambda ordered: aggregate.over(ordered.rowsBetween(Window.unboundedPreceding, 0))
 
 
-def _cut_points(rows: DataFrame, position: Column, row_count: float) -> list[str]:
-    """Ascending positions, as JSON, that cut the rows into about `lane_count` similar slices."""
-    wanted = _SAMPLES_PER_SLICE * lane_count(rows.sparkSession)
-    drawn = (
-        rows.sample(min(1.0, wanted / row_count), SAMPLE_SEED)
-        .orderBy(position)
-        .select(F.to_json(position, _CUT_FORMAT).alias("cut"))
-        .take(2 * wanted)
-    )
-    return list(dict.fromkeys(row.cut for row in drawn[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]))
+def _cut_points(table: DataFrame, position: Column) -> list[str]:
+    """Ascending positions, as JSON, that cut a table into about `lane_count` similar slices."""
+    wanted = _SAMPLES_PER_SLICE * lane_count(table.sparkSession)
+    sample = table.sample(wanted / max(table.count(), wanted), SAMPLE_SEED)
+    drawn = F.sort_array(F.collect_list(position))
+    cuts = F.filter(drawn, lambda _, place: (place > 0) & (place % _SAMPLES_PER_SLICE == 0))
+    return sample.agg(F.transform(cuts, lambda cut: F.to_json(cut, _CUT_FORMAT))).first()[0]
 
 
 def _with_slice_number(rows: DataFrame, position: Column, cuts: Sequence[str]) -> DataFrame:

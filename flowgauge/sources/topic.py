@@ -87,16 +87,18 @@ class FolderTopic:
         self, spark: SparkSession, start: Start = "earliest", checkpoint: str | None = None
     ) -> DataFrame:
         """The records from `start` on. That position is kept in the checkpoint."""
+        records = stream_parquet(spark, self.path, RECORD_SCHEMA)
+        return appended_after(records, self.backlog_end(spark, start, checkpoint))
+
+    def backlog_end(self, spark: SparkSession, start: Start, checkpoint: str | None) -> int | None:
+        """The last epoch microsecond that a consumer skips, as fixed at its first start."""
 
-        def backlog_end() -> int | None:
+        def decide() -> int | None:
             if isinstance(start, datetime):
                 return round(start.timestamp() * 1_000_000) - 1
             return self.end(spark) if start == "latest" else None
 
-        records = stream_parquet(spark, self.path, RECORD_SCHEMA)
-        if not checkpoint:
-            return appended_after(records, backlog_end())
-        return appended_after(records, remembered(spark, f"{checkpoint}/start.json", backlog_end))
+        return remembered(spark, f"{checkpoint}/start.json", decide) if checkpoint else decide()
 
     def end(self, spark: SparkSession) -> int | None:
         """When the newest record was appended, in epoch microseconds; None without records."""

@@ -11,7 +11,7 @@ from flowgauge.sources.files import matching, partition_number, read_parquet, st
 
 _VERSION = "version"
 _ATTEMPT = "attempt"
-_VERSIONS_PER_REWRITE = 16
+_VERSIONS_PER_MERGE = 16
 _MARKER = "_SUCCESS"
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -23,9 +23,11 @@ class UpsertTable:
     An upsert writes only the changed rows, and counts only once Spark has marked its folder as
     complete. A version that is written again gets a new attempt, which supersedes the old one, so a
     micro-batch that is replayed after a failure takes effect once and no file is ever removed.
-    Every sixteenth version holds the whole table, which bounds the work of reading.
+    Every 16th version also holds the 15 before it, every 256th the 255 before it, and so on. A read
+    therefore opens few folders, and a row is copied only a few times in the table's life.
 
-    Keys must not be null, and a table must have one writer at a time.
+    Keys must not be null, and a table must have one writer at a time. Without keys, each version
+    replaces all rows.
     """
 
     spark: SparkSession
@@ -38,16 +40,15 @@ class UpsertTable:
         end = self.next_version() if before is None else before
         if end == 0:
             return self.spark.read.schema(self.schema).parquet()
-        start = (end - 1) // _VERSIONS_PER_REWRITE * _VERSIONS_PER_REWRITE
-        folders = self._complete(range(start, end))
-        whole = read_parquet(self.spark, folders[start], self.schema)
-        if end == start + 1:
-            return whole
-        reader = self.spark.read.schema(f"{self.schema}, {_VERSION} bigint")
-        changes = reader.option("basePath", self.path).parquet(
-            *(folders[version] for version in range(start + 1, end))
-        )
-        return self._apply(whole, changes)
+        return self._stacked(_layers(end - 1) if self.keys else [end - 1])
+
+    def read_unmerged(self, before: int) -> DataFrame:
+        """A plain scan of the folders behind `read`, which is the same if no key was replaced."""
+        return self.read_versions(_layers(before - 1))
+
+    def read_versions(self, versions: Iterable[int]) -> DataFrame:
+        """All rows in the folders of some versions."""
+        return self.spark.read.schema(self.schema).parquet(*self._complete(versions).values())
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store rows as the next version, or as the latest version once more."""
@@ -57,11 +58,12 @@ class UpsertTable:
                 f"{self.path} expects version {self.next_version()}, not {version}; "
                 "a table belongs to the checkpoint that it was started with"
             )
-        if version == 0 or version % _VERSIONS_PER_REWRITE:
+        if not self.keys or _span(version) == 1:
             self._write(rows, version)
             return
         with staged(rows.withColumn(_VERSION, F.lit(version)), "changes") as changes:
-            self._write(self._apply(self.read(before=version), changes), version)
+            absorbed = _layers(version - 1, after=version - _span(version))
+            self._write(self._apply(self._stacked(absorbed), changes), version)
 
     def merge(self, rows: DataFrame, version: int, **combined: Column) -> None:
         """Upsert rows, one per key, after aggregating each with the key's stored row, if any.
@@ -80,6 +82,16 @@ class UpsertTable:
         """The number after that of the latest complete version; 0 for a new table."""
         return max(self._complete(), default=-1) + 1
 
+    def _stacked(self, versions: list[int]) -> DataFrame:
+        """The rows that some versions, in ascending order, come to."""
+        folders = self._complete(versions)
+        oldest, *later = (folders[version] for version in versions)
+        whole = read_parquet(self.spark, oldest, self.schema)
+        if not later:
+            return whole
+        reader = self.spark.read.schema(f"{self.schema}, {_VERSION} bigint")
+        return self._apply(whole, reader.option("basePath", self.path).parquet(*later))
+
     def _apply(self, whole: DataFrame, changes: DataFrame) -> DataFrame:
         """Lay versioned changes over a table. While they are small, the table is not shuffled."""
         newest = changes.groupBy(*self.keys).agg(F.max(_VERSION).alias("newest"))
@@ -105,3 +117,16 @@ class UpsertTable:
 
     def _folder(self, version: int | str, attempt: int | str) -> str:
         return f"{self.path}/{_VERSION}={version}/{_ATTEMPT}={attempt}"
+
+
+def _span(version: int) -> int:
+    """How many versions, itself included, the folder of a version holds."""
+    span = 1
+    while version and version % (span * _VERSIONS_PER_MERGE) == 0:
+        span *= _VERSIONS_PER_MERGE
+    return span
+
+
+def _layers(version: int, after: int = -1) -> list[int]:
+    """The fewest versions that hold all changes `after` one version and up to another."""
+    return [*_layers(version - _span(version), after), version] if version > after else []

@@ -16,11 +16,13 @@ _ARCHIVE_SCHEMA = f"partition_no bigint, msg_offset bigint, {EVENT_SCHEMA}, even
 def archive_events(consumer: Consumer, out: str) -> StreamingQuery:
     """Append every record to `out` exactly once, decoded and partitioned by its event's UTC date.
 
-    Nothing is dropped: a record without a readable time goes to the null partition.
+    Nothing is dropped: a record without a readable time goes to the null partition. Each batch is
+    rebalanced by date, so a date gets as many files as its size calls for.
     """
     consumer = consumer.writing_to(out)
     events = decode_events(consumer.records(), keep=["partition_no", "msg_offset"])
-    return consumer.append(events.withColumn("event_date", utc_date("ts")), out, ["event_date"])
+    dated = events.withColumn("event_date", utc_date("ts")).hint("rebalance", "event_date")
+    return consumer.append(dated, out, ["event_date"])
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

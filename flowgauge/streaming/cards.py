@@ -1,6 +1,6 @@
 """Live jobs that follow single cards."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,9 +9,9 @@ from flowgauge.functions.times import MINUTE, add_seconds, whole_seconds
 from flowgauge.model import CARD_CREATED, CARD_DONE, CARD_MOVED, EVENT_ORDER
 from flowgauge.scale.joins import absent_from
 from flowgauge.sources.codec import decode_events
-from flowgauge.sources.files import staged
+from flowgauge.sources.files import Scratch
 from flowgauge.sources.upsert import UpsertTable
-from flowgauge.streaming.consumer import Consumer, query_setting
+from flowgauge.streaming.consumer import BatchHandler, Consumer, query_setting
 
 BURST_SCHEMA = "card_id string, first_at timestamp, last_at timestamp, moves bigint"
 
@@ -19,40 +19,33 @@ _STATE_SCHEMA = (
     "card_id string, last_event struct<ts timestamp, event_id string, to_status string>, "
     "created_at timestamp, done_at timestamp, event_count bigint"
 )
-_CLOCK_SCHEMA = (
-    "card_id string, created_at timestamp, done_at timestamp, last_seen timestamp, batch_id bigint"
-)
-_ALERT_SCHEMA = "card_id string, created_at timestamp, due_at timestamp"
+# Deadlines are numbers, because Parquet cannot skip files by Spark's default timestamps.
+_DEADLINE_SCHEMA = "card_id string, created_at timestamp, due_micros bigint"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_CHECKPOINT_CHANGES_ONLY = f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
 def track_card_state(consumer: Consumer, out: str) -> StreamingQuery:
     """Upsert every card's latest status and milestones after each micro-batch.
 
-    Each figure is a minimum, a maximum or a sum, so the order of arrival does not matter. Cards are
-    never forgotten, which is why they are kept in the table and not in Spark's state store.
+    Each figure is a minimum, a maximum or a sum, so the order of arrival does not matter. A batch
+    looks up and writes only the cards that it names.
     """
     consumer = consumer.writing_to(out)
-    table = _state_table(consumer.spark, out)
-
-    def update_cards(events: DataFrame, batch_id: int) -> None:
-        arrived = events.groupBy("card_id").agg(
+    cards = (
+        decode_events(consumer.records())
+        .where(has("card_id", "ts", "to_status"))
+        .groupBy("card_id")
+        .agg(
             F.max(F.struct(*EVENT_ORDER)).alias("last_event"),
             earliest(CARD_CREATED).alias("created_at"),
             earliest(CARD_DONE).alias("done_at"),
             F.count("*").alias("event_count"),
         )
-        table.merge(
-            arrived,
-            batch_id,
-            last_event=F.max("last_event"),
-            created_at=F.min("created_at"),
-            done_at=F.min("done_at"),
-            event_count=F.sum("event_count"),
-        )
-
-    usable = decode_events(consumer.records()).where(has("card_id", "ts", "to_status"))
-    return consumer.for_each_batch(usable, update_cards)
+    )
+    return _on_changed_cards(consumer, cards, _state_table(consumer.spark, out).upsert)
 
 
 def read_card_state(spark: SparkSession, path: str) -> DataFrame:
@@ -70,38 +63,47 @@ def raise_sla_alerts(consumer: Consumer, out: str, target_minutes: int) -> Strea
 
     An alert is raised as soon as the watermark has passed the deadline, whether or not the card is
     heard of again, and is never withdrawn. A micro-batch judges only the cards that it names and
-    those whose deadline it passes.
+    the deadlines that are still pending, which are kept apart.
     """
     consumer = consumer.writing_to(out)
-    clocks = UpsertTable(consumer.spark, f"{out}/clocks", _CLOCK_SCHEMA, ["card_id"])
     alerts = _alert_table(consumer.spark, out)
-    due_at = add_seconds("created_at", target_minutes * MINUTE)
-
-    def watermark(cards: DataFrame) -> Column:
-        allowance = consumer.lateness_minutes * MINUTE
-        return cards.agg(add_seconds(F.max("last_seen"), -allowance)).scalar()
-
-    def check_deadlines(events: DataFrame, batch_id: int) -> None:
-        _wind_clocks(clocks, events, batch_id)
-        cards = clocks.read(before=batch_id + 1)
-        unjudged = F.col("batch_id") == batch_id
-        if batch_id:
-            unjudged |= due_at >= watermark(clocks.read(before=batch_id))
-        missed = (due_at < watermark(cards)) & (~has("done_at") | (F.col("done_at") > due_at))
-        overdue = cards.where(unjudged & missed)
-        overdue = overdue.select("card_id", "created_at", due_at.alias("due_at"))
-        with staged(overdue, "overdue") as candidates:
-            raised = alerts.read(before=batch_id)
-            alerts.upsert(absent_from(candidates, raised, "card_id"), batch_id)
-
-    ends = consumer.events(CARD_CREATED, CARD_DONE).where(has("card_id"))
-    ends = ends.select("card_id", "event_type", whole_seconds("ts").alias("ts"))
-    return consumer.for_each_batch(ends, check_deadlines)
+    pending = UpsertTable(consumer.spark, f"{consumer.checkpoint}/pending", _DEADLINE_SCHEMA, [])
+    due_at, due = add_seconds("created_at", target_minutes * MINUTE), F.col("due_micros")
+
+    def check_deadlines(changes: DataFrame, batch_id: int) -> None:
+        with Scratch() as scratch:
+            changed = scratch.table(changes, "changed-cards")
+            watermark = consumer.advance_watermark(batch_id, changed)
+            unmet = scratch.table(
+                changed.where(has("created_at") & (~has("done_at") | (F.col("done_at") > due_at)))
+                .select("card_id", "created_at", F.unix_micros(due_at).alias("due_micros"))
+                .union(pending.read(before=batch_id).join(changed, "card_id", "left_anti")),
+                "unmet-deadlines",
+            )
+            pending.upsert(unmet.where(due >= watermark), batch_id)
+            # A deadline only ever moves earlier, so older alerts cannot be these cards'.
+            earliest_due = unmet.agg(F.least(F.min(due), F.lit(watermark))).first()[0]
+            raised = alerts.read_unmerged(before=batch_id).where(due >= earliest_due)
+            alerts.upsert(absent_from(unmet.where(due < watermark), raised, "card_id"), batch_id)
+
+    clocks = (
+        consumer.events(CARD_CREATED, CARD_DONE)
+        .where(has("card_id"))
+        .withColumn("ts", whole_seconds("ts"))
+        .groupBy("card_id")
+        .agg(
+            earliest(CARD_CREATED).alias("created_at"),
+            earliest(CARD_DONE).alias("done_at"),
+            F.max("ts").alias("ts"),
+        )
+    )
+    return _on_changed_cards(consumer, clocks, check_deadlines)
 
 
 def read_sla_alerts(spark: SparkSession, path: str) -> DataFrame:
     """The alerts raised so far."""
-    return _alert_table(spark, path).read()
+    due_at = F.timestamp_micros("due_micros").alias("due_at")
+    return _alert_table(spark, path).read().select("card_id", "created_at", due_at)
 
 
 def store_flapping_bursts(
@@ -123,24 +125,16 @@ def store_flapping_bursts(
         .drop("session_window")
     )
     with query_setting(consumer.spark, _MERGE_SESSIONS_EARLY, "true"):
-        return consumer.append(bursts, out)
+        return consumer.append(consumer.in_real_time(bursts), out)
 
 
-def _wind_clocks(clocks: UpsertTable, events: DataFrame, batch_id: int) -> None:
-    arrived = events.groupBy("card_id").agg(
-        earliest(CARD_CREATED).alias("created_at"),
-        earliest(CARD_DONE).alias("done_at"),
-        F.max("ts").alias("last_seen"),
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-    )
-    clocks.merge(
-        arrived,
-        batch_id,
-        created_at=F.min("created_at"),
-        done_at=F.min("done_at"),
-        last_seen=F.max("last_seen"),
-        batch_id=F.max("batch_id"),
-    )
+def _on_changed_cards(consumer: Consumer, cards: DataFrame, handle: BatchHandler) -> StreamingQuery:
+    """Start an aggregation per card. Cards are never forgotten, so its state must live on disk."""
+    with (
+        query_setting(consumer.spark, f"{_STATE_STORE}.providerClass", _ROCKSDB),
+        query_setting(consumer.spark, _CHECKPOINT_CHANGES_ONLY, "true"),
+    ):
+        return consumer.for_each_batch(cards, handle, "update")
 
 
 def _state_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -148,4 +142,4 @@ def _state_table(spark: SparkSession, path: str) -> UpsertTable:
 
 
 def _alert_table(spark: SparkSession, path: str) -> UpsertTable:
-    return UpsertTable(spark, f"{path}/alerts", _ALERT_SCHEMA, ["card_id"])
+    return UpsertTable(spark, f"{path}/alerts", _DEADLINE_SCHEMA, ["card_id"])

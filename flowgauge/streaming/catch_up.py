@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql.streaming import StreamingQuery
 
 from flowgauge.functions.times import WEEK, period_of
+from flowgauge.model import RECORD_ID
 from flowgauge.sources.files import make_folder, matching, move, partition_number, temporary_folder
 from flowgauge.sources.topic import FolderTopic, appended_after
 from flowgauge.streaming.consumer import Consumer
@@ -18,7 +19,7 @@ def catch_up_weekly(consumer: Consumer, job: LiveJob, out: str) -> None:
 
     The watermark moves between deliveries, so the job's state stays as small as it would have been
     on a weekly schedule. Deliveries are kept with the checkpoint, and a later call continues with
-    the records that were appended after them.
+    the records that they lack, whenever those were appended.
     """
     if consumer.start == "latest":
         raise ValueError("catching up needs a start in the past")
@@ -28,9 +29,10 @@ def catch_up_weekly(consumer: Consumer, job: LiveJob, out: str) -> None:
     make_folder(spark, inbox)
     earlier_deliveries = len(matching(spark, delivered.path))
 
-    records = consumer.topic.read(spark)
+    skipped_until = delivered.backlog_end(spark, consumer.start, consumer.checkpoint)
+    records = appended_after(consumer.topic.read(spark), skipped_until)
     if earlier_deliveries:
-        records = appended_after(records, delivered.end(spark))
+        records = records.join(delivered.read(spark), list(RECORD_ID), "left_anti")
     weekly = records.withColumn("week", period_of("appended_at", WEEK))
     recipient = replace(consumer, topic=delivered, drain=True)
     with temporary_folder(spark, "waiting", parent=consumer.checkpoint) as waiting:

@@ -7,17 +7,21 @@ from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowgauge.functions.events import has
-from flowgauge.model import DEFAULT_LATENESS_MINUTES
+from flowgauge.model import DEFAULT_LATENESS_MINUTES, DEFAULT_WINDOW
 from flowgauge.sources.codec import decode_matching
+from flowgauge.sources.files import remembered
 from flowgauge.sources.topic import Start, Topic
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 _CHANGING_SETTINGS = threading.RLock()
+# Three thousand years in microseconds: more than any event can lie before the epoch.
+_AGES = 3000 * 365 * 86_400 * 10**6
 
 
 @dataclass(frozen=True)
@@ -49,9 +53,34 @@ class Consumer:
         """The stream of the events of some types that have a time."""
         return decode_matching(self.records(), "event_type", event_types).where(has("ts"))
 
-    def watermarked(self, events: DataFrame) -> DataFrame:
-        """Events with the allowed lateness. Only these events move the watermark."""
-        return events.withWatermark("ts", f"{self.lateness_minutes} minutes")
+    def watermarked(self, events: DataFrame, period: str = DEFAULT_WINDOW) -> DataFrame:
+        """Events with the allowed lateness. Only these events move the watermark.
+
+        Spark's watermark starts in 1970 and would take older events for late. So `ts` is moved far
+        ahead, by a multiple of the `period` of any windows; `in_real_time` moves results back.
+        """
+        ahead = events.withColumn("ts", _moved("ts", self._head_start(period)))
+        return ahead.withWatermark("ts", f"{self.lateness_minutes} minutes")
+
+    def in_real_time(self, rows: DataFrame, period: str = DEFAULT_WINDOW) -> DataFrame:
+        """Undo the shift of `watermarked` in all timestamp columns."""
+        times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+        back = -self._head_start(period)
+        return rows.withColumns({name: _moved(name, back) for name in times})
+
+    def watermark_before(self, batch_id: int) -> int:
+        """In epoch microseconds, what `advance_watermark` stored for the previous micro-batch."""
+        return self._stored_watermark(batch_id - 1, lambda: -_AGES) if batch_id else -_AGES
+
+    def advance_watermark(self, batch_id: int, events: DataFrame) -> int:
+        """Store and return the watermark after a batch's `ts`, for a job that acts on it itself."""
+
+        def advanced() -> int:
+            allowed = F.unix_micros(F.max("ts")) - self.lateness_minutes * 60 * 10**6
+            earlier = F.lit(self.watermark_before(batch_id))
+            return events.agg(F.greatest(allowed, earlier)).first()[0]
+
+        return self._stored_watermark(batch_id, advanced)
 
     def expected_records(self) -> DataFrame:
         """A table of records like those the job will get: its backlog, or else the last day."""
@@ -73,6 +102,13 @@ class Consumer:
         """Start a writer with this consumer's checkpoint and trigger."""
         return launch(writer, self.checkpoint, self.drain, self.interval_seconds)
 
+    def _head_start(self, period: str) -> int:
+        far_ahead = self.spark.sql(f"VALUES timestamp_micros({_AGES}) AS ahead(ts)")
+        return far_ahead.select(F.unix_micros(F.window("ts", period)["start"])).first()[0]
+
+    def _stored_watermark(self, batch_id: int, decide: Callable[[], int]) -> int:
+        return remembered(self.spark, f"{self.checkpoint}/watermarks/{batch_id}.json", decide)
+
 
 def launch(
     writer: DataStreamWriter, checkpoint: str | None, drain: bool, interval_seconds: int = 0
@@ -89,9 +125,16 @@ def launch(
 def query_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Apply a setting to the queries that start in the block, each of which keeps its own copy."""
     with _CHANGING_SETTINGS:
-        before = spark.conf.get(name)
+        before = spark.conf.get(name, None)
         spark.conf.set(name, value)
         try:
             yield
         finally:
-            spark.conf.set(name, before)
+            if before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
+
+
+def _moved(instant: str, microseconds: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(instant) + microseconds)

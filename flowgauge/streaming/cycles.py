@@ -1,23 +1,24 @@
 """Live cycle times, from a join of the stream's creations with its completions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowgauge.functions.events import has
 from flowgauge.functions.times import MINUTE, minutes_between, seconds_between, utc_date
 from flowgauge.functions.values import percentage
-from flowgauge.model import CARD_CREATED, CARD_DONE
+from flowgauge.model import CARD_CREATED, CARD_DONE, RECORD_ID
 from flowgauge.operators.summaries import REPORTED_PERCENTILES
-from flowgauge.scale.hot_keys import find_hot_pairings, lane_count
-from flowgauge.scale.joins import salted_join
+from flowgauge.scale.hot_keys import find_hot_pairings, is_among, lane_count
 from flowgauge.scale.percentiles import percentile_name
-from flowgauge.sources.codec import peek
+from flowgauge.sources.codec import decode_matching, peek
 from flowgauge.sources.files import remembered
 from flowgauge.sources.upsert import UpsertTable
 from flowgauge.streaming.consumer import Consumer
 
 LONGEST_CYCLE_DAYS = 7
+# The rows and columns of every card's grid. Runaway automations mostly repeat completions.
+LANES = {CARD_CREATED: 2, CARD_DONE: 8}
 
 # A KLL sketch of this size takes some 50 KB and places a percentile within 0.15% of the ranks.
 _SKETCH_SIZE = 2000
@@ -27,24 +28,35 @@ _DAY_SCHEMA = "flow_date date, cycles bigint, within_target bigint, sketch binar
 def cycle_stream(consumer: Consumer, longest_days: int = LONGEST_CYCLE_DAYS) -> DataFrame:
     """Each pair of a creation and a completion up to `longest_days` later, once both are there.
 
-    Events are forgotten when they are too old to pair. Hot cards are spread over lanes. Lanes are
-    part of the join's state, so they are fixed at the job's first start.
+    Events are forgotten when they are too old to pair. Any card may run wild later, so every card
+    is joined on a grid of `LANES`: a creation is dealt to a row by its place on the topic, a
+    completion to a column, and they meet in one cell. A card that is hot from the start gets many
+    more lanes for its busy end. The grid is part of the join's state, so the first start fixes it.
     """
+    grid_file = f"{consumer.checkpoint}/grid.json"
+    grid = remembered(consumer.spark, grid_file, lambda: _choose_grid(consumer))
+
+    def lanes(own: str, other: str) -> Column:
+        hot = F.when(is_among(F.col("card_id"), grid[own]), grid["hot_lanes"])
+        return hot.when(is_among(F.col("card_id"), grid[other]), 1).otherwise(grid["lanes"][own])
+
+    def times(own: str, other: str, name: str) -> DataFrame:
+        events = decode_matching(consumer.records(), "event_type", [own], keep=RECORD_ID)
+        return consumer.watermarked(events.where(has("card_id", "ts"))).select(
+            "card_id",
+            F.col("ts").alias(name),
+            F.pmod(F.xxhash64(*RECORD_ID), lanes(own, other)).cast("int").alias(f"{own}_lane"),
+            F.explode(F.sequence(F.lit(0), lanes(other, own) - 1)).alias(f"{other}_lane"),
+        )
 
-    def times(event_type: str, name: str) -> DataFrame:
-        events = consumer.watermarked(consumer.events(event_type).where(has("card_id")))
-        return events.select("card_id", F.col("ts").alias(name))
-
-    lanes_file = f"{consumer.checkpoint}/lanes.json"
-    lanes = remembered(consumer.spark, lanes_file, lambda: _choose_lanes(consumer))
-    created, done = times(CARD_CREATED, "created_at"), times(CARD_DONE, "done_at")
+    created = times(CARD_CREATED, CARD_DONE, "created_at")
+    done = times(CARD_DONE, CARD_CREATED, "done_at")
     latest = F.col("created_at") + F.expr(f"INTERVAL {24 * longest_days} HOURS")
+    pairs = created.join(done, ["card_id", f"{CARD_CREATED}_lane", f"{CARD_DONE}_lane"])
+    in_time = F.col("done_at").between(F.col("created_at"), latest)
+    pairs = consumer.in_real_time(pairs.where(in_time))
     minutes = minutes_between("created_at", "done_at").alias("cycle_minutes")
-    return (
-        salted_join(created, done, "card_id", **lanes)
-        .where(F.col("done_at").between(F.col("created_at"), latest))
-        .select("card_id", "created_at", "done_at", minutes)
-    )
+    return pairs.select("card_id", "created_at", "done_at", minutes)
 
 
 def store_cycle_times(consumer: Consumer, out: str) -> StreamingQuery:
@@ -88,11 +100,12 @@ def read_cycle_percentiles(spark: SparkSession, path: str) -> DataFrame:
     return figures.drop("within_target", "sketch")
 
 
-def _choose_lanes(consumer: Consumer) -> dict:
+def _choose_grid(consumer: Consumer) -> dict:
     event_type = peek("event_type")
     is_creation = F.when(event_type.isin(CARD_CREATED, CARD_DONE), event_type == CARD_CREATED)
     left, right, _ = find_hot_pairings(consumer.expected_records(), peek("card_id"), is_creation)
-    return {"split_left": left, "split_right": right, "lanes": lane_count(consumer.spark)}
+    hot_cards = {CARD_CREATED: left, CARD_DONE: right}
+    return hot_cards | {"lanes": LANES, "hot_lanes": lane_count(consumer.spark)}
 
 
 def _daily_table(spark: SparkSession, path: str) -> UpsertTable:

@@ -9,12 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from flowgauge.functions.events import has
 from flowgauge.model import CARD_DONE, DEFAULT_WINDOW, THROUGHPUT_SCHEMA
 from flowgauge.operators.lookups import card_boards
-from flowgauge.operators.throughput import count_per_window, flatten_window, throughput
-from flowgauge.scale.hot_keys import find_hot_keys
-from flowgauge.scale.joins import salted_join
+from flowgauge.operators.throughput import flatten_window, throughput
 from flowgauge.scale.sizes import shuffle_partitions
-from flowgauge.sources.codec import peek
-from flowgauge.sources.files import list_again
+from flowgauge.sources.files import list_again, staged
 from flowgauge.sources.upsert import UpsertTable
 from flowgauge.streaming.consumer import Consumer, query_setting
 
@@ -29,7 +26,7 @@ def store_throughput(consumer: Consumer, out: str, window: str = DEFAULT_WINDOW)
     """
     consumer = consumer.writing_to(out)
     with _few_partitions(consumer.spark):
-        return consumer.append(throughput(_completions(consumer), window), out)
+        return consumer.append(_counts(consumer, window), out)
 
 
 def store_distinct_throughput(
@@ -42,18 +39,18 @@ def store_distinct_throughput(
     """
     consumer = consumer.writing_to(out)
     counts = (
-        _completions(consumer)
+        consumer.watermarked(consumer.events(CARD_DONE), window)
         .groupBy(F.window("ts", window), "event_id", F.unix_micros("ts").alias("instant"))
         .agg(F.count("*").alias("copies"))
         .groupBy("window")
         .agg(F.sum(F.when(has("event_id"), 1).otherwise(F.col("copies"))).alias("completed"))
     )
-    return consumer.append(flatten_window(counts), out)
+    return consumer.append(consumer.in_real_time(flatten_window(counts), window), out)
 
 
 def show_throughput(consumer: Consumer, window: str = DEFAULT_WINDOW) -> StreamingQuery:
     """Print every window whose count has changed, in full, without waiting for it to close."""
-    writer = throughput(_completions(consumer), window).writeStream.outputMode("update")
+    writer = _counts(consumer, window).writeStream.outputMode("update")
     with _few_partitions(consumer.spark):
         return consumer.launch(writer.format("console").options(truncate=False, numRows=_EVERY_ROW))
 
@@ -61,7 +58,7 @@ def show_throughput(consumer: Consumer, window: str = DEFAULT_WINDOW) -> Streami
 def track_throughput(consumer: Consumer, out: str, window: str = DEFAULT_WINDOW) -> StreamingQuery:
     """Keep the changes that `show_throughput` prints in `throughput_table` instead."""
     consumer = consumer.writing_to(out)
-    counts = throughput(_completions(consumer), window)
+    counts = _counts(consumer, window)
     table = throughput_table(consumer.spark, out)
     with _few_partitions(consumer.spark):
         return consumer.for_each_batch(counts, table.upsert, "update")
@@ -77,20 +74,33 @@ def track_board_throughput(
 ) -> StreamingQuery:
     """Keep each board's completions per sliding window current in `board_throughput_table`.
 
-    The files of `cards` are listed anew after each micro-batch, so that new cards find their board.
+    A micro-batch is first reduced to counts per card and window, which disarms any hot card. Only
+    then are the files of `cards` listed anew, so every card stored by then finds its board.
+    The counts are added to a table of the open windows, and closed ones are never read again.
     """
     consumer = consumer.writing_to(out)
     table = board_throughput_table(consumer.spark, out)
-
-    def store_changes(counts: DataFrame, batch_id: int) -> None:
-        table.upsert(counts, batch_id)
-        list_again(cards)
-
-    hot_cards = find_hot_keys(consumer.expected_records(), peek("card_id"))
-    finished = _completions(consumer).select("card_id", "ts")
-    placed = salted_join(finished, card_boards(cards), "card_id", split_left=hot_cards)
-    counts = count_per_window(placed, window, slide, keys=("board_id",))
-    return consumer.for_each_batch(counts, store_changes, "update")
+    schema = f"{table.schema}, changed boolean"
+    open_windows = UpsertTable(consumer.spark, f"{consumer.checkpoint}/open-windows", schema, [])
+
+    def count_batch(finished: DataFrame, batch_id: int) -> None:
+        per_card = finished.groupBy("card_id", F.window("ts", window, slide))
+        per_card = per_card.agg(F.count("*").alias("completed"), F.max("ts").alias("ts"))
+        with staged(flatten_window(per_card), "card-windows") as arrived:
+            list_again(cards)
+            totals = (
+                arrived.join(card_boards(cards), "card_id")
+                .unionByName(open_windows.read(before=batch_id), allowMissingColumns=True)
+                .where(F.unix_micros("window_end") > consumer.watermark_before(batch_id))
+                .groupBy("board_id", "window_start", "window_end")
+                .agg(F.sum("completed").alias("completed"), F.max(has("card_id")).alias("changed"))
+            )
+            open_windows.upsert(totals, batch_id)
+            consumer.advance_watermark(batch_id, arrived)
+        changes = open_windows.read(before=batch_id + 1).where("changed")
+        table.upsert(changes.drop("changed"), batch_id)
+
+    return consumer.for_each_batch(consumer.events(CARD_DONE).select("card_id", "ts"), count_batch)
 
 
 def board_throughput_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -99,8 +109,9 @@ def board_throughput_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, schema, ["board_id", "window_start"])
 
 
-def _completions(consumer: Consumer) -> DataFrame:
-    return consumer.watermarked(consumer.events(CARD_DONE))
+def _counts(consumer: Consumer, window: str) -> DataFrame:
+    completions = consumer.watermarked(consumer.events(CARD_DONE), window)
+    return consumer.in_real_time(throughput(completions, window), window)
 
 
 def _few_partitions(spark: SparkSession) -> AbstractContextManager:

@@ -6,6 +6,7 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from flowgauge.jobs.publishing import publish
 from flowgauge.jobs.snapshots import read_throughput
@@ -16,7 +17,7 @@ from flowgauge.sources.files import read_parquet, stream_parquet
 from flowgauge.sources.topic import FolderTopic
 from flowgauge.streaming import archive, cards, cycles, throughput, wip
 from flowgauge.streaming.catch_up import catch_up_weekly
-from flowgauge.streaming.consumer import Consumer
+from flowgauge.streaming.consumer import Consumer, query_setting
 from tests.build import Card, arrow_table, as_records, at, card_table, created, done, history, moved
 from tests.compare import rows
 
@@ -32,11 +33,13 @@ class Rig:
         self.inbox.mkdir()
 
     def deliver(self, *messages):
-        records = arrow_table(as_records(messages, self.offset), RECORD_SCHEMA)
+        self.append(*as_records(messages, self.offset))
+
+    def append(self, *records):
         draft = self.inbox / "_draft"
-        pq.write_table(records, draft)
+        pq.write_table(arrow_table(records, RECORD_SCHEMA), draft)
         draft.rename(self.inbox / f"{self.offset}.parquet")
-        self.offset += len(messages)
+        self.offset += len(records)
 
     def run(self, job, *messages):
         """Deliver messages, start the job from its checkpoint and wait until it has caught up."""
@@ -137,6 +140,15 @@ class TestThroughput:
         starts = ["00:00", "06:00", "12:00", "18:00"]
         assert rows(counts) == [(7, at(start), at(start, day=1), 1) for start in starts]
 
+    def test_a_late_completion_counts_in_its_boards_open_windows_only_once(self, spark, rig):
+        job = partial(throughput.track_board_throughput, cards=card_table("A"), slide="12 hours")
+        rig.run(job, done("A", "13:00"), done("unlisted", at("00:10", day=1)))
+        rig.run(job, done("A", "14:00"))
+        rig.lose_last_commit()
+        rig.run(job)
+        counts = throughput.board_throughput_table(spark, rig.out).read()
+        assert rows(counts, "window_start", "completed") == [(at("00:00"), 1), (at("12:00"), 2)]
+
     def test_a_running_job_learns_of_new_cards(self, spark, rig, tmp_path):
         folder = str(tmp_path / "cards")
         card_table(Card("old", board_id=1)).write.parquet(folder)
@@ -144,7 +156,7 @@ class TestThroughput:
         query = throughput.track_board_throughput(consumer, rig.out, known)
         try:
             card_table(Card("new", board_id=2)).write.parquet(folder, mode="append")
-            for card in ("old", "new"):
+            for card in ("new", "old"):
                 rig.deliver(done(card, "09:00"))
                 rig.wait_for(query)
         finally:
@@ -162,7 +174,7 @@ class TestCycles:
         query = rig.run(job, done("slow", much_later), created("C", much_later))
         stored = read_parquet(spark, rig.out, CYCLE_SCHEMA)
         assert rows(stored, "card_id", "cycle_minutes") == [("A", 60.0), ("B", 4.0)]
-        assert state_rows(query) == 2
+        assert state_rows(query) == sum(cycles.LANES.values())
 
     @pytest.mark.usefixtures("nothing_is_small")
     def test_a_flood_of_creations_is_spread_and_not_copied(self, spark, rig):
@@ -171,6 +183,13 @@ class TestCycles:
         assert read_parquet(spark, rig.out, CYCLE_SCHEMA).count() == 4000
         assert state_rows(query) == 4000 + lane_count(spark)
 
+    def test_a_card_that_turns_hot_later_is_spread_too(self, spark, rig):
+        rig.run(cycles.store_cycle_times, created("A", "09:00"))
+        rig.run(cycles.store_cycle_times, *[done("A", "09:05")] * 4000)
+        stored = read_parquet(spark, rig.out, CYCLE_SCHEMA)
+        per_task = [count for _, count in rows(stored.groupBy(F.input_file_name()).count())]
+        assert sum(per_task) == 4000 and len(per_task) > 2
+
     def test_a_days_figures_grow_with_its_cycles(self, spark, rig):
         job = partial(cycles.track_cycle_percentiles, target_minutes=60)
         rig.run(job, *(created(card, "09:00") for card in "ABCD"), done("A", "09:10"))
@@ -207,6 +226,34 @@ class TestTables:
         assert archived == [(0, at(day=20).date()), (1, None), (2, at().date())]
         assert (tmp_path / "out" / "event_date=2026-01-01").is_dir()
 
+    def test_a_second_catch_up_finds_records_whenever_they_were_appended(self, spark, rig):
+        first = 0, 5, at("09:00:01"), None, "x"
+        later = (0, 6, at("09:00:01"), None, "x"), (1, 5, at("09:00"), None, "x")
+        for delivery in [first], [*later, (0, 2, at("10:00"), None, "x")]:
+            rig.append(*delivery)
+            catch_up_weekly(rig.consumer, archive.archive_events, rig.out)
+        archived = rows(archive.read_archive(spark, rig.out), "partition_no", "msg_offset")
+        assert archived == [(0, 2), (0, 5), (0, 6), (1, 5)]
+
+    def test_the_archives_files_do_not_multiply_with_the_input_tasks(self, spark, rig):
+        for _ in range(8):
+            rig.deliver(*(done("A", at(day=day)) for day in range(5)))
+        rig.run(archive.archive_events)
+        assert len(archive.read_archive(spark, rig.out).inputFiles()) == 5
+
+    def test_a_busy_date_is_archived_by_several_tasks(self, spark, rig):
+        for _ in range(8):
+            rig.deliver(*[done("A", "09:00")] * 500)
+        with query_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k"):
+            rig.run(archive.archive_events)
+        assert len(archive.read_archive(spark, rig.out).inputFiles()) > 1
+
+    def test_a_small_batch_touches_only_its_own_cards(self, spark, rig):
+        rig.run(cards.track_card_state, *(created(f"C{number}", "09:00") for number in range(2000)))
+        [state] = rig.run(cards.track_card_state, done("C7", "10:00")).lastProgress.stateOperators
+        assert (state.numRowsTotal, state.numRowsUpdated) == (2000, 1)
+        assert spark.read.parquet(f"{rig.out}/version=1").count() == 1
+
     def test_a_restarted_replay_sends_only_new_rows(self, spark, tmp_path):
         source, topic = str(tmp_path / "events"), FolderTopic(str(tmp_path / "replayed"))
         events = [created("A", "09:00:00.000001"), done("A", "10:00")]

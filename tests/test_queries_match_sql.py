@@ -6,7 +6,7 @@ import pytest
 
 from flowgauge.plans.catalog import QUERIES
 from tests import unruly
-from tests.build import write_tables
+from tests.build import Card, as_records, at, created, done, moved, write_tables
 from tests.compare import assert_same_rows, run_sql
 
 STATEMENTS = {
@@ -59,3 +59,22 @@ def test_on_empty_tables(spark, empty_dir, name):
         check(spark, name, empty_dir)
     else:
         assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+@pytest.fixture(scope="module")
+def ancient_dir(tmp_path_factory):
+    """A topic whose events all lie in 1969 and earlier."""
+    times = [at(f"09:{minute:02}:00.5", day=-20_500) for minute in range(12)]
+    events = [created("A", times[0]), *(moved("A", time) for time in times), done("A", times[-1])]
+    events += [moved("B", at(day=-20_499)), done("B", at(day=-20_499)), done("B", at(day=-40_000))]
+    folder = tmp_path_factory.mktemp("ancient")
+    records = [(*record[:2], at(day=100), *record[3:]) for record in as_records(events)]
+    return write_tables(folder, topic_records=records, cards=[Card("A"), Card("B")])
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("live_")])
+def test_live_jobs_keep_events_from_before_1970(spark, ancient_dir, name):
+    if name in STATEMENTS:
+        check(spark, name, ancient_dir)
+    else:
+        assert QUERIES[name](spark, ancient_dir).count() == 1

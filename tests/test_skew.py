@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from flowgauge.operators.cycles import cycle_times
+from flowgauge.operators.throughput import run_chart
 from flowgauge.scale.differences import count_differences
-from flowgauge.scale.hot_keys import find_hot_keys, find_hot_pairings, reduce_by_key
-from flowgauge.scale.joins import absent_from, join_lookup, salted_join
+from flowgauge.scale.hot_keys import HotPairings, find_hot_keys, find_hot_pairings, reduce_by_key
+from flowgauge.scale.joins import absent_from, join_lookup, join_many_to_many, salted_join
 from flowgauge.scale.percentiles import (
     duration_band,
     percentiles,
@@ -21,7 +23,7 @@ from flowgauge.scale.percentiles import (
 )
 from flowgauge.scale.running import accumulate
 from flowgauge.scale.sequences import Sequences
-from tests.build import frame
+from tests.build import at, done, frame, history
 from tests.compare import rows
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -80,7 +82,7 @@ class TestHugeTables:
         def tasks(order):
             # Passing through Python keeps the optimizer from dropping the sort.
             reordered = skewed.sortWithinPartitions(order).mapInArrow(lambda x: x, skewed.schema)
-            joined = salted_join(reordered, lookup, "key", split_left=["hot"])
+            joined = salted_join(reordered, lookup, "key", ["hot"])
             return rows(joined.select("n", F.spark_partition_id()))
 
         assert tasks(F.asc("n")) == tasks(F.desc("n"))
@@ -124,22 +126,34 @@ class TestHugeTables:
         assert dict(rows(joined))["hot"] == expected
 
 
-def test_a_small_table_has_no_hot_keys(skewed):
-    assert find_hot_keys(skewed, F.col("key")) == {}
+def test_a_small_table_has_hot_keys_like_a_large_one(skewed):
+    assert set(find_hot_keys(skewed, F.col("key"))) == {"hot", None}
 
 
 def test_either_side_of_a_join_can_be_split():
-    left = frame([("a", 1), ("a", 2), ("a", 2), ("b", 3), ("c", 4)], "key string, x int")
-    right = frame([("a", 5), ("a", 6), ("b", 7), ("b", 8), ("c", 9)], "key string, y int")
-    salted = salted_join(left, right, "key", split_left=["a"], split_right=["b"])
-    assert rows(salted) == rows(left.join(right, "key"))
+    left = frame([("a", 1), *[("a", 2)] * 9001, ("b", 3), ("b", 3), ("c", 4)], "key string, x int")
+    right = frame([*[("a", 5)] * 3, ("a", 6), ("b", 7), ("b", None), ("c", 9)], "key string, y int")
+    split = join_many_to_many(left, right, "key", HotPairings(["a"], ["b"], []))
+    assert rows(split) == rows(left.join(right, "key"))
+
+
+@pytest.mark.parametrize(("creations", "instants"), [(4000, 8000), (3, 1)])
+def test_default_settings_spread_a_hot_cards_cycles_over_all_tasks(spark, creations, instants):
+    events = spark.range(0, 8000, numPartitions=1).select(
+        F.lit("A").alias("card_id"),
+        F.when(F.col("id") < creations, "card_created").otherwise("card_done").alias("event_type"),
+        F.timestamp_seconds(F.col("id") % instants).alias("ts"),
+    )
+    made = [count for _, count in rows(cycle_times(events).groupBy(F.spark_partition_id()).count())]
+    assert sum(made) == creations * (8000 - creations)
+    assert max(made) < 1.2 * sum(made) / 4
 
 
-def test_splits_that_would_change_the_result_are_refused(lookup):
-    with pytest.raises(ValueError, match="one side only"):
-        salted_join(lookup, lookup, "key", split_left=["hot"], split_right=["hot"])
-    with pytest.raises(ValueError, match="inner join"):
-        salted_join(lookup, lookup, "key", "left", split_right=["hot"])
+def test_a_stray_date_does_not_put_the_run_chart_in_one_task():
+    chart = run_chart(history(done("A", "09:00"), done("B", at("09:00", day=36_500))))
+    made = [count for _, count in rows(chart.groupBy(F.spark_partition_id()).count())]
+    assert sum(made) == 36_500 * 24 + 1
+    assert max(made) < sum(made) / 2
 
 
 def test_null_keys_are_always_absent(skewed):
@@ -166,7 +180,9 @@ def test_counted_differences_equal_those_of_all_pairs():
             gap = None if None in (start, end) else end - start
             expected[key, start and start // 100, end and end // 1000, gap] += m * n
     found = Counter()
-    for *cell, weight in rows(count_differences(as_events(starts), as_events(ends), 100, 1000)):
+    in_cohorts = as_events(starts).withColumn("cohort", F.lit(7).cast("bigint"))
+    counted = count_differences(in_cohorts, as_events(ends), 100, 1000)
+    for *cell, weight in rows(counted.where("cohort = 7").drop("cohort")):
         found[tuple(cell)] += weight
     assert found == expected
 

@@ -94,4 +94,12 @@ def test_old_versions_stop_being_read(table):
         table.upsert(amounts((f"n{version % 2}", version)), version)
     assert rows(table.read()) == [("a", 1), ("b", 1), ("b", 2), ("n0", 16), ("n1", 17)]
     folders = {path.split("/")[-3] for path in table.read().inputFiles()}
-    assert folders == {"version=16", "version=17"}
+    assert folders == {"version=0", "version=16", "version=17"}
+    assert rows(table.read_versions([16])) == [("n0", 16), ("n1", 15)]
+
+
+def test_without_keys_each_version_replaces_all_rows(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, [])
+    for version, pairs in enumerate([[("a", 1)], [("b", 2)], []]):
+        table.upsert(amounts(*pairs), version)
+        assert rows(table.read()) == pairs
