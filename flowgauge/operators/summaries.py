@@ -1,7 +1,8 @@
 """Summaries of the stored metrics, and the report that bundles them.
 
 `cycles` is the output of `cycle_times`, of which only `card_id` and `cycle_minutes` are needed.
-The statistics also accept that of `counted_cycles`, and work in whole seconds.
+The statistics also accept that of `counted_cycles`, and work in whole seconds; targets are
+compared with the minutes as they are given.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,6 @@ from flowgauge.scale.percentiles import (
     percentile_minutes,
     percentile_name,
     rank_durations,
-    within,
 )
 
 REPORTED_PERCENTILES = (50, 85, 95)
@@ -50,7 +50,7 @@ def sla_attainment(cycles: DataFrame, targets: Sequence[float]) -> DataFrame:
         F.struct(
             F.lit(float(target)).alias("target_minutes"),
             occurrences().alias("cards"),
-            within(target).alias("within_target"),
+            total(F.when(F.col("cycle_minutes") <= target, F.col("weight"))).alias("within_target"),
         )
         for target in targets
     ]
@@ -100,9 +100,9 @@ def flow_report(
         slowest.scalar().alias("slowest_cards"),
     ]
     if target_minutes is not None:
-        share = percentage(within(target_minutes), occurrences())
+        share = sla_attainment(cycles, [target_minutes]).select("attainment_pct").scalar()
         figures.append(F.lit(float(target_minutes)).alias("target_minutes"))
-        figures.append(F.round(share, 1).alias("attainment_pct"))
+        figures.append(share.alias("attainment_pct"))
     return rank_durations(_durations(cycles)).agg(*figures)
 
 
@@ -113,6 +113,6 @@ def _summary() -> list[Column]:
 
 def _durations(cycles: DataFrame) -> DataFrame:
     if "cycle_minutes" not in cycles.columns:
-        return cycles
+        return cycles.withColumn("cycle_minutes", F.col("seconds") / MINUTE)
     seconds = F.rint(F.col("cycle_minutes") * MINUTE).cast("bigint")
     return cycles.withColumns({"seconds": seconds, "weight": F.lit(1).cast("bigint")})

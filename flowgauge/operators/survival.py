@@ -4,7 +4,7 @@ Cycle times see finished cards only, which favours the quick ones. Here an unfin
 too, for as long as it has been seen: from its creation to the newest event.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.functions.events import has, latest_instant
@@ -12,37 +12,75 @@ from flowgauge.functions.times import DAY, HOUR, seconds_between
 from flowgauge.operators.cycles import orderly_lifecycles
 from flowgauge.operators.lookups import card_boards
 from flowgauge.scale.joins import join_lookup
-from flowgauge.scale.running import so_far
-from flowgauge.sources.files import materialize
+from flowgauge.scale.percentiles import duration_band
+from flowgauge.scale.running import accumulate, so_far
+from flowgauge.sources.files import Scratch, materialize
+
+# Hazards are summed as decimals, so that a stretch without completions adds exactly nothing.
+_EXACT = "decimal(18, 16)"
+# The hazard of an age that no card outlives: a chance of 1 to the precision of a double.
+_CERTAIN = 40.0
 
 
 def completion_survival(events: DataFrame) -> DataFrame:
     """For each age in whole hours, the chance that a card is still open after it."""
-    life_table = _life_table(_ages(events, HOUR))
-    curve = life_table.withColumn("survival", _chance_to_stay_open(so_far("age")))
-    return curve.withColumnRenamed("age", "age_hours")
+    life_table = _ages(events, HOUR).groupBy(F.col("age").alias("age_hours"))
+    staying = 1 - F.col("completed") / F.col("at_risk")
+    return (
+        life_table.agg(F.count("*").alias("at_risk"), *_outcomes())
+        .withColumn("at_risk", F.sum("at_risk").over(so_far(F.desc("age_hours"))))
+        .withColumn("survival", F.product(staying).over(so_far("age_hours")))
+    )
 
 
 def open_card_outlook(events: DataFrame, cards: DataFrame, days: int = 7) -> DataFrame:
     """Each open card's chance of being completed within `days` more days of age.
 
-    It is learned from the `comparable_cards` of the same board that reached the card's age. A card
-    that is older than any its board has finished gets 0, which makes it a candidate for closing.
+    It is learned from the `comparable_cards` of the same board that reached the card's age, to the
+    second, and only completions at a greater age count. A card that is older than any its board has
+    finished gets 0, which makes it a candidate for closing.
     """
-    ages = materialize(_ages(events, DAY).join(card_boards(cards), "card_id"), "card-ages")
-    coming_days = Window.partitionBy("board_id").orderBy("age").rangeBetween(0, days - 1)
-    outlooks = _life_table(ages, "board_id").select(
-        "board_id",
-        "age",
-        F.col("at_risk").alias("comparable_cards"),
-        (1 - _chance_to_stay_open(coming_days)).alias("finish_probability"),
+    ages = _ages(events, 1).withColumnRenamed("age", "seconds").join(card_boards(cards), "card_id")
+    slot, age_days = ["board_id", "seconds"], F.floor(F.col("seconds") / DAY).alias("age_days")
+    with Scratch() as scratch:
+        ages = scratch.table(ages, "card-ages")
+        outlooks = _outlooks(ages, days * DAY)
+        placed = join_lookup(ages.where(~F.col("finished")), outlooks, slot)
+        columns = "card_id", "board_id", age_days, "comparable_cards", "finish_probability"
+        return materialize(placed.select(*columns), "outlooks")
+
+
+def _outlooks(ages: DataFrame, horizon: int) -> DataFrame:
+    """Per board and age of an open card: how far the board's curve falls over the `horizon`."""
+    seconds, completed, at_risk = F.col("seconds"), F.col("completed"), F.col("at_risk")
+    horizons = ages.where(~F.col("finished")).withColumn("seconds", seconds + horizon)
+    is_horizon = F.bool_or(~has("card_id")).alias("is_horizon")
+    hazard = F.coalesce(-F.log1p(-F.try_divide(completed, at_risk)), F.lit(_CERTAIN))
+    life_table = (
+        ages.unionByName(horizons.select("board_id", "seconds"), allowMissingColumns=True)
+        .groupBy("board_id", "seconds")
+        .agg(F.count("card_id").alias("cards"), is_horizon, *_outcomes())
+    )
+    by_age = {"keys": ["board_id"], "order": ["seconds"], "block": duration_band()}
+    steps = (
+        accumulate(life_table, {"passed": "cards"}, overall={"all_cards": "cards"}, **by_age)
+        .withColumn("at_risk", F.col("all_cards") - F.col("passed") + F.col("cards"))
+        .withColumn("hazard", F.when(completed > 0, hazard).otherwise(0).cast(_EXACT))
     )
-    return join_lookup(ages.where(~F.col("finished")), outlooks, ["board_id", "age"]).select(
-        "card_id",
-        "board_id",
-        F.col("age").alias("age_days"),
-        "comparable_cards",
-        "finish_probability",
+    curve = accumulate(steps, {"total_hazard": "hazard"}, **by_age)
+
+    def end(age: Column, sign: int) -> Column:
+        return F.struct(age.alias("age"), (sign * F.col("total_hazard")).alias("hazard"))
+
+    start = F.when(F.col("still_open") > 0, end(seconds, -1))
+    stop = F.when(F.col("is_horizon"), end(seconds - horizon, 1))
+    return (
+        curve.select("board_id", at_risk, F.inline(F.array_compact(F.array(start, stop))))
+        .groupBy("board_id", F.col("age").alias("seconds"))
+        .agg(
+            F.max(at_risk).alias("comparable_cards"),
+            (1 - F.exp(-F.sum("hazard"))).alias("finish_probability"),
+        )
     )
 
 
@@ -54,15 +92,7 @@ def _ages(events: DataFrame, unit: int) -> DataFrame:
     return cards.select("card_id", has("done_at").alias("finished"), age.alias("age"))
 
 
-def _life_table(ages: DataFrame, *keys: str) -> DataFrame:
-    """Per age: the cards that reached it, that were completed at it and that are now that old."""
-    at_risk = F.sum(F.count("*")).over(so_far(F.desc("age"), *keys))
-    return ages.groupBy(*keys, "age").agg(
-        at_risk.alias("at_risk"),
-        F.count_if("finished").alias("completed"),
-        F.count_if(~F.col("finished")).alias("still_open"),
-    )
-
-
-def _chance_to_stay_open(through_ages: WindowSpec) -> Column:
-    return F.product(1 - F.col("completed") / F.col("at_risk")).over(through_ages)
+def _outcomes() -> list[Column]:
+    """Aggregates per age: the cards that were completed at it, and that are now that old."""
+    finished = F.col("finished")
+    return [F.count_if(finished).alias("completed"), F.count_if(~finished).alias("still_open")]
