@@ -1,14 +1,16 @@
 """What each command does. Its docstring is also its help text."""
 
+import inspect
 from argparse import Namespace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge import model
-from flowgauge.jobs import history, incremental, publishing, snapshots
+from flowgauge.jobs import history, incremental, publishing, reconciliation, snapshots
 from flowgauge.jobs.end_to_end import topic_to_report
 from flowgauge.jobs.report import as_json, as_text, stored_report
+from flowgauge.jobs.retirement import WorkingHistory
 from flowgauge.plans.catalog import QUERIES
 from flowgauge.sources.files import read_parquet, stream_parquet
 from flowgauge.sources.topic import FolderTopic, KafkaTopic, Topic
@@ -29,6 +31,7 @@ LIVE_JOBS = {
     "sla-alerts": (cards.raise_sla_alerts, ("target_minutes",)),
     "flapping-cards": (cards.store_flapping_bursts, ()),
 }
+QUERY_SETTINGS = ("cutoff", "first_start", "window", "n", "targets")
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -112,11 +115,35 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     incremental.refresh_cycle_snapshot(_events(spark, args), _topic(args).read(spark), args.out)
 
 
+def periods(spark: SparkSession, args: Namespace) -> None:
+    """Update the history's status periods for the cards that the topic has news of."""
+    incremental.update_status_periods(_events(spark, args), _topic(args).read(spark), args.out)
+
+
+def retire(spark: SparkSession, args: Namespace) -> None:
+    """Move the cards that were finished before a cutoff from a working history to cold storage."""
+    working = WorkingHistory(spark, args.out)
+    working.start(_events(spark, args))
+    working.retire(args.cutoff)
+
+
+def reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Compare stored throughput with a recount from the archive."""
+    stored = snapshots.read_throughput(spark, args.throughput)
+    _deliver(reconciliation.reconcile(stored, _events(spark, args)), args.out)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
-    result = QUERIES[args.name](spark, args.data)
-    if args.out:
-        result.write.parquet(args.out)
+    settings = {name: value for name, value in vars(args).items() if name in QUERY_SETTINGS}
+    if unknown := settings.keys() - inspect.signature(QUERIES[args.name]).parameters.keys():
+        raise ValueError(f"{args.name} does not take --{min(unknown).replace('_', '-')}")
+    _deliver(QUERIES[args.name](spark, args.data, **settings), args.out)
+
+
+def _deliver(result: DataFrame, out: str | None) -> None:
+    if out:
+        result.write.parquet(out)
     else:
         result.show(truncate=False)
 

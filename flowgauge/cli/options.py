@@ -1,6 +1,6 @@
 """The commands and their options."""
 
-from argparse import ArgumentParser
+from argparse import SUPPRESS, ArgumentParser
 from collections.abc import Callable
 from datetime import UTC, datetime
 
@@ -22,11 +22,14 @@ def build_parser() -> ArgumentParser:
 
 
 def start_position(text: str) -> Start:
-    """Read the value of `--start`. A time without an offset is UTC."""
-    if text in ("earliest", "latest"):
-        return text
-    instant = datetime.fromisoformat(text)
-    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+    """Read the value of `--start`."""
+    return text if text in ("earliest", "latest") else instant(text)
+
+
+def instant(text: str) -> datetime:
+    """Read an ISO-8601 date or time, as UTC if it has no offset."""
+    value = datetime.fromisoformat(text)
+    return value if value.tzinfo else value.replace(tzinfo=UTC)
 
 
 def _commands() -> dict[Callable, list[ArgumentParser]]:
@@ -40,19 +43,24 @@ def _commands() -> dict[Callable, list[ArgumentParser]]:
     drain = _option("--drain", action="store_true", help="stop once the input has been handled")
     resume = _option("--resume", action="store_true", help="skip what is on the topic already")
     hourly = _option("--with-throughput", action="store_true", help="also store hourly throughput")
+    cutoff = _option("--cutoff", type=instant, required=True, help="an ISO-8601 date or time")
+    counts = _option("--throughput", required=True, help="the output folder of consume")
     return {
         commands.publish: [events, topic, resume],
         commands.replay: [events, topic, checkpoint, drain],
         commands.consume: [topic, out_or_console, consumer, drain],
         commands.live: [_live_options(), topic, out, consumer, drain],
         commands.snapshot: [events, out, hourly],
-        commands.report: [_report_options(), target],
+        commands.report: [_report_options(), counts, target],
         commands.end_to_end: [topic, out, target],
         commands.validate: [topic, out],
         commands.dedupe: [events, out],
         commands.merge: [topic, history],
         commands.backfill: [events, topic, out],
         commands.refresh: [events, topic, out],
+        commands.periods: [events, topic, out],
+        commands.retire: [events, out, cutoff],
+        commands.reconcile: [events, counts, out_or_console],
         commands.query: [_query_options(), out_or_console],
     }
 
@@ -113,7 +121,6 @@ def _live_options() -> ArgumentParser:
 
 def _report_options() -> ArgumentParser:
     own = _option("--metrics-dir", required=True, help="the output folder of snapshot")
-    own.add_argument("--throughput", required=True, help="the output folder of consume")
     own.add_argument("--json", action="store_true", help="print JSON instead of text")
     return own
 
@@ -121,4 +128,10 @@ def _report_options() -> ArgumentParser:
 def _query_options() -> ArgumentParser:
     own = _option("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     own.add_argument("--data", required=True, help="folder of input tables")
+    settings = own.add_argument_group("settings of some queries", argument_default=SUPPRESS)
+    settings.add_argument("--cutoff", type=instant, help="learn from or retire what came before")
+    settings.add_argument("--first-start", type=instant, help="the end of the backlog to skip")
+    settings.add_argument("--window", help="the length of a throughput window, such as '1 day'")
+    settings.add_argument("--n", type=int, help="how many of the slowest cycles to list")
+    settings.add_argument("--targets", type=float, nargs="+", help="cycle-time targets in minutes")
     return own

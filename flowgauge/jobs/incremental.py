@@ -13,19 +13,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge.functions.events import has, is_type
-from flowgauge.model import CARD_CREATED, CARD_DONE, CYCLE_SCHEMA, RECORD_ID, THROUGHPUT_SCHEMA
+from flowgauge.model import (
+    CARD_CREATED,
+    CARD_DONE,
+    CYCLE_SCHEMA,
+    EVENT_ORDER,
+    RECORD_ID,
+    THROUGHPUT_SCHEMA,
+)
 from flowgauge.operators.cycles import cycle_times
+from flowgauge.operators.statuses import status_periods
 from flowgauge.operators.throughput import throughput
 from flowgauge.scale.joins import absent_from, join_lookup
-from flowgauge.sources.codec import decode_matching
-from flowgauge.sources.files import exists, read_parquet, staged
+from flowgauge.sources.codec import decode_events, decode_matching
+from flowgauge.sources.files import exists, staged
 from flowgauge.sources.upsert import UpsertTable
 
 _FACTS = ("event_type", "card_id", "ts")
-_LEDGER_SCHEMA = (
-    "partition_no bigint, msg_offset bigint, event_type string, card_id string, ts timestamp, "
-    "version bigint"
-)
 
 
 def throughput_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -43,7 +47,7 @@ def backfill_throughput(history: DataFrame, records: DataFrame, path: str) -> No
     if table.next_version() == 0:
         table.upsert(_hours(history, added=F.lit(0).cast("bigint")), version=0)
     version = table.next_version()
-    ledger = _update_ledger(history, records, [CARD_DONE], path, version)
+    ledger = _update_ledger(_identified(records, [CARD_DONE]), path, version, history)
     completed, added = F.sum("completed"), F.sum("added")
     table.merge(
         _hours(ledger.where(F.col("version") == version), added=F.col("completed")),
@@ -68,7 +72,7 @@ def refresh_cycle_snapshot(history: DataFrame, records: DataFrame, path: str) ->
     if table.next_version() == 0:
         table.upsert(cycle_times(history).withColumn("refreshed", F.lit(False)), version=0)
     version = table.next_version()
-    ledger = _update_ledger(history, records, [CARD_CREATED, CARD_DONE], path, version)
+    ledger = _update_ledger(_identified(records, [CARD_CREATED, CARD_DONE]), path, version, history)
     affected = ledger.where(F.col("version") == version).select("card_id").distinct()
     ends = history.where(is_type(CARD_CREATED, CARD_DONE)).select(*_FACTS)
     ends = join_lookup(ends.unionByName(ledger.select(*_FACTS)), affected, "card_id", "left_semi")
@@ -76,21 +80,48 @@ def refresh_cycle_snapshot(history: DataFrame, records: DataFrame, path: str) ->
         table.upsert(cycle_times(their_events).withColumn("refreshed", F.lit(True)), version)
 
 
+def status_table(spark: SparkSession, path: str) -> UpsertTable:
+    """Every card's `status_periods`."""
+    schema = "card_id string, status string, valid_from timestamp, valid_to timestamp"
+    return UpsertTable(spark, path, schema, ["card_id"])
+
+
+def update_status_periods(history: DataFrame, records: DataFrame, path: str) -> None:
+    """Close, split or move the periods of the cards that the records name, however late they come.
+
+    The first run starts `status_table` with the periods of the history. Here an event counts even
+    if the history has its id, since a mere repeat changes no period.
+    """
+    table, facts = status_table(history.sparkSession, path), ("card_id", *EVENT_ORDER)
+    if table.next_version() == 0:
+        table.upsert(status_periods(history), version=0)
+    version = table.next_version()
+    delivered = decode_events(records, keep=RECORD_ID).where(has("card_id", "ts", "to_status"))
+    ledger = _update_ledger(delivered.select(*RECORD_ID, *facts), path, version)
+    affected = ledger.where(F.col("version") == version).select("card_id").distinct()
+    events = history.select(*facts).union(ledger.select(*facts))
+    with staged(join_lookup(events, affected, "card_id", "left_semi"), "affected-events") as theirs:
+        table.upsert(status_periods(theirs), version)
+
+
+def _identified(records: DataFrame, event_types: Sequence[str]) -> DataFrame:
+    events = decode_matching(records, "event_type", event_types, keep=RECORD_ID)
+    return events.where(has("event_id")).select("event_id", *RECORD_ID, *_FACTS)
+
+
 def _update_ledger(
-    history: DataFrame, records: DataFrame, event_types: Sequence[str], table: str, version: int
+    delivered: DataFrame, table: str, version: int, known: DataFrame | None = None
 ) -> DataFrame:
-    """Append the new events that a table's ledger lacks, and return the whole ledger."""
-    spark, path = history.sparkSession, f"{table}/ledger"
-    delivered = decode_matching(records, "event_type", event_types, keep=RECORD_ID)
-    delivered = delivered.where(has("event_id")).select("event_id", *RECORD_ID, *_FACTS)
+    """Append the records that a table's ledger lacks, but for `known` ids, and return all of it."""
+    spark, path = delivered.sparkSession, f"{table}/ledger"
+    entries = delivered.withColumn("version", F.lit(version).cast("bigint"))
+    reader = spark.read.schema(entries.schema)
     if exists(spark, path):
-        recorded = read_parquet(spark, path, _LEDGER_SCHEMA)
-        delivered = delivered.join(recorded, list(RECORD_ID), "left_anti")
-    with staged(delivered, "delivered") as unrecorded:
-        new_events = absent_from(unrecorded, history, "event_id").drop("event_id")
-        entries = new_events.withColumn("version", F.lit(version).cast("bigint"))
-        entries.write.parquet(path, mode="append")
-    return read_parquet(spark, path, _LEDGER_SCHEMA)
+        entries = entries.join(reader.parquet(path), list(RECORD_ID), "left_anti")
+    with staged(entries, "delivered") as unrecorded:
+        new = unrecorded if known is None else absent_from(unrecorded, known, "event_id")
+        new.write.parquet(path, mode="append")
+    return reader.parquet(path)
 
 
 def _hours(events: DataFrame, added: Column) -> DataFrame:

@@ -28,6 +28,18 @@ def status_changes(events: DataFrame) -> Sequences:
     return card_histories(events).with_previous().where(changes_status())
 
 
+def status_periods(events: DataFrame) -> DataFrame:
+    """Each card's stays in a `status`, from `valid_from` up to `valid_to`; its last has no end.
+
+    Of a card's events at one instant only the last counts, so no period is empty.
+    """
+    is_last_of_instant = ~F.col("ts").eqNullSafe(F.col("next.ts"))
+    counting = card_histories(events).with_next().where(is_last_of_instant)
+    periods = counting.with_previous().where(changes_status()).with_next().rows()
+    columns = periods.select("card_id", "to_status", "ts", "next.ts")
+    return columns.toDF("card_id", "status", "valid_from", "valid_to")
+
+
 def until_first_done(events: DataFrame) -> Sequences:
     """Histories through each card's first arrival in `done`, with `previous`.
 

@@ -1,8 +1,12 @@
 """The four flow metrics of the whole history, and their summaries."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from flowgauge.operators import aging, cycles, summaries, survival, throughput, wip
+from flowgauge.model import DEFAULT_WINDOW
+from flowgauge.operators import aging, cycles, summaries, survival, wip
+from flowgauge.operators import throughput as counting
 from flowgauge.plans.definitions import HOUR_BOUNDS, OVER_HISTORY, ROUNDED_SUMMARY
 from flowgauge.sources import tables
 
@@ -10,19 +14,19 @@ SLA_TARGETS = (0, 10, 60, 120, 1440)
 WIDE_WORKFLOW = ("doing", "review", "blocked")
 
 
-def hourly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def throughput(spark: SparkSession, data_dir: str, window: str = DEFAULT_WINDOW) -> DataFrame:
     """Completions per hour."""
-    return throughput.throughput(tables.events(spark, data_dir), "1 hour")
+    return counting.throughput(tables.events(spark, data_dir), window)
 
 
-HOURLY_THROUGHPUT_SQL = f"""{OVER_HISTORY}
+THROUGHPUT_SQL = f"""{OVER_HISTORY}
 SELECT {HOUR_BOUNDS}, count(*) AS completed FROM completions GROUP BY hour
 """
 
 
 def throughput_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completions of all hours together."""
-    return summaries.throughput_total(hourly_throughput(spark, data_dir))
+    return summaries.throughput_total(throughput(spark, data_dir))
 
 
 THROUGHPUT_TOTAL_SQL = f"{OVER_HISTORY} SELECT count(*) AS total_completed FROM completions"
@@ -30,7 +34,7 @@ THROUGHPUT_TOTAL_SQL = f"{OVER_HISTORY} SELECT count(*) AS total_completed FROM
 
 def throughput_run_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly throughput for a dashboard: no gaps, a moving average and a running total."""
-    return throughput.run_chart(tables.events(spark, data_dir))
+    return counting.run_chart(tables.events(spark, data_dir))
 
 
 THROUGHPUT_RUN_CHART_SQL = f"""{OVER_HISTORY},
@@ -62,10 +66,12 @@ def cycle_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 CYCLE_TIME_SUMMARY_SQL = f"{OVER_HISTORY} {ROUNDED_SUMMARY}"
 
 
-def sla_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+def sla_attainment(
+    spark: SparkSession, data_dir: str, targets: Sequence[float] = SLA_TARGETS
+) -> DataFrame:
     """The share of cycles within each of several targets, from at once to a day."""
     counted = cycles.counted_cycles(tables.events(spark, data_dir))
-    return summaries.sla_attainment(counted, SLA_TARGETS)
+    return summaries.sla_attainment(counted, targets)
 
 
 SLA_ATTAINMENT_SQL = f"""{OVER_HISTORY},

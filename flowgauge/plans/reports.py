@@ -1,9 +1,12 @@
 """Stored metrics and the flow report that is made from them."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowgauge.jobs import end_to_end, incremental, report, snapshots
+from flowgauge.jobs import end_to_end, incremental, reconciliation, report, snapshots
+from flowgauge.jobs.retirement import WorkingHistory
 from flowgauge.model import DEFAULT_TARGET_MINUTES
 from flowgauge.plans.definitions import (
     HOUR_BOUNDS,
@@ -14,6 +17,11 @@ from flowgauge.plans.definitions import (
 )
 from flowgauge.sources import tables
 from flowgauge.sources.files import scratch_folder
+from flowgauge.streaming.archive import read_archive
+from flowgauge.streaming.catch_up import catch_up_weekly
+from flowgauge.streaming.consumer import Consumer
+
+RETIREMENT_CUTOFF = datetime(2026, 3, 5, tzinfo=UTC)
 
 _WIP_AND_SLOWEST = """
     (SELECT coalesce(sum(step), 0)::BIGINT FROM wip_steps) AS current_wip,
@@ -96,5 +104,85 @@ FROM completions GROUP BY hour
 """
 
 
+def reconcile_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and archive the topic week by week, then show what the count dropped as late."""
+    out = scratch_folder(spark, "reconciliation")
+    consumer = Consumer(spark, tables.topic(data_dir), "earliest")
+    catch_up_weekly(consumer, reconciliation.count_and_archive, out)
+    stored = snapshots.read_throughput(spark, f"{out}/throughput")
+    return reconciliation.reconcile(stored, read_archive(spark, f"{out}/events"))
+
+
+RECONCILE_THROUGHPUT_SQL = f"""{OVER_TOPIC},
+delivered AS (
+    SELECT hour, max(ts) OVER () AS newest,
+           max(ts) OVER (ORDER BY floor(epoch(appended_at) / 604800)
+                         GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+    FROM completions
+)
+SELECT {HOUR_BOUNDS},
+       count(*) FILTER (hour + INTERVAL 70 MINUTE > coalesce(newest_before, '-infinity')) AS stored,
+       count(*) AS recounted, recounted - stored AS dropped
+FROM delivered WHERE hour + INTERVAL 70 MINUTE <= newest GROUP BY hour
+"""
+
+
+def card_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every card's status periods, then correct them with the topic's new and late events."""
+    out, history = scratch_folder(spark, "status-periods"), tables.events(spark, data_dir)
+    incremental.update_status_periods(history, tables.topic(data_dir).read(spark), out)
+    return incremental.status_table(spark, out).read()
+
+
+CARD_STATUS_HISTORY_SQL = f"""{OVER_BOTH},
+counting AS (
+    FROM (FROM history UNION ALL BY NAME FROM decoded)
+    WHERE card_id IS NOT NULL AND ts IS NOT NULL AND to_status IS NOT NULL
+    QUALIFY 1 = row_number() OVER (PARTITION BY card_id, ts
+                                   ORDER BY event_id DESC NULLS LAST, to_status DESC)
+),
+changes AS (
+    FROM counting
+    QUALIFY to_status IS DISTINCT FROM lag(to_status) OVER (PARTITION BY card_id ORDER BY ts)
+)
+SELECT card_id, to_status AS status, ts AS valid_from,
+       lead(ts) OVER (PARTITION BY card_id ORDER BY ts) AS valid_to
+FROM changes
+"""
+
+
+def retire_finished_cards(
+    spark: SparkSession, data_dir: str, cutoff: datetime = RETIREMENT_CUTOFF
+) -> DataFrame:
+    """Move long-finished cards to cold storage, and show that the hourly metrics are unchanged."""
+    history = WorkingHistory(spark, scratch_folder(spark, "working-history"))
+    history.start(tables.events(spark, data_dir))
+    history.retire(cutoff)
+    return history.hourly_figures()
+
+
+RETIRE_FINISHED_CARDS_SQL = f"""{OVER_HISTORY},
+fates AS (
+    SELECT card_id, count(*) FILTER (event_type = 'card_created') AS creations,
+           count(ts) FILTER (event_type = 'card_done') > 0
+           AND max(ts) < TIMESTAMP '{RETIREMENT_CUTOFF:%Y-%m-%d %H:%M}' AS retires
+    FROM events GROUP BY card_id
+),
+hours AS (
+    SELECT hour AS window_start, count(*) FILTER (retires IS NOT true) AS kept,
+           count(*) FILTER (retires) AS retired
+    FROM events LEFT JOIN fates USING (card_id) GROUP BY hour
+),
+metrics AS (
+    SELECT hour AS window_start, count(*) FILTER (event_type = 'card_done') AS completed,
+           coalesce(sum(creations) FILTER (event_type = 'card_done'), 0)::BIGINT AS cycles,
+           (sum(count(*) FILTER (to_status = 'doing') - count(*) FILTER (to_status = 'done'))
+            OVER (ORDER BY hour))::BIGINT AS wip
+    FROM events LEFT JOIN fates USING (card_id) WHERE ts IS NOT NULL GROUP BY hour
+)
+FROM hours LEFT JOIN metrics USING (window_start)
+"""
+
+
 def _named(rows: DataFrame, metric: str) -> DataFrame:
     return rows.select(F.lit(metric).alias("metric"), "*")

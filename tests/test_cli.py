@@ -10,6 +10,7 @@ from flowgauge.cli import main
 from flowgauge.cli.options import start_position
 from flowgauge.jobs import history as stored
 from flowgauge.jobs import incremental
+from flowgauge.jobs.retirement import WorkingHistory
 from flowgauge.streaming.throughput import board_throughput_table
 from tests.build import Card, as_records, at, created, done, moved, write_tables
 from tests.compare import rows
@@ -29,8 +30,8 @@ def run(spark, tmp_path, capsys):
     news = as_records([*EVENTS, done("A", "10:00", "A-5"), "not JSON"])
     write_tables(tmp_path, board_events=EVENTS, topic_records=news, cards=[Card("A")])
 
-    def run(line):
-        main([word.replace("~", str(tmp_path)) for word in line.split()])
+    def run(line, *more):
+        main([word.replace("~", str(tmp_path)) for word in [*line.split(), *more]])
         return capsys.readouterr().out
 
     return run
@@ -103,6 +104,25 @@ def test_a_query_is_shown_or_stored_but_never_overwrites(spark, run, tmp_path):
         run("query top_slowest --data ~ --out ~/slowest")
 
 
+def test_a_query_takes_its_settings_from_the_command_line(run):
+    assert "|2 " in run("query throughput --data ~ --window", "1 day")
+    assert "30.0" not in run("query top_slowest --data ~ --n 1")
+    assert "|50.0 " in run("query sla_attainment --data ~ --targets 45")
+    assert "|A " in run("query predict_cycle_time --data ~ --cutoff 2026-01-01")
+    with pytest.raises(SystemExit, match="does not take --n"):
+        run("query throughput --data ~ --n 1")
+
+
+def test_commands_that_keep_and_check_a_history(spark, run, tmp_path):
+    events, topic = "--events ~/board_events.parquet", "--folder ~/topic_records.parquet"
+    run(f"periods {events} {topic} --out ~/periods")
+    assert incremental.status_table(spark, str(tmp_path / "periods")).read().count() == 5
+    run(f"retire {events} --out ~/working --cutoff 2026-01-01T10:00")
+    assert WorkingHistory(spark, str(tmp_path / "working")).cold_events().count() == 3
+    run(f"consume {topic} --start earliest --drain --out ~/hours")
+    assert "recounted" in run(f"reconcile {events} --throughput ~/hours")
+
+
 def test_a_start_time_without_an_offset_is_utc():
     assert start_position("2026-01-01T09:00") == at("09:00")
     assert start_position("2026-01-01T10:00+01:00") == at("09:00")

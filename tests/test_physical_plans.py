@@ -19,7 +19,7 @@ def plan_of(spark, empty_dir, capsys):
 
 
 def test_throughput_reads_two_columns_and_filters_in_the_scan(plan_of):
-    plan = plan_of("hourly_throughput")
+    plan = plan_of("throughput")
     assert "ReadSchema: struct<event_type:string,ts:timestamp>" in plan
     assert "EqualTo(event_type,card_done)" in plan
 
@@ -28,7 +28,7 @@ def test_throughput_reads_two_columns_and_filters_in_the_scan(plan_of):
     ("name", "shuffles"),
     [
         ("decode_events", 0),
-        ("hourly_throughput", 1),
+        ("throughput", 1),
         ("lifecycle_audit", 1),
         ("flow_efficiency", 1),
         ("missing_event_steps", 1),
