@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +23,7 @@ _TOPICS = 2**16
 # What a document costs besides its text; it limits the number of tiny documents in a shard.
 _DOCUMENT_BYTES = 512
 _SEQUENCES_PER_SHARD = 2**32
+_PORTIONS_ENCODED_TOGETHER = 48
 _ENCODED = "shard long, draw long, doc_id long, tokens binary, terms binary, weights binary"
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
@@ -85,11 +86,12 @@ def pack_by_retrieval(
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
         encoder, statistics = Encoder(shared.value[0]), _Statistics(*shared.value[1])
-        for batch in arrays.text_portions(batches):
-            ids, bounds = encoder.encode(batch["text"])
-            ended = np.insert(ids.astype(id_type), bounds[1:], end_id)
-            tokens = arrays.packed_column(ended, bounds + np.arange(len(bounds)))
-            yield _indexed(batch, tokens, statistics, shard_bytes)
+        portions = arrays.text_portions(batches)
+        while group := list(islice(portions, _PORTIONS_ENCODED_TOGETHER)):
+            for batch, (ids, bounds) in zip(group, encoder.encode([own["text"] for own in group])):
+                ended = np.insert(ids.astype(id_type), bounds[1:], end_id)
+                tokens = arrays.packed_column(ended, bounds + np.arange(len(bounds)))
+                yield _indexed(batch, tokens, statistics, shard_bytes)
 
     def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
         sequences = Counter()

@@ -3,6 +3,7 @@
 import json
 import os
 import string
+from collections.abc import Iterator, Sequence
 from itertools import chain
 from pathlib import Path
 
@@ -15,8 +16,8 @@ from flowgauge.llm.common import arrays
 # The first bytes of the white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
-_MOST_REMEMBERED_WORDS = 750_000
-_WORDS_PER_CALL = 256
+_PIECES_PER_CALL = 2**14
+_PIECES_PER_STRING = 2**7
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -28,7 +29,7 @@ class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times faster.
 
     A byte-level BPE never merges across the space before a word, nor from a letter into the full
-    stop or comma after it. Texts are cut there, and the ids of each piece are remembered.
+    stop or comma after it. Texts are cut there, and each distinct piece is encoded once.
     """
 
     def __init__(self, definition: str) -> None:
@@ -46,7 +47,6 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[bytes, bytes] = {}
 
         added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         tokens = {number: token for token, number in settings["model"]["vocab"].items()} | added
@@ -56,19 +56,30 @@ class Encoder:
         self._starts_word[[*_WIDE_SPACE_LEADS, *(token[0] for token in added.values())]] = False
         self.id_type = np.min_scalar_type(max(tokens))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of valid UTF-8 texts without nulls, and the bounds of each text among them."""
+    def encode(self, columns: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each column of valid UTF-8 texts without nulls, its ids and the bounds of its texts.
+
+        The more columns come at once, the more pieces they share.
+        """
+        pieces, text_bounds = zip(*map(self._cut, columns))
+        chunks = pa.chunked_array(pieces).unify_dictionaries().chunks
+        distinct = chunks[0].dictionary
+        starts = range(0, len(distinct) + 1, _PIECES_PER_CALL)
+        encoded = [self._encode_pieces(distinct.slice(start, _PIECES_PER_CALL)) for start in starts]
+        ids_of_piece = pa.concat_arrays(encoded)
+        for chunk, bounds in zip(chunks, text_bounds):
+            ids, piece_bounds = arrays.unpacked(ids_of_piece.take(chunk.indices), self.id_type)
+            yield ids, piece_bounds[bounds]
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         data, text_bounds = arrays.unpacked(texts, np.uint8)
         is_cut = self._word_starts(data)
         stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
         is_cut[stops] = _IS_LETTER[data[stops - 1]]
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-
         pieces = arrays.packed_column(data, cuts).dictionary_encode()
-        encoded = self._recall(pieces.dictionary).take(pieces.indices)
-        ids, piece_bounds = arrays.unpacked(encoded, self.id_type)
-        return ids, piece_bounds[np.searchsorted(cuts, text_bounds)]
+        return pieces, np.searchsorted(cuts, text_bounds)
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         """For every position up to the end: whether a space stands there with a word after it."""
@@ -77,22 +88,12 @@ class Encoder:
         is_start[spaces] = self._starts_word[data[spaces + 1]]
         return is_start
 
-    def _recall(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
-        if len(self._remembered) > _MOST_REMEMBERED_WORDS:
-            self._remembered.clear()
-        keys = pieces.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._remembered.get, keys), object, len(keys))
-        new = np.flatnonzero(~encoded.astype(bool))
-        encoded[new] = self._encode_pieces(pieces.take(new)).to_numpy(zero_copy_only=False)
-        self._remembered.update(zip(keys[new], encoded[new]))
-        return pa.array(encoded, pa.binary())
-
     def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
         """Encode pieces in strings of many, and tell their ids apart by the bytes they cover."""
         data, bounds = arrays.unpacked(pieces, np.uint8)
         can_follow = self._word_starts(data)[bounds]
         can_follow[:-1] &= np.diff(bounds) > 1
-        can_follow[::_WORDS_PER_CALL] = False
+        can_follow[::_PIECES_PER_STRING] = False
         strings = arrays.packed_column(data, bounds[~can_follow]).cast(pa.string()).to_pylist()
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.id_type)

@@ -37,9 +37,10 @@ def encoder(definition):
 
 @settings(deadline=None, database=None, max_examples=500)
 @given(texts=st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=8))
-def test_remembered_words_give_the_tokenizer_s_own_ids(encoder, plain, texts):
-    ids, bounds = encoder.encode(pa.array(texts, pa.string()))
-    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == list(map(plain, texts))
+def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoder, plain, texts):
+    halves = encoder.encode([pa.array(half, pa.string()) for half in (texts[:3], texts[3:])])
+    found = [ids[a:b].tolist() for ids, bounds in halves for a, b in zip(bounds, bounds[1:])]
+    assert found == list(map(plain, texts))
 
 
 def test_every_token_lies_in_one_piece_and_sequences_are_full(spark, definition, plain):
