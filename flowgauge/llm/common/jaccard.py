@@ -33,10 +33,12 @@ def reaches(threshold: Fraction, overlap: Counts, both_sizes: Counts) -> Counts:
     return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator
 
 
-def sets_in_tiles(sets: DataFrame, scratch: Scratch, settled: Column | None = None) -> DataFrame:
-    """Deal rows of `group, member, tokens` into tiles that `similar_pairs` can hold."""
+def sets_in_tiles(
+    sets: DataFrame, group: str, scratch: Scratch, settled: Column | None = None
+) -> DataFrame:
+    """Deal each group's rows of `member, tokens` into tiles that `similar_pairs` can hold."""
     weight = 1 + F.size("tokens") / _TOKENS_PER_EXTRA_SET
-    return in_tiles(sets, scratch, _BLOCK_SETS, weight=weight, settled=settled)
+    return in_tiles(sets, group, scratch, _BLOCK_SETS, weight=weight, settled=settled)
 
 
 def similar_pairs(

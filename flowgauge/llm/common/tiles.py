@@ -24,6 +24,7 @@ _MOST_BROADCAST_GROUPS = 1_000_000
 
 def in_tiles(
     rows: DataFrame,
+    group: str,
     scratch: Scratch,
     block_weight: int,
     *,
@@ -31,7 +32,7 @@ def in_tiles(
     settled: Column | None = None,
     weigh_one_in: int = 1,
 ) -> DataFrame:
-    """Replace the column `group` by `tile` and `side`, copying rows to all tiles that need them.
+    """Replace the numeric column `group` by `tile` and `side`, copying rows to their tiles.
 
     Rows are told apart by the long column `member` and weigh 1 unless `weight` says otherwise.
     Two members that are both `settled` need not meet. Groups may be weighed by a share of their
@@ -49,7 +50,7 @@ def in_tiles(
 
     weighed = (
         rows.where(F.pmod(F.hash("member"), F.lit(weigh_one_in)) == 0)
-        .groupBy("group")
+        .groupBy(group)
         .agg(
             blocks(~settled).alias("open_blocks"),
             blocks(settled).alias("settled_blocks"),
@@ -58,22 +59,22 @@ def in_tiles(
     )
     large = scratch.table(weighed.where("is_large").drop("is_large"), "large-groups")
     if large.count() <= _MOST_BROADCAST_GROUPS:
-        sized = rows.join(F.broadcast(large), "group", "left")
+        sized = rows.join(F.broadcast(large), group, "left")
     else:
-        sized = join_lookup(rows, large, "group", "left")
+        sized = join_lookup(rows, large, group, "left")
 
     is_small, opened = F.col("open_blocks").isNull(), F.col("open_blocks")
     dealt = F.xxhash64("member")
     own = F.when(settled, opened + F.pmod(dealt, "settled_blocks")).otherwise(F.pmod(dealt, opened))
     partners = F.when(is_small, 1).when(settled, opened).otherwise(opened + F.col("settled_blocks"))
-    pairing = F.xxhash64("group", F.least("block", "partner"), F.greatest("block", "partner"))
+    pairing = F.xxhash64(group, F.least("block", "partner"), F.greatest("block", "partner"))
     return (
         sized.withColumn("block", F.when(is_small, 0).otherwise(own).cast("int"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(
-            F.when(is_small, F.col("group")).otherwise(pairing).alias("tile"),
+            F.when(is_small, F.col(group)).otherwise(pairing).alias("tile"),
             F.signum(F.col("block") - F.col("partner")).cast("byte").alias("side"),
-            *(name for name in rows.columns if name != "group"),
+            *(name for name in rows.columns if name != group),
         )
     )
 

@@ -27,8 +27,9 @@ from flowgauge.sources.files import Scratch, materialize
 
 _LINES = (
     f"doc {DOC_TYPE}, line_no int, start int, end int, member long, checksum int, size int,"
-    " prefix array<int>, bitmap binary"
+    " prefix binary, bitmap binary"
 )
+_CLASS = ["member", "checksum"]
 _BLOCK_POSTINGS = 2048
 # Bitmaps have a power of two of 64-bit words, so that a wide one folds onto a narrow one.
 _BITMAP_WIDTHS = 2 ** np.arange(7)
@@ -56,7 +57,7 @@ def deduplicate_lines(
     with Scratch() as scratch:
         lines = scratch.table(_lines(corpus, limit, max(min_words, 1), 2**rarity_bits), "lines")
         classes = scratch.table(
-            lines.groupBy("member", "checksum").agg(
+            lines.groupBy(_CLASS).agg(
                 F.min(F.struct("doc", "line_no", "start", "end")).alias("first"),
                 F.count("*").alias("copies"),
                 *(F.first(name).alias(name) for name in ("size", "prefix", "bitmap")),
@@ -64,11 +65,14 @@ def deduplicate_lines(
             "line-classes",
         )
         families = connected_components(_candidate_links(classes, limit, scratch), scratch)
-        related = scratch.table(classes.select("member", "first").join(families, "member"), "kin")
+        related = scratch.table(classes.select(*_CLASS, "first").join(families, "member"), "kin")
+        copied = classes.where(F.col("copies") > 1).select(*_CLASS, "first", F.lit(0), "first")
         matched = scratch.table(
-            classes.join(_verified(corpus, related, limit, scratch), "first", "left")
-            .where(F.col("links").isNotNull() | (F.col("copies") > 1))
-            .select("member", "checksum", "first", "links", "earliest"),
+            _verified(corpus, related, limit, scratch)
+            .union(copied)
+            .groupBy(_CLASS)
+            .agg(F.first("first"), F.sum("links"), F.min("earliest"))
+            .toDF(*_CLASS, "first", "links", "earliest"),
             "matched-classes",
         )
         marks = materialize(_marks(lines, matched), "line-matches")
@@ -120,7 +124,7 @@ def _describe_lines(batch: pa.RecordBatch, levels: np.ndarray, limit: Fraction)
         "member": arrays.reduce_runs(np.add, arrays.mix(tokens), bounds).view(np.int64),
         "checksum": arrays.reduce_runs(np.bitwise_xor, tokens, bounds).astype(np.int32),
         "size": sizes.astype(np.int32),
-        "prefix": arrays.list_column(rarest, arrays.bounds_of(prefixes)),
+        "prefix": arrays.packed_column(rarest, arrays.bounds_of(prefixes)),
         "bitmap": _bitmaps(tokens, sizes),
     }
     return pa.record_batch(columns)
@@ -142,14 +146,16 @@ def _bitmaps(tokens: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
 
 
 def _candidate_links(classes: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
-    postings = classes.select(
-        "member", "size", "bitmap", F.posexplode("prefix").alias("position", "group")
-    )
+    position = F.explode(F.sequence(F.lit(0), (F.length("prefix") / 4 - 1).cast("int")))
+    token = F.hash(F.substring("prefix", 4 * F.col("position") + 1, 4)).alias("token")
+    postings = classes.withColumn("position", position)
+    postings = postings.select("member", "size", "bitmap", "position", token)
 
     def link(tiles: pa.RecordBatch) -> pa.RecordBatch:
         return spanning_links(numbers(tiles, "member"), _passing_filters(tiles, threshold))
 
-    return map_tiles(in_tiles(postings, scratch, _BLOCK_POSTINGS, weigh_one_in=64), link, LINKS)
+    tiled = in_tiles(postings, "token", scratch, _BLOCK_POSTINGS, weigh_one_in=64)
+    return map_tiles(tiled, link, LINKS)
 
 
 def _passing_filters(tiles: pa.RecordBatch, threshold: Fraction) -> Iterator[Pairs]:
@@ -203,17 +209,13 @@ class _FoldedBitmaps:
 
 
 def _verified(corpus: DataFrame, related: DataFrame, limit: Fraction, scratch: Scratch) -> DataFrame:
-    """`first, links, earliest`: the similar classes of each class, and the first line of any."""
-    wanted = related.select("member", "first.*")
-    members = related.withColumnRenamed("component", "group")
-    sets = scratch.table(members.join(shingle_sets(corpus, wanted, 1), "member"), "word-sets")
-    first_type = sets.schema["first"].dataType.simpleString()
-    schema = f"first {first_type}, links long, earliest {first_type}"
-    return (
-        map_tiles(sets_in_tiles(sets, scratch), partial(_count_links, threshold=limit), schema)
-        .groupBy("first")
-        .agg(F.sum("links").alias("links"), F.min("earliest").alias("earliest"))
-    )
+    """Per class and tile, its `links` to similar classes and the `earliest` line of all of them."""
+    tokens = shingle_sets(corpus, related.select("member", "first.*"), width=1)
+    sets = scratch.table(related.join(tokens, "member"), "word-sets")
+    line = sets.schema["first"].dataType.simpleString()
+    schema = f"member long, checksum int, first {line}, links long, earliest {line}"
+    tiled = sets_in_tiles(sets, "component", scratch)
+    return map_tiles(tiled, partial(_count_links, threshold=limit), schema)
 
 
 def _count_links(tiles: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
@@ -227,8 +229,8 @@ def _count_links(tiles: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
         for own, other in (left, right), (right, left):
             np.add.at(links, own, 1)
             np.minimum.at(earliest, own, ranks[other])
-    columns = {"first": first, "links": links, "earliest": first.take(in_order[earliest])}
-    return pa.record_batch(columns).filter(links > 0)
+    counted = tiles.select([*_CLASS, "first"]).append_column("links", links)
+    return counted.append_column("earliest", first.take(in_order[earliest])).filter(links > 0)
 
 
 def _marks(lines: DataFrame, matched: DataFrame) -> DataFrame:
@@ -238,13 +240,13 @@ def _marks(lines: DataFrame, matched: DataFrame) -> DataFrame:
         "line_no",
         F.col("first.doc.doc_id").alias("class_doc_id"),
         F.col("first.line_no").alias("class_line_no"),
-        F.coalesce("links", F.lit(0)).alias("links"),
-        (F.coalesce("earliest", "first") < F.struct(*place)).alias("removed"),
+        "links",
+        (F.col("earliest") < F.struct(*place)).alias("removed"),
         "start",
         "end",
     )
     return (
-        join_lookup(lines.select("member", "checksum", *place), matched, ["member", "checksum"])
+        join_lookup(lines.select(*_CLASS, *place), matched, _CLASS)
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set(match)).alias("matches"))
     )

@@ -185,11 +185,11 @@ def _passages(
 
 
 def _collisions(classes: DataFrame, scratch: Scratch) -> DataFrame:
-    """`group, member, leader, size` for the band buckets that hold more than one class."""
-    buckets = classes.select("member", F.explode("bands").alias("group"))
-    sizes = buckets.groupBy("group").agg(F.min("member").alias("leader"), F.count("*").alias("size"))
+    """`bucket, member, leader, size` for the band buckets that hold more than one class."""
+    buckets = classes.select("member", F.explode("bands").alias("bucket"))
+    sizes = buckets.groupBy("bucket").agg(F.min("member").alias("leader"), F.count("*").alias("size"))
     shared = scratch.table(sizes.where(F.col("size") > 1), "shared-buckets")
-    return scratch.table(join_lookup(buckets, shared, "group"), "collisions")
+    return scratch.table(join_lookup(buckets, shared, "bucket"), "collisions")
 
 
 def _verified_links(
@@ -214,27 +214,26 @@ def _verified_links(
     placed = scratch.table(
         buckets.where(F.col("size") > 2)
         .join(components, "member", "left")
-        .select("group", "member", F.nvl("component", "member").alias("component")),
+        .select("bucket", "member", F.nvl("component", "member").alias("component")),
         "placed-collisions",
     )
     divided = (
-        placed.groupBy("group", "component")
+        placed.groupBy("bucket", "component")
         .count()
-        .groupBy("group")
+        .groupBy("bucket")
         .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
         .where(F.col("parts") > 1)
     )
     undecided = scratch.table(
-        join_lookup(placed, divided, "group")
+        join_lookup(placed, divided, "bucket")
         .join(sets, "member")
         .withColumn("settled", F.col("component") == F.col("largest.component"))
-        .select("group", "member", "tokens", "settled"),
+        .select("bucket", "member", "tokens", "settled"),
         "undecided-collisions",
     )
 
     def link(tiles: pa.RecordBatch) -> pa.RecordBatch:
         return spanning_links(arrays.numbers(tiles, "member"), similar_pairs(tiles, threshold))
 
-    return map_tiles(sets_in_tiles(undecided, scratch, F.col("settled")), link, LINKS).union(
-        components
-    )
+    tiled = sets_in_tiles(undecided, "bucket", scratch, F.col("settled"))
+    return map_tiles(tiled, link, LINKS).union(components)

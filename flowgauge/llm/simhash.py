@@ -84,9 +84,9 @@ def hamming_links(distinct: DataFrame, max_distance: int, scratch: Scratch) -> D
         for anchor in combinations(half, anchored)
     ]
     shards = distinct.select("member", F.explode(F.lit(masks)).alias("anchor")).withColumn(
-        "group", F.xxhash64("anchor", F.col("member").bitwiseAND(F.col("anchor")))
+        "shard", F.xxhash64("anchor", F.col("member").bitwiseAND(F.col("anchor")))
     )
-    tiled = in_tiles(shards, scratch, _BLOCK_FINGERPRINTS, weigh_one_in=32)
+    tiled = in_tiles(shards, "shard", scratch, _BLOCK_FINGERPRINTS, weigh_one_in=32)
     return map_tiles(tiled, partial(_link_tiles, anchored=anchored, distance=max_distance), LINKS)
 
 

@@ -47,7 +47,7 @@ def test_every_needed_pair_meets_once_and_no_tile_is_large(spark, settled_from):
     rows = spark.range(300).select(F.col("id").alias("member"), F.least(F.col("id") % 50, F.lit(2)))
     with Scratch() as scratch:
         settled = F.col("member") >= settled_from
-        tiled = in_tiles(rows.toDF("member", "group"), scratch, 6, settled=settled).collect()
+        tiled = in_tiles(rows.toDF("member", "group"), "group", scratch, 6, settled=settled).collect()
     tiles = defaultdict(list)
     for row in sorted(tiled, key=lambda row: row.member):
         tiles[row.tile].append(row)
