@@ -11,6 +11,7 @@ from flowgauge.llm.common.arrays import bounds_of
 # A symbol that no sequence has. It ends any match, and so separates sequences in a stream.
 BREAK = -1
 ROOT = 0
+ANY = 2**31 - 1
 
 
 class SuffixAutomaton(NamedTuple):
@@ -27,7 +28,7 @@ class SuffixAutomaton(NamedTuple):
     edge_symbols: np.ndarray
     edge_targets: np.ndarray
 
-    def stream(self, symbols: np.ndarray, at_most: int = 2**31 - 1) -> tuple[np.ndarray, np.ndarray]:
+    def stream(self, symbols: np.ndarray, at_most: int = ANY) -> tuple[np.ndarray, np.ndarray]:
         """The state and length of the longest known substring that ends at each symbol."""
         longest, link, bounds, labels, targets = map(memoryview, self)
         found = np.zeros((2, len(symbols)), np.int32)

@@ -50,7 +50,8 @@ def _in_blocks(total: np.ndarray) -> pa.RecordBatch:
     used = np.flatnonzero(total != 0)
     blocks = used // _SLOTS_PER_BLOCK
     bounds = equal_runs(blocks)
-    slots, amounts = packed_column(used.astype(np.int32), bounds), packed_column(total[used], bounds)
+    slots = packed_column(used.astype(np.int32), bounds)
+    amounts = packed_column(total[used], bounds)
     return pa.record_batch({"block": blocks[bounds[:-1]], "slots": slots, "amounts": amounts})
 
 

@@ -20,7 +20,7 @@ def without_spans(text: Column, spans: Column) -> Column:
     @F.arrow_udf("string")
     def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         rows = zip(texts.cast(pa.binary()), starts.to_pylist(), ends.to_pylist())
-        rests = (_rest(text.as_py(), zip(*edges)) if text.is_valid else None for text, *edges in rows)
+        rests = (_rest(row.as_py(), zip(*edges)) if row.is_valid else None for row, *edges in rows)
         return pa.array(rests, pa.binary()).view(pa.string())
 
     touched = F.when(F.size(spans) > 0, text)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.llm.automaton import BREAK, ROOT, SuffixAutomaton, build_automaton
+from flowgauge.llm.automaton import ANY, BREAK, ROOT, SuffixAutomaton, build_automaton
 from flowgauge.llm.common import arrays
 from flowgauge.llm.common.arrays import Batches
 from flowgauge.llm.common.documents import DOC_TYPE, identified, identity
@@ -38,7 +38,7 @@ class _Windows(NamedTuple):
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, *, window_words: int = 10, block_bytes: int = 2**22
 ) -> DataFrame:
-    """Find where documents share `window_words` consecutive words with an item, or all of a shorter.
+    """Find where documents have `window_words` consecutive words of an item, or all of a shorter.
 
     `benchmark` has `item_id, text`. Its items are indexed in blocks of about `block_bytes`, so an
     automaton stays small enough to broadcast, and the corpus is streamed once through each block.
@@ -92,7 +92,8 @@ def decontaminate(
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
+    items = benchmark.select([F.col(name).cast("string") for name in ("item_id", "text")])
+    items = items.distinct()
     size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
     count = (items.agg(F.sum(size)).first()[0] or 0) // block_bytes + 1
     for block in range(count):
@@ -134,11 +135,11 @@ def _index(items: pa.Table, window_words: int) -> tuple[SuffixAutomaton, _Window
 
 
 def _stream_runs(
-    automaton: SuffixAutomaton, symbols: np.ndarray, bounds: np.ndarray, **limit: int
+    automaton: SuffixAutomaton, symbols: np.ndarray, bounds: np.ndarray, at_most: int = ANY
 ) -> tuple[np.ndarray, np.ndarray]:
     """Stream each run of symbols by itself."""
     separated = np.insert(symbols, bounds[:-1], BREAK)
-    states, lengths = automaton.stream(separated, **limit)
+    states, lengths = automaton.stream(separated, at_most)
     return states[separated != BREAK], lengths[separated != BREAK]
 
 
@@ -150,7 +151,8 @@ def _occurrences(words: Words, automaton: SuffixAutomaton, windows: _Windows) ->
     firsts, sizes = runs[:-1], np.diff(runs)
     is_useful = (symbols[firsts] != BREAK) & (sizes >= windows.lengths.min(initial=len(symbols)))
     positions = arrays.ranges(firsts[is_useful], sizes[is_useful])
-    states, matched = _stream_runs(automaton, symbols[positions], arrays.bounds_of(sizes[is_useful]))
+    run_bounds = arrays.bounds_of(sizes[is_useful])
+    states, matched = _stream_runs(automaton, symbols[positions], run_bounds)
 
     found = [np.empty((3, 0), np.int64)]
     steps, states = np.arange(len(states)), windows.nearest_state[states]

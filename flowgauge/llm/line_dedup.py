@@ -208,7 +208,9 @@ class _FoldedBitmaps:
         return distances
 
 
-def _verified(corpus: DataFrame, related: DataFrame, limit: Fraction, scratch: Scratch) -> DataFrame:
+def _verified(
+    corpus: DataFrame, related: DataFrame, limit: Fraction, scratch: Scratch
+) -> DataFrame:
     """Per class and tile, its `links` to similar classes and the `earliest` line of all of them."""
     tokens = shingle_sets(corpus, related.select("member", "first.*"), width=1)
     sets = scratch.table(related.join(tokens, "member"), "word-sets")

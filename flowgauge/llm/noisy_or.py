@@ -1,9 +1,9 @@
 """Logistic instance scores, combined by noisy-or and learned from the labels of whole bags.
 
 An instance with the logit z fires with the chance 1 - exp(-softplus(z)). Its hazard is what its
-features add to softplus(z), so that no number of plain instances adds up to a positive bag. A bag is
-positive with the chance 1 - exp(-(leak + the sum of its instances' hazards)), where the leak accounts
-for positive bags that no instance explains (Viola et al., 2005; Henrion, 1987).
+features add to softplus(z), so that no number of plain instances adds up to a positive bag. A bag
+is positive with the chance 1 - exp(-(leak + the sum of its instances' hazards)), where the leak
+accounts for positive bags that no instance explains (Viola et al., 2005; Henrion, 1987).
 """
 
 from typing import NamedTuple
@@ -31,7 +31,7 @@ class Bags(NamedTuple):
 
 
 def hazards(instances: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """The hazard of each of `count` instances, where `instances[i]` has a feature of `weights[i]`."""
+    """The hazards of `count` instances, where `instances[i]` has a feature of `weights[i]`."""
     return np.logaddexp(0, _BIAS + np.bincount(instances, weights, count)) - _PLAIN
 
 

@@ -1,4 +1,4 @@
-"""Pack documents into training sequences with their lexical neighbours (Staniszewski et al., 2023)."""
+"""Pack documents into sequences with their lexical neighbours (Staniszewski et al., 2023)."""
 
 from collections import Counter
 from collections.abc import Iterator

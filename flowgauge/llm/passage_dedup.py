@@ -187,7 +187,8 @@ def _passages(
 def _collisions(classes: DataFrame, scratch: Scratch) -> DataFrame:
     """`bucket, member, leader, size` for the band buckets that hold more than one class."""
     buckets = classes.select("member", F.explode("bands").alias("bucket"))
-    sizes = buckets.groupBy("bucket").agg(F.min("member").alias("leader"), F.count("*").alias("size"))
+    figures = F.min("member").alias("leader"), F.count("*").alias("size")
+    sizes = buckets.groupBy("bucket").agg(*figures)
     shared = scratch.table(sizes.where(F.col("size") > 1), "shared-buckets")
     return scratch.table(join_lookup(buckets, shared, "bucket"), "collisions")
 

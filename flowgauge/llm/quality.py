@@ -53,11 +53,12 @@ def fit_quality(
     """Fit on all labelled rows of `text_statistics`; only their summed moments are fetched.
 
     Each label's covariance is shrunk towards the pooled one, by the first of `shrinkages` that errs
-    least in cross-validation. Unusable labels are ignored. Unless both labels occur, the model gives
-    every text the smoothed share of label 1, which is a half if there are no labels at all.
+    least in cross-validation. Unusable labels are ignored. Unless both labels occur, the model
+    gives every text the smoothed share of label 1, which is a half if there are no labels at all.
     """
     fold = F.pmod(F.col("doc.text_hash"), F.lit(_FOLDS)).alias("fold")
-    labelled = statistics.select("doc.doc_id", fold, *STATISTICS).join(usable_labels(labels), "doc_id")
+    folded = statistics.select("doc.doc_id", fold, *STATISTICS)
+    labelled = folded.join(usable_labels(labels), "doc_id")
     with staged(labelled, "quality-examples") as examples:
         by_fold = _moments(examples)
         total = by_fold.sum(axis=0)
@@ -65,7 +66,9 @@ def fit_quality(
         return _model(total, shrinkages[int(_mistakes(examples, trials).argmin())])
 
 
-def score_quality(statistics: DataFrame, model: QualityModel, *, threshold: float = 0.5) -> DataFrame:
+def score_quality(
+    statistics: DataFrame, model: QualityModel, *, threshold: float = 0.5
+) -> DataFrame:
     """`doc_id, score, predicted, log_odds, doc` for every row; `score` is the chance of label 1.
 
     Null and empty texts are scored like any other, and so is each repeat of a row.

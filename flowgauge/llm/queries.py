@@ -34,7 +34,8 @@ worded AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM texts),
-widths AS (SELECT DISTINCT least(len(words), 10) AS width FROM worded WHERE is_item AND words <> []),
+widths AS (
+    SELECT DISTINCT least(len(words), 10) AS width FROM worded WHERE is_item AND words <> []),
 windows AS (
     SELECT is_item, id, width, unnest(range(len(words) - width + 1)) AS first_word,
            unnest([array_to_string(words[i + 1 : i + width], ' ')

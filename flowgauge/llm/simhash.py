@@ -103,7 +103,8 @@ def _shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.empty(len(firsts), np.uint64)
     for done in range(0, len(firsts), _SHINGLES_AT_ONCE):
         part = slice(done, done + _SHINGLES_AT_ONCE)
-        texts = [spaced[start:end] for start, end in zip(starts[part].tolist(), ends[part].tolist())]
+        places = zip(starts[part].tolist(), ends[part].tolist())
+        texts = [spaced[start:end] for start, end in places]
         hashes[part] = np.fromiter(map(xxhash.xxh64_intdigest, texts, repeat(_SEED)), np.uint64)
     return hashes, counts
 

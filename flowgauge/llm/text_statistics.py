@@ -43,7 +43,7 @@ _PHRASE_WORDS = 3
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """`doc` and a finite number for each of `STATISTICS`, for every row; an empty text has zeros."""
+    """`doc` and a finite number for each of `STATISTICS`, for every row; an empty text gets 0."""
 
     def measure(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_portions(batches):
@@ -58,10 +58,10 @@ def _measure(words: Words) -> dict[str, np.ndarray]:
     count, size = np.diff(words.bounds), np.diff(words.text_bounds) - 1
 
     kinds = np.frombuffer(words.raw.tobytes().translate(_KIND_OF_BYTE), np.uint8)
-    shares = {
-        name: _ratio(np.diff(np.searchsorted(np.flatnonzero(kinds == kind), words.text_bounds)), size)
-        for kind, name in enumerate(_CHARACTERS, 1)
-    }
+    shares = {}
+    for kind, name in enumerate(_CHARACTERS, 1):
+        before_text = np.searchsorted(np.flatnonzero(kinds == kind), words.text_bounds)
+        shares[name] = _ratio(np.diff(before_text), size)
     short = reduce_runs(np.add, lengths <= _SHORT_WORD_BYTES, words.bounds)
     shares["short_words"] = _ratio(short, count)
     _, uses, distinct = arrays.tally_runs(hashes, words.bounds)

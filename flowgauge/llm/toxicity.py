@@ -98,7 +98,7 @@ def _share(rows: DataFrame, wanted: int, available: int) -> DataFrame:
 
 
 def _cues(examples: DataFrame, max_cues: int) -> np.ndarray:
-    """The features whose documents are toxic significantly more often than the rest, by a G-test."""
+    """The features whose documents are toxic far more often than others, by a G-test."""
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_portions(batches):

@@ -29,12 +29,12 @@ def derive_records(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     the digests that its bytes really have, and the page's title, meta tags and links. It also names
     the conversion record, in `WARC-Concurrent-To`. Nothing is shuffled.
 
-    Returns the columns in `carry`, then `record_type, record_id, refers_to, target_uri, block_digest,
-    source_payload_digest, source_intact, problem, record`; these replace carried namesakes.
-    `source_intact` is false if the source's length or a stated SHA-1 is wrong, and `problem` says why
-    a response has no text. Other record types, nulls and bytes that are no record give no row. An
-    empty page gives an empty text, a missing field stays missing, and repeated records give repeated
-    rows with equal identifiers.
+    Returns the columns in `carry`, then `record_type, record_id, refers_to, target_uri,
+    block_digest, source_payload_digest, source_intact, problem, record`, which replace carried
+    namesakes. `source_intact` is false if the source's length or a stated SHA-1 is wrong, and
+    `problem` says why a response has no text. Other record types, nulls and bytes that are no
+    record give no row. An empty page gives an empty text, a missing field stays missing, and
+    repeated records give repeated rows with equal identifiers.
     """
     responses = _responses(records.select(F.struct(*carry).alias("carried"), "record"))
     derived = _with_pages(responses).select(
@@ -122,12 +122,13 @@ def _with_pages(responses: DataFrame) -> DataFrame:
             "source_payload_digest": warc.digest(F.col("http_body")),
         }
     )
+    stated_length = stated("Content-Length").try_cast("int")
     source = F.concat_ws(" ", "refers_to", "target_uri", "date", "source_block_digest")
     return described.withColumns(
         {
             "metadata_id": warc.record_id(F.concat(F.lit("metadata "), source)),
             "conversion_id": warc.record_id(F.concat(F.lit("conversion "), source)),
-            "source_intact": F.length("warc_body").eqNullSafe(stated("Content-Length").try_cast("int"))
+            "source_intact": F.length("warc_body").eqNullSafe(stated_length)
             & agrees("WARC-Block-Digest", "source_block_digest")
             & agrees("WARC-Payload-Digest", "source_payload_digest"),
         }

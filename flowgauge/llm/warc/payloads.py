@@ -11,8 +11,9 @@ MOST_INFLATED_BYTES = 2**27
 _HTML_TYPES = "text/html", "application/xhtml+xml"
 # Elements that start a new line of text, and the attribute through which an element links.
 _BLOCKS = frozenset(
-    "address article aside blockquote br dd details div dl dt fieldset figcaption figure footer form"
-    " h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section summary table td th tr ul".split()
+    """address article aside blockquote br dd details div dl dt fieldset figcaption figure footer
+    form h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section summary table td th tr ul
+    """.split()
 )
 _LINKING = {"a": "href", "area": "href", "base": "href", "link": "href"} | dict.fromkeys(
     ("audio", "frame", "iframe", "img", "script", "source", "video"), "src"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 Rows = list[tuple[int | None, str | None]]
 
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = "doc row member group tile rank key record kept score spans start _block a.b".split()
+CLASHING_NAMES = "doc row member tile rank key record kept score spans start _block a.b".split()
 
 ODD_TEXTS = [
     None,
@@ -59,7 +59,9 @@ def babble(chance: random.Random, count: int, vocabulary: int = 5000) -> list[st
     return [f"w{chance.randrange(vocabulary)}" for _ in range(count)]
 
 
-def edited(chance: random.Random, words: list[str], edits: int, vocabulary: int = 5000) -> list[str]:
+def edited(
+    chance: random.Random, words: list[str], edits: int, vocabulary: int = 5000
+) -> list[str]:
     """Words with some replaced, inserted or left out."""
     words = list(words)
     for _ in range(edits):

@@ -18,7 +18,8 @@ ODD_LABELS = [(None, 1), (1000, None), (1001, 7), (2000, 0), (2000, 1), (9999, 1
 
 
 def held_out_outcomes(spark, data_dir, query, label):
-    scores = query(spark, data_dir).where("held_out").join(tables.labels(spark, data_dir, label), "doc_id")
+    truth = tables.labels(spark, data_dir, label)
+    scores = query(spark, data_dir).where("held_out").join(truth, "doc_id")
     return np.array(scores.select("label", "predicted").collect()).T
 
 
@@ -40,7 +41,8 @@ def test_held_out_labels_are_not_learned_from(spark, sample_dir, settings):
 
 
 def test_statistics_of_a_hand_worked_text(spark):
-    found = by_id(text_statistics(corpus(spark, [(1, "Ab cdef 12.\n\nab CDEF 12!"), (2, None)])).select("doc.*", "*"))
+    docs = corpus(spark, [(1, "Ab cdef 12.\n\nab CDEF 12!"), (2, None)])
+    found = by_id(text_statistics(docs).select("doc.doc_id", "*"))
     assert [math.expm1(found[1][name]) for name in MAGNITUDES] == pytest.approx([6, 16 / 6, 3])
     shares = [5 / 24, 4 / 24, 1 / 24, 1 / 24, 4 / 6, 3 / 6, 1 / 6, 1 / 4, 1 / 2]
     assert [math.sin(found[1][name]) ** 2 for name in SHARES] == pytest.approx(shares)
@@ -50,7 +52,8 @@ def test_statistics_of_a_hand_worked_text(spark):
 def test_log_odds_are_differences_of_normal_log_densities(spark, sample_dir):
     statistics = text_statistics(tables.documents(spark, sample_dir))
     known = tables.labels(spark, sample_dir, "quality")
-    rows = statistics.select("doc.doc_id", *STATISTICS).join(known, "doc_id").drop("doc_id").collect()
+    labelled = statistics.select("doc.doc_id", *STATISTICS).join(known, "doc_id")
+    rows = labelled.drop("doc_id").collect()
     values, truth = np.array(rows)[:, :-1], np.array(rows)[:, -1]
     classes = [values[truth == label] for label in (0, 1)]
     pooled = sum(np.cov(own.T, bias=True) * len(own) for own in classes) / len(values)
@@ -101,8 +104,8 @@ def test_document_labels_locate_the_offending_sentence(spark):
 
 
 def test_no_rows_or_no_labels(spark):
-    nothing, unlabelled = corpus(spark, []), labels(spark, [])
+    nothing, odd, unlabelled = corpus(spark, []), corpus(spark, ODD_ROWS), labels(spark, [])
     assert classify_quality(nothing, unlabelled).isEmpty()
     model = fit_toxicity(nothing, unlabelled)
     assert score_toxicity(nothing, model).isEmpty()
-    assert {row.predicted for row in score_toxicity(corpus(spark, ODD_ROWS), model).collect()} == {0}
+    assert not any(row.predicted for row in score_toxicity(odd, model).collect())

@@ -56,8 +56,9 @@ def test_hits_and_items(spark, width, block_bytes):
     ]
     rows = list(enumerate(ODD_TEXTS + texts))
     benchmark = spark.createDataFrame(items, ITEMS)
-    found = find_contamination(corpus(spark, rows), benchmark, window_words=width, block_bytes=block_bytes)
-    assert {doc_id: (row.n_words, row.n_hit, row.item_ids) for doc_id, row in by_id(found).items()} == {
+    settings = {"window_words": width, "block_bytes": block_bytes}
+    found = find_contamination(corpus(spark, rows), benchmark, **settings).collect()
+    assert {row.doc_id: (row.n_words, row.n_hit, row.item_ids) for row in found} == {
         doc_id: brute_force(text, items, width) for doc_id, text in rows
     }
 

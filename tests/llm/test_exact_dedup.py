@@ -42,9 +42,9 @@ def test_a_flood_of_copies_is_sorted_by_all_tasks(spark):
 def test_one_of_repeated_rows_stays_and_a_null_id_yields(spark):
     rows = [(1, "a"), (1, "a"), (None, "a"), (1, "b"), (None, "c")]
     found = exact_duplicates(corpus(spark, rows)).select("doc_id", "keep_id", "group_size", "kept")
-    assert Counter(found.collect()) == Counter(
-        [(1, 1, 3, True), (1, 1, 3, False), (None, 1, 3, False), (1, 1, 1, True), (None, None, 1, True)]
-    )
+    first_text = [(1, 1, 3, True), (1, 1, 3, False), (None, 1, 3, False)]
+    other_texts = [(1, 1, 1, True), (None, None, 1, True)]
+    assert Counter(found.collect()) == Counter(first_text + other_texts)
 
 
 def test_no_rows(spark):

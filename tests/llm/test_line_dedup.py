@@ -8,7 +8,7 @@ import pytest
 
 from flowgauge.llm import line_dedup
 from flowgauge.llm.line_dedup import deduplicate_lines
-from tests.llm.corpora import ODD_TEXTS, babble, by_id, corpus, edited, words_of
+from tests.llm.corpora import ODD_TEXTS, babble, corpus, edited, words_of
 
 
 def brute_force(rows, threshold):
@@ -41,9 +41,10 @@ def test_removals_and_link_counts_are_exact(spark, monkeypatch, threshold):
         lines += [edited(chance, words, chance.randint(0, length // 3)) for _ in range(copies)]
     chance.shuffle(lines)
     texts = ["\n".join(map(" ".join, lines[at : at + 4])) for at in range(0, len(lines), 4)]
-    rows = list(zip(chance.sample(range(-99, 999), 999), [*texts, *ODD_TEXTS, ODD_TEXTS[-1] + " more"]))
-    found = by_id(deduplicate_lines(corpus(spark, rows), threshold=float(threshold), rarity_bits=10))
-    assert {doc_id: row[1:4] for doc_id, row in found.items()} == brute_force(rows, Fraction(threshold))
+    texts += [*ODD_TEXTS, ODD_TEXTS[-1] + " more"]
+    rows = list(zip(chance.sample(range(-99, 999), 999), texts))
+    found = deduplicate_lines(corpus(spark, rows), threshold=float(threshold), rarity_bits=10)
+    assert {row[0]: row[1:4] for row in found.collect()} == brute_force(rows, Fraction(threshold))
 
 
 def test_a_hand_worked_case_with_ties_repeats_and_a_null_id(spark):

@@ -47,7 +47,8 @@ def test_every_token_lies_in_one_piece_and_sequences_are_full(spark, definition,
     chance = random.Random(9)
     texts = [" ".join(babble(chance, chance.randrange(150))) for _ in range(200)]
     rows = list(enumerate(ODD_TEXTS + texts + ["a flood of copies"] * 400))
-    pieces = pack_by_retrieval(corpus(spark, rows), definition, end_id=1, window=256, shard_bytes=50_000)
+    docs = corpus(spark, rows)
+    pieces = pack_by_retrieval(docs, definition, end_id=1, window=256, shard_bytes=50_000)
     tokens, filled, shards = defaultdict(list), Counter(), defaultdict(set)
     found = pieces.collect()
     for piece in sorted(found, key=lambda piece: piece.start):
@@ -73,7 +74,8 @@ def test_each_seed_takes_the_best_unused_neighbours_by_bm25(spark, definition):
     chance = random.Random(10)
     texts = [" ".join(babble(chance, chance.randint(5, 30), 600) + ["the"]) for _ in range(120)]
     bags = [Counter(words_of(text)) for text in texts]
-    holders, mean = Counter(word for bag in bags for word in bag), np.mean([b.total() for b in bags])
+    holders = Counter(word for bag in bags for word in bag)
+    mean = np.mean([bag.total() for bag in bags])
 
     def bm25(seed, other):
         norm = 1.2 * (0.25 + 0.75 * bags[other].total() / mean)
@@ -93,8 +95,8 @@ def test_each_seed_takes_the_best_unused_neighbours_by_bm25(spark, definition):
 
 
 def test_repeated_rows_null_ids_and_no_rows(spark, definition):
-    pieces = pack_by_retrieval(corpus(spark, [(1, ""), (1, ""), (None, None)]), definition, end_id=1)
-    found = pieces.collect()
+    docs = corpus(spark, [(1, ""), (1, ""), (None, None)])
+    found = pack_by_retrieval(docs, definition, end_id=1).collect()
     assert Counter(row[:4] for row in found) == {(1, 0, 1, 1): 2, (None, 0, 1, 1): 1}
     assert sorted(row.offset for row in found) == [0, 1, 2]
     assert pack_by_retrieval(corpus(spark, []), definition, end_id=1).isEmpty()

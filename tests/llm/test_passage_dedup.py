@@ -23,7 +23,8 @@ def test_paragraphs_cluster_as_their_exact_similarities_demand(spark, monkeypatc
     chance, paragraphs = random.Random(6), []
     for length, copies in (70, 8), (100, 150), (400, 20):
         words = babble(chance, length)
-        paragraphs += [edited(chance, words, chance.randint(0, length // 15)) for _ in range(copies)]
+        edits = (chance.randint(0, length // 15) for _ in range(copies))
+        paragraphs += [edited(chance, words, count) for count in edits]
     for _ in range(15):
         paragraphs.append(edited(chance, paragraphs[-1], 8))
     chance.shuffle(paragraphs)

@@ -27,7 +27,8 @@ def test_only_the_changed_shard_gains_or_loses_records(spark):
 
 
 def test_slots_are_gapless_and_all_rows_and_columns_stay(spark):
-    rows = [*enumerate(ODD_TEXTS + ["text"] * 500), (3, "again"), (3, "again"), (None, "a"), (None, "b")]
+    odd_keys = [(3, "again"), (3, "again"), (None, "a"), (None, "b")]
+    rows = [*enumerate(ODD_TEXTS + ["text"] * 500), *odd_keys]
     docs = corpus(spark, rows).withColumn("slot", F.lit("old"))
     placed = assign_shards(docs, [1, 2, 1])
     assert Counter(placed.drop("shard", "slot").collect()) == Counter(docs.drop("slot").collect())

@@ -24,13 +24,14 @@ def fingerprint(text):
 def test_fingerprints_and_clusters(spark):
     chance = random.Random(3)
     originals = [babble(chance, length) for length in (4, 5, 40, 300, 600)]
-    texts = [" ".join(edited(chance, words, edits % 9)) for words in originals for edits in range(40)]
+    texts = [" ".join(edited(chance, words, n % 9)) for words in originals for n in range(40)]
     rows = list(zip(chance.sample(range(999), 999), ODD_TEXTS + texts))
     prints = {doc_id: fingerprint(text) for doc_id, text in rows}
     near = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
     smallest = components(prints, near)
     sizes = Counter(smallest.values())
-    assert {doc_id: row[1:5] for doc_id, row in by_id(near_duplicates(corpus(spark, rows))).items()} == {
+    found = by_id(near_duplicates(corpus(spark, rows)))
+    assert {doc_id: row[1:5] for doc_id, row in found.items()} == {
         doc_id: (f"{prints[doc_id]:016x}", root, sizes[root], root == doc_id)
         for doc_id, root in smallest.items()
     }

@@ -34,8 +34,8 @@ def response(name, body, *http_fields, kind="response", stated_payload=None):
     header = (
         f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:test:{name}>\r\n"
         f"WARC-Date: 2020-02-02T02:02:02Z\r\nWARC-Target-URI: http://example.org/é/{name}\r\n"
-        f"WARC-Block-Digest: {sha1(block)}\r\nWARC-Payload-Digest: {sha1(stated_payload or body)}\r\n"
-        f"Content-Length: {len(block)}\r\n\r\n"
+        f"WARC-Block-Digest: {sha1(block)}\r\nContent-Length: {len(block)}\r\n"
+        f"WARC-Payload-Digest: {sha1(stated_payload or body)}\r\n\r\n"
     )
     return header.encode() + block
 
@@ -43,7 +43,7 @@ def response(name, body, *http_fields, kind="response", stated_payload=None):
 def parse(record):
     header, block = record.split(b"\r\n\r\n", 1)
     fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:])
-    assert int(fields["Content-Length"]) == len(block) and fields["WARC-Block-Digest"] == sha1(block)
+    assert (int(fields["Content-Length"]), fields["WARC-Block-Digest"]) == (len(block), sha1(block))
     return fields, block
 
 
@@ -54,14 +54,14 @@ def table(spark, records):
 def test_both_records_refer_to_their_response_and_keep_its_headers(spark):
     body = PAGE.encode("latin-1")
     sent = "Content-Type: text/html;\r\n charset=ISO-8859-1", "Set-Cookie: a=1", "Set-Cookie: b=2:3"
-    rows = derive_records(table(spark, [response("a", body, *sent)])).orderBy("record_type").collect()
+    rows = sorted(derive_records(table(spark, [response("a", body, *sent)])).collect())
     (conversion, text), (metadata, described) = (parse(row.record) for row in rows)
     for fields, row in zip((conversion, metadata), rows):
         assert fields["WARC-Refers-To"] == row.refers_to == "<urn:test:a>"
         assert fields["WARC-Target-URI"] == "http://example.org/é/a"
         assert (fields["WARC-Type"], fields["WARC-Record-ID"]) == (row.record_type, row.record_id)
         assert (row.source_payload_digest, row.source_intact) == (sha1(body), True)
-    assert metadata["WARC-Concurrent-To"] == conversion["WARC-Record-ID"] != metadata["WARC-Record-ID"]
+    assert metadata["WARC-Concurrent-To"] == rows[0].record_id != rows[1].record_id
     assert text.decode() == TEXT
 
     described = json.loads(described)
@@ -94,7 +94,8 @@ def test_odd_records(spark):
     assert {row.page for row in rows} == {1}
     assert len({row.record_id for row in rows}) == len(rows) - 2
     conversions = (row for row in rows if row.record_type == "conversion")
-    assert Counter((row.refers_to, parse(row.record)[1], row.source_intact) for row in conversions) == {
+    texts = ((row.refers_to, parse(row.record)[1], row.source_intact) for row in conversions)
+    assert Counter(texts) == {
         ("<urn:test:empty>", b"", True): 2,
         ("<urn:test:coded>", TEXT.encode(), True): 1,
         ("<urn:test:forged>", b"new", False): 1,
@@ -116,7 +117,9 @@ def test_archives_survive_a_round_trip_and_damage_is_reported(spark, tmp_path):
     assert Counter(found) == Counter(expected)
 
 
-@pytest.mark.parametrize("opening", ["<", "<a ", "<!--", "<script>", '<a b="', "<a b= ", "&#1", "9"])
+@pytest.mark.parametrize(
+    "opening", ["<", "<a ", "<!--", "<script>", '<a b="', "<a b= ", "&#1", "9"]
+)
 def test_unclosed_markup_is_read_in_linear_time(opening):
     started = time.process_time()
     assert "text" in read_payload(b"&#" + opening.encode() * 100_000, "text/html", "")
@@ -125,6 +128,7 @@ def test_unclosed_markup_is_read_in_linear_time(opening):
 
 def test_unreadable_bodies_name_their_problem(monkeypatch):
     monkeypatch.setattr(payloads, "MOST_INFLATED_BYTES", 1000)
-    assert read_payload(zlib.compress(b"a" * 10**6), "", "deflate") == {"problem": "too large when inflated"}
+    bomb = zlib.compress(b"a" * 10**6)
+    assert read_payload(bomb, "", "deflate") == {"problem": "too large when inflated"}
     assert read_payload(b"abc", "", "br") == {"problem": "unknown encoding br"}
     assert read_payload(b"a\xff", "text/plain; charset=base64", "") == {"text": "a�"}
