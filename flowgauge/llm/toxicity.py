@@ -52,25 +52,25 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 200_000,
-    max_cues: int = 20_000,
+    max_bytes: int = 2**30,
     max_cue_uses: int = 2_000_000,
 ) -> ToxicityModel:
     """Learn sentence scores from `labels` (`doc_id, label`), which say nothing about sentences.
 
-    At most `max_examples` labelled documents are drawn. Spark tests every word and stem of their
-    whole texts for a tie to label 1, and the `max_cues` most telling become features of sentences.
-    Weights are fitted on these documents, or on a smaller sample if cues occur in them more than
+    The sample has at most `max_examples` labelled documents and about `max_bytes` of text. Spark
+    tests every word and stem of their whole texts for a tie to label 1, and all that pass become
+    cues. Their weights are fitted on these documents, or on fewer if cues occur in them more than
     `max_cue_uses` times. Unusable labels are ignored; without positive ones nothing is toxic.
     """
     with Scratch() as scratch:
         usable = scratch.table(usable_labels(labels), "toxicity-labels")
-        drawn = _share(usable, max_examples, usable.count()).orderBy("doc_id").limit(max_examples)
+        drawn = _share(usable, F.lit(1), max_examples).orderBy("doc_id").limit(max_examples)
         labelled = identified(docs).select("doc.doc_id", "text").join(F.broadcast(drawn), "doc_id")
         examples = scratch.table(labelled, "toxicity-examples")
-        cues = _cues(examples, max_cues)
+        examples = _share(examples, F.octet_length("text"), max_bytes)
+        cues = _cues(examples)
         bags = scratch.table(_bags(examples, cues), "toxicity-bags")
-        uses = bags.agg(F.sum(F.size("cues") + 1)).first()[0] or 0
-        fetched = _share(bags, max_cue_uses, uses).toArrow().sort_by("doc_id")
+        fetched = _share(bags, F.size("cues") + 1, max_cue_uses).toArrow().sort_by("doc_id")
     weights, leak = fit_noisy_or(_as_bags(fetched), len(cues))
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
@@ -92,12 +92,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, threshold: float =
     return scored.select("doc.doc_id", "score", predicted, "n_sentences", "offending", "doc")
 
 
-def _share(rows: DataFrame, wanted: int, available: int) -> DataFrame:
-    """A repeatable sample of about `wanted` in `available` of the rows."""
-    return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(wanted)), F.lit(available or 1)) < wanted)
+def _share(table: DataFrame, weight: Column, wanted: int) -> DataFrame:
+    """A repeatable sample of documents that weighs about `wanted`; all, if they weigh less."""
+    available = table.agg(F.sum(weight)).first()[0] or 1
+    return table.where(F.pmod(F.xxhash64("doc_id", F.lit(wanted)), F.lit(available)) < wanted)
 
 
-def _cues(examples: DataFrame, max_cues: int) -> np.ndarray:
+def _cues(examples: DataFrame) -> np.ndarray:
     """The features whose documents are toxic far more often than others, by a G-test."""
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -117,17 +118,16 @@ def _cues(examples: DataFrame, max_cues: int) -> np.ndarray:
         expected = (F.col("toxic") + F.col("clean")) * share
         return F.coalesce(2 * F.col(observed) * F.log(F.col(observed) / expected), F.lit(0))
 
-    best = (
+    telling = (
         examples.mapInArrow(count, "cue long, toxic long, clean long")
         .groupBy("cue")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .withColumn("evidence", surprise("toxic", rate) + surprise("clean", 1 - rate))
         .where(F.col("toxic") / rate > _LEAST_LIFT * F.col("clean") / (1 - rate))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
-        .orderBy(F.desc("evidence"), "cue")
-        .limit(max_cues)
+        .select("cue")
     )
-    return np.sort(best.toArrow()["cue"].to_numpy())
+    return np.sort(telling.toArrow()["cue"].to_numpy())
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
