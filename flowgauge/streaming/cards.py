@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowgauge.functions.events import earliest, has
+from flowgauge.functions.settings import query_setting
 from flowgauge.functions.times import MINUTE, add_seconds, whole_seconds
 from flowgauge.model import CARD_CREATED, CARD_DONE, CARD_MOVED, EVENT_ORDER
 from flowgauge.scale.joins import absent_from
 from flowgauge.sources.codec import decode_events
 from flowgauge.sources.files import Scratch
 from flowgauge.sources.upsert import UpsertTable
-from flowgauge.streaming.consumer import BatchHandler, Consumer, query_setting
+from flowgauge.streaming.consumer import BatchHandler, Consumer
 
 BURST_SCHEMA = "card_id string, first_at timestamp, last_at timestamp, moves bigint"
 

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowgauge.functions.events import has
+from flowgauge.functions.settings import query_setting
 from flowgauge.model import CARD_DONE, DEFAULT_WINDOW, THROUGHPUT_SCHEMA
 from flowgauge.operators.lookups import card_boards
 from flowgauge.operators.throughput import flatten_window, throughput
 from flowgauge.scale.sizes import shuffle_partitions
 from flowgauge.sources.files import list_again, staged
 from flowgauge.sources.upsert import UpsertTable
-from flowgauge.streaming.consumer import Consumer, query_setting
+from flowgauge.streaming.consumer import Consumer
 
 _EVERY_ROW = 2**31 - 2
 _TASKS_PER_STATE_PARTITION = 100

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from flowgauge.functions.settings import query_setting
 from flowgauge.jobs.publishing import publish
 from flowgauge.jobs.snapshots import read_throughput
 from flowgauge.model import CYCLE_SCHEMA, EVENT_SCHEMA, RECORD_SCHEMA
@@ -17,7 +18,7 @@ from flowgauge.sources.files import read_parquet, stream_parquet
 from flowgauge.sources.topic import FolderTopic
 from flowgauge.streaming import archive, cards, cycles, throughput, wip
 from flowgauge.streaming.catch_up import catch_up_weekly
-from flowgauge.streaming.consumer import Consumer, query_setting
+from flowgauge.streaming.consumer import Consumer
 from tests.build import Card, arrow_table, as_records, at, card_table, created, done, history, moved
 from tests.compare import rows
 
