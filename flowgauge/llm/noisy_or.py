@@ -10,13 +10,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-_BIAS = -7.0
+_BIAS = -5.0
 _PLAIN = np.logaddexp(0, _BIAS)
 _STEPS = 200
 _STEP_SIZE = 0.25
 _FIRST_WEIGHT = 2.0
 _FIRST_LEAK = 0.01
-_SPARSITY = 0.5
+_L1_PENALTY, _L2_PENALTY = 0.25, 0.1
 # The decay rates of Adam (Kingma and Ba, 2014).
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
 
@@ -43,7 +43,8 @@ def chance(hazard: np.ndarray) -> np.ndarray:
 def fit_noisy_or(data: Bags, feature_count: int) -> tuple[np.ndarray, float]:
     """The feature weights and the leak that maximise the likelihood of the bags' labels.
 
-    Weights are not negative, and an L1 penalty silences features whose bags others explain.
+    Weights are not negative. An elastic net silences features whose bags others explain better,
+    and shares the weight among those that explain them equally well.
     """
     values = np.append(np.full(feature_count, _FIRST_WEIGHT), np.log(_FIRST_LEAK))
     mean, square = np.zeros_like(values), np.zeros_like(values)
@@ -62,5 +63,5 @@ def _gradient(data: Bags, weights: np.ndarray, leak: float) -> np.ndarray:
     own = hazards(data.instances, weights[data.features], len(data.bags))
     by_bag = 1 - data.labels / chance(leak + np.bincount(data.bags, own, len(data.labels)))
     by_logit = by_bag[data.bags] * chance(own + _PLAIN)
-    by_weight = np.bincount(data.features, by_logit[data.instances], len(weights)) + _SPARSITY
-    return np.append(by_weight, leak * by_bag.sum())
+    by_weight = np.bincount(data.features, by_logit[data.instances], len(weights))
+    return np.append(by_weight + _L1_PENALTY + _L2_PENALTY * weights, leak * by_bag.sum())

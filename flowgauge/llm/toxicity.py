@@ -19,8 +19,8 @@ _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 _IS_WHITESPACE = np.isin(np.arange(256), list(WHITESPACE))
 # A word also counts as its first so many bytes, which its inflected forms have in common.
 _STEM_BYTES = 4, 5, 6
-# The value of the G statistic that chance exceeds once in a thousand times.
-_LEAST_EVIDENCE = 10.83
+# The value of the G statistic that chance exceeds once in a hundred times.
+_LEAST_EVIDENCE = 6.63
 # How many times likelier a cue must be in a toxic document than in a clean one.
 _LEAST_LIFT = 4
 _SCORES = (
