@@ -27,13 +27,14 @@ class UpsertTable:
     therefore opens few folders, and a row is copied only a few times in the table's life.
 
     Keys must not be null, and a table must have one writer at a time. Without keys, each version
-    replaces all rows.
+    replaces all rows. Files that are `sorted_by` a column let a filter on it skip most of them.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: list[str]
+    sorted_by: str | None = None
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given version."""
@@ -43,7 +44,7 @@ class UpsertTable:
         return self._stacked(_layers(end - 1) if self.keys else [end - 1])
 
     def read_unmerged(self, before: int) -> DataFrame:
-        """A plain scan of the folders behind `read`, which is the same if no key was replaced."""
+        """A plain scan of the folders behind `read`: the current rows and some replaced ones."""
         return self.read_versions(_layers(before - 1))
 
     def read_versions(self, versions: Iterable[int]) -> DataFrame:
@@ -104,6 +105,8 @@ class UpsertTable:
 
     def _write(self, rows: DataFrame, version: int) -> None:
         attempt = len(matching(self.spark, self._folder(version, "*")))
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(self.sorted_by)
         rows.write.option(_WRITE_MARKER, True).parquet(self._folder(version, attempt))
 
     def _complete(self, versions: Iterable[int | str] = ("*",)) -> dict[int, str]:

@@ -1,16 +1,16 @@
 """Live jobs that follow single cards."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowgauge.functions.events import earliest, has
+from flowgauge.functions.events import earliest, has, is_type
 from flowgauge.functions.settings import query_setting
 from flowgauge.functions.times import MINUTE, add_seconds, whole_seconds
 from flowgauge.model import CARD_CREATED, CARD_DONE, CARD_MOVED, EVENT_ORDER
 from flowgauge.scale.joins import absent_from
 from flowgauge.sources.codec import decode_events
-from flowgauge.sources.files import Scratch
+from flowgauge.sources.files import staged
 from flowgauge.sources.upsert import UpsertTable
 from flowgauge.streaming.consumer import BatchHandler, Consumer
 
@@ -21,7 +21,9 @@ _STATE_SCHEMA = (
     "created_at timestamp, done_at timestamp, event_count bigint"
 )
 # Deadlines are numbers, because Parquet cannot skip files by Spark's default timestamps.
-_DEADLINE_SCHEMA = "card_id string, created_at timestamp, due_micros bigint"
+_DUE = "due_micros"
+_ALERT_SCHEMA = f"card_id string, created_at timestamp, {_DUE} bigint"
+_CLOCK_SCHEMA = f"{_ALERT_SCHEMA}, latest_due_micros bigint, done_at timestamp, ts timestamp"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _CHECKPOINT_CHANGES_ONLY = f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -64,46 +66,53 @@ def raise_sla_alerts(consumer: Consumer, out: str, target_minutes: int) -> Strea
 
     An alert is raised as soon as the watermark has passed the deadline, whether or not the card is
     heard of again, and is never withdrawn. A micro-batch judges only the cards that it names and
-    the deadlines that are still pending, which are kept apart.
+    those whose deadline it passes, which it finds in files that are sorted by deadline.
     """
     consumer = consumer.writing_to(out)
-    alerts = _alert_table(consumer.spark, out)
-    pending = UpsertTable(consumer.spark, f"{consumer.checkpoint}/pending", _DEADLINE_SCHEMA, [])
-    due_at, due = add_seconds("created_at", target_minutes * MINUTE), F.col("due_micros")
+    clocks = UpsertTable(consumer.spark, f"{out}/clocks", _CLOCK_SCHEMA, ["card_id"], _DUE)
+    alerts, due = _alert_table(consumer.spark, out), F.col(_DUE)
+
+    def deadline(creation: Column) -> Column:
+        return F.unix_micros(add_seconds(creation, target_minutes * MINUTE))
 
     def check_deadlines(changes: DataFrame, batch_id: int) -> None:
-        with Scratch() as scratch:
-            changed = scratch.table(changes, "changed-cards")
-            watermark = consumer.advance_watermark(batch_id, changed)
-            unmet = scratch.table(
-                changed.where(has("created_at") & (~has("done_at") | (F.col("done_at") > due_at)))
-                .select("card_id", "created_at", F.unix_micros(due_at).alias("due_micros"))
-                .union(pending.read(before=batch_id).join(changed, "card_id", "left_anti")),
-                "unmet-deadlines",
-            )
-            pending.upsert(unmet.where(due >= watermark), batch_id)
-            # A deadline only ever moves earlier, so older alerts cannot be these cards'.
-            earliest_due = unmet.agg(F.least(F.min(due), F.lit(watermark))).first()[0]
+        clocks.upsert(changes, batch_id)
+        changed = clocks.read_versions([batch_id])
+        watermark = consumer.advance_watermark(batch_id, changed)
+        # A card's deadline only falls and its latest one only rises. So whenever an outdated row
+        # passes both filters, the card's newest row does too, and the minima pick its values.
+        is_unjudged = F.col("latest_due_micros") >= consumer.watermark_before(batch_id)
+        missed = (
+            changed.union(clocks.read_unmerged(before=batch_id).where(is_unjudged))
+            .where(due < watermark)
+            .groupBy("card_id")
+            .agg(*(F.min(name).alias(name) for name in ("created_at", _DUE, "done_at")))
+            .where(~has("done_at") | (F.unix_micros("done_at") > due))
+        )
+        with staged(missed.drop("done_at"), "overdue") as overdue:
+            earliest_due = overdue.agg(F.least(F.min(due), F.lit(watermark))).first()[0]
             raised = alerts.read_unmerged(before=batch_id).where(due >= earliest_due)
-            alerts.upsert(absent_from(unmet.where(due < watermark), raised, "card_id"), batch_id)
+            alerts.upsert(absent_from(overdue, raised, "card_id"), batch_id)
 
-    clocks = (
+    cards = (
         consumer.events(CARD_CREATED, CARD_DONE)
         .where(has("card_id"))
         .withColumn("ts", whole_seconds("ts"))
         .groupBy("card_id")
         .agg(
             earliest(CARD_CREATED).alias("created_at"),
+            deadline(earliest(CARD_CREATED)).alias(_DUE),
+            deadline(F.max(F.when(is_type(CARD_CREATED), F.col("ts")))).alias("latest_due_micros"),
             earliest(CARD_DONE).alias("done_at"),
             F.max("ts").alias("ts"),
         )
     )
-    return _on_changed_cards(consumer, clocks, check_deadlines)
+    return _on_changed_cards(consumer, cards, check_deadlines)
 
 
 def read_sla_alerts(spark: SparkSession, path: str) -> DataFrame:
     """The alerts raised so far."""
-    due_at = F.timestamp_micros("due_micros").alias("due_at")
+    due_at = F.timestamp_micros(_DUE).alias("due_at")
     return _alert_table(spark, path).read().select("card_id", "created_at", due_at)
 
 
@@ -143,4 +152,4 @@ def _state_table(spark: SparkSession, path: str) -> UpsertTable:
 
 
 def _alert_table(spark: SparkSession, path: str) -> UpsertTable:
-    return UpsertTable(spark, f"{path}/alerts", _DEADLINE_SCHEMA, ["card_id"])
+    return UpsertTable(spark, f"{path}/alerts", _ALERT_SCHEMA, ["card_id"], _DUE)

@@ -287,6 +287,17 @@ class TestAlerts:
             ("silent", at("09:00"), at("10:00")),
         ]
 
+    def test_an_earlier_creation_replaces_a_deadline_and_only_its_card_is_written(self, spark, rig):
+        job = partial(cards.raise_sla_alerts, target_minutes=60)
+        rig.run(job, *(created(card, "09:00") for card in ("met", "missed", "untouched")))
+        rig.run(job, created("met", "07:00"), done("met", "07:30"), created("missed", "07:00"))
+        assert spark.read.parquet(f"{rig.out}/clocks/version=1").count() == 2
+        rig.run(job, done("other", "12:00"))
+        assert rows(cards.read_sla_alerts(spark, rig.out), "card_id", "due_at") == [
+            ("missed", at("08:00")),
+            ("untouched", at("10:00")),
+        ]
+
     def test_a_burst_spans_restarts_and_is_stored_when_it_is_over(self, spark, rig):
         job = partial(cards.store_flapping_bursts, min_moves=3)
         first, *rest = (moved("A", at("09:00") + timedelta(minutes=10 * n)) for n in range(3))

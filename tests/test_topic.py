@@ -3,6 +3,7 @@
 import pytest
 
 from flowgauge.jobs.publishing import publish, unpublished
+from flowgauge.operators.quality import judge_records
 from flowgauge.sources.codec import decode_events
 from flowgauge.sources.topic import FolderTopic, KafkaTopic, from_kafka, to_kafka
 from tests.build import at, created, done, frame, history, record_table
@@ -54,5 +55,7 @@ def test_publishing_appends_and_counts_every_row(spark, tmp_path):
 def test_only_a_well_formed_record_proves_that_an_event_was_published():
     sent, cut_off = done("A", "09:00", "A-3"), done("B", "09:00", "B-3")
     pending = [done("C", "09:00"), cut_off, cut_off._replace(ts=at("10:00"))]
-    records = record_table(sent, cut_off.as_json()[:-1], pending[0])
+    broken = [cut_off.as_json() + tail for tail in ('],"x":[', '],"complete":true}')]
+    assert rows(judge_records(record_table(*broken)), "verdict") == [("malformed",)] * 2
+    records = record_table(sent, cut_off.as_json()[:-1], *broken, pending[0])
     assert rows(unpublished(history(sent, *pending, *pending), records)) == pending
