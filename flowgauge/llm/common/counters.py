@@ -1,5 +1,6 @@
 """Count over a whole corpus into a fixed number of slots, so that the result can be broadcast."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -19,19 +20,26 @@ def count_into_slots(
 ) -> np.ndarray:
     """Add up the pairs of slots and amounts that `increments` gives for each batch of texts.
 
-    Every task sums its own rows, the partial sums meet block by block, and only the total is
-    fetched. Its size depends on `slots` alone.
+    Every task sums its own rows, and the partial sums meet block by block. Only the totals are
+    fetched, in single precision: four bytes a slot, however large the corpus is.
     """
+    shape = -(-slots // _SLOTS_PER_BLOCK), _SLOTS_PER_BLOCK
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         added = (pair for batch in text_portions(batches) for pair in increments(batch))
         yield _in_blocks(_total(added, slots))
 
     def merge(batches: Batches) -> Iterator[pa.RecordBatch]:
-        yield _in_blocks(_total(map(_from_blocks, batches), slots))
-
-    merged = texts.mapInArrow(count, _BLOCKS).repartition("block").mapInArrow(merge, _BLOCKS)
-    return _total(map(_from_blocks, merged.toArrow().to_batches()), slots)
+        sums = _total(map(_from_blocks, batches), math.prod(shape)).reshape(shape)
+        own = np.flatnonzero(sums.any(axis=1))
+        rows = pa.array(map(bytes, sums[own].astype(np.float32)), pa.binary())
+        yield pa.record_batch({"block": own, "totals": rows})
+
+    partial_sums = texts.mapInArrow(count, _BLOCKS).repartition("block")
+    totals = np.zeros(shape, np.float32)
+    for block, row in partial_sums.mapInArrow(merge, "block long, totals binary").collect():
+        totals[block] = np.frombuffer(row, np.float32)
+    return totals.ravel()[:slots]
 
 
 def slot_of(hashes: np.ndarray, slots: int) -> np.ndarray:

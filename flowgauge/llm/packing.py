@@ -144,8 +144,8 @@ def _corpus_statistics(texts: DataFrame, slots: int) -> _Statistics:
     totals = count_into_slots(texts, slots + _TOPICS + 2, increments)
     frequencies, topic_sizes, (documents, words) = np.split(totals, [slots, slots + _TOPICS])
     return _Statistics(
-        frequencies=frequencies.astype(np.float32),
-        topic_bounds=arrays.bounds_of(topic_sizes),
+        frequencies=frequencies,
+        topic_bounds=arrays.bounds_of(topic_sizes.astype(np.int64)),
         documents=int(documents),
         mean_length=float(max(words, 1) / max(documents, 1)),
     )
