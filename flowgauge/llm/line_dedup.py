@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowgauge.functions.settings import query_setting
 from flowgauge.llm.common import arrays
 from flowgauge.llm.common.arrays import Batches, numbers
 from flowgauge.llm.common.components import LINKS, Pairs, connected_components, spanning_links
@@ -31,6 +32,7 @@ _LINES = (
 )
 _CLASS = ["member", "checksum"]
 _BLOCK_POSTINGS = 2048
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Bitmaps have a power of two of 64-bit words, so that a wide one folds onto a narrow one.
 _BITMAP_WIDTHS = 2 ** np.arange(7)
 _TOKENS_PER_BITMAP_WORD = 72
@@ -155,7 +157,9 @@ def _candidate_links(classes: DataFrame, threshold: Fraction, scratch: Scratch)
         return spanning_links(numbers(tiles, "member"), _passing_filters(tiles, threshold))
 
     tiled = in_tiles(postings, "token", scratch, _BLOCK_POSTINGS, weigh_one_in=64)
-    return map_tiles(tiled, link, LINKS)
+    # Postings are small, and weighing a batch after each of them would double the cost of sending.
+    with query_setting(classes.sparkSession, _BATCH_BYTES, str(2**31 - 1)):
+        return scratch.table(map_tiles(tiled, link, LINKS).distinct(), "candidate-links")
 
 
 def _passing_filters(tiles: pa.RecordBatch, threshold: Fraction) -> Iterator[Pairs]:
