@@ -42,20 +42,30 @@ def sets_in_tiles(
 
 
 def similar_pairs(
-    tiles: pa.RecordBatch, threshold: Fraction
+    tiles: pa.RecordBatch, threshold: Fraction, unless_sharing: str | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each tile, the row numbers of the pairs whose `tokens` reach the threshold."""
-    tokens = tiles["tokens"].flatten().to_numpy()
-    sizes = tiles["tokens"].value_lengths().to_numpy().astype(np.int64)
-    bounds, sides = bounds_of(sizes), numbers(tiles, "side")
+    """For each tile, the row numbers of the pairs whose `tokens` reach the threshold.
+
+    Pairs are left out if their sets in the column `unless_sharing` have an element in common.
+    """
+    tokens, bounds = _flattened(tiles["tokens"])
+    marks, mark_bounds = _flattened(tiles[unless_sharing]) if unless_sharing else (None, 0 * bounds)
+    sizes, mark_counts, sides = np.diff(bounds), np.diff(mark_bounds), numbers(tiles, "side")
     for first, end in pairwise(equal_runs(numbers(tiles, "tile")).tolist()):
         size, side = sizes[first:end], sides[first:end]
         overlaps = _overlaps(tokens[bounds[first] : bounds[end]], size)
-        similar = reaches(threshold, overlaps, size[:, None] + size)
-        left, right = np.nonzero(similar & meet_here(side[:, None], side))
+        wanted = reaches(threshold, overlaps, size[:, None] + size) & meet_here(side[:, None], side)
+        if mark_bounds[end] > mark_bounds[first]:
+            own_marks = marks[mark_bounds[first] : mark_bounds[end]]
+            wanted &= _overlaps(own_marks, mark_counts[first:end]) == 0
+        left, right = np.nonzero(wanted)
         yield first + left[left < right], first + right[left < right]
 
 
+def _flattened(sets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    return sets.flatten().to_numpy(), bounds_of(sets.value_lengths().to_numpy())
+
+
 def _overlaps(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The tokens that each two sets share, as a product of incidence matrices."""
     order = np.argsort(tokens)

@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.functions.settings import query_setting
@@ -32,6 +32,7 @@ _LINES = (
 )
 _CLASS = ["member", "checksum"]
 _BLOCK_POSTINGS = 2048
+_LARGE_FAMILY = 2048
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Bitmaps have a power of two of 64-bit words, so that a wide one folds onto a narrow one.
 _BITMAP_WIDTHS = 2 ** np.arange(7)
@@ -67,7 +68,8 @@ def deduplicate_lines(
             "line-classes",
         )
         families = connected_components(_candidate_links(classes, limit, scratch), scratch)
-        related = scratch.table(classes.select(*_CLASS, "first").join(families, "member"), "kin")
+        related = classes.select(*_CLASS, "first", "prefix").join(families, "member")
+        related = scratch.table(related, "related-classes")
         copied = classes.where(F.col("copies") > 1).select(*_CLASS, "first", F.lit(0), "first")
         matched = scratch.table(
             _verified(corpus, related, limit, scratch)
@@ -147,11 +149,18 @@ def _bitmaps(tokens: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
     return arrays.packed_column(bitmaps, bounds)
 
 
+def _positions() -> Column:
+    return F.sequence(F.lit(0), (F.length("prefix") / 4 - 1).cast("int"))
+
+
+def _token_at(position: Column) -> Column:
+    return F.hash(F.substring("prefix", 4 * position + 1, 4))
+
+
 def _candidate_links(classes: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
-    position = F.explode(F.sequence(F.lit(0), (F.length("prefix") / 4 - 1).cast("int")))
-    token = F.hash(F.substring("prefix", 4 * F.col("position") + 1, 4)).alias("token")
-    postings = classes.withColumn("position", position)
-    postings = postings.select("member", "size", "bitmap", "position", token)
+    postings = classes.withColumn("position", F.explode(_positions())).select(
+        "member", "size", "bitmap", "position", _token_at(F.col("position")).alias("token")
+    )
 
     def link(tiles: pa.RecordBatch) -> pa.RecordBatch:
         return spanning_links(numbers(tiles, "member"), _passing_filters(tiles, threshold))
@@ -220,10 +229,36 @@ def _verified(
     sets = scratch.table(related.join(tokens, "member"), "word-sets")
     line = sets.schema["first"].dataType.simpleString()
     schema = f"member long, checksum int, first {line}, links long, earliest {line}"
-    tiled = sets_in_tiles(sets, "component", scratch)
+    tiled = sets_in_tiles(_meetings(sets, scratch), "meeting", scratch)
     return map_tiles(tiled, partial(_count_links, threshold=limit), schema)
 
 
+def _meetings(sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """Let a family meet as a whole, or token by token if it is a long chain with few links.
+
+    Two classes then count at the smallest token of their prefixes that they share, which is the
+    only one where they have no `earlier` token in common.
+    """
+    members = F.sum("members").cast("double")
+    chains = (
+        sets.withColumn("position", F.explode(_positions()))
+        .groupBy("component", _token_at(F.col("position")))
+        .agg(F.count("*").alias("holders"), F.count_if(F.col("position") == 0).alias("members"))
+        .groupBy("component")
+        .agg(members.alias("members"), F.sum(F.pow("holders", 2)).alias("pairs_by_token"))
+        .where(F.col("members") > F.greatest(F.sqrt("pairs_by_token"), F.lit(_LARGE_FAMILY)))
+    )
+    tokens = F.sort_array(F.array_distinct(F.transform(_positions(), _token_at)))
+    return (
+        join_lookup(sets, scratch.table(chains, "chains"), "component", "left")
+        .withColumn("places", F.when(F.col("members").isNotNull(), tokens).otherwise(F.lit([0])))
+        .select("*", F.posexplode("places").alias("number", "place"))
+        .withColumn("meeting", F.xxhash64("component", "place"))
+        .withColumn("earlier", F.slice("places", 1, F.col("number")))
+        .select("meeting", *_CLASS, "first", "tokens", "earlier")
+    )
+
+
 def _count_links(tiles: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
     first = tiles["first"]
     unnamed, doc_id, text_hash = first.field("doc").flatten()
@@ -231,7 +266,7 @@ def _count_links(tiles: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
     in_order = np.lexsort([key.to_numpy(zero_copy_only=False) for key in keys])
     ranks = np.argsort(in_order)
     links, earliest = np.zeros(len(tiles), np.int64), ranks.copy()
-    for left, right in similar_pairs(tiles, threshold):
+    for left, right in similar_pairs(tiles, threshold, unless_sharing="earlier"):
         for own, other in (left, right), (right, left):
             np.add.at(links, own, 1)
             np.minimum.at(earliest, own, ranks[other])

@@ -29,7 +29,8 @@ class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times faster.
 
     A byte-level BPE never merges across the space before a word, nor from a letter into the full
-    stop or comma after it. Texts are cut there, and each distinct piece is encoded once.
+    stop or comma after it. Texts are cut there, and each distinct piece is encoded once. As in the
+    tokenizer itself, a special token that is spelled out in a text becomes that token.
     """
 
     def __init__(self, definition: str) -> None:

@@ -23,6 +23,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Records are framed by their declared length, so a block may hold any bytes. A damaged file gives
     the records before the fault and then a row with a null `record` that names the `damage`.
+    A task holds one stored file in memory, so files must be small enough for that, and under 2 GB.
     """
 
     def split(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -34,11 +34,14 @@ def brute_force(rows, threshold):
 @pytest.mark.parametrize("threshold", ["0.8", "0.55"])
 def test_removals_and_link_counts_are_exact(spark, monkeypatch, threshold):
     monkeypatch.setattr(line_dedup, "_BLOCK_POSTINGS", 32)
+    monkeypatch.setattr(line_dedup, "_LARGE_FAMILY", 32)
     chance = random.Random(5)
     lines = [babble(chance, chance.randint(1, 12), vocabulary=18) for _ in range(300)]
     for length, copies in (5, 20), (20, 400), (72, 30), (150, 30), (700, 10):
         words = babble(chance, length)
         lines += [edited(chance, words, chance.randint(0, length // 3)) for _ in range(copies)]
+    chain = babble(chance, 220)
+    lines += [chain[at : at + 20] for at in range(200)]
     chance.shuffle(lines)
     texts = ["\n".join(map(" ".join, lines[at : at + 4])) for at in range(0, len(lines), 4)]
     texts += [*ODD_TEXTS, ODD_TEXTS[-1] + " more"]
