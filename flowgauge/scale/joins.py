@@ -12,6 +12,8 @@ Key = str | list[str]
 
 _LANE = "_lane"
 _COPIES_AT_ONCE = 4096
+_KEYS_PER_FILTER_WORD = 4
+_MOST_FILTER_WORDS = 2**20
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: Key, how: str = "inner") -> DataFrame:
@@ -37,6 +39,23 @@ def absent_from(rows: DataFrame, known: DataFrame, key: Key) -> DataFrame:
     return rows.join(F.broadcast(matches), key, "left_anti").select(rows.columns)
 
 
+def possibly_among(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is in a stored table, and few others, found without shuffling the rows.
+
+    It goes before a join that most rows would not survive. The keys are broadcast as a Bloom filter
+    of at most a million words, which lets ever more rows through as it fills up.
+    """
+    words = min(table.count() // _KEYS_PER_FILTER_WORD + 1, _MOST_FILTER_WORDS)
+    hashed, one = F.xxhash64(key), F.lit(1).cast("bigint")
+    word = F.pmod(F.shiftright(hashed, 12), F.lit(words))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6))
+    first, second = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second)
+    bloom = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), is_set, "left_semi")
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, key: Key, hot_keys: Collection, how: str = "inner"
 ) -> DataFrame:

@@ -14,7 +14,13 @@ from flowgauge.operators.cycles import cycle_times
 from flowgauge.operators.throughput import run_chart
 from flowgauge.scale.differences import count_differences
 from flowgauge.scale.hot_keys import HotPairings, find_hot_keys, find_hot_pairings, reduce_by_key
-from flowgauge.scale.joins import absent_from, join_lookup, join_many_to_many, salted_join
+from flowgauge.scale.joins import (
+    absent_from,
+    join_lookup,
+    join_many_to_many,
+    possibly_among,
+    salted_join,
+)
 from flowgauge.scale.percentiles import (
     duration_band,
     percentiles,
@@ -156,6 +162,11 @@ def test_a_stray_date_does_not_put_the_run_chart_in_one_task():
     assert max(made) < sum(made) / 2
 
 
+def test_a_bloom_filter_keeps_every_match_and_few_other_rows(spark):
+    passed = {number for number, in rows(possibly_among(spark.range(9000), spark.range(900), "id"))}
+    assert passed >= set(range(900)) and len(passed) < 1300
+
+
 def test_null_keys_are_always_absent(skewed):
     wanted = frame([(1, "hot"), (2, None), (3, "new"), (3, "new")], "n int, key string")
     assert rows(absent_from(wanted, skewed, "key")) == [(2, None), (3, "new"), (3, "new")]
