@@ -18,6 +18,7 @@ from flowgauge.sources.files import Scratch, materialize
 
 # Hazards are summed as decimals, so that a stretch without completions adds exactly nothing.
 _EXACT = "decimal(18, 16)"
+_SURE_DIGITS = 12
 # The hazard of an age that no card outlives: a chance of 1 to the precision of a double.
 _CERTAIN = 40.0
 
@@ -79,7 +80,7 @@ def _outlooks(ages: DataFrame, horizon: int) -> DataFrame:
         .groupBy("board_id", F.col("age").alias("seconds"))
         .agg(
             F.max(at_risk).alias("comparable_cards"),
-            (1 - F.exp(-F.sum("hazard"))).alias("finish_probability"),
+            F.round(1 - F.exp(-F.sum("hazard")), _SURE_DIGITS).alias("finish_probability"),
         )
     )
 
