@@ -15,7 +15,10 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SCRAMBLERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _PAIRS_AT_ONCE = 2**18
-_TEXT_BYTES_AT_ONCE = 2**20
+# The arrays made from this much text still fit the processor's cache.
+_TEXT_BYTES_AT_ONCE = 2**18
+# For work that merges equal words, or builds a lookup table, once per portion.
+LARGE_PORTION = 2**20
 
 
 def mix(values: np.ndarray) -> np.ndarray:

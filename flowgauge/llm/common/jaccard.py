@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.llm.common.arrays import bounds_of, equal_runs, numbers, owners
+from flowgauge.llm.common.arrays import bounds_of, equal_runs, numbers, owners, portions
 from flowgauge.llm.common.tiles import in_tiles, meet_here
 from flowgauge.sources.files import Scratch
 
@@ -19,6 +19,7 @@ Counts = TypeVar("Counts", Column, np.ndarray)
 _BLOCK_SETS = 128
 _TOKENS_PER_EXTRA_SET = 1024
 _MATRIX_CELLS = 2**22
+_SMALL_TILE_SETS = 32
 
 
 def exact_threshold(threshold: float) -> Fraction:
@@ -44,17 +45,21 @@ def sets_in_tiles(
 def similar_pairs(
     tiles: pa.RecordBatch, threshold: Fraction, unless_sharing: str | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each tile, the row numbers of the pairs whose `tokens` reach the threshold.
+    """Tile by tile, the row numbers of the pairs whose `tokens` reach the threshold.
 
     Pairs are left out if their sets in the column `unless_sharing` have an element in common.
     """
     tokens, bounds = _flattened(tiles["tokens"])
     marks, mark_bounds = _flattened(tiles[unless_sharing]) if unless_sharing else (None, 0 * bounds)
     sizes, mark_counts, sides = np.diff(bounds), np.diff(mark_bounds), numbers(tiles, "side")
-    for first, end in pairwise(equal_runs(numbers(tiles, "tile")).tolist()):
-        size, side = sizes[first:end], sides[first:end]
+    names = numbers(tiles, "tile")
+    tile_bounds = equal_runs(names)
+    for together in portions(np.diff(tile_bounds), _SMALL_TILE_SETS):
+        first, end = tile_bounds[together.start], tile_bounds[together.stop]
+        size, side, tile = sizes[first:end], sides[first:end], names[first:end]
         overlaps = _overlaps(tokens[bounds[first] : bounds[end]], size)
-        wanted = reaches(threshold, overlaps, size[:, None] + size) & meet_here(side[:, None], side)
+        wanted = reaches(threshold, overlaps, size[:, None] + size)
+        wanted &= (tile[:, None] == tile) & meet_here(side[:, None], side)
         if mark_bounds[end] > mark_bounds[first]:
             own_marks = marks[mark_bounds[first] : mark_bounds[end]]
             wanted &= _overlaps(own_marks, mark_counts[first:end]) == 0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowgauge.llm.common.arrays import Batches, list_column, tally_runs, text_portions
 from flowgauge.llm.common.words import shingles, split_words
+from flowgauge.scale.joins import possibly_among
 
 
 def without_spans(text: Column, spans: Column) -> Column:
@@ -19,8 +20,8 @@ def without_spans(text: Column, spans: Column) -> Column:
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        rows = zip(texts.cast(pa.binary()), starts.to_pylist(), ends.to_pylist())
-        rests = (_rest(row.as_py(), zip(*edges)) if row.is_valid else None for row, *edges in rows)
+        columns = texts.cast(pa.binary()), starts, ends
+        rests = map(_rest, *(column.to_numpy(zero_copy_only=False) for column in columns))
         return pa.array(rests, pa.binary()).view(pa.string())
 
     touched = F.when(F.size(spans) > 0, text)
@@ -28,14 +29,14 @@ def without_spans(text: Column, spans: Column) -> Column:
 
 
 def shingle_sets(corpus: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """`member, tokens`: the distinct shingle hashes of each span `member, doc, start, end`."""
+    """`member, tokens`: the distinct shingle hashes for a table of `member, doc, start, end`."""
 
     def read(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches):
             texts = batch["text"].cast(pa.binary()).to_pylist()
             members, starts, ends = batch["spans"].flatten().flatten()
-            rows = batch["spans"].value_parent_indices().tolist()
-            pieces = [texts[r][s:e] for r, s, e in zip(rows, starts.tolist(), ends.tolist())]
+            places = np.column_stack([batch["spans"].value_parent_indices(), starts, ends])
+            pieces = [texts[row][start:end] for row, start, end in places.tolist()]
             words = split_words(pa.array(pieces, pa.binary()))
             hashes = shingles(words.hashes(), words.bounds[:-1], words.bounds[1:], width)
             tokens, _, bounds = tally_runs(*hashes)
@@ -43,13 +44,16 @@ def shingle_sets(corpus: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch({"member": members, "tokens": sets})
 
     spans = F.collect_list(F.struct("member", "start", "end")).alias("spans")
-    with_spans = corpus.join(wanted.groupBy("doc").agg(spans), "doc").select("text", "spans")
+    holders = possibly_among(corpus, wanted, "doc")
+    with_spans = holders.join(wanted.groupBy("doc").agg(spans), "doc").select("text", "spans")
     return with_spans.mapInArrow(read, "member long, tokens array<long>").dropDuplicates(["member"])
 
 
-def _rest(text: bytes, spans: Iterator[tuple[int, int]]) -> bytes:
+def _rest(text: bytes | None, starts: np.ndarray, ends: np.ndarray) -> bytes | None:
+    if text is None:
+        return None
     terminated, kept, reached = text + b"\n", [], 0
-    for start, end in sorted(spans):
+    for start, end in sorted(zip(starts.tolist(), ends.tolist())):
         kept.append(terminated[reached:start])
         reached = max(reached, end)
     return b"".join([*kept, terminated[reached:]]).removesuffix(b"\n")

@@ -106,7 +106,7 @@ def _scan(corpus: DataFrame, items: pa.Table, window_words: int) -> DataFrame:
 
     def scan(batches: Batches) -> Iterator[pa.RecordBatch]:
         automaton, windows = SuffixAutomaton(*index.value[0]), _Windows(*index.value[1])
-        for batch in arrays.text_portions(batches):
+        for batch in arrays.text_portions(batches, arrays.LARGE_PORTION):
             yield _hits(batch, automaton, windows)
 
     return corpus.mapInArrow(scan, _HITS)

@@ -23,7 +23,7 @@ from flowgauge.llm.common.jaccard import exact_threshold, reaches, sets_in_tiles
 from flowgauge.llm.common.spans import shingle_sets, without_spans
 from flowgauge.llm.common.tiles import in_tiles, map_tiles, meet_here
 from flowgauge.llm.common.words import split_words
-from flowgauge.scale.joins import join_lookup
+from flowgauge.scale.joins import join_lookup, possibly_among
 from flowgauge.sources.files import Scratch, materialize
 
 _LINES = (
@@ -68,8 +68,8 @@ def deduplicate_lines(
             "line-classes",
         )
         families = connected_components(_candidate_links(classes, limit, scratch), scratch)
-        related = classes.select(*_CLASS, "first", "prefix").join(families, "member")
-        related = scratch.table(related, "related-classes")
+        related = possibly_among(classes.select(*_CLASS, "first", "prefix"), families, "member")
+        related = scratch.table(related.join(families, "member"), "related-classes")
         copied = classes.where(F.col("copies") > 1).select(*_CLASS, "first", F.lit(0), "first")
         matched = scratch.table(
             _verified(corpus, related, limit, scratch)
@@ -286,8 +286,9 @@ def _marks(lines: DataFrame, matched: DataFrame) -> DataFrame:
         "start",
         "end",
     )
+    candidates = possibly_among(lines.select(*_CLASS, *place), matched, "member")
     return (
-        join_lookup(lines.select(*_CLASS, *place), matched, _CLASS)
+        join_lookup(candidates, matched, _CLASS)
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set(match)).alias("matches"))
     )

@@ -86,7 +86,7 @@ def pack_by_retrieval(
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
         encoder, statistics = Encoder(shared.value[0]), _Statistics(*shared.value[1])
-        portions = arrays.text_portions(batches)
+        portions = arrays.text_portions(batches, arrays.LARGE_PORTION)
         while group := list(islice(portions, _PORTIONS_ENCODED_TOGETHER)):
             for batch, (ids, bounds) in zip(group, encoder.encode([own["text"] for own in group])):
                 ended = np.insert(ids.astype(id_type), bounds[1:], end_id)

@@ -84,7 +84,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, threshold: float =
     """
 
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_portions(batches):
+        for batch in arrays.text_portions(batches, arrays.LARGE_PORTION):
             yield _scored(batch, model, threshold)
 
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
@@ -102,7 +102,7 @@ def _cues(examples: DataFrame) -> np.ndarray:
     """The features whose documents are toxic far more often than others, by a G-test."""
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_portions(batches):
+        for batch in arrays.text_portions(batches, arrays.LARGE_PORTION):
             words = split_words(batch["text"])
             features, word_bounds = _features(words)
             distinct, _, bounds = arrays.tally_runs(features, word_bounds[words.bounds])
@@ -160,7 +160,7 @@ def _sentences(words: Words, cues: np.ndarray) -> _Sentences:
 
 def _bags(examples: DataFrame, cues: np.ndarray) -> DataFrame:
     def describe(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_portions(batches):
+        for batch in arrays.text_portions(batches, arrays.LARGE_PORTION):
             found = _sentences(split_words(batch["text"]), cues)
             bounds = np.searchsorted(found.texts[found.holders], np.arange(len(batch) + 1))
             lists = [arrays.list_column(values, bounds) for values in (found.holders, found.cues)]
