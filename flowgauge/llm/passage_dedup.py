@@ -18,7 +18,7 @@ from flowgauge.llm.common.jaccard import exact_threshold, reaches, sets_in_tiles
 from flowgauge.llm.common.spans import shingle_sets, without_spans
 from flowgauge.llm.common.tiles import map_tiles
 from flowgauge.llm.common.words import Words, shingles, split_words, window_hashes
-from flowgauge.scale.joins import join_lookup
+from flowgauge.scale.joins import join_lookup, possibly_among
 from flowgauge.sources.files import Scratch, materialize
 
 _PASSAGES = f"doc {DOC_TYPE}, start int, end int, member long, bands array<long>"
@@ -94,7 +94,8 @@ def deduplicate_passages(
         )
         buckets = _collisions(classes, scratch)
         wanted = classes.join(buckets.select("member").distinct(), "member")
-        sets = shingle_sets(corpus, wanted.select("member", "first.*"), shingle_words)
+        wanted = scratch.table(wanted.select("member", "first.*"), "colliding-paragraphs")
+        sets = shingle_sets(corpus, wanted, shingle_words)
         links = _verified_links(buckets, scratch.table(sets, "shingle-sets"), limit, scratch)
         repeat = F.struct(
             "start",
@@ -103,8 +104,10 @@ def deduplicate_passages(
             F.col("keeper.doc.doc_id").alias("keep_id"),
             (F.col("keeper") != place).alias("removed"),
         )
+        clustered = clusters(classes, links)
+        candidates = possibly_among(passages.drop("bands"), clustered, "member")
         marks = materialize(
-            join_lookup(passages.drop("bands"), clusters(classes, links), "member")
+            join_lookup(candidates, clustered, "member")
             .groupBy("doc")
             .agg(F.sort_array(F.collect_set(repeat)).alias("repeats")),
             "passage-repeats",
