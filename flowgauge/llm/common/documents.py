@@ -18,11 +18,12 @@ DOC_TYPE = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>"
 
 def identity() -> Column:
     """The value that identifies and orders the document of a row; results call it `doc`."""
+    # Without the cast, joins with stored results would add their own and forget the partitioning.
     return F.struct(
         F.col("doc_id").isNull().alias("unnamed"),
         F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64(_text()).alias("text_hash"),
-    )
+    ).cast(DOC_TYPE)
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -33,7 +34,8 @@ def identified(docs: DataFrame) -> DataFrame:
 def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row, with all its columns, of each document that `chosen` has in its column `doc`."""
     rows = docs.select(identity().alias("doc"), F.struct("*").alias("row"))
-    wanted = rows.join(chosen.select("doc"), "doc", "left_semi")
+    # Unlike a semi join, this one leaves the texts partitioned as `dropDuplicates` needs them.
+    wanted = rows.join(chosen.select("doc").distinct(), "doc")
     return wanted.dropDuplicates(["doc"]).select("row.*")
 
 

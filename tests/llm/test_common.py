@@ -1,6 +1,7 @@
 """The building blocks that the operators share."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -10,11 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from flowgauge.llm import tables
 from flowgauge.llm.common.arrays import whole_groups
 from flowgauge.llm.common.components import LINKS, connected_components
+from flowgauge.llm.common.documents import only
 from flowgauge.llm.common.spans import without_spans
 from flowgauge.llm.common.tiles import in_tiles
 from flowgauge.llm.common.words import split_words
+from flowgauge.llm.simhash import fingerprints
 from flowgauge.sources.files import Scratch
 from tests.llm.corpora import components, words_of
 
@@ -24,7 +28,8 @@ from tests.llm.corpora import components, words_of
 def test_words_and_their_hashes_agree_with_a_regular_expression(texts):
     words = split_words(pa.array(["cut off", *texts], pa.string())[1:])
     found = [words.folded[start:end].decode() for start, end in zip(words.starts, words.ends)]
-    assert [found[a:b] for a, b in zip(words.bounds, words.bounds[1:])] == list(map(words_of, texts))
+    by_text = [found[first:end] for first, end in zip(words.bounds, words.bounds[1:])]
+    assert by_text == list(map(words_of, texts))
     assert len(set(zip(found, words.hashes()))) == len(set(found)) == len(set(words.hashes()))
 
 
@@ -47,7 +52,7 @@ def test_every_needed_pair_meets_once_and_no_tile_is_large(spark, settled_from):
     rows = spark.range(300).select(F.col("id").alias("member"), F.least(F.col("id") % 50, F.lit(2)))
     with Scratch() as scratch:
         settled = F.col("member") >= settled_from
-        tiled = in_tiles(rows.toDF("member", "group"), "group", scratch, 6, settled=settled).collect()
+        tiled = in_tiles(rows.toDF("member", "key"), "key", scratch, 6, settled=settled).collect()
     tiles = defaultdict(list)
     for row in sorted(tiled, key=lambda row: row.member):
         tiles[row.tile].append(row)
@@ -66,7 +71,8 @@ def test_components_of_a_chain_a_hub_and_a_random_graph(spark):
     links = [*zip(chain, chain[1:]), *((9999, spoke) for spoke in range(1000, 4000))]
     links += [tuple(chance.sample(range(100, 400), 2)) for _ in range(150)]
     with Scratch() as scratch:
-        found = connected_components(spark.createDataFrame([*links, (7, 7)], LINKS), scratch).collect()
+        with_a_loop = spark.createDataFrame([*links, (7, 7)], LINKS)
+        found = connected_components(with_a_loop, scratch).collect()
     expected = components({node for link in links for node in link}, links)
     assert sorted(found) == sorted(expected.items())
 
@@ -85,3 +91,10 @@ def test_cutting_spans(spark):
     rest = without_spans(F.col("text"), F.col("spans"))
     for expected, found in spark.createDataFrame(cases, schema).select("expected", rest).collect():
         assert found == expected
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_selecting_documents_shuffles_their_texts_once(spark, sample_dir, capsys):
+    docs = tables.documents(spark, sample_dir)
+    only(docs, fingerprints(docs)).explain("formatted")
+    assert len(re.findall(r"\(\d+\) Exchange", capsys.readouterr().out)) == 2
