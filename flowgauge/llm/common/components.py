@@ -17,16 +17,20 @@ Pairs = tuple[np.ndarray, np.ndarray]
 
 def spanning_links(members: np.ndarray, pairs: Iterable[Pairs]) -> pa.RecordBatch:
     """At most one link per row, which together connect the same members as all pairs of rows."""
-    roots = np.arange(len(members))
-    waiting, count = [], 0
+    others = members[row_components(len(members), pairs)]
+    linked = members != others
+    return pa.record_batch({"member": members[linked], "other": others[linked]})
+
+
+def row_components(rows: int, pairs: Iterable[Pairs]) -> np.ndarray:
+    """For each row of a batch, the first row that the pairs connect it with."""
+    roots, waiting, count = np.arange(rows), [], 0
     for pair in pairs:
         waiting.append(pair)
         count += len(pair[0])
-        if count > len(roots):
+        if count > rows:
             roots, waiting, count = _united(roots, waiting), [], 0
-    others = members[_united(roots, waiting) if waiting else roots]
-    linked = members != others
-    return pa.record_batch({"member": members[linked], "other": others[linked]})
+    return _united(roots, waiting) if waiting else roots
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:

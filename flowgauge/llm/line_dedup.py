@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from flowgauge.functions.settings import query_setting
 from flowgauge.llm.common import arrays
 from flowgauge.llm.common.arrays import Batches, numbers
-from flowgauge.llm.common.components import LINKS, Pairs, connected_components, spanning_links
+from flowgauge.llm.common.components import (
+    LINKS,
+    Pairs,
+    connected_components,
+    row_components,
+    spanning_links,
+)
 from flowgauge.llm.common.counters import Increments, count_into_slots, slot_of
 from flowgauge.llm.common.documents import DOC_TYPE, identified
 from flowgauge.llm.common.jaccard import exact_threshold, reaches, sets_in_tiles, similar_pairs
@@ -32,6 +38,7 @@ _LINES = (
 )
 _CLASS = ["member", "checksum"]
 _BLOCK_POSTINGS = 2048
+_MANY_PARTNERS, _TRIES = 64, 8
 _LARGE_FAMILY = 2048
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Bitmaps have a power of two of 64-bit words, so that a wide one folds onto a narrow one.
@@ -172,7 +179,11 @@ def _candidate_links(classes: DataFrame, threshold: Fraction, scratch: Scratch)
 
 
 def _passing_filters(tiles: pa.RecordBatch, threshold: Fraction) -> Iterator[Pairs]:
-    """The pairs of postings that can be similar if their token is the first that they share."""
+    """Pairs that connect all postings that can be similar if their token is the first they share.
+
+    A posting with many partners first tries a few. That ties a flood of near copies together, and
+    pairs within a tile's majority need not be looked at again.
+    """
     sides, sizes = numbers(tiles, "side"), numbers(tiles, "size").astype(np.int64)
     remaining = sizes - numbers(tiles, "position")
     tile = arrays.owners(arrays.equal_runs(numbers(tiles, "tile"))) << 32
@@ -185,14 +196,24 @@ def _passing_filters(tiles: pa.RecordBatch, threshold: Fraction) -> Iterator[Pai
     starts = np.searchsorted(index, tile + _least_partner(sizes, threshold))
     ends = np.minimum(np.searchsorted(index, tile + largest, "right"), place)
     bitmaps = _FoldedBitmaps(tiles["bitmap"])
-    for left, found in arrays.range_pairs(starts, ends):
-        right = by_size[found]
+
+    def passing(left: np.ndarray, right: np.ndarray) -> Pairs:
         fits = reaches(threshold, remaining[right], sizes[left] + sizes[right])
         fits &= meet_here(sides[left], sides[right])
         left, right = left[fits], right[fits]
         both = sizes[left] + sizes[right]
         fits = reaches(threshold, (both - bitmaps.distances(left, right)) // 2, both)
-        yield left[fits], right[fits]
+        return left[fits], right[fits]
+
+    busy = np.repeat(np.flatnonzero(ends - starts > _MANY_PARTNERS), _TRIES)
+    tried = passing(busy, by_size[np.random.default_rng(0).integers(starts[busy], ends[busy])])
+    yield tried
+    roots = row_components(len(tiles), [tried])
+    in_majority = 2 * np.bincount(roots)[roots] > np.bincount(tile >> 32)[tile >> 32]
+    for is_sought, last in (~in_majority, ends), (in_majority, np.where(in_majority, 0, ends)):
+        sought, before = by_size[is_sought[by_size]], arrays.bounds_of(is_sought[by_size])
+        for left, found in arrays.range_pairs(before[starts], before[last]):
+            yield passing(left, sought[found])
 
 
 class _FoldedBitmaps:
