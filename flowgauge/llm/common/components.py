@@ -16,8 +16,14 @@ Pairs = tuple[np.ndarray, np.ndarray]
 
 
 def spanning_links(members: np.ndarray, pairs: Iterable[Pairs]) -> pa.RecordBatch:
-    """At most one link per row, which together connect the same members as all pairs of rows."""
-    others = members[row_components(len(members), pairs)]
+    """At most one link per row, which together connect the same members as all pairs of rows.
+
+    Links lead to a component's smallest member, whatever the order of the rows. A task that is run
+    again therefore gives the same links, and those of two attempts can be mixed.
+    """
+    roots, smallest = row_components(len(members), pairs), members.copy()
+    np.minimum.at(smallest, roots, members)
+    others = smallest[roots]
     linked = members != others
     return pa.record_batch({"member": members[linked], "other": others[linked]})
 

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowgauge.llm import tables
 from flowgauge.llm.common.arrays import whole_groups
-from flowgauge.llm.common.components import LINKS, connected_components
+from flowgauge.llm.common.components import LINKS, connected_components, spanning_links
 from flowgauge.llm.common.documents import only
 from flowgauge.llm.common.spans import without_spans
 from flowgauge.llm.common.tiles import in_tiles
@@ -77,6 +78,12 @@ def test_components_of_a_chain_a_hub_and_a_random_graph(spark):
     assert sorted(found) == sorted(expected.items())
 
 
+@pytest.mark.parametrize("members", [[1, 2, 3, 9], [3, 1, 2, 9]])
+def test_a_tasks_links_do_not_depend_on_the_order_of_its_rows(members):
+    links = spanning_links(np.array(members), [(np.array([0, 1]), np.array([1, 2]))])
+    assert sorted(zip(*links.to_pydict().values())) == [(2, 1), (3, 1)]
+
+
 def test_cutting_spans(spark):
     cases = [
         ("é1\nb\nc", [(4, 6)], "é1\nc"),
