@@ -2,13 +2,14 @@
 
 import json
 import os
+import re
 import string
 from collections.abc import Iterator, Sequence
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from flowgauge.llm.common import arrays
@@ -18,6 +19,11 @@ _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _PIECES_PER_CALL = 2**14
 _PIECES_PER_STRING = 2**7
+# How a byte-level BPE splits text, and the bytes that stand for themselves in its vocabulary.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE_BYTES = frozenset([*range(33, 127), *range(161, 173), *range(174, 256)])
+# Short Latin, Greek or Cyrillic text, which splits alike under any version of Unicode.
+_PLAIN_TEXT = re.compile(r"[\x00-ԯ]{1,8192}")
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -55,6 +61,8 @@ class Encoder:
         self._token_bytes[list(tokens)] = [len(token) for token in tokens.values()]
         self._starts_word = np.arange(256) > ord(" ")
         self._starts_word[[*_WIDE_SPACE_LEADS, *(token[0] for token in added.values())]] = False
+        self._added = [token.decode() for token in added.values()]
+        self._by_rank = _ranked_encoding(settings["model"])
         self.id_type = np.min_scalar_type(max(tokens))
 
     def encode(self, columns: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -96,7 +104,26 @@ class Encoder:
         can_follow[:-1] &= np.diff(bounds) > 1
         can_follow[::_PIECES_PER_STRING] = False
         strings = arrays.packed_column(data, bounds[~can_follow]).cast(pa.string()).to_pylist()
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.id_type)
+        ids = np.concatenate([[], *map(self._encode_string, strings)]).astype(self.id_type)
         covered = arrays.bounds_of(self._token_bytes[ids])
         return arrays.packed_column(ids, np.searchsorted(covered, bounds))
+
+    def _encode_string(self, text: str) -> Sequence[int]:
+        if self._by_rank and _PLAIN_TEXT.fullmatch(text) and not any(map(text.count, self._added)):
+            return self._by_rank.encode_to_numpy(text)
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _ranked_encoding(model: dict) -> tiktoken.Encoding | None:
+    """The same BPE in the faster `tiktoken`, which takes ids for the order of the merges."""
+    others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
+    byte_of = {byte: byte for byte in _PRINTABLE_BYTES} | dict(enumerate(others, 256))
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    tokens = [*map(chr, byte_of), *merged]
+    ids = [model["vocab"].get(token, -1) for token in tokens]
+    if min(ids) < 0 or (np.diff(ids[256:]) <= 0).any():
+        return None
+    ranks = dict(zip((token.translate(byte_of).encode("latin-1") for token in tokens), ids))
+    return tiktoken.Encoding(
+        "ranked", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )

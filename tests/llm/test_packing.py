@@ -43,6 +43,12 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoder, plain, text
     assert found == list(map(plain, texts))
 
 
+def test_every_plain_character_is_encoded_as_by_the_tokenizer(encoder, plain):
+    texts = ["a{0}b {0}{0} 1{0}. {0}'s  {0}\n".format(chr(code)) for code in range(0x530)]
+    [(ids, bounds)] = encoder.encode([pa.array(texts)])
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == list(map(plain, texts))
+
+
 def test_every_token_lies_in_one_piece_and_sequences_are_full(spark, definition, plain):
     chance = random.Random(9)
     texts = [" ".join(babble(chance, chance.randrange(150))) for _ in range(200)]
