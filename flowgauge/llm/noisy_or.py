@@ -10,13 +10,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-_BIAS = -5.0
+_BIAS = -3.0
 _PLAIN = np.logaddexp(0, _BIAS)
 _STEPS = 200
 _STEP_SIZE = 0.25
 _FIRST_WEIGHT = 2.0
 _FIRST_LEAK = 0.01
-_L1_PENALTY, _L2_PENALTY = 0.25, 0.1
+_RIDGE = 1.0
 # The decay rates of Adam (Kingma and Ba, 2014).
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
 
@@ -43,8 +43,8 @@ def chance(hazard: np.ndarray) -> np.ndarray:
 def fit_noisy_or(data: Bags, feature_count: int) -> tuple[np.ndarray, float]:
     """The feature weights and the leak that maximise the likelihood of the bags' labels.
 
-    Weights are not negative. An elastic net silences features whose bags others explain better,
-    and shares the weight among those that explain them equally well.
+    Weights are not negative. A ridge penalty keeps rarely seen features weak, and shares the
+    weight among those that explain the same bags, so that each still tells when it occurs alone.
     """
     values = np.append(np.full(feature_count, _FIRST_WEIGHT), np.log(_FIRST_LEAK))
     mean, square = np.zeros_like(values), np.zeros_like(values)
@@ -64,4 +64,4 @@ def _gradient(data: Bags, weights: np.ndarray, leak: float) -> np.ndarray:
     by_bag = 1 - data.labels / chance(leak + np.bincount(data.bags, own, len(data.labels)))
     by_logit = by_bag[data.bags] * chance(own + _PLAIN)
     by_weight = np.bincount(data.features, by_logit[data.instances], len(weights))
-    return np.append(by_weight + _L1_PENALTY + _L2_PENALTY * weights, leak * by_bag.sum())
+    return np.append(by_weight + _RIDGE * weights, leak * by_bag.sum())

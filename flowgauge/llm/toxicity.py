@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowgauge.functions.values import total
 from flowgauge.llm.common import arrays
 from flowgauge.llm.common.arrays import Batches, numbers
 from flowgauge.llm.common.documents import DOC_TYPE, identified, usable_labels
@@ -18,11 +19,11 @@ from flowgauge.sources.files import Scratch
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 _IS_WHITESPACE = np.isin(np.arange(256), list(WHITESPACE))
 # A word also counts as its first so many bytes, which its inflected forms have in common.
-_STEM_BYTES = 4, 5, 6
-# The value of the G statistic that chance exceeds once in a hundred times.
-_LEAST_EVIDENCE = 6.63
-# How many times likelier a cue must be in a toxic document than in a clean one.
-_LEAST_LIFT = 4
+_STEM_BYTES = range(4, 9)
+# The share of a cue's uses that toxicity is taken to explain; the others are innocent.
+_TOXIC_SHARE = 0.5
+# The log-likelihood ratio that makes a cue. Chance reaches it at most once in 148 times.
+_LEAST_EVIDENCE = 5
 _SCORES = (
     f"doc {DOC_TYPE}, score double, n_sentences long,"
     " offending array<struct<start: long, end: long, score: double, sentence: string>>"
@@ -99,37 +100,39 @@ def _share(table: DataFrame, weight: Column, wanted: int) -> DataFrame:
 
 
 def _cues(examples: DataFrame) -> np.ndarray:
-    """The features whose documents are toxic far more often than others, by a G-test."""
-
-    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_portions(batches, arrays.LARGE_PORTION):
-            words = split_words(batch["text"])
-            features, word_bounds = _features(words)
-            distinct, _, bounds = arrays.tally_runs(features, word_bounds[words.bounds])
-            vocabulary, holders = arrays.tally(distinct)
-            is_toxic = np.repeat(numbers(batch, "label") == 1, np.diff(bounds))
-            toxic = arrays.tally(np.concatenate([vocabulary, distinct[is_toxic]]))[1] - 1
-            yield pa.record_batch({"cue": vocabulary, "toxic": toxic, "clean": holders - toxic})
-
-    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    rate = (toxic + 0.5) / (total + 1)
-
-    def surprise(observed: str, share: float) -> Column:
-        expected = (F.col("toxic") + F.col("clean")) * share
-        return F.coalesce(2 * F.col(observed) * F.log(F.col(observed) / expected), F.lit(0))
+    """The features that toxic documents hold more often than their length explains.
 
+    A harmless word falls into documents in proportion to their size, and a toxic one into any toxic
+    document alike. The ratio of the two likelihoods makes a short toxic document strong evidence
+    and a long one weak. Every distinct word of a document votes once, for itself and its stems.
+    """
+    size = F.octet_length("text") + 1
+    total_size, toxic = examples.agg(total(size), F.count_if(F.col("label") == 1)).first()
+    lift = F.col("label") * (total_size / max(toxic, 1)) / size
+    vote = F.log(1 - _TOXIC_SHARE + _TOXIC_SHARE * lift)
     telling = (
-        examples.mapInArrow(count, "cue long, toxic long, clean long")
+        examples.select("text", vote.alias("vote"))
+        .mapInArrow(_votes, "cue long, vote double")
         .groupBy("cue")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .withColumn("evidence", surprise("toxic", rate) + surprise("clean", 1 - rate))
-        .where(F.col("toxic") / rate > _LEAST_LIFT * F.col("clean") / (1 - rate))
+        .agg(F.sum("vote").alias("evidence"))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
         .select("cue")
     )
     return np.sort(telling.toArrow()["cue"].to_numpy())
 
 
+def _votes(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.text_portions(batches, arrays.LARGE_PORTION):
+        words = split_words(batch["text"])
+        texts = arrays.owners(words.bounds)
+        _, voters = np.unique(words.hashes() + texts.view(np.uint64), return_index=True)
+        distinct = words._replace(starts=words.starts[voters], ends=words.ends[voters])
+        features, word_bounds = _features(distinct)
+        votes = np.repeat(numbers(batch, "vote")[texts[voters]], np.diff(word_bounds))
+        vocabulary, places = np.unique(features, return_inverse=True)
+        yield pa.record_batch({"cue": vocabulary, "vote": np.bincount(places, votes).astype(float)})
+
+
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words and their stems, and the bounds of each word among them."""
     lengths = words.ends - words.starts

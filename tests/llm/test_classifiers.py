@@ -28,9 +28,11 @@ def test_quality_on_held_out_documents(spark, large_sample_dir):
     assert predicted[truth == 1].mean() > 0.99 and predicted[truth == 0].mean() < 0.05
 
 
-def test_toxicity_on_held_out_documents(spark, large_sample_dir):
-    truth, predicted = held_out_outcomes(spark, large_sample_dir, queries.toxicity_scores, "toxic")
-    assert predicted[truth == 1].mean() > 0.8 and predicted[truth == 0].mean() < 0.02
+@pytest.mark.parametrize("sample", ["sample_dir", "large_sample_dir"])
+def test_toxicity_on_held_out_documents(spark, request, sample):
+    data_dir = request.getfixturevalue(sample)
+    truth, predicted = held_out_outcomes(spark, data_dir, queries.toxicity_scores, "toxic")
+    assert predicted[truth == 1].mean() > 0.9 and predicted[truth == 0].mean() < 0.02
 
 
 @pytest.mark.parametrize("settings", [recipe.QUALITY, recipe.TOXICITY])
