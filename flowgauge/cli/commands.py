@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge import model
-from flowgauge.jobs import history, incremental, publishing, reconciliation, snapshots
+from flowgauge.jobs import history, incremental, publishing, purging, reconciliation, snapshots
+from flowgauge.jobs.compaction import CompactedArchive
 from flowgauge.jobs.end_to_end import topic_to_report
 from flowgauge.jobs.report import as_json, as_text, stored_report
 from flowgauge.jobs.retirement import WorkingHistory
@@ -31,7 +32,7 @@ LIVE_JOBS = {
     "sla-alerts": (cards.raise_sla_alerts, ("target_minutes",)),
     "flapping-cards": (cards.store_flapping_bursts, ()),
 }
-QUERY_SETTINGS = ("cutoff", "first_start", "window", "n", "targets")
+QUERY_SETTINGS = ("cutoff", "first_start", "window", "n", "targets", "records_per_file")
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -127,6 +128,17 @@ def retire(spark: SparkSession, args: Namespace) -> None:
     working.retire(args.cutoff)
 
 
+def purge(spark: SparkSession, args: Namespace) -> None:
+    """Store a history and its snapshots, throughput included, anew without the deleted cards."""
+    living = read_parquet(spark, args.cards, model.CARD_SCHEMA)
+    purging.purge(_events(spark, args), args.metrics_dir, living, args.out)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the archive's dates that have new records."""
+    CompactedArchive(spark, args.archive).compact(args.records_per_file)
+
+
 def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Compare stored throughput with a recount from the archive."""
     stored = snapshots.read_throughput(spark, args.throughput)
@@ -149,6 +161,8 @@ def _deliver(result: DataFrame, out: str | None) -> None:
 
 
 def _events(spark: SparkSession, args: Namespace) -> DataFrame:
+    if (archived := CompactedArchive(spark, args.events)).has_merged_files():
+        return archived.read().select(*model.EVENT_FIELDS)
     return read_parquet(spark, args.events, model.EVENT_SCHEMA)
 
 

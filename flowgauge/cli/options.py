@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 from flowgauge import model
 from flowgauge.cli import commands
+from flowgauge.jobs.compaction import RECORDS_PER_FILE
 from flowgauge.plans.catalog import QUERIES
 from flowgauge.sources.topic import Start
 
@@ -45,13 +46,16 @@ def _commands() -> dict[Callable, list[ArgumentParser]]:
     hourly = _option("--with-throughput", action="store_true", help="also store hourly throughput")
     cutoff = _option("--cutoff", type=instant, required=True, help="an ISO-8601 date or time")
     counts = _option("--throughput", required=True, help="the output folder of consume")
+    metrics = _option("--metrics-dir", required=True, help="the output folder of snapshot")
+    as_json = _option("--json", action="store_true", help="print JSON instead of text")
+    cards = _option("--cards", required=True, help="Parquet table of the cards that still exist")
     return {
         commands.publish: [events, topic, resume],
         commands.replay: [events, topic, checkpoint, drain],
         commands.consume: [topic, out_or_console, consumer, drain],
         commands.live: [_live_options(), topic, out, consumer, drain],
         commands.snapshot: [events, out, hourly],
-        commands.report: [_report_options(), counts, target],
+        commands.report: [metrics, as_json, counts, target],
         commands.end_to_end: [topic, out, target],
         commands.validate: [topic, out],
         commands.dedupe: [events, out],
@@ -60,6 +64,8 @@ def _commands() -> dict[Callable, list[ArgumentParser]]:
         commands.refresh: [events, topic, out],
         commands.periods: [events, topic, out],
         commands.retire: [events, out, cutoff],
+        commands.purge: [events, metrics, cards, out],
+        commands.compact: [_compact_options()],
         commands.reconcile: [events, counts, out_or_console],
         commands.query: [_query_options(), out_or_console],
     }
@@ -119,9 +125,11 @@ def _live_options() -> ArgumentParser:
     return own
 
 
-def _report_options() -> ArgumentParser:
-    own = _option("--metrics-dir", required=True, help="the output folder of snapshot")
-    own.add_argument("--json", action="store_true", help="print JSON instead of text")
+def _compact_options() -> ArgumentParser:
+    own = _option("--archive", required=True, help="the output folder of live archive")
+    own.add_argument(
+        "--records-per-file", type=int, default=RECORDS_PER_FILE, help="default: %(default)s"
+    )
     return own
 
 

@@ -1,8 +1,10 @@
 """Events on their way to the topic and from it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from flowgauge.jobs import history, publishing
+from flowgauge.jobs import compaction, history, publishing
 from flowgauge.model import RECORD_ID
 from flowgauge.plans.definitions import EVENT_COLUMNS, OVER_BOTH, OVER_HISTORY, OVER_TOPIC
 from flowgauge.sources import codec, tables
@@ -78,6 +80,24 @@ SELECT partition_no, msg_offset, {EVENT_COLUMNS}, day AS event_date FROM events
 """
 
 
+def compact_event_archive(
+    spark: SparkSession, data_dir: str, records_per_file: int = compaction.RECORDS_PER_FILE
+) -> DataFrame:
+    """Archive the topic week by week, merge the small files each time, and list what dates hold."""
+    out = scratch_folder(spark, "archive")
+    job = partial(compaction.archive_and_compact, records_per_file=records_per_file)
+    catch_up_weekly(Consumer(spark, tables.topic(data_dir), "earliest"), job, out)
+    return compaction.CompactedArchive(spark, out).inventory()
+
+
+COMPACT_EVENT_ARCHIVE_SQL = f"""{OVER_TOPIC}
+SELECT day AS event_date, count(*) AS records, count(DISTINCT event_id) AS distinct_events,
+       min(ts) AS first_at, max(ts) AS last_at,
+       ceil(records / {compaction.RECORDS_PER_FILE})::BIGINT AS files
+FROM events GROUP BY day
+"""
+
+
 def merge_topic_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history, then add each event of the topic that it lacks, once."""
     out = scratch_folder(spark, "history")

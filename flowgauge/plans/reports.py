@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowgauge.jobs import end_to_end, incremental, reconciliation, report, snapshots
+from flowgauge.jobs import end_to_end, incremental, purging, reconciliation, report, snapshots
 from flowgauge.jobs.retirement import WorkingHistory
 from flowgauge.model import DEFAULT_TARGET_MINUTES
 from flowgauge.plans.definitions import (
@@ -16,7 +16,7 @@ from flowgauge.plans.definitions import (
     ROUNDED_SUMMARY,
 )
 from flowgauge.sources import tables
-from flowgauge.sources.files import scratch_folder
+from flowgauge.sources.files import scratch_folder, staged, temporary_folder
 from flowgauge.streaming.archive import read_archive
 from flowgauge.streaming.catch_up import catch_up_weekly
 from flowgauge.streaming.consumer import Consumer
@@ -184,5 +184,46 @@ FROM hours LEFT JOIN metrics USING (window_start)
 """
 
 
+def purge_deleted_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history and its metrics, erase the deleted cards, and show what each date keeps."""
+    out = scratch_folder(spark, "purged")
+    events, cards = tables.events_and_cards(spark, data_dir)
+    with staged(events, "history") as history, temporary_folder(spark, "metrics") as metrics_dir:
+        snapshots.write_snapshots(history, metrics_dir, snapshots.ALL_METRICS)
+        purging.purge(history, metrics_dir, cards, out)
+    return purging.daily_figures(spark, out)
+
+
+PURGE_DELETED_CARDS_SQL = f"""{OVER_HISTORY},
+spellings AS (
+    SELECT card_id, is_listed, translate(trim(card_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                                             'abcdefghijklmnopqrstuvwxyz') AS id
+    FROM (SELECT card_id, true AS is_listed FROM cards UNION SELECT card_id, false FROM events)
+),
+living AS (
+    SELECT card_id, count(*) FILTER (event_type = 'card_created') AS creations FROM events
+    SEMI JOIN (FROM spellings QUALIFY bool_or(is_listed) OVER (PARTITION BY id)) USING (card_id)
+    GROUP BY card_id
+),
+judged AS (
+    SELECT *, card_id IS NULL OR creations IS NOT NULL AS stays
+    FROM events LEFT JOIN living USING (card_id)
+),
+days AS (
+    SELECT day AS event_date, count(*) FILTER (NOT stays) AS erased, count(*) FILTER (stays) AS kept
+    FROM judged GROUP BY day
+),
+metrics AS (
+    SELECT day AS event_date, count(*) FILTER (stays AND event_type = 'card_done') AS completed,
+           coalesce(sum(creations) FILTER (event_type = 'card_done'), 0)::BIGINT AS cycles,
+           (sum(count(*) FILTER (stays AND to_status = 'doing')
+                - count(*) FILTER (stays AND to_status = 'done'))
+            OVER (ORDER BY day))::BIGINT AS wip
+    FROM judged WHERE ts IS NOT NULL GROUP BY day
+)
+FROM days LEFT JOIN metrics USING (event_date)
+"""
+
+
 def _named(rows: DataFrame, metric: str) -> DataFrame:
     return rows.select(F.lit(metric).alias("metric"), "*")

@@ -10,7 +10,7 @@ from flowgauge.sources.files import read_parquet
 from flowgauge.sources.topic import Topic
 from flowgauge.streaming.consumer import Consumer, launch
 
-_ARCHIVE_SCHEMA = f"partition_no bigint, msg_offset bigint, {EVENT_SCHEMA}, event_date date"
+ARCHIVE_SCHEMA = f"partition_no bigint, msg_offset bigint, {EVENT_SCHEMA}, event_date date"
 
 
 def archive_events(consumer: Consumer, out: str) -> StreamingQuery:
@@ -27,7 +27,7 @@ def archive_events(consumer: Consumer, out: str) -> StreamingQuery:
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archived events, which serve as the history for the batch metrics."""
-    return read_parquet(spark, path, _ARCHIVE_SCHEMA)
+    return read_parquet(spark, path, ARCHIVE_SCHEMA)
 
 
 def publish_stream(

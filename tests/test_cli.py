@@ -126,3 +126,14 @@ def test_commands_that_keep_and_check_a_history(spark, run, tmp_path):
 def test_a_start_time_without_an_offset_is_utc():
     assert start_position("2026-01-01T09:00") == at("09:00")
     assert start_position("2026-01-01T10:00+01:00") == at("09:00")
+
+
+def test_a_compacted_archive_is_purged_of_deleted_cards(run, tmp_path):
+    run("live archive --folder ~/topic_records.parquet --start earliest --drain --out ~/archive")
+    run("compact --archive ~/archive --records-per-file 4")
+    for small_file in tmp_path.glob("archive/event_date=*/*.parquet"):
+        small_file.unlink()
+    run("snapshot --events ~/archive --with-throughput --out ~/metrics")
+    run("purge --events ~/archive --metrics-dir ~/metrics --cards ~/cards.parquet --out ~/purged")
+    report = run("report --metrics-dir ~/purged --throughput ~/purged/throughput --json")
+    assert '"A"' in report and '"B"' not in report
