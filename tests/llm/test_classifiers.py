@@ -105,6 +105,23 @@ def test_document_labels_locate_the_offending_sentence(spark):
             assert 1 - row.score == pytest.approx((1 - hit.score) * math.exp(-model.leak))
 
 
+def test_words_of_long_toxic_documents_are_not_blamed_for_their_company(spark):
+    # A made-up insult, and a made-up harmless word that only long toxic documents happen to hold.
+    chance = random.Random(5)
+    clean = [" ".join(babble(chance, 20, 300)) for _ in range(100)]
+    long = [" ".join(babble(chance, 3000, 300)) + ". Grobnak velmit!" for _ in range(4)]
+    texts = [*clean, *long, *["Grobnak!"] * 8]
+    known = labels(spark, [(doc_id, int("Grobnak" in text)) for doc_id, text in enumerate(texts)])
+    model = fit_toxicity(corpus(spark, list(enumerate(texts))), known)
+    found = by_id(score_toxicity(corpus(spark, [(1, "velmit"), (2, ""), (3, "grobnak")]), model))
+    assert found[1].score == found[2].score < 0.1 and found[3].predicted
+
+
+def test_labelled_documents_without_words_teach_no_cues(spark):
+    model = fit_toxicity(corpus(spark, [(1, None), (2, "?!")]), labels(spark, [(1, 1), (2, 0)]))
+    assert len(model.cues) == 0 and model.leak == pytest.approx(math.log(2), rel=0.01)
+
+
 def test_no_rows_or_no_labels(spark):
     nothing, odd, unlabelled = corpus(spark, []), corpus(spark, ODD_ROWS), labels(spark, [])
     assert classify_quality(nothing, unlabelled).isEmpty()
