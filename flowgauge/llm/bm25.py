@@ -21,7 +21,8 @@ def term_weights(
 class InvertedIndex:
     """Posting lists over documents, each of which is a run of distinct 32-bit terms with weights.
 
-    Lists that cover much of the shard are stored as dense rows, which add up faster.
+    Lists that cover much of the shard are stored as dense rows, which add up faster. Sums of
+    half-precision weights are exact, so a score does not depend on what else the shard holds.
     """
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> None:
@@ -31,24 +32,33 @@ class InvertedIndex:
         self._list_bounds = arrays.equal_runs(keyed >> 32)
         self._list_lengths = np.diff(self._list_bounds)
         self._holders = arrays.owners(bounds)[order]
-        self._weights = weights[order].astype(np.float32)
+        self._weights = weights[order].astype(np.float64)
 
         is_dense = self._list_lengths > self._count * _DENSE_SHARE
         self._dense_row = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
         rows = np.repeat(self._dense_row, self._list_lengths)
         dense = np.flatnonzero(rows >= 0)
-        self._dense = np.zeros((is_dense.sum(), self._count), np.float32)
+        self._dense = np.zeros((is_dense.sum(), self._count))
         self._dense[rows[dense], self._holders[dense]] = self._weights[dense]
 
-        self._bounds = bounds
-        self._lists = np.empty(len(terms), np.int64)
-        self._lists[order] = arrays.owners(self._list_bounds)
+        self._terms = terms[order[self._list_bounds[:-1]]]
 
-    def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every document for a query of all the seed document's terms."""
-        lists = self._lists[self._bounds[seed] : self._bounds[seed + 1]]
+    def lists_of(self, terms: np.ndarray) -> np.ndarray:
+        """The number of each term's posting list, or -1."""
+        return arrays.places_in(self._terms, terms)
+
+    def scores(self, lists: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """A row of all documents' BM25 scores for each query, which is a run of `lists_of`."""
+        count, is_known = len(bounds) - 1, lists >= 0
+        queries, lists = arrays.owners(bounds)[is_known], lists[is_known]
         rows = self._dense_row[lists]
-        sparse = lists[rows < 0]
-        postings = arrays.ranges(self._list_bounds[sparse], self._list_lengths[sparse])
-        from_sparse = np.bincount(self._holders[postings], self._weights[postings], self._count)
-        return from_sparse + self._dense[rows[rows >= 0]].sum(axis=0)
+        asked = np.zeros((count, len(self._dense)))
+        asked[queries[rows >= 0], rows[rows >= 0]] = 1
+        scores = asked @ self._dense
+
+        queries, lists = queries[rows < 0], lists[rows < 0]
+        lengths = self._list_lengths[lists]
+        postings = arrays.ranges(self._list_bounds[lists], lengths)
+        cells = np.repeat(queries * self._count, lengths) + self._holders[postings]
+        np.add.at(scores.reshape(-1), cells, self._weights[postings])
+        return scores

@@ -1,8 +1,8 @@
 """Pack documents into sequences with their lexical neighbours (Staniszewski et al., 2023)."""
 
-from collections import Counter
+import math
 from collections.abc import Iterator
-from itertools import islice, pairwise
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -10,21 +10,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.llm.bm25 import InvertedIndex, term_weights
+from flowgauge.llm.bm25 import term_weights
 from flowgauge.llm.common import arrays
 from flowgauge.llm.common.arrays import Batches
 from flowgauge.llm.common.counters import Increments, count_into_slots, slot_of
 from flowgauge.llm.common.documents import identified
 from flowgauge.llm.common.words import split_words
+from flowgauge.llm.retrieval import best_neighbours
 from flowgauge.llm.tokenizing import Encoder
-from flowgauge.scale.sizes import shuffle_partitions
+from flowgauge.sources.files import append_parquet, materialize, read_parquet, temporary_folder
 
-_TOPICS = 2**16
-# What a document costs besides its text; it limits the number of tiny documents in a shard.
-_DOCUMENT_BYTES = 512
 _SEQUENCES_PER_SHARD = 2**32
 _PORTIONS_ENCODED_TOGETHER = 48
-_ENCODED = "shard long, draw long, doc_id long, tokens binary, terms binary, weights binary"
+# These bound the memory of one search. A seed that it does not satisfy is searched for again.
+_HITS_PER_SEARCH = 2**21
+_SEED_TOKENS_PER_SEARCH = 2**24
+_FIRST_DEPTH = 256
+_ENCODED = (
+    "draw long, doc_id long, size long, doc_tokens long, tokens binary, terms binary,"
+    " weights binary"
+)
+_PLACES = (
+    "row long, seed_row long, start long, length long, sequence_id long, offset long,"
+    " relevance double"
+)
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
     " seed_id long, relevance double, token_ids binary"
@@ -32,21 +41,20 @@ _PIECES = (
 
 
 class _Bags(NamedTuple):
-    """The distinct words of each text of a batch with their counts, and what else routing needs."""
+    """The distinct words of each text of a batch with their counts, and the texts' lengths."""
 
     terms: np.ndarray
     counts: np.ndarray
     bounds: np.ndarray
     lengths: np.ndarray
-    topics: np.ndarray
     sizes: np.ndarray
 
 
 class _Statistics(NamedTuple):
-    """Totals of the corpus. `topic_bounds` lays its bytes out topic by topic."""
+    """Totals of the corpus."""
 
     frequencies: np.ndarray
-    topic_bounds: np.ndarray
+    text_bytes: int
     documents: int
     mean_length: float
 
@@ -62,12 +70,13 @@ def pack_by_retrieval(
 ) -> DataFrame:
     """Fill each sequence of `window` tokens with a seed document and its best unused neighbours.
 
-    `tokenizer` is the definition of a byte-level BPE, and `end_id` follows every document. The
-    index is cut into shards of about `shard_bytes` of text. Documents are ordered by the minimum
-    hash of their words first, so those with similar words tend to share a shard, and a popular
-    topic simply spans many. Within a shard, a seed's whole text is the BM25 query; document
-    frequencies are counted over the whole corpus in 2 ** `frequency_bits` slots. The neighbour that
-    overflows a sequence is cut and seeds the next, so only a shard's last sequence is not full.
+    `tokenizer` is the definition of a byte-level BPE, and `end_id` follows every document. A seed's
+    whole text is the BM25 query, and it is scored against every unused document of the corpus, in
+    shards of about `shard_bytes` of text. The work therefore grows with the square of the corpus.
+    Document frequencies are counted in 2 ** `frequency_bits` slots. The neighbour that overflows a
+    sequence is cut; its rest counts as unused and is preferred as a seed. Only the last sequence is
+    not full. The low 32 bits of `sequence_id` count sequences in the order they were filled, and
+    the high bits deal them into shards of about `shard_bytes`.
 
     Returns a row per piece: `doc_id`, its `start` and `length` among the document's `doc_tokens`,
     `sequence_id`, `offset`, the sequence's `seed_id`, the BM25 `relevance` to that seed (null for
@@ -82,6 +91,8 @@ def pack_by_retrieval(
         "doc.doc_id", F.xxhash64("doc").alias("draw"), F.make_valid_utf8("text").alias("text")
     )
     totals = _corpus_statistics(corpus.select("text"), 2**frequency_bits)
+    if not totals.documents:
+        return spark.createDataFrame([], _PIECES)
     shared = spark.sparkContext.broadcast((tokenizer, tuple(totals)))
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -91,26 +102,23 @@ def pack_by_retrieval(
             for batch, (ids, bounds) in zip(group, encoder.encode([own["text"] for own in group])):
                 ended = np.insert(ids.astype(id_type), bounds[1:], end_id)
                 tokens = arrays.packed_column(ended, bounds + np.arange(len(bounds)))
-                yield _indexed(batch, tokens, statistics, shard_bytes)
-
-    def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
-        sequences = Counter()
-        for batch in arrays.whole_groups(batches, "shard", most_bytes=8 * shard_bytes):
-            shards = arrays.numbers(batch, "shard")
-            for first, end in pairwise(arrays.equal_runs(shards).tolist()):
-                shard = int(shards[first])
-                first_id = shard * _SEQUENCES_PER_SHARD + sequences[shard]
-                pieces = _pack_shard(batch[first:end], id_type, window, first_id)
-                sequences[shard] += pieces["sequence_id"][-1].as_py() + 1 - first_id
-                yield pieces
-
-    tasks = min(shuffle_partitions(spark), int(totals.topic_bounds[-1]) // shard_bytes + 1)
-    return (
-        corpus.mapInArrow(encode, _ENCODED)
-        .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
-        .sortWithinPartitions("shard", "draw")
-        .mapInArrow(pack, _PIECES)
-    )
+                yield _indexed(batch, tokens, np.diff(bounds) + 1, statistics)
+
+    def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
+        return (_pieces(batch, id_type) for batch in batches)
+
+    encoded = corpus.mapInArrow(encode, _ENCODED).withColumn("row", F.monotonically_increasing_id())
+    encoded = materialize(encoded, "encoded-documents")
+    with temporary_folder(spark, "places") as folder:
+        for found in _places(encoded, window, shard_bytes, totals.text_bytes // shard_bytes + 1):
+            append_parquet(spark.createDataFrame(found, _PLACES).coalesce(1), folder)
+        places = read_parquet(spark, folder, _PLACES)
+        seeds = encoded.select("row", "doc_id").toDF("seed_row", "seed_id")
+        place = F.struct("start", "length", "sequence_id", "offset", "seed_id", "relevance")
+        by_row = places.join(seeds, "seed_row").groupBy("row")
+        places = materialize(by_row.agg(F.collect_list(place).alias("places")), "document-places")
+    tokens = encoded.select("row", "doc_id", "tokens")
+    return tokens.join(places, "row").mapInArrow(cut, _PIECES)
 
 
 def training_sequences(pieces: DataFrame, *, pad_id: int, window: int = 2048) -> DataFrame:
@@ -129,32 +137,29 @@ def training_sequences(pieces: DataFrame, *, pad_id: int, window: int = 2048) ->
 def _bags(batch: pa.RecordBatch) -> _Bags:
     words = split_words(batch["text"])
     terms, counts, bounds = arrays.tally_runs(words.hashes().astype(np.uint32), words.bounds)
-    least = arrays.reduce_runs(np.minimum, terms, bounds).astype(np.uint64)
-    topics, sizes = slot_of(arrays.mix(least), _TOPICS), np.diff(words.text_bounds)
-    return _Bags(terms, counts, bounds, np.diff(words.bounds), topics, sizes + _DOCUMENT_BYTES)
+    return _Bags(terms, counts, bounds, np.diff(words.bounds), np.diff(words.text_bounds))
 
 
 def _corpus_statistics(texts: DataFrame, slots: int) -> _Statistics:
     def increments(batch: pa.RecordBatch) -> Iterator[Increments]:
         bags = _bags(batch)
         yield slot_of(bags.terms, slots), 1
-        yield slots + bags.topics, bags.sizes
-        yield slots + _TOPICS + np.arange(2), np.array([len(batch), bags.lengths.sum()])
+        yield slots + np.arange(3), np.array([len(batch), bags.lengths.sum(), bags.sizes.sum()])
 
-    totals = count_into_slots(texts, slots + _TOPICS + 2, increments)
-    frequencies, topic_sizes, (documents, words) = np.split(totals, [slots, slots + _TOPICS])
+    totals = count_into_slots(texts, slots + 3, increments)
+    frequencies, (documents, words, text_bytes) = np.split(totals, [slots])
     return _Statistics(
         frequencies=frequencies,
-        topic_bounds=arrays.bounds_of(topic_sizes.astype(np.int64)),
+        text_bytes=int(text_bytes),
         documents=int(documents),
         mean_length=float(max(words, 1) / max(documents, 1)),
     )
 
 
 def _indexed(
-    batch: pa.RecordBatch, tokens: pa.Array, corpus: _Statistics, shard_bytes: int
+    batch: pa.RecordBatch, tokens: pa.Array, lengths: np.ndarray, corpus: _Statistics
 ) -> pa.RecordBatch:
-    """Give each document its shard and the weights of its terms."""
+    """Give each document the weights of its terms."""
     bags = _bags(batch)
     relative_lengths = (bags.lengths / corpus.mean_length).astype(np.float32)
     weights = term_weights(
@@ -163,12 +168,11 @@ def _indexed(
         corpus.frequencies[slot_of(bags.terms, len(corpus.frequencies))],
         corpus.documents,
     )
-    starts, ends = corpus.topic_bounds[bags.topics], corpus.topic_bounds[bags.topics + 1]
-    places = starts + arrays.numbers(batch, "draw") % np.maximum(ends - starts, 1)
     columns = {
-        "shard": places // shard_bytes,
         "draw": batch["draw"],
         "doc_id": batch["doc_id"],
+        "size": bags.sizes,
+        "doc_tokens": lengths.astype(np.int64),
         "tokens": tokens,
         "terms": arrays.packed_column(bags.terms, bags.bounds),
         "weights": arrays.packed_column(weights.astype(np.float16), bags.bounds),
@@ -176,45 +180,121 @@ def _indexed(
     return pa.record_batch(columns)
 
 
-def _retrieval_order(
-    index: InvertedIndex, lengths: list[int], window: int
-) -> Iterator[tuple[int, float]]:
-    """Every document in packing order, with its score for the seed that retrieved it."""
-    is_used = np.zeros(len(lengths), bool)
-    filled, scores = 0, np.zeros(len(lengths))
-    for _ in lengths:
-        best = int(scores.argmax())
-        yield best, scores[best]
-        is_used[best] = True
-        scores[best] = -np.inf
-        starts_sequence = filled == 0 or filled + lengths[best] > window
-        filled = (filled + lengths[best]) % window
-        if starts_sequence:
-            scores = np.where(is_used, -np.inf, index.scores(best))
-
-
-def _pack_shard(
-    shard: pa.RecordBatch, id_type: np.dtype, window: int, first_id: int
-) -> pa.RecordBatch:
-    terms, term_bounds = arrays.unpacked(shard["terms"], np.uint32)
-    index = InvertedIndex(terms, arrays.unpacked(shard["weights"], np.float16)[0], term_bounds)
-    lengths = np.diff(arrays.unpacked(shard["tokens"], id_type)[1])
-    order, relevance = map(np.array, zip(*_retrieval_order(index, lengths.tolist(), window)))
-
-    tokens, bounds = arrays.unpacked(shard["tokens"].take(order), id_type)
-    cuts = np.union1d(bounds, np.arange(0, len(tokens), window))
-    sequence, offset = np.divmod(cuts[:-1], window)
-    place = np.searchsorted(bounds, cuts[:-1], "right") - 1
-    doc_ids = shard["doc_id"].take(order[place])
+class _Packer:
+    """Fills one sequence after the other, knowing only how many tokens each document has `left`."""
+
+    def __init__(self, lengths: np.ndarray, window: int) -> None:
+        self.left = lengths.copy()
+        self._lengths, self._window = lengths, window
+        self._sequences, self._placed = 0, []
+
+    def pack(
+        self, seeds: np.ndarray, neighbours: np.ndarray, scores: np.ndarray
+    ) -> tuple[list[tuple], int]:
+        """The new pieces, and how many seeds must wait because their neighbours ran out."""
+        lists_all = neighbours.shape[1] == np.count_nonzero(self.left)
+        lists = {seed: place for place, seed in enumerate(seeds.tolist())}
+        self._placed, waiting = [], set()
+        for seed in lists:
+            self._fill_alone(seed)
+            while seed in lists and self.left[seed]:
+                own, room = neighbours[lists[seed]], self._window - self.left[seed]
+                free = np.flatnonzero((self.left[own] > 0) & (own != seed))
+                needed = np.searchsorted(np.cumsum(self.left[own[free]]), room) + 1
+                if needed > len(free) and not lists_all:
+                    waiting.add(seed)
+                    break
+                members = [seed, *own[free[:needed]].tolist()]
+                self._fill(members, [0.0, *scores[lists[seed], free[:needed]].tolist()])
+                seed = members[-1]
+                self._fill_alone(seed)
+        return self._placed, len(waiting)
+
+    def _fill_alone(self, document: int) -> None:
+        while self.left[document] >= self._window:
+            self._fill([document], [0.0])
+
+    def _fill(self, members: list[int], scores: list[float]) -> None:
+        offset = 0
+        for member, score in zip(members, scores):
+            start = int(self._lengths[member] - self.left[member])
+            length = min(int(self.left[member]), self._window - offset)
+            self._placed.append((member, members[0], start, length, self._sequences, offset, score))
+            self.left[member] -= length
+            offset += length
+        self._sequences += 1
+
+
+def _places(encoded: DataFrame, window: int, shard_bytes: int, shards: int) -> Iterator[pa.Table]:
+    """Search and fill in turn until every token has its place.
+
+    A search lists the best unused documents for many seeds. Whatever earlier seeds take from a
+    list, the first document left on it is still the best of the whole corpus. Seeds whose lists run
+    out take nothing, and if there are many of them, the next search goes deeper for fewer seeds.
+    """
+    spark = encoded.sparkSession
+    listed = encoded.orderBy("draw", "row").select("row", "doc_tokens").toArrow()
+    rows, lengths = (column.to_numpy() for column in listed.columns)
+    numbering = spark.sparkContext.broadcast((np.sort(rows), np.argsort(rows).astype(np.uint32)))
+
+    def number_of(batch: pa.RecordBatch) -> np.ndarray:
+        known, numbers = numbering.value
+        return numbers[np.searchsorted(known, arrays.numbers(batch, "row"))]
+
+    packer, depth = _Packer(lengths, window), _FIRST_DEPTH
+    while packer.left.any():
+        seeds = _next_seeds(packer.left, lengths, window, depth)
+        wanted = F.broadcast(spark.createDataFrame(pa.table({"row": rows[seeds]})))
+        queries = encoded.join(wanted, "row").select("row", "terms").toArrow()
+        terms = queries["terms"].take(arrays.places_in(queries["row"].to_numpy(), rows[seeds]))
+        reach = max(depth, _HITS_PER_SEARCH // len(seeds))
+        found = best_neighbours(
+            encoded, number_of, terms.combine_chunks(), packer.left > 0, reach, shard_bytes
+        )
+        placed, waiting = packer.pack(seeds, *found)
+        if 2 * waiting > len(seeds):
+            depth = 2 * reach
+        elif 8 * waiting < len(seeds):
+            depth = max(depth // 2, _FIRST_DEPTH)
+        if placed:
+            member, seed, start, length, sequence, offset, score = map(np.array, zip(*placed))
+            columns = {
+                "row": rows[member],
+                "seed_row": rows[seed],
+                "start": start,
+                "length": length,
+                "sequence_id": sequence % shards * _SEQUENCES_PER_SHARD + sequence,
+                "offset": offset,
+                "relevance": pa.array(score, mask=offset == 0),
+            }
+            yield pa.table(columns)
+    numbering.destroy()
+
+
+def _next_seeds(left: np.ndarray, lengths: np.ndarray, window: int, depth: int) -> np.ndarray:
+    """The seeds of one search, cut documents first."""
+    unused = np.flatnonzero(left)
+    # Of more seeds than this, most would be taken as neighbours before their turn.
+    useful = max(int(left.sum()) // (2 * window), math.isqrt(_HITS_PER_SEARCH))
+    count = max(min(useful, _HITS_PER_SEARCH // depth), 1)
+    seeds = unused[np.argsort(left[unused] == lengths[unused], kind="stable")[:count]]
+    return seeds[next(arrays.portions(lengths[seeds], _SEED_TOKENS_PER_SEARCH))]
+
+
+def _pieces(batch: pa.RecordBatch, id_type: np.dtype) -> pa.RecordBatch:
+    tokens, bounds = arrays.unpacked(batch["tokens"], id_type)
+    row = arrays.owners(arrays.bounds_of(batch["places"].value_lengths().to_numpy()))
+    start, length, sequence_id, offset, seed_id, relevance = batch["places"].flatten().flatten()
+    ids = tokens[arrays.ranges(bounds[row] + start.to_numpy(), length.to_numpy())]
     columns = {
-        "doc_id": doc_ids,
-        "start": cuts[:-1] - bounds[place],
-        "length": np.diff(cuts),
-        "doc_tokens": lengths[order[place]],
-        "sequence_id": first_id + sequence,
+        "doc_id": batch["doc_id"].take(row),
+        "start": start,
+        "length": length,
+        "doc_tokens": np.diff(bounds)[row],
+        "sequence_id": sequence_id,
         "offset": offset,
-        "seed_id": doc_ids.take(np.flatnonzero(offset == 0)[sequence]),
-        "relevance": pa.array(relevance[place], pa.float64(), mask=offset == 0),
-        "token_ids": arrays.packed_column(tokens.astype("<u4"), cuts),
+        "seed_id": seed_id,
+        "relevance": relevance,
+        "token_ids": arrays.packed_column(ids.astype("<u4"), arrays.bounds_of(length.to_numpy())),
     }
     return pa.record_batch(columns)

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from flowgauge.llm import packing
 from flowgauge.llm.packing import pack_by_retrieval, training_sequences
 from flowgauge.llm.recipe import TOKENIZER_FILE
 from flowgauge.llm.tokenizing import Encoder, read_tokenizer
@@ -100,6 +101,35 @@ def test_each_seed_takes_the_best_unused_neighbours_by_bm25(spark, definition):
         unused.discard(piece.doc_id)
 
 
+@pytest.mark.parametrize("hits", [2**21, 2**10])
+def test_neighbours_are_the_best_unused_of_all_shards(spark, definition, monkeypatch, hits):
+    monkeypatch.setattr(packing, "_HITS_PER_SEARCH", hits, raising=False)
+    monkeypatch.setattr(packing, "_FIRST_DEPTH", 2, raising=False)
+    chance = random.Random(11)
+    texts = [" ".join(babble(chance, chance.randint(5, 30), 600) + ["the"]) for _ in range(120)]
+    bags = [Counter(words_of(text)) for text in texts]
+    holders = Counter(word for bag in bags for word in bag)
+    mean = np.mean([bag.total() for bag in bags])
+
+    def bm25(seed, other):
+        norm = 1.2 * (0.25 + 0.75 * bags[other].total() / mean)
+        shared = ((holders[word], n) for word, n in bags[other].items() if word in bags[seed])
+        return sum(math.log(121 / (held + 0.5)) * n * 2.2 / (n + norm) for held, n in shared)
+
+    docs = corpus(spark, enumerate(texts))
+    pieces = pack_by_retrieval(docs, definition, end_id=1, window=200, shard_bytes=3000).collect()
+    unused, is_best = set(range(120)), []
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id % 2**32, piece.offset)):
+        if piece.offset:
+            best = pytest.approx(max(bm25(piece.seed_id, other) for other in unused), rel=3e-3)
+            is_best.append(piece.relevance == best and bm25(piece.seed_id, piece.doc_id) == best)
+        if piece.start + piece.length == piece.doc_tokens:
+            unused.remove(piece.doc_id)
+    assert np.mean(is_best) == 1 and not unused
+    tokens = sum(piece.length for piece in pieces)
+    assert len({piece.sequence_id for piece in pieces}) == math.ceil(tokens / 200)
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark, definition):
     docs = corpus(spark, [(1, ""), (1, ""), (None, None)])
     found = pack_by_retrieval(docs, definition, end_id=1).collect()
