@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowgauge.llm.common import arrays
@@ -21,7 +21,9 @@ from flowgauge.llm.common.words import Words, shingles, split_words, window_hash
 from flowgauge.scale.joins import join_lookup, possibly_among
 from flowgauge.sources.files import Scratch, materialize
 
-_PASSAGES = f"doc {DOC_TYPE}, start int, end int, member long, bands array<long>"
+_PASSAGES = (
+    f"doc {DOC_TYPE}, start int, end int, member long, bands array<long>, position int, words int"
+)
 
 
 class Banding(NamedTuple):
@@ -55,12 +57,13 @@ def deduplicate_passages(
 ) -> DataFrame:
     """Cluster repeated passages, keep the first of each cluster and cut the others out.
 
-    A paragraph is a line of at least `min_words` words. Equal paragraphs form a class, classes that
-    collide in a band are verified by the exact Jaccard similarity of their shingles, and verified
-    pairs are joined into components. Bands are tuned to find the share `recall` of the pairs right
-    on the threshold, and more of those above it.
+    A paragraph is a line that has a shingle. Equal paragraphs form a class, classes that collide in
+    a band are verified by the exact Jaccard similarity of their shingles, and verified pairs are
+    joined into components. Bands are tuned to find the share `recall` of the pairs right on the
+    threshold, and more of those above it. Consecutive paragraphs that each repeat an earlier one
+    are cut if they have `min_words` words together. Lines without a shingle do not end such a run.
 
-    A passage pasted into the middle of a line, or spread over short lines, is no paragraph. So
+    A passage pasted into the middle of a line, or broken into other lines, is no paragraph. So
     every `min_words` consecutive words also offer the excerpt of two thirds that length with the
     minimum hash, and equal excerpts form clusters as well. Hence every verbatim repeat of
     `min_words` words is cut, but for less than a third of that length at either end.
@@ -79,7 +82,7 @@ def deduplicate_passages(
         for batch in arrays.text_portions(batches):
             words = split_words(batch["text"])
             hashes = words.hashes()
-            yield _paragraphs(batch["doc"], words, hashes, min_words, shingle_words, banding)
+            yield _paragraphs(batch["doc"], words, hashes, shingle_words, banding)
             yield _excerpts(batch["doc"], words, hashes, min_words)
 
     place = F.struct("doc", "start", "end")
@@ -97,17 +100,22 @@ def deduplicate_passages(
         wanted = scratch.table(wanted.select("member", "first.*"), "colliding-paragraphs")
         sets = shingle_sets(corpus, wanted, shingle_words)
         links = _verified_links(buckets, scratch.table(sets, "shingle-sets"), limit, scratch)
-        repeat = F.struct(
-            "start",
-            "end",
-            F.col("component").alias("cluster_id"),
-            F.col("keeper.doc.doc_id").alias("keep_id"),
-            (F.col("keeper") != place).alias("removed"),
-        )
         clustered = clusters(classes, links)
         candidates = possibly_among(passages.drop("bands"), clustered, "member")
+        matches = scratch.table(
+            join_lookup(candidates, clustered, "member").select(
+                *candidates.columns,
+                F.col("component").alias("cluster_id"),
+                F.col("keeper.doc.doc_id").alias("keep_id"),
+                (F.col("keeper") != place).alias("removed"),
+            ),
+            "matched-passages",
+        )
+        paragraphs = _in_long_runs(matches.where(F.col("words").isNotNull()), min_words)
+        excerpts = matches.where(F.col("words").isNull())
+        repeat = F.struct("start", "end", "cluster_id", "keep_id", "removed")
         marks = materialize(
-            join_lookup(candidates, clustered, "member")
+            paragraphs.unionByName(excerpts)
             .groupBy("doc")
             .agg(F.sort_array(F.collect_set(repeat)).alias("repeats")),
             "passage-repeats",
@@ -130,11 +138,12 @@ def deduplicate_passages(
 
 
 def _paragraphs(
-    docs: pa.Array, words: Words, hashes: np.ndarray, min_words: int, width: int, banding: Banding
+    docs: pa.Array, words: Words, hashes: np.ndarray, width: int, banding: Banding
 ) -> pa.RecordBatch:
+    """A paragraph's `position` is the number of words in its text's earlier paragraphs."""
     edges = words.line_bounds()
     first_words = words.before(edges)
-    lines = np.flatnonzero(np.diff(first_words) >= min_words)
+    lines = np.flatnonzero(np.diff(first_words) >= width)
     tokens, bounds = shingles(hashes, first_words[lines], first_words[lines + 1], width)
 
     # An odd multiplier permutes the 64-bit shingle hashes, which are random already.
@@ -146,10 +155,18 @@ def _paragraphs(
     band_bounds = np.arange(len(lines) + 1) * banding.bands
     bands = arrays.list_column(keys.T.ravel().view(np.int64), band_bounds)
     digests = np.add.reduceat(tokens, bounds[:-1])
-    return _passages(docs, words, edges[lines], edges[lines + 1], arrays.mix(digests), bands)
+    starts, ends, sizes = edges[lines], edges[lines + 1], np.diff(first_words)[lines]
+    text, before = words.text_at(starts), arrays.bounds_of(sizes)
+    positions = before[:-1] - before[np.searchsorted(text, text)]
+    return (
+        _passages(docs, words, starts, ends, arrays.mix(digests), bands)
+        .append_column("position", pa.array(positions, pa.int32()))
+        .append_column("words", pa.array(sizes, pa.int32()))
+    )
 
 
 def _excerpts(docs: pa.Array, words: Words, hashes: np.ndarray, min_words: int) -> pa.RecordBatch:
+    """An excerpt's `position` is that of its first word. It has neither `bands` nor `words`."""
     width = math.ceil(2 * min_words / 3)
     digests = window_hashes(hashes, width)
     stretches = max(len(hashes) - min_words + 1, 0)
@@ -165,7 +182,12 @@ def _excerpts(docs: pa.Array, words: Words, hashes: np.ndarray, min_words: int)
     chosen = np.flatnonzero(is_chosen)
     starts, ends = words.starts[chosen], words.ends[chosen + width - 1]
     no_bands = pa.nulls(len(chosen), pa.list_(pa.int64()))
-    return _passages(docs, words, starts, ends, digests[chosen], no_bands)
+    positions = chosen - words.bounds[words.text_at(starts)]
+    return (
+        _passages(docs, words, starts, ends, digests[chosen], no_bands)
+        .append_column("position", pa.array(positions, pa.int32()))
+        .append_column("words", pa.nulls(len(chosen), pa.int32()))
+    )
 
 
 def _passages(
@@ -187,6 +209,20 @@ def _passages(
     return pa.record_batch(columns)
 
 
+def _in_long_runs(paragraphs: DataFrame, min_words: int) -> DataFrame:
+    """The matched paragraphs in runs of `min_words` words that are all removed or all kept."""
+    so_far = F.sum("words").over(Window.partitionBy("doc", "removed").orderBy("position"))
+    run_words = F.sum("words").over(Window.partitionBy("doc", "removed", "skipped"))
+    return (
+        paragraphs.repartition("doc")
+        .distinct()
+        .withColumn("skipped", F.col("position") + F.col("words") - so_far)
+        .withColumn("run_words", run_words)
+        .where(F.col("run_words") >= min_words)
+        .select(paragraphs.columns)
+    )
+
+
 def _collisions(classes: DataFrame, scratch: Scratch) -> DataFrame:
     """`bucket, member, leader, size` for the band buckets that hold more than one class."""
     buckets = classes.select("member", F.explode("bands").alias("bucket"))

@@ -65,5 +65,16 @@ def test_pasted_passages_are_cut_and_everything_else_stays(spark):
     assert found[None].removed_bytes > 0.8 * len(later[0])
 
 
+def test_short_paragraphs_are_cut_if_their_run_is_long_enough(spark):
+    chance = random.Random(12)
+    originals = [babble(chance, 25) for _ in range(3)]
+    a, b, c = (" ".join([*words[:-1], "changed"]) for words in originals)
+    own, other = (" ".join(babble(chance, 20)) for _ in range(2))
+    texts = ["\n".join(map(" ".join, originals)), f"{a}\n\n{b}\n{own}", f"{a}\n{other}\n{c}", c]
+    found = by_id(deduplicate_passages(corpus(spark, [*enumerate(texts), (3, c)])))
+    assert [found[number].text for number in range(4)] == [texts[0], f"\n{own}", *texts[2:]]
+    assert [(repeat.keep_id, repeat.removed) for repeat in found[1].repeats] == [(0, True)] * 2
+
+
 def test_no_rows(spark):
     assert deduplicate_passages(corpus(spark, [])).isEmpty()
