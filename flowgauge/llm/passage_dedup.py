@@ -24,6 +24,10 @@ from flowgauge.sources.files import Scratch, materialize
 _PASSAGES = (
     f"doc {DOC_TYPE}, start int, end int, member long, bands array<long>, position int, words int"
 )
+_EXTENSIONS = (
+    f"doc {DOC_TYPE}, position int, removed boolean, leftwards boolean, start int, end int,"
+    " member long"
+)
 
 
 class Banding(NamedTuple):
@@ -65,8 +69,8 @@ def deduplicate_passages(
 
     A passage pasted into the middle of a line, or broken into other lines, is no paragraph. So
     every `min_words` consecutive words also offer the excerpt of two thirds that length with the
-    minimum hash, and equal excerpts form clusters as well. Hence every verbatim repeat of
-    `min_words` words is cut, but for less than a third of that length at either end.
+    minimum hash, and equal excerpts form clusters as well. They are extended in both directions for
+    as long as an earlier one agrees. Hence every verbatim repeat of `min_words` words is cut whole.
 
     Returns `doc_id, text, removed_bytes, n_repeats, repeats, doc` for every row, with the shortened
     text. `repeats` lists the document's clustered passages as `start, end, cluster_id, keep_id,
@@ -86,7 +90,7 @@ def deduplicate_passages(
             yield _excerpts(batch["doc"], words, hashes, min_words)
 
     place = F.struct("doc", "start", "end")
-    with Scratch() as scratch:
+    with Scratch() as extending, Scratch() as scratch:
         passages = scratch.table(corpus.mapInArrow(scan, _PASSAGES), "passages")
         classes = scratch.table(
             passages.groupBy("member")
@@ -102,7 +106,7 @@ def deduplicate_passages(
         links = _verified_links(buckets, scratch.table(sets, "shingle-sets"), limit, scratch)
         clustered = clusters(classes, links)
         candidates = possibly_among(passages.drop("bands"), clustered, "member")
-        matches = scratch.table(
+        matches = extending.table(
             join_lookup(candidates, clustered, "member").select(
                 *candidates.columns,
                 F.col("component").alias("cluster_id"),
@@ -111,8 +115,9 @@ def deduplicate_passages(
             ),
             "matched-passages",
         )
+        scratch.close()
         paragraphs = _in_long_runs(matches.where(F.col("words").isNotNull()), min_words)
-        excerpts = matches.where(F.col("words").isNull())
+        excerpts = _extended(matches.where(F.col("words").isNull()), corpus, min_words, extending)
         repeat = F.struct("start", "end", "cluster_id", "keep_id", "removed")
         marks = materialize(
             paragraphs.unionByName(excerpts)
@@ -165,9 +170,13 @@ def _paragraphs(
     )
 
 
+def _excerpt_words(min_words: int) -> int:
+    return math.ceil(2 * min_words / 3)
+
+
 def _excerpts(docs: pa.Array, words: Words, hashes: np.ndarray, min_words: int) -> pa.RecordBatch:
     """An excerpt's `position` is that of its first word. It has neither `bands` nor `words`."""
-    width = math.ceil(2 * min_words / 3)
+    width = _excerpt_words(min_words)
     digests = window_hashes(hashes, width)
     stretches = max(len(hashes) - min_words + 1, 0)
     shifts = [slice(shift, shift + stretches) for shift in range(min_words - width + 1)]
@@ -223,6 +232,88 @@ def _in_long_runs(paragraphs: DataFrame, min_words: int) -> DataFrame:
     )
 
 
+def _extended(
+    excerpts: DataFrame, corpus: DataFrame, min_words: int, scratch: Scratch
+) -> DataFrame:
+    """Move `start` and `end` of matched excerpts out to where the repeat really starts and ends.
+
+    A repeat that goes on for more than `reach` words has a further excerpt, so none needs to grow
+    by more than that, and one with removed excerpts that far on both sides need not grow at all.
+    Of the excerpts that agree in all those words on a side, only the first is tried word by word.
+    """
+    width = _excerpt_words(min_words)
+    reach = min_words - width
+
+    def extensions(sides: DataFrame, longest_only: bool) -> DataFrame:
+        def read(batches: Batches) -> Iterator[pa.RecordBatch]:
+            for batch in arrays.text_portions(batches):
+                yield _extensions(batch, width, reach, longest_only)
+
+        listed = F.collect_set(F.struct("position", "removed", "leftwards")).alias("sides")
+        wanted = scratch.table(sides.groupBy("doc").agg(listed), "sides-to-extend")
+        holders = possibly_among(corpus, wanted, "doc").join(wanted, "doc")
+        return scratch.table(holders.mapInArrow(read, _EXTENSIONS), "extensions")
+
+    def compared(longer: DataFrame) -> DataFrame:
+        place = F.struct("doc", "position")
+        ends = longer.groupBy("member").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        shared = scratch.table(ends.where("first != last").drop("last"), "shared-extensions")
+        flags = {"is_shared": F.isnotnull("first"), "is_first": F.nvl("first", place) == place}
+        flagged = join_lookup(longer, shared, "member", "left").withColumns(flags)
+        return flagged.drop("member", "first")
+
+    along = Window.partitionBy("doc").orderBy("position")
+    sides = along.rangeBetween(-width, -reach), along.rangeBetween(reach, width)
+    is_outer = F.least(*(F.count("*").over(side) for side in sides)) == 0
+    outer = excerpts.where("removed").withColumn("is_outer", is_outer).where("is_outer")
+    members = scratch.table(outer.select("member").distinct(), "outer-excerpts")
+    rivals = join_lookup(excerpts, members, "member", "left_semi")
+    both_ways = rivals.withColumn("leftwards", F.explode(F.lit([True, False])))
+    whole = scratch.table(compared(extensions(both_ways, longest_only=True)), "whole-extensions")
+    furthest = (
+        whole.unionByName(compared(extensions(whole.where("is_first"), longest_only=False)))
+        .where(F.col("is_shared") & ~(F.col("is_first") & F.col("removed")))
+        .groupBy("doc", "position")
+        .agg(F.min("start").alias("new_start"), F.max("end").alias("new_end"))
+    )
+    return (
+        excerpts.join(furthest, ["doc", "position"], "left")
+        .withColumns({"start": F.nvl("new_start", "start"), "end": F.nvl("new_end", "end")})
+        .select(excerpts.columns)
+    )
+
+
+def _extensions(
+    batch: pa.RecordBatch, width: int, reach: int, longest_only: bool
+) -> pa.RecordBatch:
+    """Each listed excerpt with 1 to `reach` more words on one side, hashed into a new `member`."""
+    words, listed = split_words(batch["text"]), batch["sides"]
+    hashes = words.hashes()
+    text = arrays.owners(arrays.bounds_of(listed.value_lengths().to_numpy()))
+    positions, removed, leftwards = listed.flatten().flatten()
+    firsts, steps = words.bounds[text] + positions.to_numpy(), np.arange(reach)
+    shifts = np.where(leftwards.to_numpy(zero_copy_only=False)[:, None], -1 - steps, width + steps)
+    added = firsts[:, None] + shifts
+    placed = arrays.mix(hashes.take(added, mode="clip") + shifts.view(np.uint64) * GOLDEN)
+    digests = window_hashes(hashes, width)[firsts, None] + placed.cumsum(axis=1)
+    is_wanted = (added >= words.bounds[text, None]) & (added < words.bounds[text + 1, None])
+    if longest_only:
+        is_wanted &= steps == is_wanted.sum(axis=1, keepdims=True) - 1
+    own, word = np.nonzero(is_wanted)[0], added[is_wanted]
+    first, last = np.minimum(word, firsts[own]), np.maximum(word, firsts[own] + width - 1)
+    origin = words.text_bounds[text[own]]
+    columns = {
+        "doc": batch["doc"].take(text[own]),
+        "position": positions.take(own),
+        "removed": removed.take(own),
+        "leftwards": leftwards.take(own),
+        "start": (words.starts[first] - origin).astype(np.int32),
+        "end": (words.ends[last] - origin).astype(np.int32),
+        "member": digests[is_wanted].view(np.int64),
+    }
+    return pa.record_batch(columns)
+
+
 def _collisions(classes: DataFrame, scratch: Scratch) -> DataFrame:
     """`bucket, member, leader, size` for the band buckets that hold more than one class."""
     buckets = classes.select("member", F.explode("bands").alias("bucket"))

@@ -76,5 +76,18 @@ def test_short_paragraphs_are_cut_if_their_run_is_long_enough(spark):
     assert [(repeat.keep_id, repeat.removed) for repeat in found[1].repeats] == [(0, True)] * 2
 
 
+def test_a_pasted_passage_is_cut_from_its_first_word_to_its_last(spark):
+    chance = random.Random(13)
+    passages = [babble(chance, length) for length in (50, 51, 60, 75, 200)]
+    # The first holders of most excerpts lack the ends, which only the second holders have.
+    pasted = [words[2:-2] for words in passages] + passages + passages
+    hosts = [[f"h{number}x{word}" for word in range(200)] for number in range(len(pasted))]
+    texts = [" ".join(["ä", *own[:100], *words, *own[100:]]) for own, words in zip(hosts, pasted)]
+    found = by_id(deduplicate_passages(corpus(spark, enumerate(texts))))
+    rests = pasted[:5] + [words[:2] + words[-2:] for words in passages] + [[]] * 5
+    for number, (own, rest) in enumerate(zip(hosts, rests)):
+        assert found[number].text.split() == ["ä", *own[:100], *rest, *own[100:]]
+
+
 def test_no_rows(spark):
     assert deduplicate_passages(corpus(spark, [])).isEmpty()
