@@ -1,7 +1,7 @@
 """Find and remove passages of benchmark items in training documents, with a suffix automaton."""
 
+import pickle
 from collections.abc import Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +15,17 @@ from flowgauge.llm.common.arrays import Batches
 from flowgauge.llm.common.documents import DOC_TYPE, identified, identity
 from flowgauge.llm.common.spans import without_spans
 from flowgauge.llm.common.words import Words, split_words
-from flowgauge.sources.files import materialize
+from flowgauge.scale.sizes import spread_by
+from flowgauge.sources.files import (
+    append_parquet,
+    materialize,
+    read_parquet,
+    scratch_folder,
+    staged,
+)
 
+_PART_BYTES = 2**18
+_INDEX_PARTS = "block long, part long, content binary"
 _SPAN_FIELDS = "first_word", "end_word", "start", "end"
 _HITS = (
     f"doc {DOC_TYPE}, n_words long, longest_match long, item_ids array<string>,"
@@ -40,8 +49,8 @@ def find_contamination(
 ) -> DataFrame:
     """Find where documents have `window_words` consecutive words of an item, or all of a shorter.
 
-    `benchmark` has `item_id, text`. Its items are indexed in blocks of about `block_bytes`, so an
-    automaton stays small enough to broadcast, and the corpus is streamed once through each block.
+    `benchmark` has `item_id, text`. Tasks index its items in blocks of about `block_bytes` and
+    store the automata. One at a time is broadcast, and the corpus is streamed once through each.
     Words are runs of letters and digits, compared by 64-bit hashes with A-Z in lower case.
 
     Returns one row per document, however often it is repeated: `doc_id`, `n_words`, `n_hit` (words
@@ -51,14 +60,16 @@ def find_contamination(
     """
     if window_words < 1:
         raise ValueError("a window has at least one word")
-    corpus = identified(docs)
-    scans = [_scan(corpus, items, window_words) for items in _blocks(benchmark, block_bytes)]
+    corpus, folder = identified(docs), scratch_folder(docs.sparkSession, "block-hits")
+    with staged(_indexes(benchmark, window_words, block_bytes), "benchmark-indexes") as indexes:
+        for (block,) in indexes.select("block").distinct().collect():
+            _scan(corpus, indexes.where(F.col("block") == block), folder, with_clean=block == 0)
 
     def gathered(name: str) -> Column:
         return F.sort_array(F.flatten(F.collect_set(name)))
 
     return (
-        reduce(DataFrame.union, scans)
+        read_parquet(docs.sparkSession, folder, _HITS)
         .groupBy("doc")
         .agg(
             F.max("n_words").alias("n_words"),
@@ -91,25 +102,42 @@ def decontaminate(
     return kept.select(shortened.alias("row")).select("row.*")
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _indexes(benchmark: DataFrame, window_words: int, block_bytes: int) -> DataFrame:
+    """The serialised index of each block, in parts. There is always a block 0."""
+
+    def build(items: pa.Table) -> pa.Table:
+        content = pickle.dumps([tuple(part) for part in _index(items, window_words)])
+        starts = range(0, len(content), _PART_BYTES)
+        parts = [content[start : start + _PART_BYTES] for start in starts]
+        block = pa.repeat(items["block"][0], len(parts))
+        return pa.table({"block": block, "part": np.arange(len(parts)), "content": parts})
+
     items = benchmark.select([F.col(name).cast("string") for name in ("item_id", "text")])
     items = items.distinct()
     size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
     count = (items.agg(F.sum(size)).first()[0] or 0) // block_bytes + 1
-    for block in range(count):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).toArrow()
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(count)))
+    blank = benchmark.sparkSession.range(1, numPartitions=1).toDF("block")
+    blocks = spread_by(dealt.unionByName(blank, allowMissingColumns=True), "block")
+    return blocks.groupBy("block").applyInArrow(build, _INDEX_PARTS)
 
 
-def _scan(corpus: DataFrame, items: pa.Table, window_words: int) -> DataFrame:
-    plain_arrays = [tuple(part) for part in _index(items, window_words)]
-    index = corpus.sparkSession.sparkContext.broadcast(plain_arrays)
+def _scan(corpus: DataFrame, parts: DataFrame, folder: str, with_clean: bool) -> None:
+    """Add one block's hits to `folder`, and if asked a row for every document without any."""
+    content = b"".join(row.content for row in sorted(parts.select("part", "content").collect()))
+    index = corpus.sparkSession.sparkContext.broadcast(content)
 
     def scan(batches: Batches) -> Iterator[pa.RecordBatch]:
-        automaton, windows = SuffixAutomaton(*index.value[0]), _Windows(*index.value[1])
+        plain_arrays = pickle.loads(index.value)
+        automaton, windows = SuffixAutomaton(*plain_arrays[0]), _Windows(*plain_arrays[1])
         for batch in arrays.text_portions(batches, arrays.LARGE_PORTION):
             yield _hits(batch, automaton, windows)
 
-    return corpus.mapInArrow(scan, _HITS)
+    hits = corpus.mapInArrow(scan, _HITS)
+    try:
+        append_parquet(hits if with_clean else hits.where(F.size("spans") > 0), folder)
+    finally:
+        index.destroy()
 
 
 def _index(items: pa.Table, window_words: int) -> tuple[SuffixAutomaton, _Windows]:

@@ -1,5 +1,6 @@
 """The suffix automaton and the search for benchmark passages, against plain searches."""
 
+import os
 import random
 from collections import Counter
 
@@ -7,7 +8,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import Broadcast, SparkContext
 
+from flowgauge.llm import decontamination
 from flowgauge.llm.automaton import build_automaton
 from flowgauge.llm.decontamination import decontaminate, find_contamination
 from tests.llm.corpora import ODD_TEXTS, babble, by_id, corpus, edited, words_of
@@ -63,6 +66,27 @@ def test_hits_and_items(spark, width, block_bytes):
     }
 
 
+def test_automata_are_built_in_tasks_and_broadcast_one_at_a_time(spark, monkeypatch):
+    own_process, calls = os.getpid(), []
+
+    def build_elsewhere(sequences):
+        if os.getpid() == own_process:
+            raise RuntimeError("an automaton was built outside of a task")
+        return build_automaton(sequences)
+
+    def recorded(method):
+        return lambda *arguments: calls.append(method.__name__) or method(*arguments)
+
+    monkeypatch.setattr(decontamination, "build_automaton", build_elsewhere)
+    monkeypatch.setattr(SparkContext, "broadcast", recorded(SparkContext.broadcast))
+    monkeypatch.setattr(Broadcast, "destroy", recorded(Broadcast.destroy))
+    rows = [(number, f"made up item {number}") for number in range(20)]
+    benchmark = spark.createDataFrame(rows, ITEMS)
+    found = by_id(find_contamination(corpus(spark, rows), benchmark, block_bytes=150))
+    assert all(found[number].item_ids == [str(number)] for number in range(20))
+    assert calls == ["broadcast", "destroy"] * 3
+
+
 def test_spans_are_cut_and_mostly_leaked_documents_dropped(spark):
     benchmark = spark.createDataFrame([(1, "what is two plus two")], ITEMS)
     rows = [
