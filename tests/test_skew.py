@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flowgauge.operators.cycles import cycle_times
 from flowgauge.operators.throughput import run_chart
+from flowgauge.scale import hot_keys
 from flowgauge.scale.differences import count_differences
 from flowgauge.scale.hot_keys import HotPairings, find_hot_keys, find_hot_pairings, reduce_by_key
 from flowgauge.scale.joins import (
@@ -99,6 +100,13 @@ class TestHugeTables:
 
         assert rows(reduce_by_key(skewed, "key", residues)) == rows(residues(skewed))
 
+    @pytest.mark.parametrize("count", [5_000, 30_000])
+    def test_chained_aggregates_get_more_tasks_for_more_rows(self, spark, monkeypatch, count):
+        monkeypatch.setattr(hot_keys, "_CHAINED_ROWS_PER_TASK", 1000, raising=False)
+        reduced = reduce_by_key(spark.range(count), "id", lambda keys: keys.groupBy("id").count())
+        tasks = Counter(task for (task,) in reduced.select(F.spark_partition_id()).collect())
+        assert tasks.total() == count and max(tasks.values()) < 1200
+
     def test_a_hot_sequence_is_cut_into_even_slices(self, skewed):
         sliced = Sequences.of(skewed, "key", ["n"]).sliced
         sizes = Counter(rows(sliced, "_slice"))
