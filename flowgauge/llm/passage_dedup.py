@@ -24,10 +24,10 @@ from flowgauge.sources.files import Scratch, materialize
 _PASSAGES = (
     f"doc {DOC_TYPE}, start int, end int, member long, bands array<long>, position int, words int"
 )
-_EXTENSIONS = (
-    f"doc {DOC_TYPE}, position int, removed boolean, leftwards boolean, start int, end int,"
-    " member long"
-)
+_SIDES = f"doc {DOC_TYPE}, position int, removed boolean, leftwards boolean, lane long"
+_CONTINUATIONS = f"{_SIDES}, lanes long, starts binary, ends binary, members binary"
+_EXTENSIONS = f"{_SIDES}, start int, end int, member long, is_reached boolean"
+_SIDES_PER_LANE = 2**14
 
 
 class Banding(NamedTuple):
@@ -89,22 +89,30 @@ def deduplicate_passages(
             yield _paragraphs(batch["doc"], words, hashes, shingle_words, banding)
             yield _excerpts(batch["doc"], words, hashes, min_words)
 
-    place = F.struct("doc", "start", "end")
+    place, is_paragraph = F.struct("doc", "start", "end"), F.col("words").isNotNull()
     with Scratch() as extending, Scratch() as scratch:
         passages = scratch.table(corpus.mapInArrow(scan, _PASSAGES), "passages")
+        equal_excerpts = scratch.table(
+            passages.where(~is_paragraph)
+            .groupBy("member")
+            .agg(F.min(place).alias("keeper"), F.count("*").alias("size"))
+            .where(F.col("size") > 1),
+            "excerpt-clusters",
+        )
         classes = scratch.table(
-            passages.groupBy("member")
+            passages.where(is_paragraph)
+            .groupBy("member")
             .agg(F.min(place), F.count("*"), F.first("bands"))
-            .toDF("member", "first", "copies", "bands")
-            .where(F.col("bands").isNotNull() | (F.col("copies") > 1)),
-            "passage-classes",
+            .toDF("member", "first", "copies", "bands"),
+            "paragraph-classes",
         )
         buckets = _collisions(classes, scratch)
         wanted = classes.join(buckets.select("member").distinct(), "member")
         wanted = scratch.table(wanted.select("member", "first.*"), "colliding-paragraphs")
         sets = shingle_sets(corpus, wanted, shingle_words)
         links = _verified_links(buckets, scratch.table(sets, "shingle-sets"), limit, scratch)
-        clustered = clusters(classes, links)
+        unlinked = equal_excerpts.withColumn("component", F.col("member"))
+        clustered = clusters(classes, links).unionByName(unlinked)
         candidates = possibly_among(passages.drop("bands"), clustered, "member")
         matches = extending.table(
             join_lookup(candidates, clustered, "member").select(
@@ -116,8 +124,8 @@ def deduplicate_passages(
             "matched-passages",
         )
         scratch.close()
-        paragraphs = _in_long_runs(matches.where(F.col("words").isNotNull()), min_words)
-        excerpts = _extended(matches.where(F.col("words").isNull()), corpus, min_words, extending)
+        paragraphs = _in_long_runs(matches.where(is_paragraph), min_words)
+        excerpts = _extended(matches.where(~is_paragraph), corpus, min_words, extending)
         repeat = F.struct("start", "end", "cluster_id", "keep_id", "removed")
         marks = materialize(
             paragraphs.unionByName(excerpts)
@@ -240,25 +248,34 @@ def _extended(
     A repeat that goes on for more than `reach` words has a further excerpt, so none needs to grow
     by more than that, and one with removed excerpts that far on both sides need not grow at all.
     Of the excerpts that agree in all those words on a side, only the first is tried word by word.
+    That happens inside a task, among the ways in which the same excerpt goes on. Very many ways are
+    dealt out to lanes, and what is first in its lane is then compared across the lanes.
     """
     width = _excerpt_words(min_words)
     reach = min_words - width
 
-    def extensions(sides: DataFrame, longest_only: bool) -> DataFrame:
+    def continuations(sides: DataFrame, longest_only: bool) -> DataFrame:
         def read(batches: Batches) -> Iterator[pa.RecordBatch]:
             for batch in arrays.text_portions(batches):
-                yield _extensions(batch, width, reach, longest_only)
+                found = _continuations(batch, width, reach, longest_only)
+                yield _extensions(found, slice(None), is_reached=False) if longest_only else found
 
-        listed = F.collect_set(F.struct("position", "removed", "leftwards")).alias("sides")
+        listed = F.collect_set(F.struct("position", "removed", "leftwards", "lanes")).alias("sides")
         wanted = scratch.table(sides.groupBy("doc").agg(listed), "sides-to-extend")
         holders = possibly_among(corpus, wanted, "doc").join(wanted, "doc")
-        return scratch.table(holders.mapInArrow(read, _EXTENSIONS), "extensions")
+        return holders.mapInArrow(read, _EXTENSIONS if longest_only else _CONTINUATIONS)
+
+    def settle(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.whole_groups(batches, "lane"):
+            yield from _compared_in_lanes(batch)
 
     def compared(longer: DataFrame) -> DataFrame:
         place = F.struct("doc", "position")
         ends = longer.groupBy("member").agg(F.min(place).alias("first"), F.max(place).alias("last"))
         shared = scratch.table(ends.where("first != last").drop("last"), "shared-extensions")
-        flags = {"is_shared": F.isnotnull("first"), "is_first": F.nvl("first", place) == place}
+        is_first = F.nvl("first", place) == place
+        is_reached = F.isnotnull("first") & ~(is_first & F.col("removed"))
+        flags = {"is_first": is_first, "is_reached": is_reached}
         flagged = join_lookup(longer, shared, "member", "left").withColumns(flags)
         return flagged.drop("member", "first")
 
@@ -267,60 +284,113 @@ def _extended(
     is_outer = F.least(*(F.count("*").over(side) for side in sides)) == 0
     outer = excerpts.where("removed").withColumn("is_outer", is_outer).where("is_outer")
     members = scratch.table(outer.select("member").distinct(), "outer-excerpts")
-    rivals = join_lookup(excerpts, members, "member", "left_semi")
-    both_ways = rivals.withColumn("leftwards", F.explode(F.lit([True, False])))
-    whole = scratch.table(compared(extensions(both_ways, longest_only=True)), "whole-extensions")
-    furthest = (
-        whole.unionByName(compared(extensions(whole.where("is_first"), longest_only=False)))
-        .where(F.col("is_shared") & ~(F.col("is_first") & F.col("removed")))
-        .groupBy("doc", "position")
-        .agg(F.min("start").alias("new_start"), F.max("end").alias("new_end"))
+    rivals = join_lookup(excerpts, members, "member", "left_semi").repartition("doc")
+    ways = {"leftwards": F.explode(F.lit([True, False])), "lanes": F.lit(1).cast("long")}
+    longest = continuations(rivals.withColumns(ways), longest_only=True)
+    whole = scratch.table(compared(scratch.table(longest, "extensions")), "whole-extensions")
+
+    distinct, lanes = whole.where("is_first"), F.ceil(F.col("count") / _SIDES_PER_LANE)
+    forks = distinct.groupBy("lane").count().where("count > 1").select("lane", lanes.alias("lanes"))
+    forked = join_lookup(distinct, scratch.table(forks, "forks"), "lane")
+    dealt = continuations(forked, longest_only=False).repartition("lane").distinct()
+    in_order = dealt.sortWithinPartitions("lane", "doc", "position")
+    partly = scratch.table(in_order.mapInArrow(settle, _EXTENSIONS), "partial-extensions")
+    reached = (
+        whole.unionByName(compared(partly.where("NOT is_reached")))
+        .unionByName(partly, allowMissingColumns=True)
+        .where("is_reached")
+        .select("doc", "position", "start", "end")
     )
+    others = [F.max(name).alias(name) for name in excerpts.drop(*reached.columns).columns]
     return (
-        excerpts.join(furthest, ["doc", "position"], "left")
-        .withColumns({"start": F.nvl("new_start", "start"), "end": F.nvl("new_end", "end")})
-        .select(excerpts.columns)
+        excerpts.unionByName(reached, allowMissingColumns=True)
+        .repartition("doc")
+        .groupBy("doc", "position")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), *others)
     )
 
 
-def _extensions(
+def _continuations(
     batch: pa.RecordBatch, width: int, reach: int, longest_only: bool
 ) -> pa.RecordBatch:
-    """Each listed excerpt with 1 to `reach` more words on one side, hashed into a new `member`."""
+    """Each listed excerpt with 1 to `reach` more words on one side, hashed into new `members`.
+
+    Equal excerpts share `lanes` lanes on each side, and no lane with another excerpt or side.
+    """
     words, listed = split_words(batch["text"]), batch["sides"]
     hashes = words.hashes()
     text = arrays.owners(arrays.bounds_of(listed.value_lengths().to_numpy()))
-    positions, removed, leftwards = listed.flatten().flatten()
+    positions, removed, leftwards, lanes = listed.flatten().flatten()
     firsts, steps = words.bounds[text] + positions.to_numpy(), np.arange(reach)
-    shifts = np.where(leftwards.to_numpy(zero_copy_only=False)[:, None], -1 - steps, width + steps)
+    is_left = leftwards.to_numpy(zero_copy_only=False)
+    shifts = np.where(is_left[:, None], -1 - steps, width + steps)
     added = firsts[:, None] + shifts
     placed = arrays.mix(hashes.take(added, mode="clip") + shifts.view(np.uint64) * GOLDEN)
-    digests = window_hashes(hashes, width)[firsts, None] + placed.cumsum(axis=1)
+    stems = window_hashes(hashes, width)[firsts]
+    digests = stems[:, None] + placed.cumsum(axis=1)
     is_wanted = (added >= words.bounds[text, None]) & (added < words.bounds[text + 1, None])
+    turns = placed.sum(axis=1, where=is_wanted) % lanes.to_numpy().view(np.uint64)
     if longest_only:
         is_wanted &= steps == is_wanted.sum(axis=1, keepdims=True) - 1
     own, word = np.nonzero(is_wanted)[0], added[is_wanted]
     first, last = np.minimum(word, firsts[own]), np.maximum(word, firsts[own] + width - 1)
-    origin = words.text_bounds[text[own]]
+    origin, bounds = words.text_bounds[text[own]], arrays.bounds_of(is_wanted.sum(axis=1))
     columns = {
-        "doc": batch["doc"].take(text[own]),
-        "position": positions.take(own),
-        "removed": removed.take(own),
-        "leftwards": leftwards.take(own),
-        "start": (words.starts[first] - origin).astype(np.int32),
-        "end": (words.ends[last] - origin).astype(np.int32),
-        "member": digests[is_wanted].view(np.int64),
+        "doc": batch["doc"].take(text),
+        "position": positions,
+        "removed": removed,
+        "leftwards": leftwards,
+        "lane": (stems + is_left + turns * GOLDEN).view(np.int64),
+        "lanes": lanes,
+        "starts": arrays.packed_column((words.starts[first] - origin).astype(np.int32), bounds),
+        "ends": arrays.packed_column((words.ends[last] - origin).astype(np.int32), bounds),
+        "members": arrays.packed_column(digests[is_wanted], bounds),
     }
     return pa.record_batch(columns)
 
 
+def _extensions(
+    continuations: pa.RecordBatch, chosen: np.ndarray | slice, is_reached: bool
+) -> pa.RecordBatch:
+    """A row for each chosen one of the `members`."""
+    members, bounds = arrays.unpacked(continuations["members"], np.int64)
+    own, names = arrays.owners(bounds)[chosen], ("doc", "position", "removed", "leftwards", "lane")
+    columns = {
+        **{name: continuations[name].take(own) for name in names},
+        "start": arrays.unpacked(continuations["starts"], np.int32)[0][chosen],
+        "end": arrays.unpacked(continuations["ends"], np.int32)[0][chosen],
+        "member": members[chosen],
+        "is_reached": np.full(len(own), is_reached),
+    }
+    return pa.record_batch(columns)
+
+
+def _compared_in_lanes(continuations: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """How far each side reaches in its lane, and the extensions that other lanes may also have.
+
+    The rows are whole lanes, each in the order of the corpus.
+    """
+    members, bounds = arrays.unpacked(continuations["members"], np.int64)
+    own = arrays.owners(bounds)
+    keys = members + arrays.numbers(continuations, "lane")[own]
+    _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
+    is_reached = np.ones(len(keys), bool)
+    is_reached[firsts] = (counts > 1) & ~arrays.numbers(continuations, "removed")[own[firsts]]
+    reached = np.flatnonzero(is_reached)
+    furthest = reached[arrays.equal_runs(own[reached])[1:] - 1]
+    yield _extensions(continuations, furthest, is_reached=True)
+    undecided = firsts[arrays.numbers(continuations, "lanes")[own[firsts]] > 1]
+    yield _extensions(continuations, np.sort(undecided), is_reached=False)
+
+
 def _collisions(classes: DataFrame, scratch: Scratch) -> DataFrame:
     """`bucket, member, leader, size` for the band buckets that hold more than one class."""
     buckets = classes.select("member", F.explode("bands").alias("bucket"))
     figures = F.min("member").alias("leader"), F.count("*").alias("size")
     sizes = buckets.groupBy("bucket").agg(*figures)
     shared = scratch.table(sizes.where(F.col("size") > 1), "shared-buckets")
-    return scratch.table(join_lookup(buckets, shared, "bucket"), "collisions")
+    candidates = possibly_among(buckets, shared, "bucket")
+    return scratch.table(join_lookup(candidates, shared, "bucket"), "collisions")
 
 
 def _verified_links(

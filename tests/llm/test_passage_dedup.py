@@ -6,8 +6,10 @@ from itertools import combinations
 
 import pytest
 
+from flowgauge.llm import passage_dedup
 from flowgauge.llm.common import jaccard
 from flowgauge.llm.passage_dedup import Banding, deduplicate_passages, tune_bands
+from flowgauge.sources.files import Scratch
 from tests.llm.corpora import ODD_TEXTS, babble, by_id, components, corpus, edited
 
 
@@ -89,5 +91,29 @@ def test_a_pasted_passage_is_cut_from_its_first_word_to_its_last(spark):
         assert found[number].text.split() == ["ä", *own[:100], *rest, *own[100:]]
 
 
+@pytest.mark.parametrize("sides_per_lane", [2**14, 8])
+def test_a_passage_with_many_ends_is_cut_without_a_row_per_word(spark, monkeypatch, sides_per_lane):
+    stored, store = [], Scratch.table
+
+    def counted(scratch, rows, purpose):
+        table = store(scratch, rows, purpose)
+        if "leftwards" in table.columns:
+            stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(Scratch, "table", counted)
+    monkeypatch.setattr(passage_dedup, "_SIDES_PER_LANE", sides_per_lane, raising=False)
+    chance, seen, rows, rests = random.Random(14), set(), [], []
+    for number in range(40):
+        pasted = [f"p{word}" for word in range(chance.randrange(15), chance.randrange(65, 80))]
+        own = [f"h{number}x{word}" for word in range(200)]
+        rows.append((number, " ".join([*own[:100], *pasted, *own[100:]])))
+        rests.append([*own[:100], *(word for word in pasted if word not in seen), *own[100:]])
+        seen.update(pasted)
+    found = by_id(deduplicate_passages(corpus(spark, rows + rows[:3])))
+    assert [found[number].text.split() for number in range(40)] == rests
+    assert sides_per_lane < len(rows) or max(stored) == stored[0]
+
+
 def test_no_rows(spark):
     assert deduplicate_passages(corpus(spark, [])).isEmpty()
