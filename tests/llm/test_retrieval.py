@@ -1,10 +1,17 @@
 """BM25 search against plain sums. All terms and weights are made up."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark import TaskContext
+from pyspark.accumulators import AddingAccumulatorParam
 
+from flowgauge.functions.settings import query_setting
+from flowgauge.llm import bm25, retrieval
 from flowgauge.llm.bm25 import InvertedIndex
 from flowgauge.llm.common import arrays
 from flowgauge.llm.retrieval import best_neighbours
@@ -48,3 +55,58 @@ def test_dropping_beaten_scores_early_loses_no_neighbour(spark):
     expected = np.where(is_unused, plain_scores(queries, bags, weights).T, -1)
     assert np.array_equal(numbers, np.argsort(-expected, kind="stable")[:, :5])
     assert np.array_equal(scores, np.take_along_axis(expected, numbers, 1))
+
+
+@pytest.mark.parametrize("cuts", [[1], [100, 101, 250]])
+def test_topics_change_no_score(cuts):
+    bags, weights = weighted_bags(600)
+    bags = [np.where(bag % 5, bag * 3 + place % 3, bag * 3) for place, bag in enumerate(bags)]
+    queries = bags[0:300:3] + bags[1:300:3] + bags[2:300:3]
+    index = InvertedIndex(np.concatenate(queries), arrays.bounds_of(list(map(len, queries))), cuts)
+    bounds = arrays.bounds_of(list(map(len, bags)))
+    places, scores = zip(*index.scores(np.concatenate(bags), np.concatenate(weights), bounds))
+    found = np.vstack(scores)[np.argsort(np.concatenate(places))]
+    assert np.array_equal(found, plain_scores(queries, bags, weights))
+
+
+def test_each_vocabulary_becomes_one_topic():
+    chance = np.random.default_rng(2)
+    languages = chance.choice(3, 900, p=[0.4, 0.3, 0.3])
+    terms = np.concatenate([chance.choice(60, 30, replace=False) + 50 * own for own in languages])
+    topics = bm25.topics_of(terms.astype(np.uint32), np.arange(901) * 30)
+    assert len(set(topics)) == len(set(zip(topics, languages))) == 3
+
+
+def test_a_seed_full_of_ties_does_not_make_the_others_be_ranked_again():
+    best = retrieval._BestHits(seeds=2, depth=4)
+    best.offer(np.float32([[0, 1 + number] for number in range(16)]), np.arange(1000, 1016))
+    best.offer(np.float32([[0, 99]]), np.array([2000]))
+    untouched = best._hits[1].copy()
+    for first in range(900, -1, -100):
+        best.offer(np.zeros((100, 2), np.float32), np.arange(first, first + 100))
+    assert np.array_equal(best._hits[1], untouched)
+    numbers = ~np.sort(best.trimmed())[:, ::-1].astype(np.uint32)
+    assert numbers.tolist() == [[0, 1, 2, 3], [2000, 1015, 1014, 1013]]
+
+
+@pytest.mark.parametrize("partition_bytes", ["1000", "16m"])
+def test_every_task_searches_an_equal_share_of_the_files(spark, tmp_path, partition_bytes):
+    tasks = spark.sparkContext.defaultParallelism
+    terms, weights = np.uint32([7]).tobytes(), np.float16([1]).tobytes()
+    for row in range(6 * tasks):
+        columns = {"row": [row], "size": [1], "terms": [terms], "weights": [weights]}
+        pq.write_table(pa.table(columns), tmp_path / f"{row}.parquet")
+    seen = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+
+    def number_of(batch):
+        seen.add([(TaskContext.get().partitionId(), row) for row in batch["row"].to_pylist()])
+        return arrays.numbers(batch, "row")
+
+    table, is_unused = spark.read.parquet(str(tmp_path)), np.ones(6 * tasks, bool)
+    open_cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    with query_setting(spark, "spark.sql.files.maxPartitionBytes", partition_bytes):
+        numbers, _ = best_neighbours(table, number_of, pa.array([terms]), is_unused, 3, 8000)
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == partition_bytes
+    assert numbers.tolist() == [[0, 1, 2]]
+    assert Counter(task for task, _ in set(seen.value)) == dict.fromkeys(range(tasks), 6)
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
