@@ -9,6 +9,8 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flowgauge.llm import packing
@@ -130,6 +132,24 @@ def test_neighbours_are_the_best_unused_of_all_shards(spark, definition, monkeyp
     assert len({piece.sequence_id for piece in pieces}) == math.ceil(tokens / 200)
 
 
+def test_only_tasks_build_the_tokenizer(spark, definition, plain, monkeypatch):
+    def encoder_in_task(definition):
+        assert TaskContext.get()
+        return Encoder(definition)
+
+    monkeypatch.setattr(packing, "Encoder", encoder_in_task)
+    [piece] = pack_by_retrieval(corpus(spark, [(1, "two words")]), definition, end_id=1).collect()
+    assert np.frombuffer(piece.token_ids, "<u4").tolist() == [*plain("two words"), 1]
+
+
+def test_row_ids_map_to_gapless_positions_across_empty_partitions(spark):
+    table = spark.range(0, 60, 1, 6).where("id between 13 and 24 or id > 55")
+    table = table.select(F.monotonically_increasing_id().alias("row"))
+    ids, [batch] = packing._RowIds(table), table.toArrow().combine_chunks().to_batches()
+    assert ids.positions(batch).tolist() == list(range(16))
+    assert ids.at(ids.positions(batch)).tolist() == batch["row"].to_pylist()
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark, definition):
     docs = corpus(spark, [(1, ""), (1, ""), (None, None)])
     found = pack_by_retrieval(docs, definition, end_id=1).collect()

@@ -1,6 +1,7 @@
 """BM25 search against plain sums. All terms and weights are made up."""
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -57,6 +58,24 @@ def test_dropping_beaten_scores_early_loses_no_neighbour(spark):
     assert np.array_equal(scores, np.take_along_axis(expected, numbers, 1))
 
 
+def test_fetching_neighbours_takes_little_more_memory_than_the_lists(spark):
+    terms, count = np.uint32([7]).tobytes(), 300
+    rows = [(row, 1, terms, np.float16([count - row]).tobytes()) for row in range(count)]
+    table = spark.createDataFrame(rows, "row long, size long, terms binary, weights binary")
+    seeds, is_unused = pa.array([terms] * 8000), np.ones(count, bool)
+    tracemalloc.start()
+    try:
+        numbers, scores = best_neighbours(
+            table, lambda batch: arrays.numbers(batch, "row"), seeds, is_unused, 256, 2**20
+        )
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(numbers, np.tile(np.arange(256), (8000, 1)))
+    assert np.array_equal(scores, count - numbers)
+    assert peak < 2 * (numbers.nbytes + scores.nbytes)
+
+
 @pytest.mark.parametrize("cuts", [[1], [100, 101, 250]])
 def test_topics_change_no_score(cuts):
     bags, weights = weighted_bags(600)
