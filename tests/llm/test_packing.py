@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,6 +18,7 @@ from flowgauge.llm import packing
 from flowgauge.llm.packing import pack_by_retrieval, training_sequences
 from flowgauge.llm.recipe import TOKENIZER_FILE
 from flowgauge.llm.tokenizing import Encoder, read_tokenizer
+from flowgauge.sources import files
 from tests.llm.corpora import ODD_TEXTS, babble, corpus, words_of
 
 FRAGMENTS = [*" \n\t.,'as1é—< \u0085 　\x1fの😀", "  ", "the", "'ll", "...", "<|endoftext|>"]
@@ -150,6 +152,25 @@ def test_row_ids_map_to_gapless_positions_across_empty_partitions(spark):
     assert ids.at(ids.positions(batch)).tolist() == batch["row"].to_pylist()
 
 
+def test_the_index_is_gone_before_the_tokens_are_cut(spark, definition, monkeypatch, tmp_path):
+    monkeypatch.setattr(files, "_shared_folder", lambda _: str(tmp_path))
+    docs = corpus(spark, [(1, "one text"), (2, "another text"), (3, None)])
+    pieces = pack_by_retrieval(docs, definition, end_id=1)
+    stored = [pq.ParquetFile(path).read().to_pylist() for path in tmp_path.rglob("*.parquet")]
+    filled = {name for rows in stored for row in rows for name in row if row[name] is not None}
+    assert "tokens" in filled and not filled & {"terms", "weights"}
+    assert sorted(piece.doc_id for piece in pieces.collect()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("count", [0, 20])
+def test_both_stored_parts_come_from_one_computation(spark, count):
+    rows = spark.range(0, count, 1, 3).withColumn("key", F.uuid())
+    with files.partly_staged(rows, "parts", ["key"], ["id", "key"]) as (lasting, passing):
+        keys = dict(passing.collect())
+    assert sorted(keys) == list(range(count))
+    assert sorted(lasting.collect()) == sorted((key,) for key in keys.values())
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark, definition):
     docs = corpus(spark, [(1, ""), (1, ""), (None, None)])
     found = pack_by_retrieval(docs, definition, end_id=1).collect()
