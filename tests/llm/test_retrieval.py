@@ -3,6 +3,7 @@
 import math
 import tracemalloc
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +89,26 @@ def test_topics_change_no_score(cuts):
     assert np.array_equal(found, plain_scores(queries, bags, weights))
 
 
+def test_terms_common_in_several_topics_are_not_added_posting_by_posting(monkeypatch):
+    chance, terms = np.random.default_rng(3), np.arange(90, dtype=np.uint32)
+    shares = [np.where(terms % 3 == topic, 0.003, 0.5) for topic in range(3)]
+    bags = [terms[chance.random(90) < share] for share in shares for _ in range(300)]
+    weights = [chance.uniform(0.1, 9, len(bag)).astype(np.float16) for bag in bags]
+    bounds = arrays.bounds_of(list(map(len, bags)))
+    index = InvertedIndex(np.concatenate(bags), bounds, [300, 600])
+    added, portions = [], arrays.portions
+
+    def counted(postings, limit):
+        added.append(postings.sum())
+        return portions(postings, limit)
+
+    monkeypatch.setattr(arrays, "portions", counted)
+    places, scores = zip(*index.scores(np.concatenate(bags), np.concatenate(weights), bounds))
+    found = np.vstack(scores)[np.argsort(np.concatenate(places))]
+    assert np.array_equal(found[::5], plain_scores(bags, bags[::5], weights[::5]))
+    assert 0 < sum(added) < 0.01 * np.square(np.bincount(np.concatenate(bags))).sum()
+
+
 def test_each_vocabulary_becomes_one_topic():
     chance = np.random.default_rng(2)
     languages = chance.choice(3, 900, p=[0.4, 0.3, 0.3])
@@ -129,3 +150,49 @@ def test_every_task_searches_an_equal_share_of_the_files(spark, tmp_path, partit
     assert numbers.tolist() == [[0, 1, 2]]
     assert Counter(task for task, _ in set(seen.value)) == dict.fromkeys(range(tasks), 6)
     assert spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
+
+
+def test_tasks_search_equally_many_documents_when_files_differ_in_size(spark, tmp_path):
+    tasks, folder = spark.sparkContext.defaultParallelism, tmp_path / "100% uneven"
+    bounds = arrays.bounds_of([80] * 3 * tasks + [20] * 4 * tasks)
+    terms = np.random.default_rng(4).integers(2**32, size=(bounds[-1], 500), dtype=np.uint32)
+    weights = np.ones(500, np.float16).tobytes()
+    rows = [
+        {"row": row, "size": 1, "terms": own.tobytes(), "weights": weights}
+        for row, own in enumerate(terms)
+    ]
+    folder.mkdir()
+    for first, end in pairwise(bounds):
+        part = pa.Table.from_pylist(rows[first:end])
+        pq.write_table(part, folder / f"{first}.parquet", write_statistics=False)
+    seen = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+
+    def number_of(batch):
+        seen.add([(TaskContext.get().partitionId(), row) for row in batch["row"].to_pylist()])
+        return arrays.numbers(batch, "row")
+
+    table, is_unused = spark.read.parquet(str(folder)), np.ones(len(rows), bool)
+    seeds = pa.array([rows[7]["terms"]])
+    numbers, _ = best_neighbours(table, number_of, seeds, is_unused, 1, 2**20)
+    shares = Counter(task for task, _ in set(seen.value))
+    assert numbers.tolist() == [[7]] and shares.total() == len(rows)
+    assert max(shares.values()) <= 1.1 * len(rows) / tasks
+
+
+def test_bundling_the_searched_files_does_not_bundle_the_fetch(spark, tmp_path, monkeypatch):
+    tasks = spark.sparkContext.defaultParallelism
+    terms = np.random.default_rng(5).integers(2**32, size=10_000, dtype=np.uint32)
+    bag = {"terms": [terms.tobytes()], "weights": [np.ones(len(terms), np.float16).tobytes()]}
+    for row in range(tasks):
+        pq.write_table(pa.table({"row": [row], "size": [1], **bag}), tmp_path / f"{row}.parquet")
+    table, partitions = spark.read.parquet(str(tmp_path)), []
+    fetch = type(table).toLocalIterator
+
+    def counted(rows, **options):
+        partitions.append(rows.rdd.getNumPartitions())
+        return fetch(rows, **options)
+
+    monkeypatch.setattr(type(table), "toLocalIterator", counted)
+    seeds, is_unused = pa.array([terms[:1].tobytes()] * 128 * tasks), np.ones(tasks, bool)
+    best_neighbours(table, lambda batch: arrays.numbers(batch, "row"), seeds, is_unused, 1, 8000)
+    assert partitions == [tasks]
